@@ -1,0 +1,56 @@
+"""Small helpers for putting DataFrames together."""
+
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+Tables = Mapping[str, DataFrame]
+
+
+def ddl(columns: Mapping[str, str]) -> str:
+    """A schema string for column names and their types."""
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+
+
+def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Exactly the declared columns, in their order and with their types."""
+    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()))
+
+
+def single_row(spark: SparkSession) -> DataFrame:
+    """One row without columns, to select literals from."""
+    return spark.range(1, numPartitions=1).select()
+
+
+def literal_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: Mapping[str, str]) -> DataFrame:
+    """A few rows of settings as part of the plan, so that reading them starts no Python worker."""
+    records = json.dumps([dict(zip(columns, row, strict=True)) for row in rows])
+    return single_row(spark).select(F.inline(F.from_json(F.lit(records), f"array<struct<{ddl(columns)}>>")))
+
+
+def empty_frame(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """A typed table that the optimizer knows to be empty."""
+    return literal_frame(spark, [], columns).limit(0)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames that have the same columns."""
+    return reduce(DataFrame.unionByName, frames)
+
+
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is evaluated exactly once per row.
+
+    The optimizer copies a projected expression into every filter that uses it, but not a generated one.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def same_key(left: str, right: str, key: Sequence[str]) -> Column:
+    """The join condition that two aliased frames agree on a key, with null matching null."""
+    return reduce(and_, (F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in key))

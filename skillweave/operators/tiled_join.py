@@ -1,0 +1,61 @@
+"""A many-to-many join that spreads the output of a hot key over the cluster.
+
+Adaptive execution splits a key that has many input bytes. It does not notice one with few bytes on both
+sides and a huge product, which is the usual shape of a similarity join or of a hub in a graph.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skillweave.functions.numbers import ceil_div
+from skillweave.storage.scratch import materialize_counted
+
+# A tile pairs about this many rows of one side with as many of the other.
+TILE_SIDE = 1_000
+
+
+def key_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Per join key its ``left_rows`` and ``right_rows``, and the ``pairs`` that a join would make."""
+    sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
+    sizes = sides.groupBy(*on).agg(
+        F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows")
+    )
+    return sizes.withColumn("pairs", F.col("left_rows").cast("double") * F.col("right_rows"))
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], pair_bound: float | None = None) -> DataFrame:
+    """The inner equi-join of two frames, with every hot key cut into a grid of separately joined tiles.
+
+    Finding the hot keys reads both inputs once more, so they should be cheap to read. It is skipped if
+    ``pair_bound``, a known limit on the output of any one key, fits one tile.
+    """
+    on = list(on)
+    if pair_bound is not None and pair_bound <= TILE_SIDE**2:
+        return left.join(right, on)
+    grids, hot_keys = materialize_counted(
+        key_sizes(left, right, on)
+        .where(F.col("pairs") > TILE_SIDE**2)
+        .select(
+            *on,
+            ceil_div(F.col("left_rows"), TILE_SIDE).alias("_row"),
+            ceil_div(F.col("right_rows"), TILE_SIDE).alias("_column"),
+        )
+    )
+    if not hot_keys:
+        return left.join(right, on)
+
+    tile = [*on, "_row", "_column"]
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def on_grid(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Put each row on one line of its key's grid, and copy it to every tile of that line."""
+        sized = side.join(grids, on, "left").fillna(1, [own, other])
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        # A stated partition count keeps adaptive execution from merging the small tiles again.
+        return copied.repartition(partitions, *tile)
+
+    joined = on_grid(left, "_row", "_column").join(on_grid(right, "_column", "_row"), tile)
+    return joined.drop("_row", "_column")
