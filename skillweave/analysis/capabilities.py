@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from skillweave.functions.numbers import rounded_ratio
 from skillweave.operators.components import connected_components
 from skillweave.operators.frames import single_row
-from skillweave.operators.ranking import ascending, first_per_key
+from skillweave.operators.ranking import first_per_key
 from skillweave.operators.set_similarity import similar_sets, similar_sets_by_sketch, similarity_edges
-from skillweave.plans.merge import state_rank
+from skillweave.plans.merge import STATE_RANK
 from skillweave.storage.scratch import materialize, materialize_all
 
 # Two capabilities are merge candidates from this Jaccard similarity on, after rounding to these places.
@@ -38,7 +38,7 @@ def depublish_candidates(capabilities: DataFrame, links: DataFrame, provenance:
         _headings(capabilities)
         .join(links.select("capability_id").distinct(), "capability_id", "left_anti")
         .join(provenance.select("capability_id", "source"), "capability_id", "left")
-        .orderBy(*ascending("lifecycle_state", "name", "capability_id", "source"))
+        .orderBy(*map(F.asc_nulls_last, ["lifecycle_state", "name", "capability_id", "source"]))
     )
 
 
@@ -80,7 +80,7 @@ def duplicate_clusters(capabilities: DataFrame, links: DataFrame, threshold: flo
         .join(_sizes(members), "capability_id")
         .join(capabilities, "capability_id")
     )
-    survivors = first_per_key(clustered, ["cluster_id"], [state_rank(), F.desc("skill_count"), "capability_id"])
+    survivors = first_per_key(clustered, ["cluster_id"], [STATE_RANK, "skill_count DESC", "capability_id"])
     survivors = materialize(survivors.selectExpr("cluster_id", "capability_id AS survivor_id"))
     return clustered.join(survivors, "cluster_id").select(
         "capability_id", "cluster_id", "cluster_size", "skill_count", "survivor_id"

@@ -52,7 +52,7 @@ def match_people(stated: DataFrame, vacancies: DataFrame, shortlist: int = 5, mi
     )
     # A pair that was found both ways has its full count from the first.
     pairs = union_all(found).groupBy(*_VACANCY, "person_id").agg(F.max("shared").alias("shared_skills"))
-    best = top_per_key(pairs, ["tenant_id", "vacancy_id"], [F.desc("shared_skills"), "person_id"], shortlist)
+    best = top_per_key(pairs, ["tenant_id", "vacancy_id"], ["shared_skills DESC", "person_id"], shortlist)
     return best.selectExpr(
         "tenant_id",
         "vacancy_id",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skillweave import model
 from skillweave.functions.text import slug
 from skillweave.operators.frames import union_all, with_computed
-from skillweave.operators.ranking import ascending, first_per_key
+from skillweave.operators.ranking import first_per_key, nulls_last
 from skillweave.plans import ontology
 from skillweave.plans.catalogue import Catalogue, skill_ids
 
@@ -43,7 +43,7 @@ def skill_merge_conflicts(candidates: DataFrame) -> DataFrame:
     """The values in which a losing source disagrees with the skill row that was published."""
     skills = model.SKILLS
     offers = first_per_key(
-        candidates.where("skill_id IS NOT NULL"), ["skill_id", "input_rank"], ascending(*skills.value_columns)
+        candidates.where("skill_id IS NOT NULL"), ["skill_id", "input_rank"], nulls_last(*skills.value_columns)
     )
     winner = F.first(F.struct("input_name", *skills.content_columns))
     values = ", ".join(

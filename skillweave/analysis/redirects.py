@@ -17,7 +17,7 @@ def resolve_redirects(redirects: DataFrame, known_skill_ids: DataFrame) -> DataF
     latest = first_per_key(
         redirects.dropna(subset=["from_skill_id", "to_skill_id"]),
         ["from_skill_id"],
-        [F.desc_nulls_last("created_at"), "to_skill_id"],
+        ["created_at DESC NULLS LAST", "to_skill_id"],
     )
     chains = follow_chains(latest.selectExpr("from_skill_id AS src", "to_skill_id AS dst"))
     return chains.join(known_skill_ids, F.col("dst") == F.col("skill_id"), "left").selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skillweave import model
 from skillweave.operators.frames import Tables, union_all
-from skillweave.operators.ranking import ascending, first_per_key
+from skillweave.operators.ranking import first_per_key
 from skillweave.plans.catalogue import served
 
 _KINDS = {
@@ -18,7 +18,7 @@ _KINDS = {
 
 def deciding_overrides(overrides: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key the latest override. One without a time is the oldest, and on a tie ``hidden`` wins."""
-    order = [F.desc_nulls_last("updated_at"), F.col("visibility_state") != "hidden", *ascending("updated_by")]
+    order = ["updated_at DESC NULLS LAST", "visibility_state != 'hidden'", "updated_by NULLS LAST"]
     return first_per_key(overrides, key, order)
 
 

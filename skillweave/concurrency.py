@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,3 +26,14 @@ def map_together(spark: SparkSession, job: Callable[[Item], Result], items: Iter
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run the jobs side by side and return their results in order."""
     return map_together(spark, lambda job: job(), jobs)
+
+
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """A function that computes its result on the first call, even if several threads call it together."""
+    lock, cached = Lock(), cache(compute)
+
+    def result() -> Result:
+        with lock:
+            return cached()
+
+    return result

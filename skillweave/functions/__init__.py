@@ -1 +1,5 @@
-"""Column expressions. All are built from native Spark functions, so no row leaves the JVM."""
+"""Expressions built from native Spark functions, so that no row leaves the JVM.
+
+Those that most plans use are SQL text, for ``selectExpr`` and ``where``: Spark takes a whole expression in one
+call, where a ``Column`` costs several calls into the JVM for every node.
+"""

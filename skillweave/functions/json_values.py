@@ -1,7 +1,6 @@
-"""Strict access to JSON records through Spark's variant type, which tells absent from null."""
+"""SQL for strict access to JSON records through Spark's variant type, which tells absent from null."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from skillweave.functions.sql import quoted
 
 # How the JSON text of each kind of value begins; anything else is a number.
 _KIND_BY_FIRST_CHARACTER = {
@@ -12,35 +11,34 @@ _KIND_BY_FIRST_CHARACTER = {
     "f": "boolean",
     "n": "null",
 }
+_STARTS_AS_OBJECT = r"\A\s*\{"
 
 
-def parse_object(text: Column) -> Column:
+def parse_object(text: str) -> str:
     """The text as a variant, or null unless all of it is one well-formed JSON object."""
     # Spark's parser ignores whatever follows the first value. Inside an array that ends with a marker,
     # trailing text breaks the array or displaces the marker.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]")))
-    parts = F.array(F.try_variant_get(wrapped, "$", "array<variant>"))
-    intact = F.filter(parts, lambda values: (F.size(values) == 2) & F.is_variant_null(F.get(values, 1)))
-    return F.when(text.rlike(r"\A\s*\{"), F.get(F.get(intact, 0), 0))
+    wrapped = f"try_cast(try_parse_json('[' || {text} || ',null]') AS array<variant>)"
+    intact = f"filter(array({wrapped}), items -> size(items) = 2 AND is_variant_null(items[1]))"
+    return f"if({text} RLIKE {quoted(_STARTS_AS_OBJECT)}, get({intact}, 0)[0], NULL)"
 
 
-def member(value: Column, path: str, data_type: str = "variant") -> Column:
+def member(value: str, path: str, data_type: str = "variant") -> str:
     """The member at a dotted path, or null if it is absent or cannot be read as ``data_type``."""
-    return F.try_variant_get(value, f"$.{path}", data_type)
+    return f"try_variant_get({value}, '$.{path}', '{data_type}')"
 
 
-def json_kind(value: Column) -> Column:
+def json_kind(value: str) -> str:
     """``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``; null for an absent value."""
-    cases = [F.lit(text) for case in _KIND_BY_FIRST_CHARACTER.items() for text in case]
-    kind = F.try_element_at(F.create_map(*cases), F.substring(F.to_json(value), 1, 1))
-    return F.when(value.isNotNull(), F.coalesce(kind, F.lit("number")))
+    cases = ", ".join(f"{quoted(first)}, {quoted(kind)}" for first, kind in _KIND_BY_FIRST_CHARACTER.items())
+    return f"if({value} IS NULL, NULL, coalesce(map({cases})[substring(to_json({value}), 1, 1)], 'number'))"
 
 
-def list_items(value: Column, item_type: str = "variant") -> Column:
+def list_items(value: str, item_type: str = "variant") -> str:
     """The items of a JSON list. An absent or null list gives null; any other non-list fails the job."""
-    return F.variant_get(value, "$", f"array<{item_type}>")
+    return f"variant_get({value}, '$', 'array<{item_type}>')"
 
 
-def unquoted_json(value: Column) -> Column:
+def unquoted_json(value: str) -> str:
     """A value's JSON text without its outer double quotes: escapes stay, and null reads ``null``."""
-    return F.btrim(F.coalesce(F.to_json(value), F.lit("null")), F.lit('"'))
+    return f"""btrim(coalesce(to_json({value}), 'null'), '"')"""

@@ -13,24 +13,34 @@ UNNAMED = "unnamed"
 _DIGEST_LENGTH = 64
 
 
-def fold(text: Column | str) -> Column:
-    """Strip outer spaces (U+0020 only) and lower-case."""
-    return F.lower(F.trim(text))
+def fold_sql(text: str) -> str:
+    """SQL that strips outer spaces (U+0020 only) and lower-cases."""
+    return f"lower(trim({text}))"
 
 
-def slug(text: Column | str) -> Column:
-    """The URL-safe key of a name: ``C#.NET`` gives ``c-sharp-net``. It may be empty; null stays null."""
+def slug_sql(text: str) -> str:
+    """SQL for the URL-safe key of a name: ``C#.NET`` gives ``c-sharp-net``. It may be empty; null stays null."""
     for symbol, spelling in SPELLED_SYMBOLS.items():
-        text = F.replace(text, F.lit(symbol), F.lit(spelling))
-    return F.lower(F.btrim(F.regexp_replace(text, SEPARATORS, "-"), F.lit("-")))
+        text = f"replace({text}, '{symbol}', '{spelling}')"
+    return f"lower(btrim(regexp_replace({text}, '{SEPARATORS}', '-'), '-'))"
 
 
-def id_base(name: Column | str) -> Column:
+def fold(text: str) -> Column:
+    """A column, or an SQL expression, folded as by ``fold_sql``."""
+    return F.expr(fold_sql(text))
+
+
+def slug(text: str) -> Column:
+    """The slug of a column or an SQL expression, as by ``slug_sql``."""
+    return F.expr(slug_sql(text))
+
+
+def id_base(name: str) -> Column:
     """The stem of a new stable id. Unlike a slug it is lower-cased first, and it is never empty."""
-    return F.regexp_replace(slug(F.lower(name)), "^$", UNNAMED)
+    return F.regexp_replace(slug(f"lower({name})"), "^$", UNNAMED)
 
 
-def tokens(text: Column | str) -> Column:
+def tokens(text: str) -> Column:
     """The words of a text's slug, in order."""
     return F.array_remove(F.split(slug(text), "-"), "")
 

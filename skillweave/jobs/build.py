@@ -1,7 +1,5 @@
 """Publishing the serving tables, in full or by applying only what changed."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +15,9 @@ from skillweave.storage.store import Store
 DOCUMENTS = "skill_documents"
 
 
-def build(store: Store, catalogue: Catalogue, tables: Iterable[str] = SERVING_TABLES, recreate: bool = False) -> None:
-    """Replace serving tables in full, by default all ten. Readers see all of them old or all of them new."""
-    store.publish({name: catalogue[name] for name in tables}, recreate)
+def build(store: Store, catalogue: Catalogue, recreate: bool = False) -> None:
+    """Replace the ten serving tables in full. Readers see all of them old or all of them new."""
+    store.publish(catalogue, recreate)
 
 
 def plan_skill_merge(stored: DataFrame, target: DataFrame) -> DataFrame:

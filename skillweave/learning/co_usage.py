@@ -39,4 +39,4 @@ def skill_neighbours(stated: DataFrame, count: int) -> DataFrame:
         .agg(F.count("*").alias("together"))
         .selectExpr("skill_id", "neighbour_id", "together", "together / norm AS similarity")
     )
-    return materialize(top_per_key(pairs, ["skill_id"], [F.desc("similarity"), "neighbour_id"], count).drop("rank"))
+    return materialize(top_per_key(pairs, ["skill_id"], ["similarity DESC", "neighbour_id"], count).drop("rank"))

@@ -105,5 +105,5 @@ def _closest_capabilities(members: DataFrame, groups: DataFrame, links: DataFram
         .join(links.groupBy("capability_id").count(), "capability_id")
         .selectExpr("label", "capability_id", "shared / (member_count + count - shared) AS similarity")
     )
-    closest = first_per_key(similarities, ["label"], [F.desc("similarity"), "capability_id"])
+    closest = first_per_key(similarities, ["label"], ["similarity DESC", "capability_id"])
     return closest.toDF("label", "closest_capability_id", "closest_similarity")

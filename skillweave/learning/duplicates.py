@@ -19,7 +19,7 @@ from skillweave.learning.metrics import report, separation
 from skillweave.operators.edit_distance import edit_distance_self_join
 from skillweave.operators.frames import Tables, literal_frame, union_all
 from skillweave.operators.ranking import first_per_key
-from skillweave.plans.merge import state_rank
+from skillweave.plans.merge import STATE_RANK
 from skillweave.storage.scratch import materialize, materialize_all, materialize_measured
 from skillweave.storage.store import Store
 
@@ -71,12 +71,12 @@ def propose_redirects(serving: Tables, store: Store, min_score: float = 0.5) ->
         .join(retired.toDF("to_skill_id"), "to_skill_id", "left_anti")
         .join(retired, "from_skill_id", "left_anti")
     )
-    return first_per_key(proposals, ["from_skill_id"], [F.desc("score"), "to_skill_id"])
+    return first_per_key(proposals, ["from_skill_id"], ["score DESC", "to_skill_id"])
 
 
 def _skill_facts(skills: DataFrame) -> DataFrame:
     # Of two duplicates the one with the smaller standing is kept.
-    standing = F.struct(state_rank().alias("state"), F.length("skill_id").alias("length"), "skill_id")
+    standing = F.expr(f"struct({STATE_RANK} AS state, length(skill_id) AS length, skill_id)")
     return skills.where("skill_id != ''").select(
         "skill_id",
         fold("name").alias("text"),

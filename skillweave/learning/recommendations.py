@@ -87,7 +87,7 @@ def _recommend(held: DataFrame, hidden: DataFrame, count: int) -> tuple[DataFram
 
 def _best(scores: DataFrame, held: DataFrame, count: int) -> DataFrame:
     lacking = scores.join(held, _HELD, "left_anti")
-    best = top_per_key(lacking, PROFILE, [F.desc("score"), "skill_id"], count, rank="suggestion_rank")
+    best = top_per_key(lacking, PROFILE, ["score DESC", "skill_id"], count, rank="suggestion_rank")
     return best.select(*PROFILE, "suggestion_rank", "skill_id", "score")
 
 

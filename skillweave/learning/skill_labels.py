@@ -12,7 +12,7 @@ from skillweave.learning.metrics import report, separation
 from skillweave.learning.naive_bayes import NaiveBayes
 from skillweave.model import SKILL_TYPES
 from skillweave.operators.ranking import first_per_key
-from skillweave.plans.feed import skill_type
+from skillweave.plans.feed import SKILL_TYPE
 from skillweave.storage.scratch import materialize, materialize_all
 from skillweave.storage.store import Store
 
@@ -22,7 +22,7 @@ TYPE_MODEL = "type_model"
 
 def as_documents(skills: DataFrame, id_column: str, *kept: Column | str) -> DataFrame:
     """Skills as the classifier's documents: the distinct words of the whole name and description."""
-    words = F.array_distinct(tokens(F.concat_ws(" ", "name", "description")))
+    words = F.array_distinct(tokens("concat_ws(' ', name, description)"))
     is_described = F.coalesce(F.col("description") != "", F.lit(False))
     return skills.select(F.col(id_column).alias("doc_id"), words.alias("words"), is_described.alias("is_described"), *kept)
 
@@ -35,7 +35,7 @@ def predict_categories(batch: DataFrame, store: Store) -> DataFrame:
     documents = materialize(as_documents(batch, "source_id", F.col("category_id").alias("label")))
     examples = documents.where("label IS NOT NULL")
     probabilities = NaiveBayes.train(examples, store, CATEGORY_MODEL).probabilities(documents, held_out=examples)
-    likeliest = first_per_key(probabilities, ["doc_id"], [F.desc("probability"), "label"])
+    likeliest = first_per_key(probabilities, ["doc_id"], ["probability DESC", "label"])
     predictions = materialize(
         documents.selectExpr("doc_id AS source_id", "label AS category_id", "is_described").join(
             likeliest.toDF("source_id", "predicted_category_id", "confidence"), "source_id", "left"
@@ -51,7 +51,7 @@ def predict_types(batch: DataFrame, skills: DataFrame, store: Store) -> DataFram
     The store receives the model, and how well its scores separate the types that the skills have.
     """
     examples, documents = materialize_all(
-        as_documents(batch.where("type_name IS NOT NULL"), "skill_id", skill_type().alias("label")),
+        as_documents(batch.where("type_name IS NOT NULL"), "skill_id", F.expr(SKILL_TYPE).alias("label")),
         as_documents(skills.where("skill_id IS NOT NULL"), "skill_id", "skill_type"),
     )
     probabilities = NaiveBayes.train(examples, store, TYPE_MODEL).probabilities(documents, held_out=examples)

@@ -12,6 +12,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillweave.functions.sql import quoted_list
 from skillweave.operators.frames import literal_frame, union_all
 
 
@@ -66,8 +67,7 @@ def at_most_one(flag: str) -> Check:
 
 def accepted_values(column: str, values: Sequence[str]) -> Check:
     """Every non-null value is one of the listed ones."""
-    listed = ", ".join("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
-    return Check("accepted_values", (column,), f"`{column}` NOT IN ({listed})", Failure.VALUE)
+    return Check("accepted_values", (column,), f"`{column}` NOT IN ({quoted_list(values)})", Failure.VALUE)
 
 
 def relationship(column: str, parent: Parent) -> Check:

@@ -23,5 +23,5 @@ def propagate_labels(edges: DataFrame, passes: int = 5) -> DataFrame:
             .groupBy(F.col("src").alias("node"), "label")
             .agg(F.sum("weight").alias("votes"))
         )
-        labels = materialize(first_per_key(votes, ["node"], [F.desc("votes"), "label"]).drop("votes"))
+        labels = materialize(first_per_key(votes, ["node"], ["votes DESC", "label"]).drop("votes"))
     return labels

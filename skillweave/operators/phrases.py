@@ -19,7 +19,7 @@ def match_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     ``token_count`` and the phrase's other columns.
     """
     matches = _plausible_spans(texts, phrases).join(phrases, "phrase").drop("phrase")
-    longest = first_per_key(matches.repartition("text_id"), ["text_id", "token_start"], [F.desc("token_count")])
+    longest = first_per_key(matches.repartition("text_id"), ["text_id", "token_start"], ["token_count DESC"])
     return _without_overlaps(longest)
 
 

@@ -11,24 +11,22 @@ from skillweave.functions.numbers import floor_div
 SLICE_WIDTH = 1_000_000
 
 
-def ascending(*columns: str) -> list[Column]:
-    """Order by the columns with nulls last."""
-    return [F.asc_nulls_last(column) for column in columns]
+def nulls_last(*columns: str) -> list[str]:
+    """Ascending order by the columns, with nulls last."""
+    return [f"{column} NULLS LAST" for column in columns]
 
 
-def top_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, rank: str = "rank"
-) -> DataFrame:
-    """The first ``count`` rows of each key, numbered from 1 in the column ``rank``.
+def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int, rank: str = "rank") -> DataFrame:
+    """The first ``count`` rows of each key, numbered from 1 in the column ``rank``. ``order`` holds SQL sort keys.
 
     Spark applies the limit in every input partition before the shuffle, so a hot key sends only ``count``
     rows from each.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-    return numbered.where(F.col(rank) <= count)
+    number = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{number} AS {rank}").where(f"{rank} <= {count}")
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole first row of each key. Null key values form a key like any other."""
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
 

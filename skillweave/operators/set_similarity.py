@@ -55,7 +55,7 @@ def similar_sets_by_sketch(members: DataFrame, threshold: Fraction) -> DataFrame
     copies, originals = _collapse_members(members)
 
     def sharing_several() -> DataFrame:
-        sketches = top_per_key(originals, ["set_id"], [F.xxhash64("member"), "member"], SKETCH_SIZE)
+        sketches = top_per_key(originals, ["set_id"], ["xxhash64(member)", "member"], SKETCH_SIZE)
         candidates = _sharing_several(materialize(sketches), threshold, _sketch_overlap(threshold))
         return (
             candidates.join(_side(originals, "a"), ["set_a", "size_a"])

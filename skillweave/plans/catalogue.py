@@ -3,8 +3,8 @@
 from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from skillweave.functions.sql import quoted_list
 from skillweave.model import IMPLIES, SERVED_STATES, SERVING_TABLES, SKILLS
 from skillweave.operators.frames import Tables
 from skillweave.plans.curated import curated_source
@@ -41,7 +41,7 @@ class Catalogue(Mapping[str, DataFrame]):
 
     def merged(self, name: str) -> DataFrame:
         """A table after the merge. Only the implications differ from what is served: none is dropped yet."""
-        return MERGE_RULES[name](self.candidates(name)).select(*SERVING_TABLES[name].columns)
+        return MERGE_RULES[name](self.candidates(name)).selectExpr(*SERVING_TABLES[name].columns)
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.merged(name)
@@ -68,10 +68,10 @@ def between_known_skills(edges: DataFrame, known: DataFrame) -> DataFrame:
     """The rows whose ``from_skill_id`` and ``to_skill_id`` are both a ``skill_id`` of ``known``."""
     kept = edges
     for end in ("to_skill_id", "from_skill_id"):
-        kept = kept.join(known.select(F.col("skill_id").alias(end)), end, "left_semi")
-    return kept.select(*edges.columns)
+        kept = kept.join(known.selectExpr(f"skill_id AS {end}"), end, "left_semi")
+    return kept.selectExpr(*edges.columns)
 
 
 def served(entities: DataFrame, id_column: str = "skill_id") -> DataFrame:
     """The skills or capabilities that applications see."""
-    return entities.where(F.col(id_column).isNotNull() & F.col("lifecycle_state").isin(*SERVED_STATES))
+    return entities.where(f"{id_column} IS NOT NULL AND lifecycle_state IN ({quoted_list(SERVED_STATES)})")

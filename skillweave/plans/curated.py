@@ -1,11 +1,10 @@
 """Cleaning the hand-kept tables. Every row in gives one row out; bad values stay for the checks to report."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skillweave.functions.text import fold
+from skillweave.functions.text import fold_sql
 from skillweave.model import SERVING_TABLES, TEXT, ServingTable
 from skillweave.operators.frames import Tables
 from skillweave.plans.source import Source
@@ -14,16 +13,20 @@ from skillweave.plans.source import Source
 CASE_KEEPING_COLUMNS = ("name", "description", "group_name", "source_id", "source_uri", "updated_by")
 
 
-def cleaned(column: str, data_type: str) -> Column:
-    """A hand-kept column: ids, synonyms and enumerations folded, other text trimmed, the rest typed."""
-    if data_type != TEXT:
-        return F.col(column).cast(data_type)
-    return (F.trim(column) if column in CASE_KEEPING_COLUMNS else fold(column)).alias(column)
+def clean_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Hand-kept columns with ids, synonyms and enumerations folded, other text trimmed, and the rest typed."""
+
+    def cleaned(column: str) -> str:
+        if columns[column] != TEXT:
+            return f"CAST({column} AS {columns[column]})"
+        return f"trim({column})" if column in CASE_KEEPING_COLUMNS else fold_sql(column)
+
+    return rows.selectExpr(*(f"{cleaned(column)} AS {column}" for column in columns))
 
 
 def clean_curated(rows: DataFrame, table: ServingTable) -> DataFrame:
     """A curated table, cleaned, in the shape of the serving table that it feeds."""
-    return rows.select(*(cleaned(column, data_type) for column, data_type in table.columns.items()))
+    return clean_columns(rows, table.columns)
 
 
 def curated_source(raw: Tables) -> Source:

@@ -1,38 +1,41 @@
 """Turning one batch of the feed into catalogue rows. Its subcategories become capabilities."""
 
 from collections.abc import Callable
-from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave import model
-from skillweave.functions.text import fold, slug
+from skillweave.concurrency import once
+from skillweave.functions.sql import quoted
+from skillweave.functions.text import fold_sql, slug_sql
 from skillweave.plans.source import Source
 
 LABEL = "feed"
 # The feed's type name for soft skills. Every other type, and no type, is a hard skill.
 SOFT_TYPE_NAME = "Common Skill"
 # The weight of a skill in the capability of its subcategory.
-SUBCATEGORY_WEIGHT = "1.00"
+SUBCATEGORY_WEIGHT = 1.00
 
+SKILL_TYPE = f"if(type_name = {quoted(SOFT_TYPE_NAME)}, 'soft', 'hard')"
 
-def skill_type() -> Column:
-    """Whether a feed row is a ``hard`` or a ``soft`` skill."""
-    return F.when(F.col("type_name") == SOFT_TYPE_NAME, "soft").otherwise("hard")
+_SOURCE = f"{quoted(LABEL)} AS source"
+_HAS_SUBCATEGORY = "subcategory_id IS NOT NULL"
+_CAPABILITY_ID = f"{slug_sql('subcategory_name')} AS capability_id"
+_SUBCATEGORY_SOURCE_ID = "string(subcategory_id) AS source_id"
 
 
 def feed_skills(batch: DataFrame, lifecycle_state: str = "published") -> DataFrame:
     """One skill per row, in the given state, with the publisher's own columns kept for diagnosis."""
-    return batch.select(
+    return batch.selectExpr(
         "skill_id",
         "name",
         "description",
-        skill_type().alias("skill_type"),
-        F.lit(lifecycle_state).alias("lifecycle_state"),
-        F.col("imported_at").alias("created_at"),
-        F.col("imported_at").alias("updated_at"),
-        _label(),
+        f"{SKILL_TYPE} AS skill_type",
+        f"{quoted(lifecycle_state)} AS lifecycle_state",
+        "imported_at AS created_at",
+        "imported_at AS updated_at",
+        _SOURCE,
         "source_id",
         "category_id",
         "category_name",
@@ -46,45 +49,45 @@ def feed_skills(batch: DataFrame, lifecycle_state: str = "published") -> DataFra
 
 def feed_synonyms(batch: DataFrame) -> DataFrame:
     """Each skill's folded name as its one, preferred synonym."""
-    return batch.select("skill_id", fold("name").alias("synonym"), F.lit(True).alias("is_preferred"), _label())
+    return batch.selectExpr("skill_id", f"{fold_sql('name')} AS synonym", "true AS is_preferred", _SOURCE)
 
 
 def feed_skill_sources(batch: DataFrame) -> DataFrame:
     """Each skill's id and page at the publisher."""
-    return batch.select("skill_id", _label(), "source_id", F.col("info_url").alias("source_uri"), "imported_at")
+    return batch.selectExpr("skill_id", _SOURCE, "source_id", "info_url AS source_uri", "imported_at")
 
 
 def feed_capabilities(batch: DataFrame) -> DataFrame:
     """One published capability per subcategory, grouped by category. Equal names give equal ids."""
     subcategories = (
-        _categorised(batch)
+        batch.where(_HAS_SUBCATEGORY)
         .groupBy("subcategory_id", "subcategory_name", "category_name")
         .agg(F.min("imported_at").alias("created_at"), F.max("imported_at").alias("updated_at"))
     )
-    return subcategories.select(
-        _capability_id(),
-        F.col("subcategory_name").alias("name"),
-        F.lit(None).cast("string").alias("description"),
-        F.col("category_name").alias("group_name"),
-        F.lit("published").alias("lifecycle_state"),
+    return subcategories.selectExpr(
+        _CAPABILITY_ID,
+        "subcategory_name AS name",
+        "string(NULL) AS description",
+        "category_name AS group_name",
+        "'published' AS lifecycle_state",
         "created_at",
         "updated_at",
-        _label(),
-        _subcategory_source_id(),
+        _SOURCE,
+        _SUBCATEGORY_SOURCE_ID,
     )
 
 
 def feed_capability_skills(batch: DataFrame) -> DataFrame:
     """A link of full weight from each skill to its subcategory."""
-    weight = F.lit(SUBCATEGORY_WEIGHT).cast(model.WEIGHT).alias("weight")
-    return _categorised(batch).select(_capability_id(), "skill_id", weight, _label())
+    weight = f"CAST({SUBCATEGORY_WEIGHT} AS {model.WEIGHT}) AS weight"
+    return batch.where(_HAS_SUBCATEGORY).selectExpr(_CAPABILITY_ID, "skill_id", weight, _SOURCE)
 
 
 def feed_capability_sources(batch: DataFrame) -> DataFrame:
     """The subcategory ids behind each capability."""
     return (
-        _categorised(batch)
-        .select(_capability_id(), _label(), _subcategory_source_id(), "imported_at")
+        batch.where(_HAS_SUBCATEGORY)
+        .selectExpr(_CAPABILITY_ID, _SOURCE, _SUBCATEGORY_SOURCE_ID, "imported_at")
         .groupBy("capability_id", "source", "source_id")
         .agg(F.min("imported_at").alias("imported_at"))
     )
@@ -92,7 +95,7 @@ def feed_capability_sources(batch: DataFrame) -> DataFrame:
 
 def feed_source(load_batch: Callable[[], DataFrame], lifecycle_state: str = "published") -> Source:
     """A batch of the feed as a source. The batch is looked up once, when a table first needs it."""
-    batch = cache(load_batch)
+    batch = once(load_batch)
     return Source(
         LABEL,
         {
@@ -104,19 +107,3 @@ def feed_source(load_batch: Callable[[], DataFrame], lifecycle_state: str = "pub
             model.CAPABILITY_SOURCES.name: lambda: feed_capability_sources(batch()),
         },
     )
-
-
-def _categorised(batch: DataFrame) -> DataFrame:
-    return batch.where("subcategory_id IS NOT NULL")
-
-
-def _capability_id() -> Column:
-    return slug("subcategory_name").alias("capability_id")
-
-
-def _subcategory_source_id() -> Column:
-    return F.col("subcategory_id").cast("string").alias("source_id")
-
-
-def _label() -> Column:
-    return F.lit(LABEL).alias("source")

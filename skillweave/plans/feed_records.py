@@ -1,13 +1,12 @@
 """Parsing and validating the elements of feed exports. A version with any violation is rejected whole."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.functions.json_values import json_kind, member, parse_object
+from skillweave.functions.sql import quoted
 from skillweave.functions.times import utc_stamp
 from skillweave.operators.frames import with_computed
 from skillweave.sources.feed_files import BATCH_PREFIX
@@ -41,44 +40,45 @@ REQUIRED_KINDS = {
 INTEGER_FIELDS = ("category.id", "subcategory.id")
 ATTRIBUTION_FIELDS = ("name", "text")
 
+# Whether an element is a skill record rather than an attribution.
+IS_SKILL = "array_name = 'data'"
+
+_INTEGER = r"\A[+-]?[0-9]+\z"
+
 
 def parse_elements(elements: DataFrame) -> DataFrame:
     """The elements with their typed fields, and the list of ``violations`` that each shows on its own.
 
     Data elements fill the columns of ``SKILL_FIELDS``; attributions fill ``name`` and ``text``.
     """
-    record = F.col("record")
-    fields = {column: member(record, path, FEED_SNAPSHOTS[column]) for column, path in SKILL_FIELDS.items()}
-    fields["source_id"] = F.when(is_data(), fields["source_id"])
-    return (
-        with_computed(elements, "record", parse_object(F.col("payload")))
-        .withColumns({**fields, "text": member(record, "text", "string"), "violations": _violations(record)})
-        .drop("record")
-    )
-
-
-def is_data() -> Column:
-    """Whether an element is a skill record rather than an attribution."""
-    return F.col("array_name") == "data"
-
+    fields = {column: _field(path, FEED_SNAPSHOTS[column]) for column, path in SKILL_FIELDS.items()}
+    fields["source_id"] = f"if({IS_SKILL}, {fields['source_id']}, NULL)"
+    fields |= {"text": _field("text", "string"), "violations": _violations()}
+    records = with_computed(elements, "record", F.expr(parse_object("payload")))
+    return records.selectExpr(*elements.columns, *(f"{value} AS {name}" for name, value in fields.items()))
+
+
+def _field(path: str, data_type: str = "variant") -> str:
+    return member("record", path, data_type)
+
+
+def _violations() -> str:
+    texts = (_field(path, "string") for path in INTEGER_FIELDS)
+    bad_numbers = (f"{text} IS NOT NULL AND try_cast(regexp_substr({text}, {quoted(_INTEGER)}) AS bigint) IS NULL" for text in texts)
+    bad_types = (f"{json_kind(_field(path))} NOT IN ('{kind}', 'null')" for path, kind in REQUIRED_KINDS.items())
+    of_skill = {
+        "missing_id": f"{_field('id', 'string')} IS NULL",
+        "missing_name": f"{_field('name', 'string')} IS NULL",
+        "bad_number": " OR ".join(bad_numbers),
+        "bad_type": " OR ".join(bad_types),
+    }
+    of_attribution = {"null_attribution": " OR ".join(f"is_variant_null({_field(path)})" for path in ATTRIBUTION_FIELDS)}
 
-def _violations(record: Column) -> Column:
-    def is_not_integer(path: str) -> Column:
-        text = member(record, path, "string")
-        return text.isNotNull() & F.regexp_substr(text, F.lit(r"\A[+-]?[0-9]+\z")).try_cast("bigint").isNull()
+    def broken(rules: dict[str, str]) -> str:
+        names = ", ".join(f"if({condition}, '{name}', '')" for name, condition in rules.items())
+        return f"array_remove(array({names}), '')"
 
-    wrong_kinds = (~json_kind(member(record, path)).isin(kind, "null") for path, kind in REQUIRED_KINDS.items())
-    explicit_nulls = (F.is_variant_null(member(record, path)) for path in ATTRIBUTION_FIELDS)
-    is_skill = is_data() & record.isNotNull()
-    rules = {
-        "malformed": record.isNull(),
-        "missing_id": is_skill & member(record, "id", "string").isNull(),
-        "missing_name": is_skill & member(record, "name", "string").isNull(),
-        "bad_number": is_skill & reduce(or_, map(is_not_integer, INTEGER_FIELDS)),
-        "bad_type": is_skill & reduce(or_, wrong_kinds),
-        "null_attribution": ~is_data() & reduce(or_, explicit_nulls),
-    }
-    return F.array_remove(F.array(*(F.when(broken, name).otherwise("") for name, broken in rules.items())), "")
+    return f"if(record IS NULL, array('malformed'), if({IS_SKILL}, {broken(of_skill)}, {broken(of_attribution)}))"
 
 
 def repeated_ids(parsed: DataFrame, version: Sequence[str] = ()) -> DataFrame:
@@ -107,15 +107,15 @@ def accepted_elements(parsed: DataFrame) -> DataFrame:
     return parsed.join(F.broadcast(rejected), "version_label", "left_anti")
 
 
-def skill_records(parsed: DataFrame, *kept: Column | str) -> DataFrame:
+def skill_records(parsed: DataFrame, *kept: str) -> DataFrame:
     """The data elements in the columns of the raw skills table, after the ``kept`` ones."""
-    return parsed.where(is_data()).select(*kept, *SKILL_FIELDS, "payload")
+    return parsed.where(IS_SKILL).selectExpr(*kept, *SKILL_FIELDS, "payload")
 
 
 def attributions(parsed: DataFrame, batch_id: Column, imported_at: Column) -> DataFrame:
     """The credits that a version asks its users to show, repeats included. An absent field is empty."""
     fields = (F.coalesce(field, F.lit("")).alias(field) for field in ATTRIBUTION_FIELDS)
-    return parsed.where(~is_data()).select(batch_id.alias("import_batch_id"), *fields, imported_at.alias("imported_at"))
+    return parsed.where(f"NOT {IS_SKILL}").select(batch_id.alias("import_batch_id"), *fields, imported_at.alias("imported_at"))
 
 
 def waiting_batch_id() -> Column:
@@ -126,13 +126,13 @@ def waiting_batch_id() -> Column:
 def field_drift(snapshots: DataFrame, exports: DataFrame) -> DataFrame:
     """How many records of each loaded batch and waiting version hold each top-level field, by JSON type."""
     deliveries = snapshots.selectExpr("'loaded' AS stage", "import_batch_id AS delivery", "payload").union(
-        exports.where(is_data()).selectExpr("'waiting'", "version_label", "payload")
+        exports.where(IS_SKILL).selectExpr("'waiting'", "version_label", "payload")
     )
-    fields = parse_object(F.col("payload")).cast("map<string,variant>")
+    fields = F.expr(parse_object("payload")).cast("map<string,variant>")
     mapped = sorted({path.partition(".")[0] for path in SKILL_FIELDS.values()})
     return (
         deliveries.select("stage", "delivery", F.explode(fields).alias("field_name", "value"))
-        .groupBy("stage", "delivery", "field_name", json_kind(F.col("value")).alias("json_type"))
+        .groupBy("stage", "delivery", "field_name", F.expr(json_kind("value")).alias("json_type"))
         .agg(F.count("*").alias("record_count"))
         .withColumn("is_mapped", F.col("field_name").isin(mapped))
     )

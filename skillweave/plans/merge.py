@@ -10,25 +10,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillweave import model
+from skillweave.functions.sql import quoted
 from skillweave.model import ServingTable
 from skillweave.operators.frames import union_all
-from skillweave.operators.ranking import ascending, first_per_key
+from skillweave.operators.ranking import first_per_key, nulls_last
+
+# Sorts published before draft, and draft before any other state or none.
+STATE_RANK = "CASE lifecycle_state WHEN 'published' THEN 0 WHEN 'draft' THEN 1 ELSE 2 END"
 
 
 def stack_inputs(table: ServingTable, inputs: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of any number of named inputs, best first, each with its ``input_name`` and ``input_rank``."""
     return union_all(
-        rows.select(*table.columns, F.lit(name).alias("input_name"), F.lit(rank).alias("input_rank"))
+        rows.selectExpr(*table.columns, f"{quoted(name)} AS input_name", f"{rank} AS input_rank")
         for rank, (name, rows) in enumerate(inputs.items())
     )
 
 
-def state_rank() -> Column:
-    """Orders capabilities: published, then draft, then any other state or none."""
-    state = F.col("lifecycle_state")
-    return F.when(state == "published", 0).when(state == "draft", 1).otherwise(2)
-
-
 def merge_skills(candidates: DataFrame) -> DataFrame:
     """Per id the whole row of the best input. Its nulls are not filled from the others."""
     return _best_row(candidates, model.SKILLS, "input_rank")
@@ -41,7 +39,7 @@ def merge_synonyms(candidates: DataFrame) -> DataFrame:
 
 def merge_capabilities(candidates: DataFrame) -> DataFrame:
     """Per id the whole row of the best input and, within that, of the most public state."""
-    return _best_row(candidates, model.CAPABILITIES, "input_rank", state_rank())
+    return _best_row(candidates, model.CAPABILITIES, "input_rank", STATE_RANK)
 
 
 def link_totals() -> list[Column]:
@@ -56,7 +54,7 @@ def merge_links(candidates: DataFrame) -> DataFrame:
 
 def merge_skill_sources(candidates: DataFrame) -> DataFrame:
     """Per skill and source system the earliest record, whichever input it is from."""
-    return _best_row(candidates, model.SKILL_SOURCES, *ascending("imported_at"))
+    return _best_row(candidates, model.SKILL_SOURCES, "imported_at NULLS LAST")
 
 
 def merge_capability_sources(candidates: DataFrame) -> DataFrame:
@@ -83,5 +81,5 @@ MERGE_RULES: Mapping[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def _best_row(candidates: DataFrame, table: ServingTable, *priority: Column | str) -> DataFrame:
-    return first_per_key(candidates, table.key, [*priority, *ascending(*table.value_columns)])
+def _best_row(candidates: DataFrame, table: ServingTable, *priority: str) -> DataFrame:
+    return first_per_key(candidates, table.key, [*priority, *nulls_last(*table.value_columns)])

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from skillweave import model
 from skillweave.functions.json_values import list_items, unquoted_json
-from skillweave.functions.text import fold, slug
+from skillweave.functions.sql import quoted, quoted_list
+from skillweave.functions.text import fold_sql, slug, slug_sql
 from skillweave.operators.frames import Tables, with_computed
 from skillweave.operators.ranking import first_per_key
 from skillweave.plans.source import Source
@@ -21,19 +22,19 @@ SOURCE_URI = "https://ontology.example"
 
 # The lists of a skill record that name other skills, and the strength of the implication that each gives.
 IMPLICATION_STRENGTHS = {
-    "impliesKnowingSkills": "0.90",
-    "supportedProgrammingLanguages": "0.95",
+    "impliesKnowingSkills": 0.90,
+    "supportedProgrammingLanguages": 0.95,
 }
 
 # The lists of a skill record that name capabilities, and the weight of the link that each gives.
 LINK_WEIGHTS = {
-    "solvesApplicationTasks": "1.00",
-    "associatedToApplicationDomains": "0.80",
-    "architecturalPatterns": "0.70",
-    "implementsPatterns": "0.70",
-    "conceptualAspects": "0.60",
-    "technicalDomains": "0.50",
-    "impliesKnowingConcepts": "0.40",
+    "solvesApplicationTasks": 1.00,
+    "associatedToApplicationDomains": 0.80,
+    "architecturalPatterns": 0.70,
+    "implementsPatterns": 0.70,
+    "conceptualAspects": 0.60,
+    "technicalDomains": 0.50,
+    "impliesKnowingConcepts": 0.40,
 }
 
 # A domain exists by being listed. Every other link list must name a concept record.
@@ -42,6 +43,11 @@ DOMAIN_GROUP = "Technical Domains"
 CONCEPT_LISTS = tuple(name for name in LINK_WEIGHTS if name != DOMAIN_LIST)
 CATEGORY_SEPARATOR = " | "
 
+_SOURCE = f"{quoted(LABEL)} AS source"
+_PUBLISHED = "'published' AS lifecycle_state"
+_NO_DESCRIPTION = "string(NULL) AS description"
+_TIMES = ("imported_at AS created_at", "imported_at AS updated_at")
+
 
 def list_elements(records: DataFrame, lists: Iterable[str]) -> DataFrame:
     """One row per ``element`` of the named lists (``field_name``), with the record's other columns.
@@ -49,58 +55,51 @@ def list_elements(records: DataFrame, lists: Iterable[str]) -> DataFrame:
     Each payload is parsed once, however many lists are read. Elements are JSON text without outer quotes.
     """
     lists = list(lists)
-    parsed = with_computed(records, "lists", F.from_json("payload", ", ".join(f"{name} variant" for name in lists)))
     kept = [column for column in records.columns if column != "payload"]
-    by_name = F.map_from_arrays(F.lit(lists), F.array("lists.*"))
+    parsed = with_computed(records, "lists", F.from_json("payload", ", ".join(f"{name} variant" for name in lists)))
+    by_name = f"map_from_arrays(array({quoted_list(lists)}), array(lists.*))"
     return (
-        parsed.select(*kept, F.explode(by_name).alias("field_name", "list"))
-        .select(*kept, "field_name", F.explode(list_items(F.col("list"))).alias("element"))
-        .withColumn("element", unquoted_json(F.col("element")))
+        parsed.selectExpr(*kept, f"explode({by_name}) AS (field_name, list)")
+        .selectExpr(*kept, "field_name", f"explode({list_items('list')}) AS item")
+        .selectExpr(*kept, "field_name", f"{unquoted_json('item')} AS element")
     )
 
 
 def ontology_skills(skills: DataFrame) -> DataFrame:
     """One hard, published skill per slug, under the smallest name that has it."""
-    return _first_per_slug(skills).select(
-        "skill_id",
-        "name",
-        F.lit(None).cast("string").alias("description"),
-        F.lit("hard").alias("skill_type"),
-        F.lit("published").alias("lifecycle_state"),
-        *_timestamps(),
-        _label(),
+    return _first_per_slug(skills).selectExpr(
+        "skill_id", "name", _NO_DESCRIPTION, "'hard' AS skill_type", _PUBLISHED, *_TIMES, _SOURCE
     )
 
 
 def ontology_synonyms(skills: DataFrame) -> DataFrame:
     """Each record's folded name as a preferred synonym, and its listed ones lower-cased but not trimmed."""
     records = with_skill_id(skills)
-    names = records.select("skill_id", fold("name").alias("synonym"), F.lit(True).alias("is_name"))
-    listed = list_elements(records, ["synonyms"]).select("skill_id", F.lower("element"), F.lit(False))
+    names = records.selectExpr("skill_id", f"{fold_sql('name')} AS synonym", "true AS is_name")
+    listed = list_elements(records, ["synonyms"]).selectExpr("skill_id", "lower(element)", "false")
     return (
         names.union(listed)
         .groupBy("skill_id", "synonym")
-        .agg(F.bool_or("is_name").alias("is_preferred"), _label())
+        .agg(F.bool_or("is_name").alias("is_preferred"), F.expr(_SOURCE))
         .where("is_preferred OR synonym != ''")
     )
 
 
-def ontology_implications(skills: DataFrame, strengths: Mapping[str, str] = IMPLICATION_STRENGTHS) -> DataFrame:
+def ontology_implications(skills: DataFrame, strengths: Mapping[str, float] = IMPLICATION_STRENGTHS) -> DataFrame:
     """One published edge per pair of different slugs, at its greatest strength. Unknown targets stay."""
-    references = with_computed(list_elements(with_skill_id(skills), strengths), "to_skill_id", slug("element"))
-    edges = (
-        references.where("skill_id != to_skill_id")
-        .groupBy(F.col("skill_id").alias("from_skill_id"), "to_skill_id")
-        .agg(F.max(_weight_of_list(strengths)).alias("strength"), F.min("imported_at").alias("imported_at"))
+    return (
+        with_computed(list_elements(with_skill_id(skills), strengths), "to_skill_id", slug("element"))
+        .where("skill_id != to_skill_id")
+        .groupBy("skill_id", "to_skill_id")
+        .agg(_greatest_weight(strengths).alias("strength"), F.min("imported_at").alias("imported_at"))
+        .selectExpr("skill_id AS from_skill_id", "to_skill_id", "strength", _SOURCE, _PUBLISHED, *_TIMES)
     )
-    state = F.lit("published").alias("lifecycle_state")
-    return edges.select("from_skill_id", "to_skill_id", "strength", _label(), state, *_timestamps())
 
 
 def ontology_skill_sources(skills: DataFrame, source_uri: str = SOURCE_URI) -> DataFrame:
     """Each skill's name in the ontology as its id there."""
-    return _first_per_slug(skills).select(
-        "skill_id", _label(), F.col("name").alias("source_id"), F.lit(source_uri).alias("source_uri"), "imported_at"
+    return _first_per_slug(skills).selectExpr(
+        "skill_id", _SOURCE, "name AS source_id", f"{quoted(source_uri)} AS source_uri", "imported_at"
     )
 
 
@@ -112,50 +111,42 @@ def domains(skills: DataFrame) -> DataFrame:
 
 def ontology_capabilities(skills: DataFrame, concepts: DataFrame) -> DataFrame:
     """Domains as published capabilities and concepts as drafts. For one slug a domain beats a concept."""
-    categories = list_items(F.from_json("payload", "category variant")["category"], "string")
-    drafts = concepts.select(
-        "name",
-        "imported_at",
-        F.concat_ws(CATEGORY_SEPARATOR, categories).alias("group_name"),
-        F.lit("draft").alias("lifecycle_state"),
+    categories = list_items("from_json(payload, 'category variant').category", "string")
+    group_name = f"concat_ws({quoted(CATEGORY_SEPARATOR)}, {categories}) AS group_name"
+    candidates = (
+        concepts.selectExpr("name", "imported_at", group_name, "'draft' AS lifecycle_state")
+        .union(domains(skills).selectExpr("*", quoted(DOMAIN_GROUP), _PUBLISHED))
+        .selectExpr("*", f"{slug_sql('name')} AS capability_id")
     )
-    published = domains(skills).select("*", F.lit(DOMAIN_GROUP), F.lit("published"))
-    candidates = drafts.union(published).withColumn("capability_id", slug("name"))
-    winners = first_per_key(candidates, ["capability_id"], [F.col("lifecycle_state") == "draft", "name"])
-    return winners.select(
-        "capability_id",
-        "name",
-        F.lit(None).cast("string").alias("description"),
-        "group_name",
-        "lifecycle_state",
-        *_timestamps(),
-        _label(),
+    return first_per_key(candidates, ["capability_id"], ["lifecycle_state = 'draft'", "name"]).selectExpr(
+        "capability_id", "name", _NO_DESCRIPTION, "group_name", "lifecycle_state", *_TIMES, _SOURCE
     )
 
 
 def ontology_capability_links(
-    skills: DataFrame, concepts: DataFrame, weights: Mapping[str, str] = LINK_WEIGHTS
+    skills: DataFrame, concepts: DataFrame, weights: Mapping[str, float] = LINK_WEIGHTS
 ) -> DataFrame:
     """One link per capability and skill, at its greatest weight.
 
     A concept must be named exactly: a different case or a stray space drops the link.
     """
-    known = concepts.select(F.col("name").alias("element"), F.lit(True).alias("is_concept"))
-    is_valid = F.when(F.col("field_name") == DOMAIN_LIST, F.col("element") != "").otherwise(F.col("is_concept"))
     return (
         list_elements(with_skill_id(skills), weights)
-        .join(known, "element", "left")
-        .where(is_valid)
+        .join(concepts.selectExpr("name AS element", "true AS is_concept"), "element", "left")
+        .where(f"if(field_name = {quoted(DOMAIN_LIST)}, element != '', is_concept)")
         .groupBy(slug("element").alias("capability_id"), "skill_id")
-        .agg(F.max(_weight_of_list(weights)).alias("weight"), _label())
+        .agg(_greatest_weight(weights).alias("weight"), F.expr(_SOURCE))
     )
 
 
 def ontology_capability_sources(skills: DataFrame, concepts: DataFrame) -> DataFrame:
     """Per capability the smallest text with its slug, whether that is a domain or a concept."""
-    texts = concepts.select("name", "imported_at").union(domains(skills))
-    winners = first_per_key(texts.withColumn("capability_id", slug("name")), ["capability_id"], texts.columns)
-    return winners.select("capability_id", _label(), F.col("name").alias("source_id"), "imported_at")
+    candidates = (
+        concepts.select("name", "imported_at")
+        .union(domains(skills))
+        .selectExpr(f"{slug_sql('name')} AS capability_id", _SOURCE, "name AS source_id", "imported_at")
+    )
+    return first_per_key(candidates, ["capability_id"], ["source_id", "imported_at"])
 
 
 def ontology_source(raw: Tables) -> Source:
@@ -190,14 +181,6 @@ def _first_per_slug(skills: DataFrame) -> DataFrame:
     return first_per_key(with_skill_id(skills), ["skill_id"], ["name"])
 
 
-def _weight_of_list(weights: Mapping[str, str]) -> Column:
-    values = F.lit(list(weights.values())).cast(f"array<{model.WEIGHT}>")
-    return F.map_from_arrays(F.lit(list(weights)), values)[F.col("field_name")]
-
-
-def _timestamps() -> list[Column]:
-    return [F.col("imported_at").alias("created_at"), F.col("imported_at").alias("updated_at")]
-
-
-def _label() -> Column:
-    return F.lit(LABEL).alias("source")
+def _greatest_weight(weights: Mapping[str, float]) -> Column:
+    cases = " ".join(f"WHEN {quoted(name)} THEN {weight}" for name, weight in weights.items())
+    return F.expr(f"max(CAST(CASE field_name {cases} END AS {model.WEIGHT}))")

@@ -22,7 +22,7 @@ def _assigned(folder: TableFolder) -> tuple[DataFrame, DataFrame]:
     """The id map of the loaded batches, and the accepted records with their skill ids."""
     id_map, records = materialize_all(
         skill_ids.id_map_of(folder["feed_snapshots"]),
-        _accepted(folder).where(feed_records.is_data()).select(*_IMPORT_ORDER, "source_id", "name"),
+        _accepted(folder).where(feed_records.IS_SKILL).select(*_IMPORT_ORDER, "source_id", "name"),
     )
     return id_map, skill_ids.assign_stable_ids(records, id_map, _IMPORT_ORDER)
 
@@ -81,7 +81,7 @@ def feed_import_diff_report(spark: SparkSession, data_dir: str) -> DataFrame:
     compared = ["source_id", *feed_changes.CHANGE_TYPES]
     batch_id = feed_records.waiting_batch_id().alias("import_batch_id")
     waiting = materialize(_accepted(folder).select("version_label", "array_name", batch_id, *compared))
-    snapshots = folder["feed_snapshots"].unionByName(waiting.where(feed_records.is_data()), allowMissingColumns=True)
+    snapshots = folder["feed_snapshots"].unionByName(waiting.where(feed_records.IS_SKILL), allowMissingColumns=True)
 
     accepted, recorded = _version_labels(waiting), ledger.read_batches(folder["feed_batches"])
     promoted = [batch.batch_id for batch in recorded.values() if batch.is_current] + [

@@ -21,7 +21,7 @@ from skillweave.storage.store import Store
 
 def _published(spark: SparkSession, data_dir: str, table: model.ServingTable) -> DataFrame:
     store = Store.temporary(spark)
-    build(store, open_catalogue(spark, data_dir), [table.name])
+    store.publish({table.name: open_catalogue(spark, data_dir)[table.name]})
     return store[table.name]
 
 
@@ -90,7 +90,7 @@ def build_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 def promote_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the newest loaded batch, rebuild, and count the rows that each serving table gains and loses."""
     folder, store = TableFolder(spark, data_dir), Store.temporary(spark)
-    store.publish({"feed_batches": folder["feed_batches"], **Catalogue.from_raw(folder)})
+    store.publish(ChainMap({"feed_batches": folder["feed_batches"]}, Catalogue.from_raw(folder)))
     before = Store(spark, store.root)
     if batches := ledger.read_batches(store["feed_batches"]).values():
         newest = max(batches, key=lambda batch: (batch.imported_micros, batch.batch_id))

@@ -25,7 +25,7 @@ def read_ontology_records(spark: SparkSession, path: str) -> DataFrame:
     records = parse_document(F.col("content"), "array<variant>")
     unreadable = F.expr("array(CAST(NULL AS variant))")
     elements = read_documents(spark, path).select(F.explode(F.coalesce(records, unreadable)).alias("record"))
-    return elements.select(member(F.col("record"), "name", "string"), F.to_json("record")).toDF("name", "payload")
+    return elements.selectExpr(f"{member('record', 'name', 'string')} AS name", "to_json(record) AS payload")
 
 
 def read_edition(spark: SparkSession, folder: str) -> str | None:

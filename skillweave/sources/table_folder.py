@@ -3,7 +3,6 @@
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skillweave.model import SERVING_TABLES
 from skillweave.operators.frames import ddl
@@ -60,5 +59,5 @@ class TableFolder(Mapping[str, DataFrame]):
         table, kind = _LOCATIONS[name]
         if kind is None:
             return self[table]
-        rows = self[table].where(F.col("kind") == kind).withColumnRenamed("entity_id", f"{kind}_id")
-        return rows.select(*_COLUMNS[name])
+        rows = self[table].where(f"kind = '{kind}'").withColumnRenamed("entity_id", f"{kind}_id")
+        return rows.selectExpr(*_COLUMNS[name])

@@ -56,7 +56,7 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return map_together(frames[0].sparkSession, materialize, frames)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and evaluate the named aggregates over the rows in the same job."""
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))

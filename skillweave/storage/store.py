@@ -85,7 +85,7 @@ class Store(Mapping[str, DataFrame]):
             return empty_frame(self.spark, state.columns)
         base = f"{self.root}/{name}"
         reader = self.spark.read.format(state.file_format).schema(ddl(state.columns)).option("basePath", base)
-        return reader.load([f"{base}/{folder}" for folder in state.folders]).select(*state.columns)
+        return reader.load([f"{base}/{folder}" for folder in state.folders]).selectExpr(*state.columns)
 
     def stage(
         self, name: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
@@ -103,7 +103,7 @@ class Store(Mapping[str, DataFrame]):
         return replace(added, folders=[*kept, *added.folders])
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, TableFiles]:
-        """Stage several tables side by side."""
+        """Stage several tables side by side. Those of a lazy mapping are also planned side by side."""
         return dict(map_together(self.spark, lambda name: (name, self.stage(name, tables[name])), tables))
 
     def commit(

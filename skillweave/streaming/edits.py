@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skillweave.analysis.tenants import deciding_overrides
 from skillweave.model import LINKS, VISIBILITY_STATES
 from skillweave.plans.catalogue import Catalogue
-from skillweave.plans.curated import clean_curated, cleaned
+from skillweave.plans.curated import clean_columns, clean_curated
 from skillweave.plans.merge import link_totals
 from skillweave.storage.keyed import KeyedTable
 from skillweave.storage.store import Store, TableFiles
@@ -38,7 +38,7 @@ def track_overrides(overrides: DataFrame, root: str, interval: str | None = None
         set_aside = store.stage_append(UNUSABLE_OVERRIDES, batch.where(~is_usable))
         return {EFFECTIVE_OVERRIDES: winners, UNUSABLE_OVERRIDES: set_aside}
 
-    clean = overrides.select(*(cleaned(column, data_type) for column, data_type in overrides.dtypes))
+    clean = clean_columns(overrides, dict(overrides.dtypes))
     return commit_each_batch(clean, root, EFFECTIVE_OVERRIDES, stage, interval)
 
 
