@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave import model
+from skillweave.concurrency import map_together
 from skillweave.operators.frames import Tables
 from skillweave.plans.catalogue import served
-
-_LISTS = ("synonyms", "implied_skill_ids", "capabilities", "sources")
+from skillweave.storage.scratch import materialize
 
 
 def skill_documents(serving: Tables) -> DataFrame:
@@ -15,21 +15,33 @@ def skill_documents(serving: Tables) -> DataFrame:
 
     Every list is complete, sorted and free of repeats, and is empty rather than null.
     """
-    implies = serving[model.IMPLIES.name].where("lifecycle_state = 'published' AND from_skill_id != to_skill_id")
-    published = serving[model.CAPABILITIES.name].where("lifecycle_state = 'published'")
-    links = serving[model.LINKS.name].join(published.select("capability_id"), "capability_id", "left_semi")
+    parts = (_headings, _synonyms, _implied_skill_ids, _capabilities, _sources)
+    skills, items, *more_items = map_together(lambda part: materialize(part(serving)), parts)
     # Each row holds an item of one list, so that a single aggregation gathers all four.
-    items = serving[model.SYNONYMS.name].selectExpr("skill_id", "synonym AS synonyms")
-    for more in (
-        implies.selectExpr("from_skill_id AS skill_id", "to_skill_id AS implied_skill_ids"),
-        links.selectExpr("skill_id", "struct(capability_id, weight) AS capabilities"),
-        serving[model.SKILL_SOURCES.name].selectExpr("skill_id", "source AS sources"),
-    ):
+    for more in more_items:
         items = items.unionByName(more, allowMissingColumns=True)
+    lists = (F.sort_array(F.collect_set(name)).alias(name) for name in items.columns if name != "skill_id")
+    return skills.join(items, "skill_id", "left").groupBy(*skills.columns).agg(*lists)
+
+
+def _headings(serving: Tables) -> DataFrame:
+    return served(serving[model.SKILLS.name]).select("skill_id", "name", "skill_type")
+
+
+def _synonyms(serving: Tables) -> DataFrame:
+    return serving[model.SYNONYMS.name].selectExpr("skill_id", "synonym AS synonyms")
+
+
+def _implied_skill_ids(serving: Tables) -> DataFrame:
+    edges = serving[model.IMPLIES.name].where("lifecycle_state = 'published' AND from_skill_id != to_skill_id")
+    return edges.selectExpr("from_skill_id AS skill_id", "to_skill_id AS implied_skill_ids").distinct()
+
+
+def _capabilities(serving: Tables) -> DataFrame:
+    published = serving[model.CAPABILITIES.name].where("lifecycle_state = 'published'").select("capability_id")
+    links = serving[model.LINKS.name].join(published, "capability_id", "left_semi")
+    return links.selectExpr("skill_id", "struct(capability_id, weight) AS capabilities")
+
 
-    skills = served(serving[model.SKILLS.name]).select("skill_id", "name", "skill_type")
-    return (
-        skills.join(items, "skill_id", "left")
-        .groupBy(*skills.columns)
-        .agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in _LISTS))
-    )
+def _sources(serving: Tables) -> DataFrame:
+    return serving[model.SKILL_SOURCES.name].selectExpr("skill_id", "source AS sources")

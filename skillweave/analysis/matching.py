@@ -46,7 +46,6 @@ def match_people(stated: DataFrame, vacancies: DataFrame, shortlist: int = 5, mi
         return overlap_join(Sets(enough, _VACANCY), Sets(leaders, _PERSON), _SKILL)
 
     found = run_together(
-        stated.sparkSession,
         lambda: deferred_overlap_join(Sets(wanted, _VACANCY), people, _SKILL),
         through_popular_skills_only,
     )

@@ -29,7 +29,6 @@ def term_lookup(serving: Tables) -> DataFrame:
     """Per known ``term``: its ``candidate_count``, the ``matched_skill_id`` and, after redirects, ``skill_id``."""
     redirects, known = serving[model.REDIRECTS.name], skill_ids(serving)
     moves, meanings = run_together(
-        redirects.sparkSession,
         lambda: successors(redirects, known),
         lambda: materialize(term_meanings(served_terms(serving))),
     )

@@ -32,7 +32,6 @@ def expanded_skills(mentions: DataFrame, serving: Tables) -> DataFrame:
     An implied skill that the tenant hides is left out, but still leads on to others.
     """
     (stated, hidden), implied = run_together(
-        mentions.sparkSession,
         lambda: _stated_and_hidden(mentions, serving),
         lambda: implied_skills(serving[model.IMPLIES.name]).withColumnRenamed("from_skill_id", "skill_id"),
     )
@@ -50,7 +49,6 @@ def expanded_skills(mentions: DataFrame, serving: Tables) -> DataFrame:
 
 def _stated_and_hidden(mentions: DataFrame, serving: Tables) -> tuple[DataFrame, DataFrame]:
     lookup, hidden = run_together(
-        mentions.sparkSession,
         lambda: term_lookup(serving),
         lambda: materialize(hidden_entities(serving[model.SKILL_VISIBILITY.name])),
     )

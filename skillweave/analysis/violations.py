@@ -1,14 +1,16 @@
 """The rows and values behind the failures of a quality report, for whoever has to repair them."""
 
-from collections.abc import Iterator
+from collections import ChainMap
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skillweave.model import SERVING_TABLES, SKILLS, ServingTable
+from skillweave.concurrency import map_together
+from skillweave.model import CAPABILITIES, SERVING_TABLES, SKILLS, ServingTable
 from skillweave.operators.checks import Check, offending_rows, offending_values
-from skillweave.operators.frames import Tables, union_all
+from skillweave.operators.frames import Tables
 from skillweave.plans.quality import PREFERRED_SYNONYM, serving_checks
+from skillweave.storage.scratch import materialize, union_together
 
 
 def missing_required_values(tables: Tables) -> DataFrame:
@@ -17,18 +19,18 @@ def missing_required_values(tables: Tables) -> DataFrame:
     def of_table(table: ServingTable) -> DataFrame:
         names = ", ".join(f"if({column} IS NULL, '{column}', '')" for column in table.required_columns)
         incomplete = tables[table.name].where(" OR ".join(f"{column} IS NULL" for column in table.required_columns))
-        null_column = F.explode(F.array_remove(F.expr(f"array({names})"), ""))
-        return incomplete.select(_name(table), null_column.alias("column_name"), *_key(table))
+        return incomplete.selectExpr(_name(table), f"explode(array_remove(array({names}), '')) AS column_name", *_key(table))
 
-    return union_all(map(of_table, SERVING_TABLES.values()))
+    return union_together(of_table, SERVING_TABLES.values())
 
 
 def duplicate_keys(tables: Tables) -> DataFrame:
     """The values of each table's key that several rows have."""
-    return union_all(
-        offending_values(tables, table.name, check).select(_name(table), *_key(table), "row_count")
-        for table, check in _checks("unique")
-    )
+
+    def listed(table: ServingTable, check: Check) -> DataFrame:
+        return offending_values(tables, table.name, check).selectExpr(_name(table), *_key(table), "row_count")
+
+    return _for_checks("unique", listed)
 
 
 def unaccepted_values(tables: Tables) -> DataFrame:
@@ -38,25 +40,31 @@ def unaccepted_values(tables: Tables) -> DataFrame:
 
 def orphan_references(tables: Tables) -> DataFrame:
     """The ids that refer to no skill or capability."""
-    return _values_by_column(tables, "relationship", "missing_id")
+
+    def stored_ids(parent: ServingTable) -> tuple[str, DataFrame]:
+        return parent.name, materialize(tables[parent.name].select(*parent.key))
+
+    parents = dict(map_together(stored_ids, [SKILLS, CAPABILITIES]))
+    return _values_by_column(ChainMap(parents, tables), "relationship", "missing_id")
 
 
 def out_of_range_weights(tables: Tables) -> DataFrame:
     """The links and implications whose weight or strength is below 0 or above 1."""
-    return union_all(
-        offending_rows(tables, table.name, check)
-        .select(_name(table), *table.key, *check.columns)
-        .toDF("table_name", "from_id", "to_id", "bad_value")
-        for table, check in _checks("range")
-    )
+
+    def listed(table: ServingTable, check: Check) -> DataFrame:
+        rows = offending_rows(tables, table.name, check).selectExpr(_name(table), *table.key, *check.columns)
+        return rows.toDF("table_name", "from_id", "to_id", "bad_value")
+
+    return _for_checks("range", listed)
 
 
 def self_loops(tables: Tables) -> DataFrame:
     """The implications and redirects from a skill to itself."""
-    return union_all(
-        offending_rows(tables, table.name, check).select(_name(table), "from_skill_id", "to_skill_id")
-        for table, check in _checks("self_loop")
-    )
+
+    def listed(table: ServingTable, check: Check) -> DataFrame:
+        return offending_rows(tables, table.name, check).selectExpr(_name(table), "from_skill_id", "to_skill_id")
+
+    return _for_checks("self_loop", listed)
 
 
 def skills_without_preferred_synonym(tables: Tables) -> DataFrame:
@@ -64,24 +72,25 @@ def skills_without_preferred_synonym(tables: Tables) -> DataFrame:
     return offending_rows(tables, SKILLS.name, PREFERRED_SYNONYM).select("skill_id", "name")
 
 
-def _checks(name: str) -> Iterator[tuple[ServingTable, Check]]:
-    for table in SERVING_TABLES.values():
-        yield from ((table, check) for check in serving_checks(table) if check.name == name)
+def _for_checks(name: str, listed: Callable[[ServingTable, Check], DataFrame]) -> DataFrame:
+    """What ``listed`` gives for all serving checks of one kind."""
+    checks = [(table, check) for table in SERVING_TABLES.values() for check in serving_checks(table)]
+    return union_together(lambda pair: listed(*pair), [(table, check) for table, check in checks if check.name == name])
 
 
 def _values_by_column(tables: Tables, check_name: str, value_name: str) -> DataFrame:
-    return union_all(
-        offending_values(tables, table.name, check)
-        .select(_name(table), F.lit(*check.columns), *check.columns, "row_count")
-        .toDF("table_name", "column_name", value_name, "row_count")
-        for table, check in _checks(check_name)
-    )
+    def listed(table: ServingTable, check: Check) -> DataFrame:
+        (column,) = check.columns
+        values = offending_values(tables, table.name, check)
+        return values.selectExpr(_name(table), f"'{column}' AS column_name", f"{column} AS {value_name}", "row_count")
+
+    return _for_checks(check_name, listed)
 
 
-def _name(table: ServingTable) -> Column:
-    return F.lit(table.name).alias("table_name")
+def _name(table: ServingTable) -> str:
+    return f"'{table.name}' AS table_name"
 
 
-def _key(table: ServingTable) -> list[Column]:
-    first, second = [*map(F.col, table.key), F.lit(None).cast("string")][:2]
-    return [first.alias("key_1"), second.alias("key_2")]
+def _key(table: ServingTable) -> list[str]:
+    first, second = [*table.key, "string(NULL)"][:2]
+    return [f"{first} AS key_1", f"{second} AS key_2"]

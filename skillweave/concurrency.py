@@ -15,17 +15,18 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def map_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_together(job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``job`` on every item, under the caller's job group, and return the results in order."""
+    inheriting = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Wrapping once per item gives every thread its own copy of the caller's local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(inheriting(job), item) for item in items]
         return [future.result() for future in futures]
 
 
-def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+def run_together(*jobs: Callable[[], Any]) -> list[Any]:
     """Run the jobs side by side and return their results in order."""
-    return map_together(spark, lambda job: job(), jobs)
+    return map_together(lambda job: job(), jobs)
 
 
 def once(compute: Callable[[], Result]) -> Callable[[], Result]:

@@ -22,6 +22,10 @@ class UnknownBatch(SkillweaveError):
     """The ledger has no feed batch with the given id."""
 
 
+class MissingTable(SkillweaveError, KeyError):
+    """A store has no table with the given name."""
+
+
 class SchemaChanged(SkillweaveError):
     """New rows for a stored table have other columns than the table."""
 

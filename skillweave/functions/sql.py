@@ -2,10 +2,13 @@
 
 from collections.abc import Iterable
 
+# Spark would replace ${name} by the value of a setting, even inside quotes.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def quoted(text: str) -> str:
     """A string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"'{text.translate(_ESCAPES)}'"
 
 
 def quoted_list(texts: Iterable[str]) -> str:

@@ -4,6 +4,7 @@ Every step is one commit, so a job that stops at any point can be run again. Che
 failure is reported to the caller, and withdraws neither the tables nor the report.
 """
 
+from collections import ChainMap
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -34,8 +35,8 @@ class CheckOutcome:
 
 def check(store: Store, catalogue: Catalogue | None = None) -> CheckOutcome:
     """Check the stored serving tables and, if it is given, every layer of their catalogue. Keep the report."""
-    layers = quality.serving_layer(store) if catalogue is None else quality.all_layers(catalogue, store)
-    store.publish({REPORT: quality.run_checks(layers)}, recreate=True)
+    outcomes = quality.check_serving(store) if catalogue is None else quality.check_all(catalogue, store)
+    store.publish({REPORT: outcomes}, recreate=True)
     report = store[REPORT]
     summary = table_sizes(store).join(quality.failures_by_table(report), "table_name")
     return CheckOutcome(quality.all_passed(report), report, summary)
@@ -60,17 +61,21 @@ def deploy(
     return check(store, catalogue if check_sources else None)
 
 
-def upgrade_feed(store: Store, exports: Iterable[FeedExport], raw: Tables | None = None) -> CheckOutcome:
+def upgrade_feed(
+    store: Store, exports: Iterable[FeedExport], inputs: Tables | None = None, feed_lifecycle_state: str = "published"
+) -> CheckOutcome:
     """Import waiting feed versions, rebuild from the batch that is then current, and check the result.
 
-    ``raw`` is where the build finds its inputs, if the store does not hold them all.
+    ``inputs`` supplies the raw tables that the store does not hold.
     """
     import_exports(store, exports)
-    build(store, Catalogue.from_raw(store if raw is None else raw))
+    build(store, Catalogue.from_raw(ChainMap(store, inputs or {}), feed_lifecycle_state))
     return check(store)
 
 
-def promote_and_rebuild(store: Store, batch_id: str, raw: Tables | None = None) -> None:
-    """Make a recorded batch the current one and rebuild from it. ``raw`` is as in ``upgrade_feed``."""
+def promote_and_rebuild(
+    store: Store, batch_id: str, inputs: Tables | None = None, feed_lifecycle_state: str = "published"
+) -> None:
+    """Make a recorded batch the current one and rebuild from it. ``inputs`` is as in ``upgrade_feed``."""
     promote(store, batch_id)
-    build(store, Catalogue.from_raw(store if raw is None else raw))
+    build(store, Catalogue.from_raw(ChainMap(store, inputs or {}), feed_lifecycle_state))

@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillweave.concurrency import run_together
+from skillweave.concurrency import map_together, run_together
 from skillweave.errors import ImportRejected, UnknownBatch
 from skillweave.plans import feed_records, ledger
 from skillweave.plans.feed_changes import diff_between
@@ -27,6 +27,16 @@ logger = logging.getLogger(__name__)
 _FILE_ORDER = ("piece", "file_position")
 
 
+@dataclass(frozen=True)
+class ValidExport:
+    """A version without violations, with its elements parsed and counted."""
+
+    export: FeedExport
+    parsed: DataFrame
+    skill_count: int
+    attribution_count: int
+
+
 @dataclass(frozen=True)
 class StagedBatch:
     """A validated version whose tables are written but not yet visible."""
@@ -53,7 +63,7 @@ def import_feed(
     Raises ``ImportRejected``, with the violations, if any element breaks a constraint.
     """
     export = open_export(store.spark, str(metadata_path), imported_at or datetime.now(UTC), set_current)
-    return commit_batch(store, stage_batch(store, export))
+    return commit_batch(store, stage_batch(store, validate(export)))
 
 
 def import_exports(store: Store, exports: Iterable[FeedExport]) -> dict[str, ImportedBatch | ImportRejected]:
@@ -63,26 +73,44 @@ def import_exports(store: Store, exports: Iterable[FeedExport]) -> dict[str, Imp
     """
     store.create_missing(FEED_TABLES)
     recorded = ledger.read_batches(store["feed_batches"])
-    outcomes = {}
-    for export in exports:
-        if export.batch_id in recorded or export.batch_id in outcomes:
-            logger.info("Skipping %s, which has been seen before.", export.batch_id)
-            continue
+    waiting = {export.batch_id: export for export in exports if export.batch_id not in recorded}
+
+    def try_validate(export: FeedExport) -> ValidExport | ImportRejected:
         try:
-            outcomes[export.batch_id] = commit_batch(store, stage_batch(store, export))
+            return validate(export)
         except ImportRejected as rejection:
             logger.warning("%s", rejection)
-            outcomes[export.batch_id] = rejection
-    return outcomes
+            return rejection
+
+    # Validation does not depend on the store, so it need not wait for the earlier versions.
+    verdicts = zip(waiting, map_together(try_validate, waiting.values()), strict=True)
+    return {
+        batch_id: commit_batch(store, stage_batch(store, verdict)) if isinstance(verdict, ValidExport) else verdict
+        for batch_id, verdict in verdicts
+    }
 
 
-def stage_batch(store: Store, export: FeedExport) -> StagedBatch:
-    """Validate a version, give its new skills their ids, and write all four raw tables for it."""
+def validate(export: FeedExport) -> ValidExport:
+    """Parse a version once, and raise ``ImportRejected`` if any of its elements breaks a constraint."""
+    parsed, counts = materialize_measured(
+        feed_records.parse_elements(export.elements),
+        elements=F.count("*"),
+        skills=F.count_if(F.expr(feed_records.IS_SKILL)),
+        violating=F.count_if(F.size("violations") > 0),
+    )
+    if counts["violating"] or not feed_records.repeated_ids(parsed).isEmpty():
+        violations = feed_records.list_violations(parsed, ["piece", "array_name", "file_position"])
+        raise ImportRejected(f"Version {export.version_label} has invalid or repeated records.", violations)
+    return ValidExport(export, parsed, counts["skills"], counts["elements"] - counts["skills"])
+
+
+def stage_batch(store: Store, valid: ValidExport) -> StagedBatch:
+    """Give a version's new skills their ids, and write all four raw tables for it."""
+    export, parsed = valid.export, valid.parsed
     store.create_missing(FEED_TABLES)
     batches = ledger.read_batches(store["feed_batches"])
     if export.batch_id in batches:
         raise ImportRejected(f"The ledger already has a batch {export.batch_id}.")
-    parsed, skill_count, attribution_count = _validated(export)
     batch_id, imported_at = F.lit(export.batch_id), F.lit(export.imported_at)
 
     def stage_skills_and_ids() -> dict[str, TableFiles]:
@@ -99,12 +127,12 @@ def stage_batch(store: Store, export: FeedExport) -> StagedBatch:
         return {"feed_attributions": store.stage_append("feed_attributions", rows)}
 
     def stage_ledger() -> dict[str, TableFiles]:
-        entries = ledger.register_batch(store["feed_batches"], export, skill_count, attribution_count)
+        entries = ledger.register_batch(store["feed_batches"], export, valid.skill_count, valid.attribution_count)
         if export.set_current:
             entries = ledger.promote_batch(entries, export.batch_id)
         return {"feed_batches": store.stage("feed_batches", entries.hint("rebalance"))}
 
-    parts = run_together(store.spark, stage_skills_and_ids, stage_attributions, stage_ledger)
+    parts = run_together(stage_skills_and_ids, stage_attributions, stage_ledger)
     current_id = next((batch.batch_id for batch in batches.values() if batch.is_current), None)
     return StagedBatch(export, current_id, {name: files for part in parts for name, files in part.items()})
 
@@ -119,20 +147,6 @@ def commit_batch(store: Store, staged: StagedBatch) -> ImportedBatch:
     return ImportedBatch(batch_id, staged.previous_batch_id, changes)
 
 
-def _validated(export: FeedExport) -> tuple[DataFrame, int, int]:
-    """The export's elements, parsed once and stored, and its numbers of skills and of attributions."""
-    parsed, counts = materialize_measured(
-        feed_records.parse_elements(export.elements),
-        skills=F.count_if(F.expr(feed_records.IS_SKILL)),
-        attributions=F.count_if(~F.expr(feed_records.IS_SKILL)),
-        violating=F.count_if(F.size("violations") > 0),
-    )
-    if counts["violating"] or not feed_records.repeated_ids(parsed).isEmpty():
-        violations = feed_records.list_violations(parsed, ["piece", "array_name", "file_position"])
-        raise ImportRejected(f"Version {export.version_label} has invalid or repeated records.", violations)
-    return parsed, counts["skills"], counts["attributions"]
-
-
 def promote(store: Store, batch_id: str) -> None:
     """Make any recorded batch the only current one: a trial version, or an older one to roll back to."""
     if batch_id not in ledger.read_batches(store["feed_batches"]):
@@ -148,7 +162,6 @@ def adopt_history(store: Store, batches: DataFrame, snapshots: DataFrame) -> Non
     sizes = snapshots.groupBy("import_batch_id").agg(F.count("*").alias("skill_count"))
     entries = batches.drop("skill_count").join(sizes, "import_batch_id", "left").fillna(0, "skill_count")
     staged, others = run_together(
-        store.spark,
         lambda: store.stage("feed_snapshots", snapshots.selectExpr(*FEED_SNAPSHOTS), partition_by="import_batch_id"),
         lambda: store.stage_all({"feed_batches": entries.selectExpr(*FEED_BATCHES), "feed_id_map": id_map_of(snapshots)}),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skillweave.errors import ImportRejected
 from skillweave.operators.frames import Tables, union_all
-from skillweave.plans.quality import raw_layer, run_checks
+from skillweave.plans.quality import check_raw
 from skillweave.sources.ontology_files import ONTOLOGY_FILES, read_edition, read_ontology_records
 from skillweave.storage.store import Store
 
@@ -28,7 +28,7 @@ def import_ontology(store: Store, folder: str, imported_at: datetime | None = No
         }
     )
     written = {table: store.read(table, files) for table, files in staged.items()}
-    failed = run_checks(raw_layer(written)).where("NOT passed")
+    failed = check_raw(written).where("NOT passed")
     if not failed.isEmpty():
         raise ImportRejected(f"The ontology in {folder} has unreadable, unnamed or repeated records.", failed)
     store.commit(staged)

@@ -48,7 +48,6 @@ def propose_redirects(serving: Tables, store: Store, min_score: float = 0.5) ->
         serving[model.REDIRECTS.name],
     )
     pairs, facts = run_together(
-        skills.sparkSession,
         lambda: _candidate_pairs(skills, synonyms),
         lambda: materialize(
             skills.join(_signatures(folded_synonyms(synonyms), "term", "synonyms"), "skill_id", "left")
@@ -96,7 +95,7 @@ def _candidate_pairs(skills: DataFrame, synonyms: DataFrame) -> DataFrame:
         near = edit_distance_self_join(long_names, _MAX_NAME_EDITS)
         return namesakes.union(near.join(leaders, "text").join(leaders.toDF("other", "src"), "other").select("src", "dst"))
 
-    edges = union_all(run_together(skills.sparkSession, by_name, lambda: synonym_edges(skills, synonyms)))
+    edges = union_all(run_together(by_name, lambda: synonym_edges(skills, synonyms)))
     return edges.where("src != dst").select(F.least("src", "dst"), F.greatest("src", "dst")).toDF(*PAIR).distinct()
 
 

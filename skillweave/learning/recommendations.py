@@ -72,7 +72,7 @@ def _recommend(held: DataFrame, hidden: DataFrame, count: int) -> tuple[DataFram
         )
         return materialize(_best(scores.join(hidden, _HIDDEN, "left_anti"), held, count))
 
-    learnt, popular = run_together(held.sparkSession, from_neighbours, lambda: _popular_skills(held, hidden, count))
+    learnt, popular = run_together(from_neighbours, lambda: _popular_skills(held, hidden, count))
     complete = learnt.where(F.col("suggestion_rank") == count).select(*PROFILE)
     incomplete = held.select(*PROFILE).distinct().join(complete, PROFILE, "left_anti")
     filled = (
@@ -96,7 +96,7 @@ def _popular_skills(held: DataFrame, hidden: DataFrame, count: int) -> DataFrame
     skills, skill_count = materialize_counted(
         held.groupBy("skill_id").agg((-F.count("*")).alias("rarity"), F.pmod(F.hash("skill_id"), 2**30).alias("lot"))
     )
-    ranked = materialize(with_running_total(skills, "slot", F.lit(1), [], ["rarity", "lot"], ["skill_id"], skill_count))
+    ranked = materialize(with_running_total(skills, "slot", "1", [], ["rarity", "lot"], ["skill_id"], skill_count))
     turns = (
         held.groupBy(*PROFILE)
         .count()

@@ -1,11 +1,11 @@
 """Declarative data-quality checks.
 
 One declaration serves two uses: ``offending_rows`` and ``offending_values`` list what breaks a check, and
-``count_failures`` evaluates any number of checks with one scan per table and one shuffle of keys in all.
+``run_checks`` evaluates any number of checks with one scan per table and one shuffle of keys in all.
 """
 
 from collections import defaultdict
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.functions.sql import quoted_list
-from skillweave.operators.frames import literal_frame, union_all
+from skillweave.operators.frames import Tables, literal_frame, union_all
 
 
 class Failure(StrEnum):
@@ -24,11 +24,14 @@ class Failure(StrEnum):
     REPEATED_VALUE = "repeated_value"
 
 
+_TOTALS = {Failure.ROW: "sum(row_count)", Failure.VALUE: "count(*)", Failure.REPEATED_VALUE: "count_if(row_count > 1)"}
+
+
 @dataclass(frozen=True)
 class Parent:
     """The rows of another table that excuse a checked row by holding its value in ``column``."""
 
-    table: Hashable
+    table: str
     column: str
     where: str = "true"
 
@@ -85,14 +88,14 @@ def no_self_loop(from_column: str, to_column: str) -> Check:
     return Check("self_loop", (from_column,), f"`{from_column}` = `{to_column}`")
 
 
-def offending_rows(tables: Mapping[Hashable, DataFrame], table: Hashable, check: Check) -> DataFrame:
+def offending_rows(tables: Tables, table: str, check: Check) -> DataFrame:
     """The rows that break a check which judges single rows, repeats included."""
     if check.failure is Failure.REPEATED_VALUE:
         raise ValueError(f"{check.name} judges groups of rows; list its offending values instead.")
     return _without_parent(tables[table].where(check.where), tables, check)
 
 
-def offending_values(tables: Mapping[Hashable, DataFrame], table: Hashable, check: Check) -> DataFrame:
+def offending_values(tables: Tables, table: str, check: Check) -> DataFrame:
     """The distinct values of the checked columns that break a check, each with its ``row_count``."""
     values = tables[table].where(check.where).groupBy(*check.columns).agg(F.count("*").alias("row_count"))
     if check.failure is Failure.REPEATED_VALUE:
@@ -100,7 +103,7 @@ def offending_values(tables: Mapping[Hashable, DataFrame], table: Hashable, chec
     return _without_parent(values, tables, check)
 
 
-def _without_parent(suspects: DataFrame, tables: Mapping[Hashable, DataFrame], check: Check) -> DataFrame:
+def _without_parent(suspects: DataFrame, tables: Tables, check: Check) -> DataFrame:
     if check.parent is None:
         return suspects
     (column,) = check.columns
@@ -108,47 +111,39 @@ def _without_parent(suspects: DataFrame, tables: Mapping[Hashable, DataFrame], c
     return suspects.join(parents.select(F.col(check.parent.column).alias(column)), column, "left_anti")
 
 
-def count_failures(tables: Mapping[Hashable, DataFrame], checks: Sequence[tuple[Hashable, Check]]) -> DataFrame:
-    """One row per ``(table, check)``: its ``check_index`` in the sequence and its number of ``failures``.
+def run_checks(tables: Tables, checks: Mapping[str, Sequence[Check]]) -> DataFrame:
+    """One row per check of each table, passes included, with its number of ``failures``.
 
     Each row gives a short piece of evidence to every check that suspects it or takes it as a parent. Evidence
     is summed per check and value before the shuffle, so a hot value costs no more than any other.
     """
-    evidence = defaultdict(list)
-    for index, (table, check) in enumerate(checks):
+    declared, evidence = [], defaultdict(list)
+    for table, check in ((table, check) for table in checks for check in checks[table]):
+        index = len(declared)
+        declared.append((index, check.failure, table, check.name, ",".join(check.columns)))
         needs_value = check.failure is not Failure.ROW or check.parent is not None
         evidence[table].append(_evidence(index, check.where, check.columns if needs_value else (), False))
         if parent := check.parent:
             where = f"({parent.where}) AND `{parent.column}` IS NOT NULL"
             evidence[parent.table].append(_evidence(index, where, (parent.column,), True))
 
-    pieces = union_all(
-        tables[table].selectExpr(f"inline(array({', '.join(items)}))") for table, items in evidence.items()
-    )
     totals = (
-        pieces.where("check_index IS NOT NULL")
+        union_all(tables[table].selectExpr(f"inline(array({', '.join(items)}))") for table, items in evidence.items())
+        .where("check_index IS NOT NULL")
         .groupBy("check_index", "checked")
         .agg(F.count("*").alias("row_count"), F.bool_or("is_parent").alias("is_excused"))
         .where("NOT is_excused")
         .groupBy("check_index")
-        .agg(
-            F.create_map(
-                F.lit(Failure.ROW.value),
-                F.sum("row_count"),
-                F.lit(Failure.VALUE.value),
-                F.count("*"),
-                F.lit(Failure.REPEATED_VALUE.value),
-                F.count_if(F.col("row_count") > 1),
-            ).alias("totals")
-        )
-    )
-    declared = literal_frame(
-        pieces.sparkSession,
-        [(index, check.failure) for index, (_, check) in enumerate(checks)],
-        {"check_index": "int", "failure": "string"},
+        .agg(*(F.expr(total).alias(failure) for failure, total in _TOTALS.items()))
     )
-    return declared.join(totals, "check_index", "left").selectExpr(
-        "check_index", "coalesce(totals[failure], 0) AS failures"
+    labels = ["table_name", "check_name", "column_names"]
+    columns = {"check_index": "int"} | dict.fromkeys(["failure", *labels], "string")
+    counted = " ".join(f"WHEN '{failure}' THEN `{failure}`" for failure in Failure)
+    return (
+        literal_frame(totals.sparkSession, declared, columns)
+        .join(totals, "check_index", "left")
+        .selectExpr(*labels, f"coalesce(CASE failure {counted} END, 0) AS failures")
+        .withColumn("passed", F.col("failures") == 0)
     )
 
 

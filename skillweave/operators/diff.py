@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skillweave.functions.sql import quoted
 from skillweave.operators.frames import same_key
 
 
@@ -15,23 +16,18 @@ def align(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        values = F.struct(*(column for column in rows.columns if column not in key))
-        return rows.select(*key, values.alias(name)).alias(f"{name}_side")
+        values = ", ".join(column for column in rows.columns if column not in key)
+        return rows.selectExpr(*key, f"struct({values}) AS {name}").alias(f"{name}_side")
 
-    matches = same_key("before_side", "after_side", key)
-    joined = packed(before, "before").join(packed(after, "after"), matches, "full")
-    keys = (F.coalesce(f"before_side.{column}", f"after_side.{column}").alias(column) for column in key)
-    return joined.select(*keys, "before", "after")
-
-
-def differs(column: str) -> Column:
-    """Whether an aligned row has different values in the column."""
-    return ~F.col(f"before.{column}").eqNullSafe(F.col(f"after.{column}"))
+    joined = packed(before, "before").join(packed(after, "after"), same_key("before_side", "after_side", key), "full")
+    keys = (f"coalesce(before_side.{column}, after_side.{column}) AS {column}" for column in key)
+    return joined.selectExpr(*keys, "before", "after")
 
 
 def first_difference(labels: Mapping[str, str]) -> Column:
     """The label of the first listed column in which an aligned row differs; null if there is none."""
-    return F.coalesce(*(F.when(differs(column), label) for column, label in labels.items()))
+    cases = (f"WHEN before.{name} IS DISTINCT FROM after.{name} THEN {quoted(label)}" for name, label in labels.items())
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def change_label(added: str, removed: str, changed: Mapping[str, str], same: str | None = None) -> Column:

@@ -3,7 +3,6 @@
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,4 +52,4 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def same_key(left: str, right: str, key: Sequence[str]) -> Column:
     """The join condition that two aliased frames agree on a key, with null matching null."""
-    return reduce(and_, (F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in key))
+    return F.expr(" AND ".join(f"{left}.{name} <=> {right}.{name}" for name in key))

@@ -11,15 +11,16 @@ decided first, and each then blocks the loser's slot.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillweave.functions.numbers import floor_div
+from skillweave.functions.sql import quoted
 from skillweave.operators.ranking import first_per_key, with_free_slot, with_running_total
 from skillweave.storage.scratch import materialize, materialize_counted, materialize_measured
 
 # An id that could have been made by numbering: a stem, a hyphen, and a number from 2 that fits a bigint.
 _NUMBERED_ID = r"(?s)\A(.*)-([2-9]|[1-9][0-9]{1,17})\z"
+_ID_OF_SLOT = "if(slot = 1, base, base || '-' || slot)"
 
 # The contests for this many consecutive slots of a base are decided in one row.
 CONTEST_BLOCK = 4_096
@@ -33,68 +34,46 @@ def allocate_ids(claims: DataFrame, taken: DataFrame, order: Sequence[str]) -> D
     """
     claims = materialize(claims)
     obstacles, counts = materialize_measured(
-        _obstacles(claims, taken, order),
-        rows=F.count("*"),
-        rivals=F.count_if(F.col("role") == "rival"),
+        _obstacles(claims, taken, order), rows=F.count("*"), rivals=F.expr("count_if(role = 'rival')")
     )
     row_bound = counts["rows"]
     blocked = obstacles.where("role = 'taken'").select("base", "slot")
     if counts["rivals"]:
         blocked = blocked.unionByName(_lost_slots(_contests(obstacles, order, row_bound)))
-
-    queued = with_running_total(claims, "turn", F.lit(1), ["base"], order, row_bound=row_bound)
-    placed = with_free_slot(queued, blocked, ["base"], row_bound)
-    return placed.select(*claims.columns, _id_of(F.col("slot")).alias("id"))
-
-
-def _id_of(slot: Column) -> Column:
-    return F.concat_ws("-", "base", F.when(slot > 1, slot.cast("string")))
-
-
-def _as_numbered_slot(identifier: str) -> Column:
-    """The stem and number of an id like ``foo-2``; the number is null for any other id."""
-    return F.struct(
-        F.regexp_extract(identifier, _NUMBERED_ID, 1).alias("base"),
-        F.regexp_extract(identifier, _NUMBERED_ID, 2).try_cast("bigint").alias("slot"),
-    )
+    queued = with_running_total(claims, "turn", "1", ["base"], order, row_bound=row_bound)
+    return with_free_slot(queued, blocked, ["base"], row_bound).selectExpr(*claims.columns, f"{_ID_OF_SLOT} AS id")
 
 
 def _obstacles(claims: DataFrame, taken: DataFrame, order: Sequence[str]) -> DataFrame:
     """All that can use up a slot of a claimed base, by ``role``: a claim, a taken id or a rival."""
-    own_slot = F.struct(F.col("id").alias("base"), F.lit(1).cast("bigint").alias("slot"))
-    taken_slots = taken.select(
-        F.inline(F.array(own_slot, _as_numbered_slot("id"))), F.lit("taken").alias("role")
-    )
+    stem, number = (f"regexp_extract(id, {quoted(_NUMBERED_ID)}, {group})" for group in (1, 2))
+    as_numbered = f"struct({stem} AS base, try_cast(nullif({number}, '') AS bigint) AS slot)"
+    taken_slots = taken.selectExpr(f"inline(array(struct(id AS base, 1L AS slot), {as_numbered}))", "'taken' AS role")
     rivals = (
         first_per_key(claims.where(F.col("base").rlike(_NUMBERED_ID)), ["base"], order)
-        .select(F.col("base").alias("id"), *order)
+        .selectExpr("base AS id", *order)
         .join(taken, "id", "left_anti")
-        .select(F.inline(F.array(_as_numbered_slot("id"))), F.lit("rival").alias("role"), *order)
+        .selectExpr(f"inline(array({as_numbered}))", "'rival' AS role", *order)
     )
-    relevant = (
+    return (
         taken_slots.unionByName(rivals, allowMissingColumns=True)
         .where("slot IS NOT NULL")
-        .join(claims.select("base"), "base", "left_semi")
+        .join(claims.select("base").distinct(), "base", "left_semi")
+        .unionByName(claims.selectExpr("base", "'claim' AS role", *order), allowMissingColumns=True)
     )
-    own = claims.select("base", F.lit("claim").alias("role"), *order)
-    return relevant.unionByName(own, allowMissingColumns=True)
 
 
 def _contests(obstacles: DataFrame, order: Sequence[str], row_bound: int) -> DataFrame:
-    """Each contested slot with its ``lead``: how many more slots the stem needs to reach it in time.
+    """Each contested slot with the rival's ``lead``: how many more slots the stem needs to reach it in time.
 
     A slot beyond ``row_bound`` is out of the stem's reach, so it needs no decision.
     """
-
-    def count_before(rows: DataFrame, role: str, by: Sequence[str]) -> DataFrame:
-        counted = rows.unionByName(obstacles.where(F.col("role") == role), allowMissingColumns=True)
-        is_counted = (F.col("role") == role).cast("int")
-        totals = with_running_total(counted, f"{role}_before", is_counted, ["base"], by, row_bound=row_bound)
-        return totals.where("role = 'rival'")
-
-    rivals = obstacles.where((F.col("role") == "rival") & (F.col("slot") <= row_bound))
-    measured = count_before(count_before(rivals, "claim", order), "taken", ["slot"])
-    return measured.selectExpr("base", "slot", "slot - claim_before - taken_before AS lead")
+    rivals = obstacles.where(f"role = 'rival' AND slot <= {row_bound}")
+    for role, sort in (("claim", order), ("taken", ["slot"])):
+        among = rivals.unionByName(obstacles.where(f"role = '{role}'"), allowMissingColumns=True)
+        counted = with_running_total(among, f"{role}_before", f"int(role = '{role}')", ["base"], sort, (), row_bound)
+        rivals = counted.where("role = 'rival'")
+    return rivals.selectExpr("base", "slot", "slot - claim_before - taken_before AS lead")
 
 
 def _lost_slots(contests: DataFrame) -> DataFrame:
@@ -104,40 +83,30 @@ def _lost_slots(contests: DataFrame) -> DataFrame:
     block at a time. A block starts from the number of slots that its base has ``skipped`` below it. That
     depends on other blocks, so blocks are decided again until none of these numbers changes.
     """
-    won = F.aggregate(
-        "contests",
-        F.array().cast("array<bigint>"),
-        lambda slots, contest: F.when(
-            F.col("skipped") + F.size(slots) < contest["lead"], F.array_append(slots, contest["slot"])
-        ).otherwise(slots),
-    )
-    blocks = materialize(
-        contests.groupBy("base", floor_div(F.col("slot"), CONTEST_BLOCK).alias("block"))
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "lead"))).alias("contests"))
-        .withColumn("skipped", F.lit(0).cast("bigint"))
-        .withColumn("won_by_rivals", won)
+    blocks = _decide(
+        contests.groupBy("base", F.expr(f"slot DIV {CONTEST_BLOCK} AS block")).agg(
+            F.expr("sort_array(collect_list(struct(slot, lead))) AS contests"), F.expr("0L AS skipped")
+        )
     )
-    lower_blocks = Window.partitionBy("base").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    lost_below = "sum(lost) OVER (PARTITION BY base ORDER BY block) - lost"
     while True:
-        lost_below = F.coalesce(F.sum("lost").over(lower_blocks), F.lit(0))
-        corrections, corrected = materialize_counted(
-            blocks.select("base", "block", "skipped", F.size("won_by_rivals").alias("lost"))
-            .join(_beaten_rivals(blocks), "base", "left")
-            .withColumn("corrected", lost_below + F.col("slot").isNotNull().cast("int"))
-            .where("corrected != skipped")
-            .select("base", "block", "corrected")
+        beaten_rivals = blocks.selectExpr("base", "explode(array_except(contests.slot, lost_slots)) AS slot").selectExpr(
+            f"{_ID_OF_SLOT} AS base", "1L AS slot"
         )
-        if not corrected:
-            beaten_stems = blocks.select("base", F.explode("won_by_rivals").alias("slot"))
-            return beaten_stems.unionByName(_beaten_rivals(blocks))
-        blocks = materialize(
-            blocks.join(corrections, ["base", "block"], "left")
-            .select("base", "block", "contests", F.coalesce("corrected", "skipped").alias("skipped"))
-            .withColumn("won_by_rivals", won)
+        corrections, correction_count = materialize_counted(
+            blocks.selectExpr("base", "block", "skipped", "size(lost_slots) AS lost")
+            .join(beaten_rivals, "base", "left")
+            .selectExpr("base", "block", f"int(slot IS NOT NULL) + {lost_below} - skipped AS correction")
+            .where("correction != 0")
         )
+        if not correction_count:
+            return blocks.selectExpr("base", "explode(lost_slots) AS slot").unionByName(beaten_rivals)
+        corrected = blocks.join(corrections, ["base", "block"], "left")
+        blocks = _decide(corrected.withColumn("skipped", F.expr("skipped + coalesce(correction, 0)")))
 
 
-def _beaten_rivals(blocks: DataFrame) -> DataFrame:
-    """Slot 1 of every numbered base whose bare id went to its stem."""
-    beaten = blocks.select("base", F.explode(F.array_except("contests.slot", "won_by_rivals")).alias("slot"))
-    return beaten.select(_id_of(F.col("slot")).alias("base"), F.lit(1).cast("bigint").alias("slot"))
+def _decide(blocks: DataFrame) -> DataFrame:
+    """Add the ``lost_slots`` of each block: those that go to their rivals."""
+    lost_slots = """aggregate(contests, CAST(array() AS array<bigint>), (lost, contest) ->
+        if(skipped + size(lost) < contest.lead, array_append(lost, contest.slot), lost))"""
+    return materialize(blocks.selectExpr("base", "block", "contests", "skipped", f"{lost_slots} AS lost_slots"))

@@ -2,11 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillweave.functions.numbers import floor_div
-
 # The most values of the ordering column that one task sorts for a running total.
 SLICE_WIDTH = 1_000_000
 
@@ -34,36 +32,36 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 def with_running_total(
     rows: DataFrame,
     name: str,
-    value: Column,
+    value: str,
     key: Sequence[str],
     order: Sequence[str],
     tie_break: Sequence[str] = (),
     row_bound: int | None = None,
 ) -> DataFrame:
-    """Add the sum of ``value`` over each key's rows up to and including this one.
+    """Add the sum of the SQL expression ``value`` over each key's rows up to and including this one.
 
     The last column of ``order`` is a non-negative integer that few rows of a key share. Each key is cut into
     slices of that integer; slices are summed on their own and then shifted by the totals of earlier slices.
     That reads ``rows`` twice, and is skipped if ``row_bound`` shows that all rows together fit one slice.
     """
 
-    def running(*partition: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*order, *tie_break)
-        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    def total(summand: str, partition: Sequence[str], sort: Sequence[str]) -> str:
+        partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
+        return f"sum({summand}) OVER ({partition_by} ORDER BY {', '.join(sort)} ROWS UNBOUNDED PRECEDING)"
 
     if row_bound is not None and row_bound <= SLICE_WIDTH:
-        return rows.withColumn(name, running(*key))
+        return rows.selectExpr("*", f"{total(value, key, [*order, *tie_break])} AS {name}")
 
     *leading, position = order
-    sliced = rows.withColumn("_slice", F.struct(*leading, floor_div(F.col(position), SLICE_WIDTH)))
-    earlier = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    sliced = rows.withColumn("_slice", F.struct(*leading, F.expr(f"{position} DIV {SLICE_WIDTH}")))
+    slice_key = [*key, "_slice"]
     offsets = (
-        sliced.groupBy(*key, "_slice")
-        .agg(F.sum(value).alias("_total"))
-        .select(*key, "_slice", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+        sliced.groupBy(*slice_key)
+        .agg(F.expr(f"sum({value}) AS _total"))
+        .selectExpr(*slice_key, f"{total('_total', key, ['_slice'])} - _total AS _offset")
     )
-    shifted = sliced.join(offsets, [*key, "_slice"])
-    return shifted.select(*rows.columns, (F.col("_offset") + running(*key, "_slice")).alias(name))
+    within_slice = total(value, slice_key, [*order, *tie_break])
+    return sliced.join(offsets, slice_key).selectExpr(*rows.columns, f"_offset + {within_slice} AS {name}")
 
 
 def with_free_slot(rows: DataFrame, blocked: DataFrame, key: Sequence[str], row_bound: int | None = None) -> DataFrame:
@@ -74,10 +72,10 @@ def with_free_slot(rows: DataFrame, blocked: DataFrame, key: Sequence[str], row_
     """
     # A blocked slot with n free slots below it pushes every turn from n + 1 on up by one.
     pushes = (
-        with_running_total(blocked, "_nth", F.lit(1), key, ["slot"], row_bound=row_bound)
-        .groupBy(*key, (F.col("slot") - F.col("_nth") + 1).alias("turn"))
+        with_running_total(blocked, "_nth", "1", key, ["slot"], row_bound=row_bound)
+        .groupBy(*key, F.expr("slot - _nth + 1 AS turn"))
         .agg(F.count("*").alias("_push"), F.lit(False).alias("_is_row"))
     )
-    line = rows.withColumns({"_push": F.lit(0), "_is_row": F.lit(True)}).unionByName(pushes, allowMissingColumns=True)
-    pushed = with_running_total(line, "_pushed", F.col("_push"), key, ["turn"], ["_is_row"], row_bound)
-    return pushed.where("_is_row").select(*rows.columns, (F.col("turn") + F.col("_pushed")).alias("slot"))
+    line = rows.selectExpr("*", "0L AS _push", "true AS _is_row").unionByName(pushes, allowMissingColumns=True)
+    pushed = with_running_total(line, "_pushed", "_push", key, ["turn"], ["_is_row"], row_bound)
+    return pushed.where("_is_row").selectExpr(*rows.columns, "turn + _pushed AS slot")

@@ -40,7 +40,6 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     """
     copies, originals = _collapse_members(members)
     found = run_together(
-        members.sparkSession,
         lambda: _sharing_one(originals, threshold),
         lambda: _sharing_several(originals, threshold),
     )
@@ -64,7 +63,7 @@ def similar_sets_by_sketch(members: DataFrame, threshold: Fraction) -> DataFrame
             .agg(F.count("*").alias("shared"))
         )
 
-    found = run_together(members.sparkSession, lambda: _sharing_one(originals, threshold), sharing_several)
+    found = run_together(lambda: _sharing_one(originals, threshold), sharing_several)
     return copies.expand(union_all(found), threshold)
 
 
@@ -84,7 +83,6 @@ def similar_arrays_by_sketch(sets: DataFrame, threshold: Fraction) -> DataFrame:
         )
     )
     copies, originals = run_together(
-        sets.sparkSession,
         lambda: _Copies.find(sets.selectExpr("set_id", "size", "size AS sharable", "fingerprint")),
         lambda: materialize(first_per_key(sets, ["fingerprint"], ["set_id"])),
     )

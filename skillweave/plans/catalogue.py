@@ -35,7 +35,8 @@ class Catalogue(Mapping[str, DataFrame]):
     def candidates(self, name: str) -> DataFrame:
         """All rows that the sources offer for a table, each with its ``input_name`` and ``input_rank``."""
         if name not in self._candidates:
-            inputs = {label: source.tables[name]() for label, source in self.sources.items() if name in source.tables}
+            offering = [source for source in self.sources.values() if name in source.tables]
+            inputs = {source.name: source.unreduced.get(name, source.tables[name])() for source in offering}
             self._candidates[name] = stack_inputs(SERVING_TABLES[name], inputs)
         return self._candidates[name]
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillweave.operators.diff import align, change_label, differs, first_difference
+from skillweave.operators.diff import align, change_label, first_difference
 from skillweave.operators.frames import literal_frame
 from skillweave.plans.ledger import Batch, snapshot
 from skillweave.sources.schemas import FEED_ATTRIBUTES
@@ -54,21 +54,16 @@ def diff_between(snapshots: DataFrame, current_id: str | None, previous_id: str
 
 def column_changes(snapshots: DataFrame, current_id: str | None, previous_id: str | None) -> DataFrame:
     """Every changed value of the skills in both batches. ``reported`` marks the one that names the change."""
-    values = (
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.col(f"before.{column}").cast("string").alias("prev_value"),
-            F.col(f"after.{column}").cast("string").alias("curr_value"),
-            differs(column).alias("differs"),
-        )
-        for column in FEED_ATTRIBUTES
+    values = ", ".join(
+        f"struct('{name}' AS column_name, string(before.{name}) AS prev_value, string(after.{name}) AS curr_value)"
+        for name in FEED_ATTRIBUTES
     )
     named = first_difference({column: column for column in CHANGE_TYPES}).alias("named")
     return (
         _aligned(snapshots, current_id, previous_id, *FEED_ATTRIBUTES)
         .where("before != after")
-        .select("source_id", named, F.inline(F.array(*values)))
-        .where("differs")
+        .select("source_id", named, F.expr(f"inline(array({values}))"))
+        .where("prev_value IS DISTINCT FROM curr_value")
         .selectExpr("source_id", "column_name", "prev_value", "curr_value", "column_name <=> named AS reported")
     )
 

@@ -6,7 +6,7 @@ their synonyms, implications and links to it.
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave import model
@@ -67,9 +67,11 @@ def list_elements(records: DataFrame, lists: Iterable[str]) -> DataFrame:
 
 def ontology_skills(skills: DataFrame) -> DataFrame:
     """One hard, published skill per slug, under the smallest name that has it."""
-    return _first_per_slug(skills).selectExpr(
-        "skill_id", "name", _NO_DESCRIPTION, "'hard' AS skill_type", _PUBLISHED, *_TIMES, _SOURCE
-    )
+    return _as_skills(_first_per_slug(skills))
+
+
+def _as_skills(records: DataFrame) -> DataFrame:
+    return records.selectExpr("skill_id", "name", _NO_DESCRIPTION, "'hard' AS skill_type", _PUBLISHED, *_TIMES, _SOURCE)
 
 
 def ontology_synonyms(skills: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def ontology_implications(skills: DataFrame, strengths: Mapping[str, float] = IM
         with_computed(list_elements(with_skill_id(skills), strengths), "to_skill_id", slug("element"))
         .where("skill_id != to_skill_id")
         .groupBy("skill_id", "to_skill_id")
-        .agg(_greatest_weight(strengths).alias("strength"), F.min("imported_at").alias("imported_at"))
+        .agg(F.expr(f"max({_weight_of_list(strengths)}) AS strength"), F.min("imported_at").alias("imported_at"))
         .selectExpr("skill_id AS from_skill_id", "to_skill_id", "strength", _SOURCE, _PUBLISHED, *_TIMES)
     )
 
@@ -130,12 +132,16 @@ def ontology_capability_links(
 
     A concept must be named exactly: a different case or a stray space drops the link.
     """
+    links = _listed_links(skills, concepts, weights)
+    return links.groupBy(*model.LINKS.key).agg(F.max("weight").alias("weight"), F.expr(_SOURCE))
+
+
+def _listed_links(skills: DataFrame, concepts: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     return (
         list_elements(with_skill_id(skills), weights)
         .join(concepts.selectExpr("name AS element", "true AS is_concept"), "element", "left")
         .where(f"if(field_name = {quoted(DOMAIN_LIST)}, element != '', is_concept)")
-        .groupBy(slug("element").alias("capability_id"), "skill_id")
-        .agg(_greatest_weight(weights).alias("weight"), F.expr(_SOURCE))
+        .selectExpr(f"{slug_sql('element')} AS capability_id", "skill_id", f"{_weight_of_list(weights)} AS weight", _SOURCE)
     )
 
 
@@ -169,6 +175,10 @@ def ontology_source(raw: Tables) -> Source:
             model.SKILL_SOURCES.name: lambda: ontology_skill_sources(skills()),
             model.CAPABILITY_SOURCES.name: lambda: ontology_capability_sources(skills(), concepts()),
         },
+        unreduced={
+            model.SKILLS.name: lambda: _as_skills(with_skill_id(skills())),
+            model.LINKS.name: lambda: _listed_links(skills(), concepts(), LINK_WEIGHTS),
+        },
     )
 
 
@@ -181,6 +191,6 @@ def _first_per_slug(skills: DataFrame) -> DataFrame:
     return first_per_key(with_skill_id(skills), ["skill_id"], ["name"])
 
 
-def _greatest_weight(weights: Mapping[str, float]) -> Column:
+def _weight_of_list(weights: Mapping[str, float]) -> str:
     cases = " ".join(f"WHEN {quoted(name)} THEN {weight}" for name, weight in weights.items())
-    return F.expr(f"max(CAST(CASE field_name {cases} END AS {model.WEIGHT}))")
+    return f"CAST(CASE field_name {cases} END AS {model.WEIGHT})"

@@ -4,24 +4,24 @@ Checks run on five layers: each cleaned source, the merged rows, and the serving
 per check, passes included, and a failing check stops no other.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave import model
+from skillweave.concurrency import run_together
+from skillweave.functions.sql import quoted_list
 from skillweave.model import SERVING_TABLES, ServingTable
 from skillweave.operators import checks
-from skillweave.operators.checks import Check, Parent, count_failures
-from skillweave.operators.frames import Tables, literal_frame
+from skillweave.operators.checks import Check, Parent, run_checks
+from skillweave.operators.frames import Tables, union_all
 from skillweave.plans.catalogue import Catalogue
 from skillweave.sources.schemas import FEED_ATTRIBUTIONS, FEED_ID_MAP
+from skillweave.storage.scratch import materialize, union_together
 
 PREFERRED_SYNONYM = Check(
     "preferred_synonym",
     ("skill_id",),
-    where=f"lifecycle_state IN {model.SERVED_STATES}",
+    where=f"lifecycle_state IN ({quoted_list(model.SERVED_STATES)})",
     parent=Parent(model.SYNONYMS.name, "skill_id", where="is_preferred"),
 )
 
@@ -70,16 +70,6 @@ RAW_CONSTRAINTS = {
 }
 
 
-@dataclass(frozen=True)
-class CheckedTable:
-    """The rows of one table in one layer, and the checks on them. Parents are found in the same layer."""
-
-    layer: str
-    name: str
-    rows: DataFrame
-    checks: Sequence[Check]
-
-
 def shape_checks(table: ServingTable) -> list[Check]:
     """Required columns and the key, which every layer is checked for."""
     return [*map(checks.not_null, table.required_columns), checks.unique(*table.key)]
@@ -98,57 +88,46 @@ def serving_checks(table: ServingTable) -> list[Check]:
     return [*shape_checks(table), *enumeration_checks(table), *relationships, *_SERVING_RULES.get(table.name, [])]
 
 
-def source_layers(catalogue: Catalogue) -> Iterator[CheckedTable]:
-    """Each source's cleaned rows before the merge, as a layer with the source's name."""
-    for source in catalogue.sources.values():
-        own_rules = _IMPORTED_SOURCE_RULES.get(source.name)
-        for name, load in source.tables.items():
-            table = SERVING_TABLES[name]
-            rules = enumeration_checks(table) if own_rules is None else own_rules.get(name, [])
-            yield CheckedTable(source.name, name, load(), [*shape_checks(table), *rules])
+def source_checks(source_name: str, table: ServingTable) -> list[Check]:
+    """All checks on one source's cleaned rows for a serving table."""
+    own_rules = _IMPORTED_SOURCE_RULES.get(source_name)
+    return [*shape_checks(table), *(enumeration_checks(table) if own_rules is None else own_rules.get(table.name, []))]
 
 
-def merged_layer(catalogue: Catalogue, serving: Tables) -> Iterator[CheckedTable]:
-    """The merged rows. All but the implications are served unchanged, and are read from ``serving``."""
-    for name, table in SERVING_TABLES.items():
-        rows = catalogue.merged(name) if table is model.IMPLIES else serving[name]
-        yield CheckedTable("merged", name, rows, shape_checks(table))
+def check_serving(serving: Tables) -> DataFrame:
+    """The report on the ten serving tables."""
+    declared = {name: serving_checks(table) for name, table in SERVING_TABLES.items()}
+    return run_checks(serving, declared).selectExpr("'serving' AS layer", "*")
 
 
-def serving_layer(serving: Tables) -> Iterator[CheckedTable]:
-    """The ten serving tables."""
-    for name, table in SERVING_TABLES.items():
-        yield CheckedTable("serving", name, serving[name], serving_checks(table))
+def check_sources(catalogue: Catalogue, published: Tables | None = None) -> DataFrame:
+    """The report on each source's cleaned rows, as a layer with the source's name, and on the merged rows.
 
+    All merged tables but the implications are served unchanged, so they are read from ``published`` if given.
+    """
 
-def all_layers(catalogue: Catalogue, serving: Tables) -> list[CheckedTable]:
-    """The sources, the merged rows, and the tables that were published from them."""
-    return [*source_layers(catalogue), *merged_layer(catalogue, serving), *serving_layer(serving)]
+    def of_table(table: ServingTable) -> DataFrame:
+        feeding = [source for source in catalogue.sources.values() if table.name in source.tables]
+        layers = {source.name: source.tables[table.name]() for source in feeding}
+        declared = {layer: source_checks(layer, table) for layer in layers} | {"merged": shape_checks(table)}
+        is_stored = published is not None and table is not model.IMPLIES
+        layers["merged"] = published[table.name] if is_stored else catalogue.merged(table.name)
+        report = run_checks(layers, declared)
+        return report.selectExpr("table_name AS layer", f"'{table.name}' AS table_name", "* EXCEPT (table_name)")
 
+    return union_together(of_table, SERVING_TABLES.values())
 
-def raw_layer(raw: Tables) -> Iterator[CheckedTable]:
-    """Those of the six raw feed and ontology tables that are given."""
-    for name, constraints in RAW_CONSTRAINTS.items():
-        if name in raw:
-            yield CheckedTable("raw", name, raw[name], constraints)
 
+def check_all(catalogue: Catalogue, published: Tables) -> DataFrame:
+    """The report on the sources, the merged rows, and the tables that were published from them."""
+    reports = run_together(lambda: check_sources(catalogue, published), lambda: materialize(check_serving(published)))
+    return union_all(reports)
 
-def run_checks(tables: Iterable[CheckedTable]) -> DataFrame:
-    """The report with one row per check: where it ran, its number of ``failures``, and whether it ``passed``."""
-    frames, bound = {}, []
-    for table in tables:
-        frames[table.layer, table.name] = table.rows
-        for check in table.checks:
-            parent = check.parent and replace(check.parent, table=(table.layer, check.parent.table))
-            bound.append(((table.layer, table.name), replace(check, parent=parent)))
 
-    failures = count_failures(frames, bound)
-    labels = literal_frame(
-        failures.sparkSession,
-        [(index, *place, check.name, ",".join(check.columns)) for index, (place, check) in enumerate(bound)],
-        {"check_index": "int"} | dict.fromkeys(["layer", "table_name", "check_name", "column_names"], "string"),
-    )
-    return labels.join(failures, "check_index").drop("check_index").withColumn("passed", F.col("failures") == 0)
+def check_raw(raw: Tables) -> DataFrame:
+    """The report on those of the six raw feed and ontology tables that are given."""
+    declared = {name: constraints for name, constraints in RAW_CONSTRAINTS.items() if name in raw}
+    return run_checks(raw, declared)
 
 
 def all_passed(report: DataFrame) -> bool:

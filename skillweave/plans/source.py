@@ -1,7 +1,7 @@
 """What the merge needs to know about a source of catalogue rows."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +11,10 @@ class Source:
     """A named source, and for each serving table that it feeds a function giving its cleaned rows.
 
     The rows have at least that table's columns. Functions keep a query from planning tables it does not use.
+    Where the merge would drop the source's own duplicates anyway, ``unreduced`` may give the rows with those
+    still in, which saves a shuffle.
     """
 
     name: str
     tables: Mapping[str, Callable[[], DataFrame]]
+    unreduced: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillweave.analysis import violations
+from skillweave.concurrency import map_together
 from skillweave.jobs.build import build
 from skillweave.jobs.deploy import check
 from skillweave.operators.frames import union_all
@@ -29,7 +30,7 @@ def check_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_source_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each of the 198 checks on the cleaned sources and the merged rows, to show where bad data enters."""
     catalogue = open_catalogue(spark, data_dir)
-    return quality.run_checks([*quality.source_layers(catalogue), *quality.merged_layer(catalogue, catalogue)])
+    return quality.check_sources(catalogue)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def check_raw_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = TableFolder(spark, data_dir)
     raw = {name: folder[name] for name in quality.RAW_CONSTRAINTS if name in folder}
     raw["feed_id_map"] = id_map_of(folder["feed_snapshots"])
-    return quality.run_checks(quality.raw_layer(raw)).drop("layer")
+    return quality.check_raw(raw)
 
 
 def missing_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +56,9 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that occur more than once in the cleaned curated tables, and those that still do when served."""
     catalogue = open_catalogue(spark, data_dir)
     curated = {name: load() for name, load in catalogue.sources["curated"].tables.items()}
-    return union_all(
-        violations.duplicate_keys(tables).select(F.lit(layer).alias("layer"), "*")
-        for layer, tables in (("curated", curated), ("serving", catalogue))
-    )
+    layers = {"curated": curated, "serving": catalogue}
+    repeats = map_together(violations.duplicate_keys, layers.values())
+    return union_all(keys.select(F.lit(layer).alias("layer"), "*") for layer, keys in zip(layers, repeats, strict=True))
 
 
 def unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:

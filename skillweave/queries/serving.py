@@ -94,7 +94,7 @@ def promote_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     before = Store(spark, store.root)
     if batches := ledger.read_batches(store["feed_batches"]).values():
         newest = max(batches, key=lambda batch: (batch.imported_micros, batch.batch_id))
-        promote_and_rebuild(store, newest.batch_id, raw=ChainMap(store, folder))
+        promote_and_rebuild(store, newest.batch_id, inputs=folder)
     return table_changes(before, store)
 
 

@@ -1,9 +1,10 @@
 """The ten hand-kept CSV files. Each ``<name>.csv`` is one file or a folder of pieces, all with a header."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skillweave.concurrency import map_together
-from skillweave.model import SERVING_TABLES, ServingTable
+from skillweave.model import SERVING_TABLES, TEXT, WEIGHT, ServingTable
 from skillweave.operators.frames import Tables, ddl
 from skillweave.storage import files
 
@@ -24,8 +25,16 @@ def read_curated(spark: SparkSession, folder: str, table: ServingTable) -> DataF
     """
     path = f"{folder}/{table.curated_file}.csv"
     files.require_content(spark, path)
-    reader = spark.read.schema(ddl(table.columns)).options(**_DIALECT)
-    return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    # Spark's CSV reader drops the commas in a decimal and would take 0,5 for 5, so weights are read as text.
+    weights = [column for column, data_type in table.columns.items() if data_type == WEIGHT]
+    reader = spark.read.schema(ddl({**table.columns, **dict.fromkeys(weights, TEXT)})).options(**_DIALECT)
+    rows = reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return rows.withColumns({column: _as_weight(column, path) for column in weights})
+
+
+def _as_weight(column: str, path: str) -> Column:
+    failure = F.raise_error(F.concat(F.lit(f"{path} has a {column} that is no {WEIGHT}: "), column))
+    return F.when(F.col(column).isNotNull(), F.coalesce(F.col(column).try_cast(WEIGHT), failure))
 
 
 def write_curated(spark: SparkSession, tables: Tables, folder: str) -> None:
@@ -35,4 +44,4 @@ def write_curated(spark: SparkSession, tables: Tables, folder: str) -> None:
         writer = tables[table.curated_file].select(*table.columns).write.options(**_DIALECT)
         writer.csv(f"{folder}/{table.curated_file}.csv", quoteAll=True, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
 
-    map_together(spark, write, SERVING_TABLES.values())
+    map_together(write, SERVING_TABLES.values())

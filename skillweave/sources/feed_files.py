@@ -87,8 +87,8 @@ def exports_in(rows: DataFrame) -> list[FeedExport]:
         )
         digest = (
             elements.groupBy("array_name", floor_div(F.col("file_position"), _DIGEST_BLOCK).alias("block"))
-            .agg(combined_digest("file_position", F.sha2("payload", 256)).alias("digest"))
-            .agg(combined_digest(F.struct("array_name", "block"), "digest"))
+            .agg(combined_digest("file_position", "sha2(payload, 256)").alias("digest"))
+            .agg(combined_digest("struct(array_name, block)", "digest"))
         )
         exports.append(FeedExport(label, file_name, from_unix_micros(received_at), set_current, elements, digest))
     return exports

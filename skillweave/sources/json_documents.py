@@ -42,7 +42,7 @@ def fingerprint_files(spark: SparkSession, path: str) -> DataFrame:
     return read_documents(spark, path).selectExpr("piece AS file_path", "sha2(content, 256) AS file_sha256")
 
 
-def combined_digest(order: Column | str, digest: Column | str) -> Column:
-    """An aggregate of SHA-256 digests: the only one, or else the SHA-256 of all of them in order."""
-    digests = F.sort_array(F.collect_list(F.named_struct(F.lit("order"), order, F.lit("hex"), digest)))["hex"]
-    return F.when(F.size(digests) == 1, F.get(digests, 0)).otherwise(F.sha2(F.array_join(digests, ""), 256))
+def combined_digest(order: str, digest: str) -> Column:
+    """An aggregate of SHA-256 digests, given as SQL: the only one, or else the SHA-256 of all of them in order."""
+    joined = f"array_join(sort_array(collect_list(struct({order} AS place, {digest} AS hex))).hex, '')"
+    return F.expr(f"if(count(*) = 1, {joined}, sha2({joined}, 256))")

@@ -6,14 +6,16 @@ Spark then broadcasts it only if it is small, and can split the hot keys of a jo
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
 from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skillweave.concurrency import map_together
+from skillweave.concurrency import Item, map_together
 from skillweave.errors import SkillweaveError
+from skillweave.operators.frames import union_all
 from skillweave.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -53,7 +55,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize several frames side by side."""
-    return map_together(frames[0].sparkSession, materialize, frames)
+    return map_together(materialize, frames)
+
+
+def union_together(plan: Callable[[Item], DataFrame], items: Iterable[Item]) -> DataFrame:
+    """Plan and compute a frame for each item side by side, and return the rows of all.
+
+    Adaptive execution plans a whole query again after each of its stages, so many unrelated branches with small
+    results run faster as jobs of their own than as one union.
+    """
+    return union_all(map_together(lambda item: materialize(plan(item)), items))
 
 
 def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from skillweave.concurrency import map_together
-from skillweave.errors import ConcurrentCommit, SchemaChanged
+from skillweave.errors import ConcurrentCommit, MissingTable, SchemaChanged
 from skillweave.operators.frames import ddl, empty_frame
 from skillweave.storage import files
 from skillweave.storage.scratch import WRITE_OPTIONS, scratch_path
@@ -56,6 +56,8 @@ class Store(Mapping[str, DataFrame]):
         return cls(spark, scratch_path(spark, "store"))
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise MissingTable(f"{self.root} has no table {name}.")
         return self.read(name, self._tables[name])
 
     def __contains__(self, name: object) -> bool:
@@ -104,7 +106,7 @@ class Store(Mapping[str, DataFrame]):
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, TableFiles]:
         """Stage several tables side by side. Those of a lazy mapping are also planned side by side."""
-        return dict(map_together(self.spark, lambda name: (name, self.stage(name, tables[name])), tables))
+        return dict(map_together(lambda name: (name, self.stage(name, tables[name])), tables))
 
     def commit(
         self,

@@ -1,7 +1,8 @@
 """Building small tables, and comparing results."""
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -22,6 +23,21 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextmanager
+def setting(name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a ``with`` block."""
+    settings = SparkSession.active().conf
+    before = settings.get(name, None)
+    settings.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    settings.set(name, value)
+    try:
+        yield
+    finally:
+        settings.unset(name)
+        if before is not None:
+            settings.set(name, before)
+
+
 def day(number: int, hour: int = 0) -> datetime:
     """A time in January 2025."""
     return datetime(2025, 1, number, hour, tzinfo=UTC)
@@ -74,6 +90,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table | Iterable
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def components_of(edges: Iterable[tuple]) -> set[frozenset]:
+    """The groups of nodes that the edges connect."""
+    group_of: dict[object, frozenset] = {}
+    for edge in edges:
+        group = frozenset(edge).union(*(group_of.get(node, ()) for node in edge))
+        group_of |= dict.fromkeys(group, group)
+    return set(group_of.values())
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in the folder."""
     database = duckdb.connect()
