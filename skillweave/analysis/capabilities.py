@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skillweave.functions.numbers import rounded_ratio
 from skillweave.operators.components import connected_components
 from skillweave.operators.frames import single_row
+from skillweave.operators.joins import lookup_join
 from skillweave.operators.ranking import first_per_key
 from skillweave.operators.set_similarity import similar_sets, similar_sets_by_sketch, similarity_edges
 from skillweave.plans.merge import STATE_RANK
@@ -34,12 +35,15 @@ def publish_candidates(capabilities: DataFrame, links: DataFrame) -> DataFrame:
 
 def depublish_candidates(capabilities: DataFrame, links: DataFrame, provenance: DataFrame) -> DataFrame:
     """The capabilities without any link, once for each provenance row, so that their origin shows."""
-    return (
-        _headings(capabilities)
-        .join(links.select("capability_id").distinct(), "capability_id", "left_anti")
-        .join(provenance.select("capability_id", "source"), "capability_id", "left")
-        .orderBy(*map(F.asc_nulls_last, ["lifecycle_state", "name", "capability_id", "source"]))
+    unlinked, provenance = materialize_all(
+        _headings(capabilities).join(links.select("capability_id").distinct(), "capability_id", "left_anti"),
+        provenance.select("capability_id", "source"),
     )
+    # An outer join could not split a capability that has very many provenance rows.
+    traced = lookup_join(provenance, unlinked, "capability_id")
+    untraced = unlinked.join(provenance.select("capability_id").distinct(), "capability_id", "left_anti")
+    order = map(F.asc_nulls_last, ["lifecycle_state", "name", "capability_id", "source"])
+    return untraced.unionByName(traced, allowMissingColumns=True).orderBy(*order)
 
 
 def dedup_candidates(capabilities: DataFrame, links: DataFrame, threshold: float = MERGE_THRESHOLD) -> DataFrame:
@@ -55,7 +59,7 @@ def dedup_candidates(capabilities: DataFrame, links: DataFrame, threshold: float
             f"skill_count AS cap_{side}_skills",
             f"lifecycle_state AS cap_{side}_state",
         )
-        pairs = pairs.join(facts, f"cap_{side}_id")
+        pairs = lookup_join(pairs, facts, f"cap_{side}_id")
         columns += facts.columns
     return pairs.select(*columns, "shared_skills", "jaccard_similarity").orderBy(
         F.desc("jaccard_similarity"), F.desc("shared_skills"), "cap_a_id", "cap_b_id"
@@ -81,8 +85,8 @@ def duplicate_clusters(capabilities: DataFrame, links: DataFrame, threshold: flo
         .join(capabilities, "capability_id")
     )
     survivors = first_per_key(clustered, ["cluster_id"], [STATE_RANK, "skill_count DESC", "capability_id"])
-    survivors = materialize(survivors.selectExpr("cluster_id", "capability_id AS survivor_id"))
-    return clustered.join(survivors, "cluster_id").select(
+    survivors = survivors.selectExpr("cluster_id", "capability_id AS survivor_id")
+    return lookup_join(clustered, survivors, "cluster_id").select(
         "capability_id", "cluster_id", "cluster_size", "skill_count", "survivor_id"
     )
 
@@ -148,7 +152,7 @@ def _with_sizes(capabilities: DataFrame, links: DataFrame) -> DataFrame:
 def _skill_sets(capabilities: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The capabilities that have an id, and their links as the members of sets."""
     capabilities, links = materialize_all(_identified(capabilities), links.select("capability_id", "skill_id"))
-    return capabilities, links.join(capabilities, "capability_id", "left_semi").toDF("set_id", "member")
+    return capabilities, lookup_join(links, capabilities, "capability_id", "left_semi").toDF("set_id", "member")
 
 
 def _sizes(members: DataFrame) -> DataFrame:

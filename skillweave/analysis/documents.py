@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skillweave import model
 from skillweave.concurrency import map_together
 from skillweave.operators.frames import Tables
+from skillweave.operators.joins import lookup_join
 from skillweave.plans.catalogue import served
 from skillweave.storage.scratch import materialize
 
@@ -39,7 +40,7 @@ def _implied_skill_ids(serving: Tables) -> DataFrame:
 
 def _capabilities(serving: Tables) -> DataFrame:
     published = serving[model.CAPABILITIES.name].where("lifecycle_state = 'published'").select("capability_id")
-    links = serving[model.LINKS.name].join(published, "capability_id", "left_semi")
+    links = lookup_join(serving[model.LINKS.name], published, "capability_id", "left_semi")
     return links.selectExpr("skill_id", "struct(capability_id, weight) AS capabilities")
 
 

@@ -10,8 +10,8 @@ from skillweave.functions.text import fold, tokens, word_runs
 from skillweave.operators.components import connected_components
 from skillweave.operators.edit_distance import edit_distance_self_join
 from skillweave.operators.frames import with_computed
+from skillweave.operators.joins import lookup_join, tiled_join
 from skillweave.operators.set_similarity import similar_arrays_by_sketch
-from skillweave.operators.tiled_join import tiled_join
 from skillweave.plans.catalogue import between_known_skills
 from skillweave.storage.scratch import materialize, materialize_counted, materialize_measured
 
@@ -21,7 +21,8 @@ PAIR = ["skill_a_id", "skill_b_id"]
 def redirect_pairs(redirects: DataFrame) -> DataFrame:
     """The distinct pairs ``skill_a_id`` before ``skill_b_id`` that a redirect joins, in either direction."""
     ends = ["from_skill_id", "to_skill_id"]
-    return redirects.where("from_skill_id != to_skill_id").select(F.least(*ends), F.greatest(*ends)).toDF(*PAIR).distinct()
+    pairs = redirects.where("from_skill_id != to_skill_id").select(F.least(*ends), F.greatest(*ends))
+    return pairs.toDF(*PAIR).distinct()
 
 
 def near_duplicate_names(skills: DataFrame, redirects: DataFrame, max_edits: int = 2, min_length: int = 8) -> DataFrame:
@@ -68,13 +69,13 @@ def synonym_edges(known_skill_ids: DataFrame, synonyms: DataFrame) -> DataFrame:
     skills costs one edge for each.
     """
     terms = materialize(folded_synonyms(synonyms).join(known_skill_ids, "skill_id", "left_semi"))
-    hubs = materialize(terms.where("is_preferred").groupBy("term").agg(F.min("skill_id").alias("dst")))
-    return terms.join(hubs, "term").selectExpr("skill_id AS src", "dst").where("src != dst")
+    hubs = terms.where("is_preferred").groupBy("term").agg(F.min("skill_id").alias("dst"))
+    return lookup_join(terms, hubs, "term").selectExpr("skill_id AS src", "dst").where("src != dst")
 
 
 def identity_clusters(known_skill_ids: DataFrame, synonyms: DataFrame, redirects: DataFrame) -> DataFrame:
     """Every skill with its cluster of skills that redirects and preferred synonyms connect, at any depth."""
-    skills = materialize(known_skill_ids.where("skill_id != ''"))
+    skills = known_skill_ids.where("skill_id != ''")
     redirected = between_known_skills(redirects.select("from_skill_id", "to_skill_id"), skills)
     clusters = connected_components(synonym_edges(skills, synonyms).union(redirected))
     return skills.join(clusters, F.col("skill_id") == F.col("node"), "left").selectExpr(

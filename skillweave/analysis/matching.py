@@ -13,6 +13,7 @@ from skillweave.concurrency import run_together
 from skillweave.functions.numbers import ceil_div
 from skillweave.functions.text import fold
 from skillweave.operators.frames import union_all
+from skillweave.operators.joins import lookup_join
 from skillweave.operators.overlap import Sets, deferred_overlap_join, overlap_join, popular_members
 from skillweave.operators.ranking import top_per_key
 from skillweave.operators.set_similarity import set_fingerprint
@@ -35,7 +36,7 @@ def match_people(stated: DataFrame, vacancies: DataFrame, shortlist: int = 5, mi
     A person qualifies with at least ``min_shared`` of the vacancy's skills, and at least half of them.
     """
     flagged = vacancies.withColumn("is_vacancy", F.lit(True))
-    held = materialize(stated.select(*PROFILE, "skill_id").join(flagged, PROFILE, "left").fillna(False))
+    held = materialize(lookup_join(stated.select(*PROFILE, "skill_id"), flagged, PROFILE, "left").fillna(False))
     people = Sets(held.where("NOT is_vacancy").selectExpr(*_SKILL, "profile_id AS person_id"), _PERSON)
     popular, _ = popular_members(people, _SKILL)
     wanted = _wanted_skills(held.where("is_vacancy"), popular, min_shared)
@@ -73,7 +74,7 @@ def _wanted_skills(vacancy_skills: DataFrame, popular: DataFrame, min_shared: in
         F.greatest(ceil_div(F.count("*"), 2), F.lit(min_shared)).alias("required"),
         F.count_if("is_deferred").alias("deferred_count"),
     )
-    return materialize(skills.join(sizes.where("vacancy_skills >= required"), ["tenant_id", "vacancy_id"]))
+    return materialize(lookup_join(skills, sizes.where("vacancy_skills >= required"), ["tenant_id", "vacancy_id"]))
 
 
 def _group_leaders(popular_skills: DataFrame, count: int, min_shared: int) -> DataFrame:
@@ -84,4 +85,4 @@ def _group_leaders(popular_skills: DataFrame, count: int, min_shared: int) -> Da
         .where(F.col("size") >= min_shared)
     )
     leaders = top_per_key(people, ["tenant_id", "skills"], ["person_id"], count)
-    return materialize(popular_skills.join(leaders, _PERSON, "left_semi"))
+    return materialize(lookup_join(popular_skills, leaders, _PERSON, "left_semi"))

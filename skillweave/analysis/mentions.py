@@ -16,10 +16,9 @@ from skillweave.concurrency import run_together
 from skillweave.functions.text import fold, slug, text_key, tokens
 from skillweave.operators.edit_distance import edit_distance_join
 from skillweave.operators.frames import Tables, with_computed
+from skillweave.operators.joins import lookup_join, tiled_join
 from skillweave.operators.phrases import match_phrases
 from skillweave.operators.ranking import first_per_key
-from skillweave.operators.tiled_join import tiled_join
-from skillweave.plans.catalogue import skill_ids
 from skillweave.plans.ledger import Batch, snapshot
 from skillweave.plans.source import Source
 from skillweave.storage.scratch import materialize, materialize_all
@@ -27,10 +26,8 @@ from skillweave.storage.scratch import materialize, materialize_all
 
 def term_lookup(serving: Tables) -> DataFrame:
     """Per known ``term``: its ``candidate_count``, the ``matched_skill_id`` and, after redirects, ``skill_id``."""
-    redirects, known = serving[model.REDIRECTS.name], skill_ids(serving)
     moves, meanings = run_together(
-        lambda: successors(redirects, known),
-        lambda: materialize(term_meanings(served_terms(serving))),
+        lambda: successors(serving), lambda: materialize(term_meanings(served_terms(serving)))
     )
     return materialize(
         meanings.join(moves, F.col("chosen_skill_id") == F.col("skill_id"), "left").selectExpr(
@@ -88,7 +85,7 @@ def suggest_synonyms(mentions: DataFrame, terms: DataFrame, min_length: int = 6)
         .agg(F.min("text").alias("nearest_synonym"))
     )
     counts = unknown.join(suggestions.groupBy("term").agg(F.count("*").alias("skill_count")), "term")
-    return suggestions.join(counts, "term")
+    return lookup_join(suggestions, counts, "term")
 
 
 def resolve_as_of(mentions: DataFrame, snapshots: DataFrame, lineage: Sequence[Batch]) -> DataFrame:
@@ -119,20 +116,21 @@ def resolve_as_of(mentions: DataFrame, snapshots: DataFrame, lineage: Sequence[B
 
 def proposed_skills(mentions: DataFrame, synonyms: DataFrame, min_tenants: int = 3) -> DataFrame:
     """Draft skills for the texts that several tenants use and that no synonym spells, even loosely."""
-    used = (
-        with_computed(mentions, "skill_id", slug("raw_text"))
-        .where("skill_id != ''")
+    uses = mentions.groupBy(F.trim("raw_text").alias("name"), fold("tenant_id").alias("tenant_id")).agg(
+        F.min("received_at").alias("created_at"), F.max("received_at").alias("updated_at")
+    )
+    spelled = with_computed(uses, "skill_id", slug("name")).where("skill_id != ''")
+    known = materialize(synonyms.select(slug("synonym").alias("skill_id")).distinct())
+    return (
+        lookup_join(spelled, known, "skill_id", "left_anti")
         .groupBy("skill_id")
         .agg(
-            F.min(F.trim("raw_text")).alias("name"),
-            F.min("received_at").alias("created_at"),
-            F.max("received_at").alias("updated_at"),
-            F.count_distinct(fold("tenant_id")).alias("tenant_count"),
+            F.min("name").alias("name"),
+            F.min("created_at").alias("created_at"),
+            F.max("updated_at").alias("updated_at"),
+            F.count_distinct("tenant_id").alias("tenant_count"),
         )
-    )
-    return (
-        used.where(F.col("tenant_count") >= min_tenants)
-        .join(synonyms.select(slug("synonym").alias("skill_id")).distinct(), "skill_id", "left_anti")
+        .where(F.col("tenant_count") >= min_tenants)
         .selectExpr("*", "string(NULL) AS description", "'hard' AS skill_type", "'draft' AS lifecycle_state")
     )
 

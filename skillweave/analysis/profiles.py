@@ -11,6 +11,7 @@ from skillweave.concurrency import run_together
 from skillweave.functions.text import fold
 from skillweave.functions.times import utc_month
 from skillweave.operators.frames import Tables
+from skillweave.operators.joins import lookup_join
 from skillweave.operators.overlap import Sets, overlap_join
 from skillweave.storage.scratch import materialize, materialize_all
 
@@ -52,10 +53,9 @@ def _stated_and_hidden(mentions: DataFrame, serving: Tables) -> tuple[DataFrame,
         lambda: term_lookup(serving),
         lambda: materialize(hidden_entities(serving[model.SKILL_VISIBILITY.name])),
     )
+    resolved = with_skills(mentions, lookup).withColumn("tenant_id", fold("tenant_id"))
     stated = (
-        with_skills(mentions, lookup)
-        .withColumn("tenant_id", fold("tenant_id"))
-        .join(hidden, hidden.columns, "left_anti")
+        lookup_join(resolved, hidden, hidden.columns, "left_anti")
         .groupBy(*PROFILE, "skill_id")
         .agg(
             F.count_distinct("mention_id").alias("mention_count"),
@@ -72,12 +72,11 @@ def score_capabilities(expanded: DataFrame, serving: Tables, min_skills: int = 3
     The score is the share of the capability's weight that the profile covers, discounted by confidence.
     """
     published = serving[model.CAPABILITIES.name].where("lifecycle_state = 'published'").select("capability_id")
+    links = serving[model.LINKS.name].where("skill_id IS NOT NULL AND weight > 0 AND weight <= 1")
+    links = lookup_join(links, published, "capability_id", "left_semi")
     held, weighted, hidden = materialize_all(
         expanded.select(*PROFILE, "skill_id", "confidence", F.lit(min_skills).alias("required")),
-        serving[model.LINKS.name]
-        .where("skill_id IS NOT NULL AND weight > 0 AND weight <= 1")
-        .join(published, "capability_id", "left_semi")
-        .selectExpr("capability_id", "skill_id", "int(weight * 100) AS hundredths"),
+        links.selectExpr("capability_id", "skill_id", "int(weight * 100) AS hundredths"),
         hidden_entities(serving[model.CAPABILITY_VISIBILITY.name], "capability_id"),
     )
     matches = overlap_join(
@@ -87,9 +86,9 @@ def score_capabilities(expanded: DataFrame, serving: Tables, min_skills: int = 3
         weight=F.col("hundredths") * F.col("confidence"),
     )
     totals = weighted.groupBy("capability_id").agg(F.count("*"), F.sum("hundredths"))
+    visible = matches.join(hidden, hidden.columns, "left_anti")
     return (
-        matches.join(hidden, hidden.columns, "left_anti")
-        .join(materialize(totals.toDF("capability_id", "linked_skills", "total_weight")), "capability_id")
+        lookup_join(visible, totals.toDF("capability_id", "linked_skills", "total_weight"), "capability_id")
         .withColumn("score", F.col("shared_weight") / F.col("total_weight"))
         .selectExpr(*PROFILE, "capability_id", "shared AS matched_skills", "linked_skills", "score")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skillweave import model
 from skillweave.functions.text import slug
 from skillweave.operators.frames import union_all, with_computed
+from skillweave.operators.joins import lookup_join
 from skillweave.operators.ranking import first_per_key, nulls_last
 from skillweave.plans import ontology
 from skillweave.plans.catalogue import Catalogue, skill_ids
@@ -110,7 +111,7 @@ def dropped_references(skills: DataFrame, concepts: DataFrame, known_skill_ids:
         .agg(F.min("name").alias("suggestion"), F.lit(True).alias("names_concept"))
         .where("slug != ''")
     )
-    return dropped.join(suggestions, ["names_concept", "slug"], "left").selectExpr(
+    return lookup_join(dropped, suggestions, ["names_concept", "slug"], "left").selectExpr(
         "name AS skill_name", "field_name", "element AS reference", "reason", "suggestion", "occurrences"
     )
 

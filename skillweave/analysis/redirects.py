@@ -3,24 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillweave.concurrency import run_together
+from skillweave.model import REDIRECTS
+from skillweave.operators.frames import Tables
+from skillweave.operators.joins import lookup_join
 from skillweave.operators.paths import follow_chains
 from skillweave.operators.ranking import first_per_key
+from skillweave.plans.catalogue import skill_ids
 from skillweave.plans.merge import link_totals
-from skillweave.storage.scratch import materialize
 
 
-def resolve_redirects(redirects: DataFrame, known_skill_ids: DataFrame) -> DataFrame:
+def resolve_redirects(serving: Tables) -> DataFrame:
     """Each retired id's last successor, and a ``status``: ``resolved``, ``dangling`` or ``cycle``.
 
     Where an id has several redirects, the latest counts.
     """
     latest = first_per_key(
-        redirects.dropna(subset=["from_skill_id", "to_skill_id"]),
+        serving[REDIRECTS.name].dropna(subset=["from_skill_id", "to_skill_id"]),
         ["from_skill_id"],
         ["created_at DESC NULLS LAST", "to_skill_id"],
     )
-    chains = follow_chains(latest.selectExpr("from_skill_id AS src", "to_skill_id AS dst"))
-    return chains.join(known_skill_ids, F.col("dst") == F.col("skill_id"), "left").selectExpr(
+    edges = latest.selectExpr("from_skill_id AS src", "to_skill_id AS dst")
+    chains, known = run_together(lambda: follow_chains(edges), lambda: skill_ids(serving))
+    return chains.join(known, F.col("dst") == F.col("skill_id"), "left").selectExpr(
         "src AS from_skill_id",
         "dst AS final_skill_id",
         "int(hops) AS hops",
@@ -28,17 +33,16 @@ def resolve_redirects(redirects: DataFrame, known_skill_ids: DataFrame) -> DataF
     )
 
 
-def successors(redirects: DataFrame, known_skill_ids: DataFrame) -> DataFrame:
+def successors(serving: Tables) -> DataFrame:
     """Each retired ``skill_id`` whose redirects end at an existing skill, with that ``successor_id``."""
-    resolved = resolve_redirects(redirects, known_skill_ids).where("status = 'resolved'")
-    return materialize(resolved.selectExpr("from_skill_id AS skill_id", "final_skill_id AS successor_id"))
+    resolved = resolve_redirects(serving).where("status = 'resolved'")
+    return resolved.selectExpr("from_skill_id AS skill_id", "final_skill_id AS successor_id")
 
 
 def redirect_links(links: DataFrame, moves: DataFrame) -> DataFrame:
     """The links with retired skills replaced as ``successors`` says, and those that then coincide merged."""
     return (
-        links.dropna(subset=["capability_id", "skill_id"])
-        .join(moves, "skill_id", "left")
+        lookup_join(links.dropna(subset=["capability_id", "skill_id"]), moves, "skill_id", "left")
         .groupBy("capability_id", F.coalesce("successor_id", "skill_id").alias("skill_id"))
         .agg(*link_totals(), F.count("*").alias("link_count"), F.count("successor_id").alias("moved_count"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skillweave import model
 from skillweave.operators.frames import Tables, union_all
+from skillweave.operators.joins import lookup_join
 from skillweave.operators.ranking import first_per_key
 from skillweave.plans.catalogue import served
 
@@ -38,7 +39,7 @@ def catalogue_sizes(serving: Tables) -> DataFrame:
         overrides = serving[visibility_table.name]
         served_counts += [F.lit(kind), entities.agg(F.count("*")).scalar()]
         tenants.append(overrides.where("tenant_id IS NOT NULL").select("tenant_id"))
-        effective = hidden_entities(overrides, id_column).join(entities, id_column, "left_semi")
+        effective = lookup_join(hidden_entities(overrides, id_column), entities, id_column, "left_semi")
         hidden.append(effective.select("tenant_id", F.lit(kind).alias("kind"), F.lit(True).alias("is_hidden")))
 
     every_kind = union_all(tenants).select("tenant_id", F.explode(F.lit(list(_KINDS))), F.lit(False))

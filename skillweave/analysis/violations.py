@@ -19,7 +19,9 @@ def missing_required_values(tables: Tables) -> DataFrame:
     def of_table(table: ServingTable) -> DataFrame:
         names = ", ".join(f"if({column} IS NULL, '{column}', '')" for column in table.required_columns)
         incomplete = tables[table.name].where(" OR ".join(f"{column} IS NULL" for column in table.required_columns))
-        return incomplete.selectExpr(_name(table), f"explode(array_remove(array({names}), '')) AS column_name", *_key(table))
+        return incomplete.selectExpr(
+            _name(table), f"explode(array_remove(array({names}), '')) AS column_name", *_key(table)
+        )
 
     return union_together(of_table, SERVING_TABLES.values())
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skillweave import model
 from skillweave.functions.text import fold
 from skillweave.operators.frames import Tables
+from skillweave.operators.joins import lookup_join
 from skillweave.plans.catalogue import served
 
 
@@ -18,7 +19,7 @@ def folded_synonyms(synonyms: DataFrame) -> DataFrame:
 def served_terms(serving: Tables) -> DataFrame:
     """The folded synonyms of the skills that applications see."""
     skills = served(serving[model.SKILLS.name]).select("skill_id")
-    return folded_synonyms(serving[model.SYNONYMS.name]).join(skills, "skill_id", "left_semi")
+    return lookup_join(folded_synonyms(serving[model.SYNONYMS.name]), skills, "skill_id", "left_semi")
 
 
 def term_meanings(terms: DataFrame) -> DataFrame:

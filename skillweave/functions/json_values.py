@@ -11,6 +11,7 @@ _KIND_BY_FIRST_CHARACTER = {
     "f": "boolean",
     "n": "null",
 }
+_INTEGER = r"\A[+-]?\d+\z"
 _STARTS_AS_OBJECT = r"\A\s*\{"
 
 
@@ -34,6 +35,22 @@ def json_kind(value: str) -> str:
     return f"if({value} IS NULL, NULL, coalesce(map({cases})[substring(to_json({value}), 1, 1)], 'number'))"
 
 
+def is_other_than_object(value: str) -> str:
+    """Whether a value is there, and is neither null nor an object."""
+    return f"({value} IS NOT NULL AND NOT is_variant_null({value}) AND try_cast({value} AS struct<>) IS NULL)"
+
+
+def is_other_than_boolean(value: str) -> str:
+    """Whether a value is there, and is neither null nor true or false."""
+    return f"coalesce(schema_of_variant({value}) NOT IN ('BOOLEAN', 'VOID'), false)"
+
+
+def is_other_than_integer(value: str) -> str:
+    """Whether a value is there, and is neither null, nor an integer that fits a bigint, nor a string spelling one."""
+    digits = f"regexp_substr(string({value}), {quoted(_INTEGER)})"
+    return f"(string({value}) IS NOT NULL AND try_cast({digits} AS bigint) IS NULL)"
+
+
 def list_items(value: str, item_type: str = "variant") -> str:
     """The items of a JSON list. An absent or null list gives null; any other non-list fails the job."""
     return f"variant_get({value}, '$', 'array<{item_type}>')"

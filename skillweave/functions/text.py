@@ -3,10 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skillweave.functions.sql import quoted
+
 # Symbols that tell skills apart (C, C++, C#), and how a slug spells them.
 SPELLED_SYMBOLS = {"++": "-plus-plus", "#": "-sharp"}
 # Everything else that is not an ASCII letter or digit separates the words of a slug.
-SEPARATORS = "[^a-zA-Z0-9]+"
+# Java matches this class several times faster than the equal [^a-zA-Z0-9].
+SEPARATORS = r"\P{Alnum}+"
 # The id base of a name that has no ASCII letter or digit.
 UNNAMED = "unnamed"
 
@@ -22,7 +25,7 @@ def slug_sql(text: str) -> str:
     """SQL for the URL-safe key of a name: ``C#.NET`` gives ``c-sharp-net``. It may be empty; null stays null."""
     for symbol, spelling in SPELLED_SYMBOLS.items():
         text = f"replace({text}, '{symbol}', '{spelling}')"
-    return f"lower(btrim(regexp_replace({text}, '{SEPARATORS}', '-'), '-'))"
+    return f"lower(btrim(regexp_replace({text}, {quoted(SEPARATORS)}, '-'), '-'))"
 
 
 def fold(text: str) -> Column:

@@ -36,7 +36,9 @@ def curated_profile(tables: Tables) -> DataFrame:
         F.count("value").alias("distinct_count"),
         F.expr("sum(count * length(value))").alias("char_count"),
     )
-    columns = literal_frame(totals.sparkSession, declared, {"table_name": TEXT, "column_name": TEXT, "is_text": "boolean"})
+    columns = literal_frame(
+        totals.sparkSession, declared, {"table_name": TEXT, "column_name": TEXT, "is_text": "boolean"}
+    )
     return (
         columns.join(totals, ["table_name", "column_name"], "left")
         .fillna(0)

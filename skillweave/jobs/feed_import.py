@@ -116,7 +116,9 @@ def stage_batch(store: Store, valid: ValidExport) -> StagedBatch:
     def stage_skills_and_ids() -> dict[str, TableFiles]:
         id_map = store["feed_id_map"]
         assigned = assign_stable_ids(feed_records.skill_records(parsed, *_FILE_ORDER), id_map, _FILE_ORDER)
-        rows = assigned.withColumns({"import_batch_id": batch_id, "imported_at": imported_at}).selectExpr(*FEED_SNAPSHOTS)
+        rows = assigned.withColumns(
+            {"import_batch_id": batch_id, "imported_at": imported_at}
+        ).selectExpr(*FEED_SNAPSHOTS)
         snapshots = store.stage_append("feed_snapshots", rows, partition_by="import_batch_id")
         written = ledger.snapshot(store.read("feed_snapshots", snapshots), export.batch_id)
         new_map = upsert_id_map(id_map, written, export.imported_at)
@@ -163,6 +165,8 @@ def adopt_history(store: Store, batches: DataFrame, snapshots: DataFrame) -> Non
     entries = batches.drop("skill_count").join(sizes, "import_batch_id", "left").fillna(0, "skill_count")
     staged, others = run_together(
         lambda: store.stage("feed_snapshots", snapshots.selectExpr(*FEED_SNAPSHOTS), partition_by="import_batch_id"),
-        lambda: store.stage_all({"feed_batches": entries.selectExpr(*FEED_BATCHES), "feed_id_map": id_map_of(snapshots)}),
+        lambda: store.stage_all(
+            {"feed_batches": entries.selectExpr(*FEED_BATCHES), "feed_id_map": id_map_of(snapshots)}
+        ),
     )
     store.commit({"feed_snapshots": staged, **others})

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skillweave.analysis.profiles import PROFILE
 from skillweave.functions.numbers import ceil_div
+from skillweave.operators.joins import lookup_join
 from skillweave.operators.ranking import top_per_key
 from skillweave.storage.scratch import materialize, materialize_all
 
@@ -12,10 +13,10 @@ from skillweave.storage.scratch import materialize, materialize_all
 BASKET_SIZE = 24
 
 
-def skill_neighbours(stated: DataFrame, count: int) -> DataFrame:
+def skill_neighbours(stated: DataFrame, count: int, min_together: int = 1) -> DataFrame:
     """Each skill's ``count`` nearest neighbours by the cosine ``similarity`` of their profiles.
 
-    ``stated`` has one row per profile and skill, and is cheap to read again. Skills are counted ``together``
+    ``stated`` has one row per profile and skill, and is cheap to read again. Skills are counted together
     within baskets. So every row contributes, the work is linear, and a profile that lists hundreds of skills,
     which says little about any two of them, weighs no more per skill than an ordinary one.
     """
@@ -25,8 +26,7 @@ def skill_neighbours(stated: DataFrame, count: int) -> DataFrame:
     )
     basket_count = ceil_div(F.coalesce("count", F.lit(1)), BASKET_SIZE)
     baskets = (
-        stated.join(holders, "skill_id")
-        .join(sizes, PROFILE, "left")
+        lookup_join(stated.join(holders, "skill_id"), sizes, PROFILE, "left")
         .groupBy(*PROFILE, F.pmod(F.xxhash64(*PROFILE, "skill_id"), basket_count))
         .agg(F.collect_list(F.struct("skill_id", "holders")).alias("skills"))
     )
@@ -37,6 +37,7 @@ def skill_neighbours(stated: DataFrame, count: int) -> DataFrame:
         .where("skill_id != neighbour_id")
         .groupBy("skill_id", "neighbour_id", "norm")
         .agg(F.count("*").alias("together"))
-        .selectExpr("skill_id", "neighbour_id", "together", "together / norm AS similarity")
+        .where(F.col("together") >= min_together)
+        .selectExpr("skill_id", "neighbour_id", "together / norm AS similarity")
     )
     return materialize(top_per_key(pairs, ["skill_id"], ["similarity DESC", "neighbour_id"], count).drop("rank"))

@@ -15,6 +15,7 @@ from skillweave.functions.text import tokens, word_overlap
 from skillweave.learning.co_usage import skill_neighbours
 from skillweave.operators.communities import propagate_labels
 from skillweave.operators.frames import Tables
+from skillweave.operators.joins import lookup_join
 from skillweave.operators.ranking import first_per_key
 from skillweave.plans.catalogue import served
 from skillweave.storage.scratch import materialize, materialize_all
@@ -30,7 +31,9 @@ _IMPLICATION_TIE = 0.2
 _DESCRIPTION_BOOST = 2.0
 
 
-def discover_capabilities(serving: Tables, stated: DataFrame, min_skills: int = 3, max_overlap: float = 0.5) -> DataFrame:
+def discover_capabilities(
+    serving: Tables, stated: DataFrame, min_skills: int = 3, max_overlap: float = 0.5
+) -> DataFrame:
     """One row per proposed draft capability and member skill.
 
     A proposal is named after its core, the member with the strongest ties to the others. A member's ``weight``
@@ -58,7 +61,7 @@ def discover_capabilities(serving: Tables, stated: DataFrame, min_skills: int =
         .drop("skill_id")
     )
     weight = rounded_ratio(F.col("strength"), F.col("core.strength"), places=2)
-    return members.join(materialize(proposals), "label").select(
+    return lookup_join(members, proposals, "label").select(
         F.concat(F.lit(ID_PREFIX), "core.skill_id").alias("capability_id"),
         F.concat(F.trim(F.coalesce("name", "core.skill_id")), F.lit(" and related skills")).alias("name"),
         F.lit("draft").alias("lifecycle_state"),
@@ -72,13 +75,13 @@ def discover_capabilities(serving: Tables, stated: DataFrame, min_skills: int =
 
 def _ties(skills: DataFrame, stated: DataFrame, implications: DataFrame) -> DataFrame:
     """The weighted edges between served skills, in both directions."""
-    usage = skill_neighbours(stated, _NEIGHBOURS_PER_SKILL).where(F.col("together") >= _MIN_SHARED_PROFILES)
+    usage = skill_neighbours(stated, _NEIGHBOURS_PER_SKILL, _MIN_SHARED_PROFILES)
     # A foundation that very many skills imply says little about any of them.
-    implied_by = materialize(implications.groupBy("dst").count())
+    implied_by = implications.groupBy("dst").count()
     damped = F.col("strength") * _IMPLICATION_TIE / F.sqrt("count")
     pairs = (
         usage.selectExpr("skill_id AS src", "neighbour_id AS dst", "similarity / 2 AS tie")
-        .union(implications.join(implied_by, "dst").select("src", "dst", damped))
+        .union(lookup_join(implications, implied_by, "dst").select("src", "dst", damped))
         .groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
         .agg(F.sum(to_millionths(F.col("tie"))).alias("tie"))
         .join(skills.selectExpr("skill_id AS a", "words AS words_a"), "a")
@@ -97,13 +100,8 @@ def _members(ties: DataFrame) -> DataFrame:
 
 
 def _closest_capabilities(members: DataFrame, groups: DataFrame, links: DataFrame) -> DataFrame:
-    similarities = (
-        members.join(links, "skill_id")
-        .groupBy("label", "capability_id")
-        .agg(F.count("*").alias("shared"))
-        .join(groups, "label")
-        .join(links.groupBy("capability_id").count(), "capability_id")
-        .selectExpr("label", "capability_id", "shared / (member_count + count - shared) AS similarity")
-    )
+    overlaps = members.join(links, "skill_id").groupBy("label", "capability_id").agg(F.count("*").alias("shared"))
+    sized = lookup_join(lookup_join(overlaps, groups, "label"), links.groupBy("capability_id").count(), "capability_id")
+    similarities = sized.selectExpr("label", "capability_id", "shared / (member_count + count - shared) AS similarity")
     closest = first_per_key(similarities, ["label"], ["similarity DESC", "capability_id"])
     return closest.toDF("label", "closest_capability_id", "closest_similarity")

@@ -18,6 +18,7 @@ from skillweave.functions.text import fold, tokens, word_overlap
 from skillweave.learning.metrics import report, separation
 from skillweave.operators.edit_distance import edit_distance_self_join
 from skillweave.operators.frames import Tables, literal_frame, union_all
+from skillweave.operators.joins import lookup_join
 from skillweave.operators.ranking import first_per_key
 from skillweave.plans.merge import STATE_RANK
 from skillweave.storage.scratch import materialize, materialize_all, materialize_measured
@@ -32,6 +33,8 @@ _MIN_NAME_LENGTH = 6
 _SIGNATURE_LENGTH = 12
 # One pair in this many is kept out of training, to measure the model on.
 _FOLDS = 4
+# Names that differ in a number are often two versions of one product rather than two spellings.
+_NUMBERS = "regexp_extract_all({}, '[0-9]+', 0)"
 
 
 def propose_redirects(serving: Tables, store: Store, min_score: float = 0.5) -> DataFrame:
@@ -64,12 +67,10 @@ def propose_redirects(serving: Tables, store: Store, min_score: float = 0.5) ->
     score = _fit(examples, store) if all(counts.values()) else F.lit(None).cast("double")
 
     retired = redirects.where("to_skill_id IS NOT NULL").select("from_skill_id").distinct()
-    proposals = (
-        examples.select("from_skill_id", "to_skill_id", F.lit("duplicate").alias("reason"), score.alias("score"), "evidence.*")
-        .where(F.col("score") >= min_score)
-        .join(retired.toDF("to_skill_id"), "to_skill_id", "left_anti")
-        .join(retired, "from_skill_id", "left_anti")
-    )
+    proposals = examples.withColumns({"reason": F.lit("duplicate"), "score": score}).where(F.col("score") >= min_score)
+    for end in ("to_skill_id", "from_skill_id"):
+        proposals = lookup_join(proposals, retired.toDF(end), end, "left_anti")
+    proposals = proposals.select("from_skill_id", "to_skill_id", "reason", "score", "evidence.*")
     return first_per_key(proposals, ["from_skill_id"], ["score DESC", "to_skill_id"])
 
 
@@ -93,7 +94,9 @@ def _candidate_pairs(skills: DataFrame, synonyms: DataFrame) -> DataFrame:
         namesakes = named.join(leaders, "text").selectExpr("skill_id AS src", "dst")
         long_names = leaders.where(F.length("text") >= _MIN_NAME_LENGTH).select("text")
         near = edit_distance_self_join(long_names, _MAX_NAME_EDITS)
-        return namesakes.union(near.join(leaders, "text").join(leaders.toDF("other", "src"), "other").select("src", "dst"))
+        return namesakes.union(
+            near.join(leaders, "text").join(leaders.toDF("other", "src"), "other").select("src", "dst")
+        )
 
     edges = union_all(run_together(by_name, lambda: synonym_edges(skills, synonyms)))
     return edges.where("src != dst").select(F.least("src", "dst"), F.greatest("src", "dst")).toDF(*PAIR).distinct()
@@ -113,6 +116,8 @@ def _examples(pairs: DataFrame, facts: DataFrame, redirects: DataFrame) -> DataF
     longer_name = F.greatest(F.length("a.text"), F.length("b.text"))
     evidence = {
         "name_similarity": 1 - F.try_divide(F.levenshtein("a.text", "b.text"), longer_name),
+        "same_name": F.expr("double(a.text = b.text)"),
+        "same_numbers": F.expr(f"double({_NUMBERS.format('a.text')} = {_NUMBERS.format('b.text')})"),
         "name_word_overlap": word_overlap(tokens("a.text"), tokens("b.text")),
         "synonym_overlap": estimated_overlap("synonyms"),
         "description_overlap": word_overlap("a.words", "b.words"),
@@ -127,7 +132,9 @@ def _examples(pairs: DataFrame, facts: DataFrame, redirects: DataFrame) -> DataF
         .select(
             F.greatest("a.standing", "b.standing")["skill_id"].alias("from_skill_id"),
             F.least("a.standing", "b.standing")["skill_id"].alias("to_skill_id"),
-            F.struct(*(F.coalesce(value, F.lit(0.0)).alias(name) for name, value in evidence.items())).alias("evidence"),
+            F.struct(
+                *(F.coalesce(value, F.lit(0.0)).alias(name) for name, value in evidence.items())
+            ).alias("evidence"),
             F.expr("CASE WHEN is_duplicate THEN 1D WHEN is_redirected IS NULL THEN 0D END").alias("label"),
             (F.pmod(F.xxhash64(*PAIR), _FOLDS) > 0).alias("is_training"),
         )

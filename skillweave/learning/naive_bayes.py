@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skillweave.functions.numbers import MILLION, to_millionths
 from skillweave.operators.frames import Tables
+from skillweave.operators.joins import lookup_join
 from skillweave.storage.store import Store
 
 # A word's frequency under a label is mixed with its overall frequency at these odds (Jelinek-Mercer smoothing).
@@ -32,11 +33,9 @@ class NaiveBayes:
     def train(cls, examples: DataFrame, store: Store, name: str) -> "NaiveBayes":
         """Count the examples, save the model in the store under ``name``, and return it."""
         labels = examples.groupBy("label").agg(F.count("*").alias("documents"), F.sum(F.size("words")).alias("length"))
+        counts = examples.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
         words = (
-            examples.select("label", F.explode("words").alias("word"))
-            .groupBy("word", "label")
-            .count()
-            .join(labels, "label")
+            lookup_join(counts, labels, "label")
             .groupBy("word")
             .agg(F.sum("count").alias("total"), F.collect_list(F.struct("label", "count", "length")).alias("by_label"))
         )

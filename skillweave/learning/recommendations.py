@@ -1,6 +1,6 @@
 """Suggesting further skills for a profile from the neighbours of those that it has."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.analysis.profiles import PROFILE
@@ -8,12 +8,13 @@ from skillweave.concurrency import run_together
 from skillweave.functions.numbers import MILLION, to_millionths
 from skillweave.learning.co_usage import skill_neighbours
 from skillweave.learning.metrics import report
+from skillweave.operators.joins import lookup_join
 from skillweave.operators.ranking import top_per_key, with_free_slot, with_running_total
 from skillweave.storage.scratch import materialize, materialize_all, materialize_counted
 from skillweave.storage.store import Store
 
 MODEL = "recommender"
-NEIGHBOURS_PER_SKILL = 15
+NEIGHBOURS_PER_SKILL = 10
 
 _HELD = [*PROFILE, "skill_id"]
 _HIDDEN = ["tenant_id", "skill_id"]
@@ -51,7 +52,8 @@ def recommend_with_holdout(
         suggestions.join(withheld, _HELD, "left").fillna(False).select(*suggestions.columns, "is_withheld")
     )
 
-    baseline = _best(_popular_for(withheld, remaining, popular, count), remaining, count)
+    tested = lookup_join(remaining, withheld.select(*PROFILE), PROFILE, "left_semi")
+    baseline = _best(_popular_for(tested, popular, count), F.max("score"), tested, count)
     hits = marked.agg(F.count_if("is_withheld")).scalar()
     baseline_hits = baseline.join(withheld, _HELD).agg(F.count("*")).scalar()
     rates = withheld.agg(F.count("*").alias("profiles")).withColumns(
@@ -65,29 +67,30 @@ def _recommend(held: DataFrame, hidden: DataFrame, count: int) -> tuple[DataFram
     """The suggestions, and each tenant's list of popular skills from which they were filled up."""
 
     def from_neighbours() -> DataFrame:
-        scores = (
-            held.join(skill_neighbours(held, NEIGHBOURS_PER_SKILL), "skill_id")
-            .groupBy(*PROFILE, F.col("neighbour_id").alias("skill_id"))
-            .agg((F.sum(to_millionths(F.col("similarity"))) / MILLION).alias("score"))
+        votes = held.join(skill_neighbours(held, NEIGHBOURS_PER_SKILL), "skill_id").select(
+            *PROFILE, F.col("neighbour_id").alias("skill_id"), to_millionths(F.col("similarity")).alias("vote")
         )
-        return materialize(_best(scores.join(hidden, _HIDDEN, "left_anti"), held, count))
+        visible = lookup_join(votes, hidden, _HIDDEN, "left_anti")
+        return materialize(_best(visible, F.sum("vote") / MILLION, held, count))
 
     learnt, popular = run_together(from_neighbours, lambda: _popular_skills(held, hidden, count))
     complete = learnt.where(F.col("suggestion_rank") == count).select(*PROFILE)
-    incomplete = held.select(*PROFILE).distinct().join(complete, PROFILE, "left_anti")
-    filled = (
-        learnt.join(complete, PROFILE, "left_anti")
-        .select(*_HELD, "score")
-        .unionByName(_popular_for(incomplete, held, popular, count))
-        .groupBy(*_HELD)
-        .agg(F.max("score").alias("score"))
-    )
-    return learnt.join(complete, PROFILE, "left_semi").unionByName(_best(filled, held, count)), popular
+    short = materialize(held.join(complete, PROFILE, "left_anti"))
+    too_few = learnt.join(complete, PROFILE, "left_anti").select(*_HELD, "score")
+    offers = too_few.union(_popular_for(short, popular, count))
+    return learnt.join(complete, PROFILE, "left_semi").unionByName(_best(offers, F.max("score"), short, count)), popular
 
 
-def _best(scores: DataFrame, held: DataFrame, count: int) -> DataFrame:
-    lacking = scores.join(held, _HELD, "left_anti")
-    best = top_per_key(lacking, PROFILE, ["score DESC", "skill_id"], count, rank="suggestion_rank")
+def _best(offers: DataFrame, score: Column, held: DataFrame, count: int) -> DataFrame:
+    """Each profile's top skills by the aggregate ``score`` over their offers, without those that it holds."""
+    lacking = (
+        offers.unionByName(held.withColumn("is_held", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*_HELD)
+        .agg(score.alias("score"), F.bool_or("is_held").alias("is_held"))
+        .where("is_held IS NULL")
+    )
+    # Sorting on the numeric id first lets Spark compare rows by their prefix.
+    best = top_per_key(lacking, ["profile_id", "tenant_id"], ["score DESC", "skill_id"], count, rank="suggestion_rank")
     return best.select(*PROFILE, "suggestion_rank", "skill_id", "score")
 
 
@@ -107,11 +110,13 @@ def _popular_skills(held: DataFrame, hidden: DataFrame, count: int) -> DataFrame
     blocked = hidden.join(ranked, "skill_id").select("tenant_id", "slot")
     (turns, turn_count), (blocked, blocked_count) = map(materialize_counted, (turns, blocked))
     visible = with_free_slot(turns, blocked, ["tenant_id"], turn_count + blocked_count)
-    return materialize(visible.join(ranked, "slot").selectExpr("tenant_id", "turn", "skill_id", "1 / slot - 1 AS score"))
+    return materialize(
+        visible.join(ranked, "slot").selectExpr("tenant_id", "turn", "skill_id", "1 / slot - 1 AS score")
+    )
 
 
-def _popular_for(profiles: DataFrame, held: DataFrame, popular: DataFrame, count: int) -> DataFrame:
-    """Enough popular skills for each of the profiles that ``count`` remain when its own are taken out."""
-    sizes = held.groupBy(*PROFILE).count().join(profiles.select(*PROFILE), PROFILE, "left_semi")
+def _popular_for(held: DataFrame, popular: DataFrame, count: int) -> DataFrame:
+    """Enough popular skills for each profile that ``count`` remain when its own are taken out."""
+    sizes = held.groupBy(*PROFILE).count()
     turns = sizes.select(*PROFILE, F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("turn"))
     return turns.join(popular, ["tenant_id", "turn"]).select(*_HELD, "score")

@@ -24,7 +24,9 @@ def as_documents(skills: DataFrame, id_column: str, *kept: Column | str) -> Data
     """Skills as the classifier's documents: the distinct words of the whole name and description."""
     words = F.array_distinct(tokens("concat_ws(' ', name, description)"))
     is_described = F.coalesce(F.col("description") != "", F.lit(False))
-    return skills.select(F.col(id_column).alias("doc_id"), words.alias("words"), is_described.alias("is_described"), *kept)
+    return skills.select(
+        F.col(id_column).alias("doc_id"), words.alias("words"), is_described.alias("is_described"), *kept
+    )
 
 
 def predict_categories(batch: DataFrame, store: Store) -> DataFrame:
@@ -70,5 +72,7 @@ def _accuracy(predictions: DataFrame) -> DataFrame:
         F.count("*").alias("skills"), F.count_if(F.expr("predicted_category_id = category_id")).alias("correct")
     )
     return by_category.selectExpr(
-        "sum(skills) AS skills", "sum(correct) / sum(skills) AS accuracy", "max(skills) / sum(skills) AS baseline_accuracy"
+        "sum(skills) AS skills",
+        "sum(correct) / sum(skills) AS accuracy",
+        "max(skills) / sum(skills) AS baseline_accuracy",
     )

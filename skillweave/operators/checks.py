@@ -108,7 +108,7 @@ def _without_parent(suspects: DataFrame, tables: Tables, check: Check) -> DataFr
         return suspects
     (column,) = check.columns
     parents = tables[check.parent.table].where(check.parent.where)
-    return suspects.join(parents.select(F.col(check.parent.column).alias(column)), column, "left_anti")
+    return suspects.join(parents.select(F.col(check.parent.column).alias(column)).distinct(), column, "left_anti")
 
 
 def run_checks(tables: Tables, checks: Mapping[str, Sequence[Check]]) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.operators.frames import union_all
+from skillweave.operators.joins import lookup_join
+from skillweave.operators.paths import node_degrees
 from skillweave.storage.scratch import materialize, materialize_counted
 
 # Peeling goes on while a pass leaves at most this share of the edges.
@@ -19,15 +21,16 @@ _WORTH_PEELING = 0.9
 def connected_components(edges: DataFrame) -> DataFrame:
     """The components of the nodes that have an edge, whatever its direction.
 
-    Each pass merges every node into the first of its neighbourhood in a fresh pseudo-random order, which
-    shrinks any graph geometrically (Bögeholz, Brand and Todor, ICDE 2020).
+    Each pass merges every node into the first node within two steps of it, in a fresh pseudo-random order.
+    That shrinks any graph geometrically (Bögeholz, Brand and Todor, ICDE 2020), and a star at once.
     """
     edges = materialize(edges.select("src", "dst"))
     merges = []
     for seed in count():
-        ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), "src", "dst")
-        leader = F.min(F.least(_shuffled("src", seed), _shuffled("dst", seed)))["node"]
-        leaders = materialize(ends.groupBy("node").agg(leader.alias("label")))
+        arcs = edges.selectExpr("inline(array(struct(src AS node, dst AS other), struct(dst AS node, src AS other)))")
+        nearby = arcs.groupBy("other").agg(F.min(F.least(_shuffled("node", seed), _shuffled("other", seed))))
+        within_two = lookup_join(arcs, nearby.toDF("other", "first"), "other")
+        leaders = materialize(within_two.groupBy("node").agg(F.min("first")["node"].alias("label")))
         merges.append(leaders)
         edges, edge_count = materialize_counted(
             edges.join(leaders.toDF("src", "src_label"), "src")
@@ -40,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
     labels = merges.pop()
     for leaders in reversed(merges):
-        merged_later = leaders.join(labels.toDF("label", "final"), "label", "left")
+        merged_later = lookup_join(leaders, labels.toDF("label", "final"), "label", "left")
         labels = merged_later.selectExpr("node", "coalesce(final, label) AS label")
     return _describe(materialize(labels))
 
@@ -71,20 +74,22 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
 def _shuffled(node: str, seed: int) -> Column:
     """A sort key that puts nodes in a repeatable pseudo-random order."""
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
+    return F.expr(f"struct(xxhash64({seed}, {node}) AS hash, {node} AS node)")
 
 
 def _describe(labels: DataFrame) -> DataFrame:
     components = labels.groupBy("label").agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
-    return labels.join(materialize(components), "label").drop("label")
+    return lookup_join(labels, components, "label").drop("label")
 
 
 def _peel(edges: DataFrame) -> tuple[DataFrame, int]:
     """Drop edges that start where none ends or end where none starts, as they lie on no cycle."""
     edges, edge_count = materialize_counted(edges)
     while edge_count:
-        entered, left = edges.selectExpr("dst AS src"), edges.selectExpr("src AS dst")
-        inner = edges.join(entered, "src", "left_semi").join(left, "dst", "left_semi")
+        passable = node_degrees(edges).where("outgoing > 0 AND incoming > 0").select("node")
+        inner = edges
+        for end in edges.columns:
+            inner = lookup_join(inner, passable.toDF(end), end, "left_semi")
         count_before = edge_count
         edges, edge_count = materialize_counted(inner.select("src", "dst"))
         if edge_count > _WORTH_PEELING * count_before:

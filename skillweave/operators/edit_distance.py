@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skillweave.functions.numbers import floor_div
 from skillweave.operators.frames import union_all, with_computed
-from skillweave.operators.tiled_join import key_sizes, tiled_join
+from skillweave.operators.joins import key_sizes, tiled_join
 from skillweave.storage.scratch import materialize, materialize_counted
 
 # A block is cut again if it would need more comparisons than this for each text in it.

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.functions.sql import quoted
+from skillweave.operators.joins import lookup_join
 from skillweave.operators.ranking import first_per_key, with_free_slot, with_running_total
 from skillweave.storage.scratch import materialize, materialize_counted, materialize_measured
 
@@ -55,12 +56,9 @@ def _obstacles(claims: DataFrame, taken: DataFrame, order: Sequence[str]) -> Dat
         .join(taken, "id", "left_anti")
         .selectExpr(f"inline(array({as_numbered}))", "'rival' AS role", *order)
     )
-    return (
-        taken_slots.unionByName(rivals, allowMissingColumns=True)
-        .where("slot IS NOT NULL")
-        .join(claims.select("base").distinct(), "base", "left_semi")
-        .unionByName(claims.selectExpr("base", "'claim' AS role", *order), allowMissingColumns=True)
-    )
+    slots = taken_slots.unionByName(rivals, allowMissingColumns=True).where("slot IS NOT NULL")
+    relevant = lookup_join(slots, claims.select("base").distinct(), "base", "left_semi")
+    return relevant.unionByName(claims.selectExpr("base", "'claim' AS role", *order), allowMissingColumns=True)
 
 
 def _contests(obstacles: DataFrame, order: Sequence[str], row_bound: int) -> DataFrame:
@@ -90,9 +88,8 @@ def _lost_slots(contests: DataFrame) -> DataFrame:
     )
     lost_below = "sum(lost) OVER (PARTITION BY base ORDER BY block) - lost"
     while True:
-        beaten_rivals = blocks.selectExpr("base", "explode(array_except(contests.slot, lost_slots)) AS slot").selectExpr(
-            f"{_ID_OF_SLOT} AS base", "1L AS slot"
-        )
+        kept_slots = blocks.selectExpr("base", "explode(array_except(contests.slot, lost_slots)) AS slot")
+        beaten_rivals = kept_slots.selectExpr(f"{_ID_OF_SLOT} AS base", "1L AS slot")
         corrections, correction_count = materialize_counted(
             blocks.selectExpr("base", "block", "skipped", "size(lost_slots) AS lost")
             .join(beaten_rivals, "base", "left")

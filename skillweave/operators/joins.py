@@ -1,7 +1,8 @@
-"""A many-to-many join that spreads the output of a hot key over the cluster.
+"""Joins that spread a hot key over the cluster.
 
-Adaptive execution splits a key that has many input bytes. It does not notice one with few bytes on both
-sides and a huge product, which is the usual shape of a similarity join or of a hub in a graph.
+Adaptive execution splits a key that has many input bytes, if the plan around the join lets it: ``lookup_join``
+sees to that. It does not notice a key with few bytes on both sides and a huge product, which is the usual shape
+of a similarity join or of a hub in a graph: ``tiled_join`` salts those.
 """
 
 from collections.abc import Sequence
@@ -16,13 +17,23 @@ from skillweave.storage.scratch import materialize_counted
 TILE_SIDE = 1_000
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows in which one key may be very common to a table that has at most a few rows per key.
+
+    Spark splits a skewed partition only if both sides come straight from a shuffle and nothing downstream counts
+    on the join's partitioning. An aggregation on the join key, before or after, would rule that out. So the key
+    passes through an identity that the planner cannot see through. A small lookup is still broadcast.
+    """
+    key = [on] if isinstance(on, str) else list(on)
+    same_value = F.expr(f"greatest({key[0]}, {key[0]})")
+    return rows.join(lookup.withColumn(key[0], same_value), key, how).withColumn(key[0], same_value)
+
+
 def key_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Per join key its ``left_rows`` and ``right_rows``, and the ``pairs`` that a join would make."""
-    sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
-    sizes = sides.groupBy(*on).agg(
-        F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows")
-    )
-    return sizes.withColumn("pairs", F.col("left_rows").cast("double") * F.col("right_rows"))
+    sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
+    sizes = sides.groupBy(*on).agg(F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(!is_left) AS right_rows"))
+    return sizes.selectExpr("*", "double(left_rows) * right_rows AS pairs")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], pair_bound: float | None = None) -> DataFrame:

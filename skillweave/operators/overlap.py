@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillweave.functions.numbers import ceil_div
-from skillweave.operators.tiled_join import tiled_join
+from skillweave.operators.joins import lookup_join, tiled_join
 from skillweave.storage.scratch import materialize_counted, materialize_measured
 
 # A member is popular if more sets than this hold it. Joining on any other multiplies a row by at most this.
@@ -60,7 +60,7 @@ def overlap_join(
         return _count_matches(matches, _pair_columns(left, right), where, weight).where("shared >= required")
 
     graded = left.rows.join(popular, list(member), "left").withColumn("_level", F.floor(F.log2("holders")))
-    marked = graded.join(_deferred_levels(graded, left.columns), list(left.columns), "left").select(
+    marked = lookup_join(graded, _deferred_levels(graded, left.columns), left.columns, "left").select(
         *left.rows.columns,
         "holders",
         F.coalesce(F.col("_level") >= F.col("_lowest_level"), F.lit(False)).alias("is_deferred"),

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.operators.frames import union_all
-from skillweave.storage.scratch import materialize, materialize_counted, materialize_measured
+from skillweave.operators.joins import lookup_join
+from skillweave.storage.scratch import materialize, materialize_measured
 
 _WAVES_PER_JOB = 4
 
@@ -18,16 +19,12 @@ _WAVES_PER_JOB = 4
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each ``node`` with its ``score`` and ``in_degree``, starting from equal scores.
 
-    ``edges`` has distinct ``src`` and ``dst`` among the nodes, and a positive ``strength``.
+    ``nodes`` is read three times. ``edges`` has distinct ``src`` and ``dst`` among them, and a positive ``strength``.
     """
-    nodes, node_count = materialize_counted(nodes.select("node"))
-    edges = materialize(edges.select("src", "dst", F.col("strength").cast("double")))
-    outgoing = materialize(edges.groupBy("src").agg(F.sum("strength").alias("total")))
-    shares = materialize(
-        edges.join(outgoing, "src").select(
-            F.col("src").alias("node"), "dst", (F.col("strength") / F.col("total") * damping).alias("share")
-        )
-    )
+    node_count = nodes.count()
+    edges = materialize(edges.selectExpr("src", "dst", "double(strength) AS strength"))
+    weighed = lookup_join(edges, edges.groupBy("src").agg(F.sum("strength").alias("total")), "src")
+    shares = materialize(weighed.selectExpr("src AS node", "dst", f"strength / total * {damping}D AS share"))
     waves, totals = _waves(nodes, shares, iterations)
 
     amounts: list[float] = []
@@ -53,9 +50,9 @@ def _waves(nodes: DataFrame, shares: DataFrame, last: int) -> tuple[DataFrame, l
         batch = []
         for number in numbers:
             current = (
-                current.join(shares, "node")
+                lookup_join(shares, current, "node")
                 .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("mass") * F.col("share")).alias("mass"), F.lit(number).alias("wave"))
+                .agg(F.expr("sum(mass * share) AS mass"), F.expr(f"{number} AS wave"))
             )
             batch.append(current)
         sums = {f"wave_{number}": F.expr(f"sum(mass * int(wave = {number}))") for number in numbers}

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.operators.frames import union_all
+from skillweave.operators.joins import key_sizes, lookup_join, tiled_join
 from skillweave.operators.ranking import first_per_key, top_per_key
-from skillweave.operators.tiled_join import key_sizes, tiled_join
 from skillweave.storage.scratch import materialize, materialize_counted, materialize_measured
 
 # Each pass of follow_chains multiplies the distance covered by this.
@@ -21,6 +21,12 @@ DOUBLING_BUDGET = 8
 PASSES_BEFORE_SKIPPING = 12
 
 
+def node_degrees(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its numbers of ``outgoing`` and ``incoming`` edges."""
+    sizes = key_sizes(edges.selectExpr("src AS node"), edges.selectExpr("dst AS node"), ["node"])
+    return sizes.selectExpr("node", "left_rows AS outgoing", "right_rows AS incoming")
+
+
 def follow_chains(edges: DataFrame) -> DataFrame:
     """Where each ``src`` ends up (``dst``) after how many ``hops``, if every node has at most one edge.
 
@@ -89,9 +95,7 @@ def shortest_detours(edges: DataFrame) -> DataFrame:
     serves all its edges: it keeps, for each node, the two shortest routes that differ in their first step.
     """
     edges = materialize(edges)
-    degrees = key_sizes(edges.selectExpr("src AS node"), edges.selectExpr("dst AS node"), ["node"]).selectExpr(
-        "node", "left_rows AS outgoing", "right_rows AS incoming"
-    )
+    degrees, measures = materialize_measured(node_degrees(edges), most_outgoing=F.max("outgoing"))
     forks = degrees.where("outgoing > 1").selectExpr("node AS src")
     steps = edges.selectExpr("src AS node", "dst AS next", "1L AS length")
     routes, fresh_count = materialize_counted(
@@ -105,7 +109,8 @@ def shortest_detours(edges: DataFrame) -> DataFrame:
             break
         if passes == PASSES_BEFORE_SKIPPING:
             steps = _skipping(steps, degrees.where("outgoing = 1 AND incoming = 1"))
-        routes, fresh_count = materialize_counted(_advance(routes, steps), F.col("is_fresh"))
+        advanced = _advance(routes, steps, pair_bound=fresh_count * measures["most_outgoing"])
+        routes, fresh_count = materialize_counted(advanced, F.col("is_fresh"))
         found.append(routes)
     detours = (
         union_all(found)
@@ -116,15 +121,15 @@ def shortest_detours(edges: DataFrame) -> DataFrame:
     return edges.join(detours, ["src", "dst"])
 
 
-def _advance(routes: DataFrame, steps: DataFrame) -> DataFrame:
+def _advance(routes: DataFrame, steps: DataFrame, pair_bound: int) -> DataFrame:
     """Extend the fresh routes by one step. Sources without any are finished and are not carried along."""
     fresh = routes.where("is_fresh")
     longer = (
-        fresh.join(steps, "node")
+        tiled_join(fresh, steps, ["node"], pair_bound)
         .where("next != src")
         .selectExpr("src", "first_step", "next AS node", "hops + length AS hops", "is_fresh")
     )
-    known = routes.join(fresh.select("src"), "src", "left_semi").withColumn("is_fresh", F.lit(False))
+    known = lookup_join(routes, fresh.select("src").distinct(), "src", "left_semi").withColumn("is_fresh", F.lit(False))
     candidates = known.unionByName(longer).repartition("src", "node")
     shortest = first_per_key(candidates, ["src", "node", "first_step"], ["hops", "is_fresh"])
     return top_per_key(shortest, ["src", "node"], ["hops", "is_fresh", "first_step"], 2).drop("rank")

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from skillweave.concurrency import run_together
 from skillweave.functions.numbers import ceil_div
 from skillweave.operators.frames import union_all, with_computed
+from skillweave.operators.joins import lookup_join, tiled_join
 from skillweave.operators.overlap import Sets, overlap_join
 from skillweave.operators.ranking import first_per_key, top_per_key
-from skillweave.operators.tiled_join import tiled_join
 from skillweave.storage.scratch import materialize, materialize_counted, materialize_measured
 
 # A sketch holds this many of a set's members: those with the smallest hashes.
@@ -106,7 +106,7 @@ def similarity_edges(members: DataFrame, threshold: Fraction) -> DataFrame:
     limit = _tiny_pair_size(threshold)
     tiny = originals.where(F.col("size") < limit)
     smallest = first_per_key(tiny, ["member"], ["size", "set_id"])
-    stars = _side(tiny, "a").join(_side(smallest, "b"), "member").where(f"size_a + size_b <= {limit}")
+    stars = lookup_join(_side(tiny, "a"), _side(smallest, "b"), "member").where(f"size_a + size_b <= {limit}")
     others = _sharing_several(originals, threshold).where(_is_similar(threshold))
     between = materialize(
         union_all(pairs.selectExpr("set_a AS src", "set_b AS dst") for pairs in (stars, others)).where("src != dst")
@@ -115,7 +115,7 @@ def similarity_edges(members: DataFrame, threshold: Fraction) -> DataFrame:
     connected = between.select(F.explode(F.array("src", "dst")).alias("original")).union(
         copies.self_pairs().where(_is_similar(threshold)).select("set_a")
     )
-    within = copies.rows.where("set_id != original").join(connected.distinct(), "original", "left_semi")
+    within = lookup_join(copies.rows.where("set_id != original"), connected.distinct(), "original", "left_semi")
     return between.union(within.select("set_id", "original"))
 
 
@@ -131,7 +131,7 @@ class _Copies:
         """Group sets that have a ``size``, a number of ``sharable`` members and a ``fingerprint``."""
         groups = sets.groupBy("fingerprint").agg(F.min("set_id").alias("original"), F.count("*").alias("copies"))
         rows, measures = materialize_measured(
-            sets.join(groups, "fingerprint").drop("fingerprint"), largest_group=F.max("copies")
+            lookup_join(sets, groups, "fingerprint").drop("fingerprint"), largest_group=F.max("copies")
         )
         return cls(rows, measures["largest_group"] or 0)
 

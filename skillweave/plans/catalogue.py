@@ -4,23 +4,27 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from skillweave.concurrency import once
 from skillweave.functions.sql import quoted_list
 from skillweave.model import IMPLIES, SERVED_STATES, SERVING_TABLES, SKILLS
 from skillweave.operators.frames import Tables
+from skillweave.operators.joins import lookup_join
 from skillweave.plans.curated import curated_source
 from skillweave.plans.feed import feed_source
 from skillweave.plans.ledger import current_snapshot
 from skillweave.plans.merge import MERGE_RULES, stack_inputs
 from skillweave.plans.ontology import ontology_source
 from skillweave.plans.source import Source
+from skillweave.storage.scratch import materialize
 
 
 class Catalogue(Mapping[str, DataFrame]):
-    """The serving tables by name, merged from sources that are given best first. Nothing is stored."""
+    """The serving tables by name, merged from sources that are given best first."""
 
     def __init__(self, sources: Sequence[Source]):
         self.sources = {source.name: source for source in sources}
         self._candidates: dict[str, DataFrame] = {}
+        self.skill_ids = once(self._store_skill_ids)
 
     @classmethod
     def from_raw(cls, raw: Tables, feed_lifecycle_state: str = "published") -> "Catalogue":
@@ -46,7 +50,7 @@ class Catalogue(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.merged(name)
-        return between_known_skills(rows, skill_ids(self)) if name == IMPLIES.name else rows
+        return between_known_skills(rows, self.skill_ids()) if name == IMPLIES.name else rows
 
     def __contains__(self, name: object) -> bool:
         return name in SERVING_TABLES
@@ -57,11 +61,14 @@ class Catalogue(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SERVING_TABLES)
 
+    def _store_skill_ids(self) -> DataFrame:
+        return materialize(self.candidates(SKILLS.name).select("skill_id").where("skill_id IS NOT NULL").distinct())
+
 
 def skill_ids(serving: Tables) -> DataFrame:
-    """The non-null ids of the skills table. Of a catalogue they are taken without ranking its rows."""
+    """The non-null ids of the skills table, cheap to read again. A catalogue finds them without ranking rows."""
     if isinstance(serving, Catalogue):
-        return serving.candidates(SKILLS.name).select("skill_id").where("skill_id IS NOT NULL").distinct()
+        return serving.skill_ids()
     return serving[SKILLS.name].select("skill_id").where("skill_id IS NOT NULL")
 
 
@@ -69,7 +76,7 @@ def between_known_skills(edges: DataFrame, known: DataFrame) -> DataFrame:
     """The rows whose ``from_skill_id`` and ``to_skill_id`` are both a ``skill_id`` of ``known``."""
     kept = edges
     for end in ("to_skill_id", "from_skill_id"):
-        kept = kept.join(known.selectExpr(f"skill_id AS {end}"), end, "left_semi")
+        kept = lookup_join(kept, known.selectExpr(f"skill_id AS {end}"), end, "left_semi")
     return kept.selectExpr(*edges.columns)
 
 

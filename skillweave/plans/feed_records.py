@@ -1,14 +1,14 @@
 """Parsing and validating the elements of feed exports. A version with any violation is rejected whole."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillweave.functions.json_values import json_kind, member, parse_object
-from skillweave.functions.sql import quoted
+from skillweave.functions import json_values
 from skillweave.functions.times import utc_stamp
 from skillweave.operators.frames import with_computed
+from skillweave.operators.joins import lookup_join
 from skillweave.sources.feed_files import BATCH_PREFIX
 from skillweave.sources.schemas import FEED_SNAPSHOTS
 
@@ -29,22 +29,16 @@ SKILL_FIELDS = {
     "is_language": "isLanguage",
 }
 
-# The kind of JSON value that a field must hold unless it is null or absent.
-REQUIRED_KINDS = {
-    "type": "object",
-    "category": "object",
-    "subcategory": "object",
-    "isSoftware": "boolean",
-    "isLanguage": "boolean",
-}
+# The fields that must hold a certain kind of JSON value unless they are null or absent.
+OBJECT_FIELDS = ("type", "category", "subcategory")
+BOOLEAN_FIELDS = ("isSoftware", "isLanguage")
 INTEGER_FIELDS = ("category.id", "subcategory.id")
+
 ATTRIBUTION_FIELDS = ("name", "text")
 
 # Whether an element is a skill record rather than an attribution.
 IS_SKILL = "array_name = 'data'"
 
-_INTEGER = r"\A[+-]?[0-9]+\z"
-
 
 def parse_elements(elements: DataFrame) -> DataFrame:
     """The elements with their typed fields, and the list of ``violations`` that each shows on its own.
@@ -54,25 +48,27 @@ def parse_elements(elements: DataFrame) -> DataFrame:
     fields = {column: _field(path, FEED_SNAPSHOTS[column]) for column, path in SKILL_FIELDS.items()}
     fields["source_id"] = f"if({IS_SKILL}, {fields['source_id']}, NULL)"
     fields |= {"text": _field("text", "string"), "violations": _violations()}
-    records = with_computed(elements, "record", F.expr(parse_object("payload")))
+    records = with_computed(elements, "record", F.expr(json_values.parse_object("payload")))
     return records.selectExpr(*elements.columns, *(f"{value} AS {name}" for name, value in fields.items()))
 
 
 def _field(path: str, data_type: str = "variant") -> str:
-    return member("record", path, data_type)
+    return json_values.member("record", path, data_type)
 
 
 def _violations() -> str:
-    texts = (_field(path, "string") for path in INTEGER_FIELDS)
-    bad_numbers = (f"{text} IS NOT NULL AND try_cast(regexp_substr({text}, {quoted(_INTEGER)}) AS bigint) IS NULL" for text in texts)
-    bad_types = (f"{json_kind(_field(path))} NOT IN ('{kind}', 'null')" for path, kind in REQUIRED_KINDS.items())
+    def any_of(test: Callable[[str], str], paths: Sequence[str]) -> str:
+        return " OR ".join(test(_field(path)) for path in paths)
+
+    no_object = any_of(json_values.is_other_than_object, OBJECT_FIELDS)
+    no_boolean = any_of(json_values.is_other_than_boolean, BOOLEAN_FIELDS)
     of_skill = {
         "missing_id": f"{_field('id', 'string')} IS NULL",
         "missing_name": f"{_field('name', 'string')} IS NULL",
-        "bad_number": " OR ".join(bad_numbers),
-        "bad_type": " OR ".join(bad_types),
+        "bad_number": any_of(json_values.is_other_than_integer, INTEGER_FIELDS),
+        "bad_type": f"{no_object} OR {no_boolean}",
     }
-    of_attribution = {"null_attribution": " OR ".join(f"is_variant_null({_field(path)})" for path in ATTRIBUTION_FIELDS)}
+    of_attribution = {"null_attribution": any_of("is_variant_null({})".format, ATTRIBUTION_FIELDS)}
 
     def broken(rules: dict[str, str]) -> str:
         names = ", ".join(f"if({condition}, '{name}', '')" for name, condition in rules.items())
@@ -90,7 +86,7 @@ def repeated_ids(parsed: DataFrame, version: Sequence[str] = ()) -> DataFrame:
 def list_violations(parsed: DataFrame, place: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
     """One row per parsed element, located by the ``place`` columns, and ``violation``."""
     own = parsed.select(*place, F.explode("violations").alias("violation"), "source_id")
-    repeats = parsed.join(repeated_ids(parsed, version), [*version, "source_id"], "left_semi")
+    repeats = lookup_join(parsed, repeated_ids(parsed, version), [*version, "source_id"], "left_semi")
     return own.union(repeats.select(*place, F.lit("duplicate_id"), "source_id"))
 
 
@@ -115,7 +111,9 @@ def skill_records(parsed: DataFrame, *kept: str) -> DataFrame:
 def attributions(parsed: DataFrame, batch_id: Column, imported_at: Column) -> DataFrame:
     """The credits that a version asks its users to show, repeats included. An absent field is empty."""
     fields = (F.coalesce(field, F.lit("")).alias(field) for field in ATTRIBUTION_FIELDS)
-    return parsed.where(f"NOT {IS_SKILL}").select(batch_id.alias("import_batch_id"), *fields, imported_at.alias("imported_at"))
+    return parsed.where(f"NOT {IS_SKILL}").select(
+        batch_id.alias("import_batch_id"), *fields, imported_at.alias("imported_at")
+    )
 
 
 def waiting_batch_id() -> Column:
@@ -128,11 +126,11 @@ def field_drift(snapshots: DataFrame, exports: DataFrame) -> DataFrame:
     deliveries = snapshots.selectExpr("'loaded' AS stage", "import_batch_id AS delivery", "payload").union(
         exports.where(IS_SKILL).selectExpr("'waiting'", "version_label", "payload")
     )
-    fields = F.expr(parse_object("payload")).cast("map<string,variant>")
+    fields = F.expr(json_values.parse_object("payload")).cast("map<string,variant>")
     mapped = sorted({path.partition(".")[0] for path in SKILL_FIELDS.values()})
     return (
         deliveries.select("stage", "delivery", F.explode(fields).alias("field_name", "value"))
-        .groupBy("stage", "delivery", "field_name", F.expr(json_kind("value")).alias("json_type"))
+        .groupBy("stage", "delivery", "field_name", F.expr(json_values.json_kind("value")).alias("json_type"))
         .agg(F.count("*").alias("record_count"))
         .withColumn("is_mapped", F.col("field_name").isin(mapped))
     )

@@ -141,7 +141,9 @@ def _listed_links(skills: DataFrame, concepts: DataFrame, weights: Mapping[str,
         list_elements(with_skill_id(skills), weights)
         .join(concepts.selectExpr("name AS element", "true AS is_concept"), "element", "left")
         .where(f"if(field_name = {quoted(DOMAIN_LIST)}, element != '', is_concept)")
-        .selectExpr(f"{slug_sql('element')} AS capability_id", "skill_id", f"{_weight_of_list(weights)} AS weight", _SOURCE)
+        .selectExpr(
+            f"{slug_sql('element')} AS capability_id", "skill_id", f"{_weight_of_list(weights)} AS weight", _SOURCE
+        )
     )
 
 

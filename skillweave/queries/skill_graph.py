@@ -3,22 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skillweave.analysis import implications, redirects
-from skillweave.model import IMPLIES, LINKS, REDIRECTS
+from skillweave.model import IMPLIES, LINKS
 from skillweave.plans.catalogue import skill_ids
 from skillweave.queries.inputs import open_catalogue
 
 
 def resolve_redirect_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each retired skill id ends up, and which redirects loop or lead nowhere."""
-    catalogue = open_catalogue(spark, data_dir)
-    return redirects.resolve_redirects(catalogue[REDIRECTS.name], skill_ids(catalogue))
+    return redirects.resolve_redirects(open_catalogue(spark, data_dir))
 
 
 def apply_redirects_to_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capability links after retired skills have been replaced by their successors."""
     catalogue = open_catalogue(spark, data_dir)
-    moves = redirects.successors(catalogue[REDIRECTS.name], skill_ids(catalogue))
-    return redirects.redirect_links(catalogue[LINKS.name], moves)
+    return redirects.redirect_links(catalogue[LINKS.name], redirects.successors(catalogue))
 
 
 def implied_skill_closure(spark: SparkSession, data_dir: str) -> DataFrame:

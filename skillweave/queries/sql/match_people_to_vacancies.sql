@@ -2,7 +2,8 @@ WITH held AS (
     SELECT *, count(*) OVER (PARTITION BY tenant_id, profile_id) AS size
     FROM profile_skills
     JOIN (
-        SELECT tenant_id, profile_id, bool_or(profile_kind = 'vacancy') AS is_vacancy FROM resolved_mentions GROUP BY ALL
+        SELECT tenant_id, profile_id, bool_or(profile_kind = 'vacancy') AS is_vacancy
+        FROM resolved_mentions GROUP BY ALL
     ) USING (tenant_id, profile_id)
 )
 SELECT tenant_id, v.profile_id AS vacancy_id,

@@ -20,7 +20,8 @@ WITH checked AS (
     FROM foreign_key_rules LEFT JOIN orphan_references USING (table_name, column_name) GROUP BY ALL
     UNION ALL
     SELECT 'serving', table_name, 'range', column_name, count(bad_value)
-    FROM (VALUES ('bridge_capability_skills', 'weight'), ('bridge_skill_implies', 'strength')) t(table_name, column_name)
+    FROM (VALUES ('bridge_capability_skills', 'weight'), ('bridge_skill_implies', 'strength'))
+         ranges(table_name, column_name)
     LEFT JOIN out_of_range_weights USING (table_name) GROUP BY ALL
     UNION ALL
     SELECT 'serving', table_name, 'self_loop', 'from_skill_id', count(from_skill_id)

@@ -82,7 +82,8 @@ def track_unresolved_terms(
 
     # Most mentions resolve, and dropping them first keeps their ids out of the state store.
     unresolved = (
-        mentions.select("mention_id", fold("raw_text").alias("term"), fold("tenant_id").alias("tenant_id"), "received_at")
+        mentions.withColumns({"term": fold("raw_text"), "tenant_id": fold("tenant_id")})
+        .select("mention_id", "term", "tenant_id", "received_at")
         .where("term != ''")
         .join(materialize(known_terms.select("term").distinct()), "term", "left_anti")
         .dropDuplicates(["mention_id"])

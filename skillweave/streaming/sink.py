@@ -31,12 +31,8 @@ def for_each_batch(
         if applied == number:
             # Stateful operators save their state only if the micro-batch is read to its end.
             batch.write.format("noop").mode("append").save()
-            return
-        batch.persist()
-        try:
+        else:
             handle(store, batch, number)
-        finally:
-            batch.unpersist()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
@@ -53,6 +49,10 @@ def commit_each_batch(
     """Like ``for_each_batch``, where a micro-batch is applied by committing the tables that ``stage`` returns."""
 
     def handle(store: Store, batch: DataFrame, number: int) -> None:
-        store.commit(stage(store, batch), progress={name: number})
+        batch.persist()
+        try:
+            store.commit(stage(store, batch), progress={name: number})
+        finally:
+            batch.unpersist()
 
     return for_each_batch(stream, root, name, handle, interval)

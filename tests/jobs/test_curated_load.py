@@ -32,7 +32,9 @@ def test_written_files_load_unchanged_except_that_empty_text_is_null(spark, stor
 def test_hand_written_files_are_typed(spark, tmp_path, line_end):
     folder = write_curated_files(tmp_path, line_end, skills=[("a", " A ", 'say "x",\ny', "", "draft", TIME, TIME)])
     assert rows_of(read_curated(spark, folder, SKILLS)) == [("a", " A ", 'say "x",\ny', None, "draft", day(1), day(1))]
-    assert rows_of(read_curated(spark, folder, LINKS), "weight", "source") == [(Decimal("0.13"), "manual"), (1, "manual")]
+    assert rows_of(read_curated(spark, folder, LINKS), "weight", "source") == [
+        (Decimal("0.13"), "manual"), (1, "manual")
+    ]
 
 
 # Files that are broken on purpose.

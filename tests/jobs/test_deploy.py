@@ -57,7 +57,9 @@ def test_the_command_line_signals_failed_checks_but_keeps_the_tables(spark, stor
     assert run("export") == cli.SUCCEEDED
     exported = Path(capsys.readouterr().out.strip()).glob("*.json")
     documents = [json.loads(line) for file in exported for line in file.read_text().splitlines()]
-    assert {entry["skill_id"]: entry["implied_skill_ids"] for entry in documents} == {"baking": ["kneading"], "kneading": []}
+    assert {entry["skill_id"]: entry["implied_skill_ids"] for entry in documents} == {
+        "baking": ["kneading"], "kneading": []
+    }
 
 
 def test_an_incremental_merge_changes_only_what_differs_and_can_be_repeated(store):

@@ -26,7 +26,9 @@ def test_ids_survive_renames_absences_and_trial_versions(store, tmp_path):
 
     assert last.changes == {"added": 1, "removed": 1, "renamed": 1}
     columns = "import_batch_id", "skill_count", "attribution_count", "is_current", "previous_batch_id"
-    assert rows_of(store["feed_batches"], *columns) == [(V1, 3, 2, False, None), (V2, 2, 0, False, V1), (V3, 3, 0, True, V1)]
+    assert rows_of(store["feed_batches"], *columns) == [
+        (V1, 3, 2, False, None), (V2, 2, 0, False, V1), (V3, 3, 0, True, V1)
+    ]
     assert rows_of(store["feed_id_map"]) == [
         ("A", "foo", day(1), day(3), "Foo", "Foo"),
         ("B", "foo-2", day(1), day(3), "Foo", "Baz"),
@@ -107,5 +109,7 @@ def test_a_stopped_import_is_invisible_and_uses_up_no_id(spark, store, tmp_path)
     assert {name: rows_of(table) for name, table in restarted.items()} == before
     outcomes = import_exports(restarted, exports)
     assert list(outcomes) == [V2, V3] and isinstance(outcomes[V2], ImportRejected)
-    assert rows_of(restarted["feed_snapshots"], "import_batch_id", "skill_id") == [(V1, "foo"), (V3, "foo"), (V3, "foo-2")]
+    assert rows_of(restarted["feed_snapshots"], "import_batch_id", "skill_id") == [
+        (V1, "foo"), (V3, "foo"), (V3, "foo-2")
+    ]
     assert list(import_exports(restarted, exports)) == [V2]

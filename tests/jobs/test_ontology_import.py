@@ -21,7 +21,9 @@ def write_edition(folder, skills, concepts):
 
 def test_an_edition_replaces_the_previous_one(store, tmp_path):
     import_ontology(store, write_edition(tmp_path / "old", [{"name": "Old"}], [{"name": "Idea"}]))
-    assert rows_of(stored_records(store), "kind", "name", "import_ref") == [("concept", "Idea", None), ("skill", "Old", None)]
+    assert rows_of(stored_records(store), "kind", "name", "import_ref") == [
+        ("concept", "Idea", None), ("skill", "Old", None)
+    ]
 
     skills = [{"name": "Orb", "notes": {"é": [1.5]}, "synonyms": None}, {"name": "orb "}]
     folder = write_edition(tmp_path / "new", skills, [])

@@ -4,7 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
-from skillweave.operators import paths, tiled_join
+from skillweave.operators import joins, paths
 from skillweave.operators.communities import propagate_labels
 from skillweave.operators.components import connected_components, strong_components
 from skillweave.operators.pagerank import pagerank
@@ -78,7 +78,7 @@ def test_closure_of_long_chains_and_rings():
 
 
 def test_closure_of_a_dense_graph(monkeypatch):
-    monkeypatch.setattr(tiled_join, "TILE_SIDE", 15)
+    monkeypatch.setattr(joins, "TILE_SIDE", 15)
     check_closure(tangle(1, node_count=30, edge_count=60))
 
 

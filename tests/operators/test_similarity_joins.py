@@ -7,7 +7,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from skillweave.operators import edit_distance, overlap, set_similarity, tiled_join
+from skillweave.operators import edit_distance, joins, overlap, set_similarity
 from skillweave.operators.overlap import Sets, overlap_join
 from skillweave.operators.phrases import match_phrases
 from tests.support import assert_same_rows, components_of, frame, rows_of
@@ -18,7 +18,7 @@ MEMBERS = "set_id string, member string"
 @pytest.fixture(autouse=True)
 def low_limits(monkeypatch):
     monkeypatch.setattr(overlap, "POPULAR_ABOVE", 4)
-    monkeypatch.setattr(tiled_join, "TILE_SIDE", 6)
+    monkeypatch.setattr(joins, "TILE_SIDE", 6)
     monkeypatch.setattr(edit_distance, "COMPARISONS_PER_TEXT", 6)
 
 
@@ -51,7 +51,7 @@ def all_similar_pairs(sets, threshold):
 def test_tiled_join_keeps_every_pair_and_spreads_the_hot_key():
     left = [("hot", number % 30) for number in range(40)] + [("cold", 1), ("alone", 2), (None, 3)]
     right = [("hot", number) for number in range(30)] + [("cold", 4), (None, 5)]
-    joined = tiled_join.tiled_join(frame("key string, a int", left), frame("key string, b int", right), ["key"])
+    joined = joins.tiled_join(frame("key string, a int", left), frame("key string, b int", right), ["key"])
     expected = [(key, a, b) for (key, a), (other, b) in product(left, right) if key and key == other]
     assert_same_rows(joined, expected)
     assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < len(expected) / 2
@@ -85,7 +85,9 @@ def test_similar_sets_are_exact(threshold):
 
 def test_similarity_edges_connect_the_same_sets_with_fewer_edges():
     sets, threshold = random_sets(4, [1, 1, 2, 5, 9], member_count=900), Fraction(599, 2000)
-    edges, pairs = rows_of(set_similarity.similarity_edges(as_rows(sets), threshold)), all_similar_pairs(sets, threshold)
+    edges, pairs = rows_of(
+        set_similarity.similarity_edges(as_rows(sets), threshold)
+    ), all_similar_pairs(sets, threshold)
     assert components_of(edges) == components_of(pair[:2] for pair in pairs)
     assert len(edges) < len(pairs) / 2
 

@@ -13,7 +13,9 @@ def test_serving_checks_count_their_failures():
     served = ["a", "a", "lonely", None, None]
     tables = serving_tables(
         dim_skills=[*(skill(name, "N") for name in served), skill("x", state="odd"), skill("y", state="odd")],
-        dim_skill_synonyms=[("a", "a", True, "manual"), ("lonely", "l", False, "manual"), *[(None, "n", True, "m")] * 2],
+        dim_skill_synonyms=[
+            ("a", "a", True, "manual"), ("lonely", "l", False, "manual"), *[(None, "n", True, "m")] * 2
+        ],
         dim_skill_redirects=[("a", "a", "merged", day(1))],
         bridge_skill_implies=[("a", "a", Decimal("-0.01"), "manual", "published", day(1), day(1))],
         bridge_capability_skills=[link("gone", "a", "1.01"), link("gone", "x", "0")],

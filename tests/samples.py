@@ -76,7 +76,9 @@ def write_curated_files(folder: Path, line_end: str = "\n", **rows: Iterable[tup
     folder.mkdir(exist_ok=True)
     for table in SERVING_TABLES.values():
         with open(folder / f"{table.curated_file}.csv", "w", encoding="utf-8", newline="") as file:
-            csv.writer(file, lineterminator=line_end).writerows([table.columns, *(CLEAN_FILES | rows)[table.curated_file]])
+            csv.writer(file, lineterminator=line_end).writerows(
+                [table.columns, *(CLEAN_FILES | rows)[table.curated_file]]
+            )
     return str(folder)
 
 

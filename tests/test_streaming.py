@@ -48,8 +48,12 @@ def run_interrupted(spark, store, tmp_path, monkeypatch):
 
 def test_overrides_keep_the_latest_choice(run_interrupted):
     first = [("skill", " T ", "a", "Enabled", day(5), " Ann "), ("skill", "t", "b", "enabled", day(5)), ("skill", None)]
-    second = [("skill", "t", "a", "hidden", day(4)), ("skill", "t", "a", "hidden"), ("skill", "t", "b", "hidden", day(5))]
-    tables = run_interrupted("tenant_overrides", edits.track_overrides, first, [*second, ("skill", "t", "a", "odd", day(9))])
+    second = [
+        ("skill", "t", "a", "hidden", day(4)), ("skill", "t", "a", "hidden"), ("skill", "t", "b", "hidden", day(5))
+    ]
+    tables = run_interrupted(
+        "tenant_overrides", edits.track_overrides, first, [*second, ("skill", "t", "a", "odd", day(9))]
+    )
     assert rows_of(tables[edits.EFFECTIVE_OVERRIDES]) == [
         ("skill", "t", "a", "enabled", day(5), "Ann"),
         ("skill", "t", "b", "hidden", day(5), None),
@@ -70,7 +74,9 @@ def test_link_edits_merge_into_the_imported_links(run_interrupted, store):
 
 
 def test_a_late_snapshot_row_moves_the_first_sighting_back(run_interrupted):
-    early, middle, late = (feed_row("a", f"b{number}", name=f"N{number}", imported_at=day(number)) for number in (1, 2, 3))
+    early, middle, late = (
+        feed_row("a", f"b{number}", name=f"N{number}", imported_at=day(number)) for number in (1, 2, 3)
+    )
     tables = run_interrupted("feed_snapshots", feed.track_sightings, [late], [middle, early])
     assert rows_of(tables[feed.SIGHTINGS]) == [("F-a", "a", day(1), day(3), "N1", "N3", 3, "b1", "b3")]
 
@@ -78,7 +84,9 @@ def test_a_late_snapshot_row_moves_the_first_sighting_back(run_interrupted):
 def test_arriving_versions_are_imported_once_and_rejections_reported(run_interrupted):
     def version(number, *records):
         delivery = (f"v{number}.json", day(number), True)
-        return [(f"v{number}", "data", place * 5, json.dumps(record), *delivery) for place, record in enumerate(records)]
+        return [
+            (f"v{number}", "data", place * 5, json.dumps(record), *delivery) for place, record in enumerate(records)
+        ]
 
     first = version(1, {"id": "A", "name": "Foo"})
     second = version(10, {"id": "B", "name": "Foo"}) + version(9, {"id": "X", "name": "Foo"}, {"id": "Y"})
@@ -114,7 +122,9 @@ def test_the_backlog_counts_distinct_mentions_and_tenants(run_interrupted):
     def start(stream, root):
         return mentions.track_unresolved_terms(stream, frame("term string", [("orb",)]), root)
 
-    first = [mention(5, "North", "New"), mention(6, "north", "orb"), mention(7, "north", " "), mention(8, "north", None)]
+    first = [
+        mention(5, "North", "New"), mention(6, "north", "orb"), mention(7, "north", " "), mention(8, "north", None)
+    ]
     second = [first[0], mention(2, " north", "new "), mention(3, "south", "NEW")]
     tables = run_interrupted("skill_mentions", start, first, second)
     assert rows_of(tables[mentions.BACKLOG]) == [("new", 3, 2, day(2), day(5))]
