@@ -37,13 +37,13 @@ def depublish_candidates(capabilities: DataFrame, links: DataFrame, provenance:
     """The capabilities without any link, once for each provenance row, so that their origin shows."""
     unlinked, provenance = materialize_all(
         _headings(capabilities).join(links.select("capability_id").distinct(), "capability_id", "left_anti"),
-        provenance.select("capability_id", "source"),
+        provenance.select("capability_id", "source", "source_id"),
     )
     # An outer join could not split a capability that has very many provenance rows.
     traced = lookup_join(provenance, unlinked, "capability_id")
     untraced = unlinked.join(provenance.select("capability_id").distinct(), "capability_id", "left_anti")
-    order = map(F.asc_nulls_last, ["lifecycle_state", "name", "capability_id", "source"])
-    return untraced.unionByName(traced, allowMissingColumns=True).orderBy(*order)
+    order = map(F.asc_nulls_last, ["lifecycle_state", "name", "capability_id", "source", "source_id"])
+    return untraced.unionByName(traced, allowMissingColumns=True).orderBy(*order).drop("source_id")
 
 
 def dedup_candidates(capabilities: DataFrame, links: DataFrame, threshold: float = MERGE_THRESHOLD) -> DataFrame:

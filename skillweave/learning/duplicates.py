@@ -146,8 +146,9 @@ def _fit(examples: DataFrame, store: Store) -> Column:
     labelled = examples.where("label IS NOT NULL")
     training = labelled.where("is_training").select("label", array_to_vector(F.array("evidence.*")).alias("features"))
     fitted = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
+    names = examples.select("evidence.*").columns
     # Rounding removes the noise of the order in which gradients were summed.
-    coefficients = dict(zip(examples.select("evidence.*").columns, fitted.coefficients.round(4).tolist(), strict=True))
+    coefficients = dict(zip(names, fitted.coefficients.toArray().round(4).tolist(), strict=True))
     intercept = round(fitted.intercept, 4)
     terms = [("intercept", intercept), *coefficients.items()]
     store.publish({MODEL: literal_frame(store.spark, terms, {"term": "string", "coefficient": "double"})})

@@ -1,10 +1,13 @@
-WITH runs AS (
-    SELECT source_id, unnest(runs) AS run, len(runs) AS size
+WITH words AS (
+    SELECT source_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT source_id, string_split(slug(description), '-') AS words FROM current_feed_snapshot)
+), runs AS (
+    SELECT *, count(*) OVER (PARTITION BY source_id) AS size
     FROM (
-        SELECT source_id, string_split(slug(description), '-') AS words,
-               list_distinct([words[start:start + 2] FOR start IN range(1, len(words) - 1)]) AS runs
-        FROM current_feed_snapshot
+        SELECT DISTINCT source_id, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS run
+        FROM words WINDOW text AS (PARTITION BY source_id ORDER BY place)
     )
+    WHERE run IS NOT NULL
 )
 SELECT a.source_id AS source_a_id, b.source_id AS source_b_id, count(*) / (a.size + b.size - count(*)) AS similarity
 FROM runs a

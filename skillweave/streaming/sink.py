@@ -5,9 +5,10 @@ after a stop, that number shows whether it has already been applied. The stream'
 store, so the two cannot be moved or restored apart.
 """
 
+import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skillweave.errors import SkillweaveError
@@ -24,7 +25,7 @@ def for_each_batch(
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        store = Store(batch.sparkSession, root)
+        store = Store(stream.sparkSession, root)
         applied = store.progress(name)
         if applied is not None and applied > number:
             raise SkillweaveError(f"The checkpoint of {name} is older than its tables in {root}.")
@@ -32,7 +33,7 @@ def for_each_batch(
             # Stateful operators save their state only if the micro-batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
-            handle(store, batch, number)
+            handle(store, _in_session(store.spark, batch), number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
@@ -56,3 +57,13 @@ def commit_each_batch(
             batch.unpersist()
 
     return for_each_batch(stream, root, name, handle, interval)
+
+
+def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """The micro-batch in the caller's session. The stream's own has adaptive execution off, and so splits no skew."""
+    view = f"micro_batch_{uuid.uuid4().hex}"
+    batch.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
