@@ -10,18 +10,17 @@ from pyspark.sql import functions as F
 
 from skillweave.analysis.profiles import PROFILE
 from skillweave.concurrency import run_together
-from skillweave.functions.numbers import ceil_div
 from skillweave.functions.text import fold
 from skillweave.operators.frames import union_all
 from skillweave.operators.joins import lookup_join
 from skillweave.operators.overlap import Sets, deferred_overlap_join, overlap_join, popular_members
 from skillweave.operators.ranking import top_per_key
 from skillweave.operators.set_similarity import set_fingerprint
-from skillweave.storage.scratch import materialize
+from skillweave.storage.scratch import materialize, materialize_all
 
 _SKILL = ["tenant_id", "skill_id"]
 _VACANCY = ["tenant_id", "vacancy_id", "vacancy_skills", "required"]
-_PERSON = ["tenant_id", "person_id"]
+_PERSON = ["tenant_id", "person_id", "person_skills"]
 
 
 def vacancy_profiles(mentions: DataFrame) -> DataFrame:
@@ -35,19 +34,20 @@ def match_people(stated: DataFrame, vacancies: DataFrame, shortlist: int = 5, mi
 
     A person qualifies with at least ``min_shared`` of the vacancy's skills, and at least half of them.
     """
-    flagged = vacancies.withColumn("is_vacancy", F.lit(True))
-    held = materialize(lookup_join(stated.select(*PROFILE, "skill_id"), flagged, PROFILE, "left").fillna(False))
-    people = Sets(held.where("NOT is_vacancy").selectExpr(*_SKILL, "profile_id AS person_id"), _PERSON)
+    held = _with_profile_facts(stated, vacancies, min_shared)
+    offered = held.where("NOT is_vacancy").selectExpr(*_SKILL, "profile_id AS person_id", "size AS person_skills")
+    people = Sets(offered, _PERSON)
     popular, _ = popular_members(people, _SKILL)
     wanted = _wanted_skills(held.where("is_vacancy"), popular, min_shared)
+    has_enough = F.expr("person_skills >= required")
 
     def through_popular_skills_only() -> DataFrame:
         enough = wanted.where("is_deferred AND deferred_count >= required").select(*_VACANCY, "skill_id")
-        leaders = _group_leaders(people.rows.join(popular, _SKILL, "left_semi"), shortlist, min_shared)
-        return overlap_join(Sets(enough, _VACANCY), Sets(leaders, _PERSON), _SKILL)
+        leaders = _group_leaders(offered.join(popular, _SKILL, "left_semi"), shortlist, min_shared)
+        return overlap_join(Sets(enough, _VACANCY), Sets(leaders, _PERSON), _SKILL, has_enough)
 
     found = run_together(
-        lambda: deferred_overlap_join(Sets(wanted, _VACANCY), people, _SKILL),
+        lambda: deferred_overlap_join(Sets(wanted, _VACANCY), people, _SKILL, has_enough),
         through_popular_skills_only,
     )
     # A pair that was found both ways has its full count from the first.
@@ -64,17 +64,25 @@ def match_people(stated: DataFrame, vacancies: DataFrame, shortlist: int = 5, mi
     )
 
 
+def _with_profile_facts(stated: DataFrame, vacancies: DataFrame, min_size: int) -> DataFrame:
+    """The skills of the profiles that have enough to match, each with its profile's ``size`` and ``is_vacancy``."""
+    held, vacancies = materialize_all(stated.select(*PROFILE, "skill_id"), vacancies)
+    sizes = held.groupBy(*PROFILE).agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    facts = sizes.join(vacancies.withColumn("is_vacancy", F.lit(True)), PROFILE, "left").fillna(False)
+    return materialize(lookup_join(held, facts, PROFILE))
+
+
 def _wanted_skills(vacancy_skills: DataFrame, popular: DataFrame, min_shared: int) -> DataFrame:
     """The vacancies as the left side of an overlap join in which all popular skills are deferred."""
     skills = vacancy_skills.join(popular, _SKILL, "left").selectExpr(
-        *_SKILL, "profile_id AS vacancy_id", "holders IS NOT NULL AS is_deferred"
-    )
-    sizes = skills.groupBy("tenant_id", "vacancy_id").agg(
-        F.count("*").alias("vacancy_skills"),
-        F.greatest(ceil_div(F.count("*"), 2), F.lit(min_shared)).alias("required"),
-        F.count_if("is_deferred").alias("deferred_count"),
+        *_SKILL,
+        "profile_id AS vacancy_id",
+        "size AS vacancy_skills",
+        f"greatest({min_shared}, (size + 1) DIV 2) AS required",
+        "holders IS NOT NULL AS is_deferred",
     )
-    return materialize(lookup_join(skills, sizes.where("vacancy_skills >= required"), ["tenant_id", "vacancy_id"]))
+    deferred = skills.groupBy(*_VACANCY).agg(F.count_if("is_deferred").alias("deferred_count"))
+    return materialize(lookup_join(skills, deferred, _VACANCY))
 
 
 def _group_leaders(popular_skills: DataFrame, count: int, min_shared: int) -> DataFrame:

@@ -20,6 +20,7 @@ from skillweave.plans.ledger import current_pair
 from skillweave.session import create_session
 from skillweave.sources.schemas import RAW_TABLES
 from skillweave.storage.store import Store
+from skillweave.streaming.feed import watch_inbox
 
 logger = logging.getLogger(__name__)
 
@@ -57,7 +58,11 @@ def _parser() -> argparse.ArgumentParser:
 
     feed = commands.add_parser("import-feed", help="import one version of the feed")
     feed.add_argument("metadata", help="the version's metadata file")
-    feed.add_argument("--no-promote", action="store_true", help="leave the current batch as it is")
+    watch = commands.add_parser("watch-feed", help="import the feed versions that arrive in a folder")
+    watch.add_argument("inbox", help="where exports arrive, each followed by a file named *meta.json")
+    watch.add_argument("--every", help='keep looking at this interval, such as "5 minutes"')
+    for importer in (feed, watch):
+        importer.add_argument("--no-promote", action="store_true", help="leave the current batch as it is")
 
     commands.add_parser("import-ontology", help="replace the ontology").add_argument("folder")
     commands.add_parser("load-curated", help="replace the curated tables").add_argument("folder")
@@ -65,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("build", help="publish the ten serving tables")
     commands.add_parser("check", help="run all checks")
     commands.add_parser("export", help="publish one JSON document per served skill")
+    commands.add_parser("unused", help="list the folders that no table uses any more")
 
     deployment = commands.add_parser("deploy", help="load the curated files, build and check")
     deployment.add_argument("folder", help="the folder of the curated CSV files")
@@ -99,6 +105,9 @@ def _run(store: Store, arguments: argparse.Namespace) -> int:
     match arguments.command:
         case "import-feed":
             import_feed(store, arguments.metadata, set_current=not arguments.no_promote)
+        case "watch-feed":
+            stream = watch_inbox(store.spark, arguments.inbox, store.root, not arguments.no_promote, arguments.every)
+            stream.awaitTermination()
         case "import-ontology":
             import_ontology(store, arguments.folder)
         case "load-curated":
@@ -115,6 +124,8 @@ def _run(store: Store, arguments: argparse.Namespace) -> int:
             return _verdict(deploy.deploy(store, arguments.folder, arguments.full_refresh, feed_lifecycle_state=state))
         case "export":
             print(export_documents(store, store))
+        case "unused":
+            print(*store.unused_paths(), sep="\n")
         case "show":
             _show(store, arguments)
     return SUCCEEDED

@@ -16,7 +16,8 @@ def stream_feed_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the feed versions as they arrive, and return the batch that is current in the end."""
     folder = TableFolder(spark, data_dir)
     root = store_with_history(folder).root
-    feed.import_arriving_versions(folder.stream("feed_exports"), root).awaitTermination()
+    # A limit on the size of a micro-batch could cut a version in two.
+    feed.import_arriving_versions(folder.stream("feed_exports", max_batch_bytes=None), root).awaitTermination()
     store = Store(spark, root)
     return current_snapshot(store["feed_snapshots"], store["feed_batches"]).select(
         "source_id", "skill_id", "name", "type_name", "category_id", "subcategory_id", "import_batch_id", "imported_at"

@@ -22,6 +22,7 @@ from skillweave.storage import files
 
 ARRAYS = ("attributions", "data")
 BATCH_PREFIX = "feed"
+METADATA_PATTERN = "*meta.json"
 
 # Table rows are hashed in blocks of this many positions, so that no task hashes a whole version.
 _DIGEST_BLOCK = 100_000
@@ -65,15 +66,26 @@ def read_feed_elements(spark: SparkSession, path: str) -> DataFrame:
     A piece that is not a well-formed export gives one data element without a payload, which no import accepts.
     """
     shape = ", ".join(f"{name}: array<variant>" for name in ARRAYS)
-    pieces = with_computed(read_documents(spark, path), "export", parse_document(F.col("content"), f"struct<{shape}>"))
+    documents = read_documents(spark, path)
+    pieces = with_computed(documents, "export", parse_document(F.col("content"), f"struct<{shape}>"))
     is_export = F.coalesce(*(f"export.{name}" for name in ARRAYS)).isNotNull()
     unreadable = F.expr("map('data', array(CAST(NULL AS variant)))")
     arrays = F.when(is_export, F.map_from_arrays(F.lit(list(ARRAYS)), F.array("export.*"))).otherwise(unreadable)
-    return (
+    elements = (
         pieces.select("piece", F.explode(arrays).alias("array_name", "items"))
         .select("piece", "array_name", F.posexplode("items"))
         .selectExpr("piece", "array_name", "bigint(pos) AS file_position", "to_json(col) AS payload")
     )
+    # Only cutting a piece into elements takes one task; the costlier work on the elements need not.
+    has_few_pieces = len(documents.inputFiles()) < spark.sparkContext.defaultParallelism
+    return elements.hint("rebalance") if has_few_pieces else elements
+
+
+def arriving_metadata(spark: SparkSession, inbox: str) -> DataFrame:
+    """A stream of the metadata files that appear in a folder, each with its ``path`` and ``modificationTime``."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).option("pathGlobFilter", METADATA_PATTERN)
+    return reader.option("recursiveFileLookup", True).option("maxFileAge", "36500d").load(inbox)
 
 
 def exports_in(rows: DataFrame) -> list[FeedExport]:

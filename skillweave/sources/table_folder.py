@@ -45,11 +45,11 @@ class TableFolder(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(FOLDER_TABLES) + len(_LOCATIONS)
 
-    def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream that picks up files as they are added to it."""
+    def stream(self, name: str, max_batch_bytes: int | None = 64 * 2**30) -> DataFrame:
+        """A table as a stream that picks up files as they are added, in micro-batches of at most that size."""
         reader = self.spark.readStream.schema(ddl(FOLDER_TABLES[name]))
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        if max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         # Written as a glob, the path may be a single file as well as a folder.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

@@ -6,12 +6,12 @@ trace, and nothing is ever overwritten, so a plan may read the table that it is
 """
 
 import json
-import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from skillweave.concurrency import map_together
 from skillweave.errors import ConcurrentCommit, MissingTable, SchemaChanged
@@ -19,8 +19,6 @@ from skillweave.operators.frames import ddl, empty_frame
 from skillweave.storage import files
 from skillweave.storage.scratch import WRITE_OPTIONS, scratch_path
 
-_COMMIT_FILE = re.compile(r"(\d+)\.json")
-
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -41,8 +39,8 @@ class Store(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        matches = map(_COMMIT_FILE.fullmatch, files.list_names(spark, f"{self.root}/commits"))
-        self._commit_number = max((int(match[1]) for match in matches if match), default=0)
+        last_commit = files.last_name(spark, f"{self.root}/commits/*.json")
+        self._commit_number = int(last_commit.removesuffix(".json")) if last_commit else 0
         self._tables: dict[str, TableFiles] = {}
         self._progress: dict[str, int] = {}
         if self._commit_number:
@@ -77,6 +75,15 @@ class Store(Mapping[str, DataFrame]):
         """The folders that hold a table's rows, for readers outside this library."""
         return [f"{self.root}/{name}/{folder}" for folder in self._tables[name].folders]
 
+    def unused_paths(self) -> list[str]:
+        """The folders of earlier states and of stopped writes, which may be removed when no job is running."""
+        unused = []
+        for name, state in self._tables.items():
+            in_use = {folder.partition("/")[0] for folder in state.folders}
+            writes = files.list_names(self.spark, f"{self.root}/{name}")
+            unused += [f"{self.root}/{name}/{write}" for write in writes if write not in in_use]
+        return unused
+
     def progress(self, stream: str) -> int | None:
         """The last micro-batch that a stream has committed."""
         return self._progress.get(stream)
@@ -100,9 +107,10 @@ class Store(Mapping[str, DataFrame]):
 
     def stage_append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableFiles:
         """Write rows that will be added to the table once they are committed."""
-        added = self.stage(name, rows, partition_by)
+        written = Observation()
+        added = self.stage(name, rows.observe(written, F.count("*").alias("rows")), partition_by)
         kept = self._tables[name].folders if name in self else ()
-        return replace(added, folders=[*kept, *added.folders])
+        return replace(added, folders=[*kept, *added.folders] if written.get["rows"] else kept)
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, TableFiles]:
         """Stage several tables side by side. Those of a lazy mapping are also planned side by side."""

@@ -1,14 +1,21 @@
-"""Streams of feed data: whole versions to import, and snapshot rows to keep the id map from."""
+"""Streams of feed data: whole versions to import, and snapshot rows to keep the id map from.
 
-from pyspark.sql import DataFrame
+Every imported version is a commit of its own, and one that the ledger records is not imported again. A rejected
+version does not stop the stream: its violations are added to the table ``feed_rejections``.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skillweave.errors import ImportRejected
+from skillweave.functions.times import from_unix_micros
 from skillweave.jobs.feed_import import import_exports
 from skillweave.operators.frames import union_all
 from skillweave.plans.skill_ids import merge_sightings, sightings
-from skillweave.sources.feed_files import exports_in
+from skillweave.sources.feed_files import FeedExport, arriving_metadata, exports_in, open_export
 from skillweave.storage.keyed import KeyedTable
 from skillweave.storage.store import Store, TableFiles
 from skillweave.streaming.sink import commit_each_batch, for_each_batch
@@ -18,23 +25,39 @@ SIGHTINGS = "feed_sightings"
 
 
 def import_arriving_versions(exports: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
-    """Import each version in a stream of ``feed_exports`` rows. A version must arrive within one micro-batch.
+    """Import each version in a stream of ``feed_exports`` rows. A version must arrive within one micro-batch."""
+    return _import_each(exports, exports_in, root, "feed_rows", interval)
+
+
+def watch_inbox(
+    spark: SparkSession, inbox: str, root: str, set_current: bool = True, interval: str | None = None
+) -> StreamingQuery:
+    """Import each export whose metadata file, named ``*meta.json`` and written last, appears below ``inbox``.
 
-    Every version is a commit of its own, and one that the ledger records is not imported again. The violations
-    of rejected versions are added to the table ``feed_rejections``.
+    The time of the metadata file is the import time, so a repeated micro-batch gives the same batch ids.
     """
-    name = "feed_imports"
 
+    def announced(batch: DataFrame) -> list[FeedExport]:
+        # One row per version is collected.
+        arrivals = sorted(batch.select(F.unix_micros("modificationTime"), "path").collect())
+        return [open_export(spark, path, from_unix_micros(time), set_current) for time, path in arrivals]
+
+    return _import_each(arriving_metadata(spark, inbox), announced, root, "feed_inbox", interval)
+
+
+def _import_each(
+    stream: DataFrame, exports_of: Callable[[DataFrame], list[FeedExport]], root: str, name: str, interval: str | None
+) -> StreamingQuery:
     def handle(store: Store, batch: DataFrame, number: int) -> None:
         rejections = [
             outcome.violations.select(F.lit(batch_id).alias("import_batch_id"), "*")
-            for batch_id, outcome in import_exports(store, exports_in(batch)).items()
+            for batch_id, outcome in import_exports(store, exports_of(batch)).items()
             if isinstance(outcome, ImportRejected)
         ]
         staged = {REJECTIONS: store.stage_append(REJECTIONS, union_all(rejections))} if rejections else {}
         store.commit(staged, progress={name: number})
 
-    return for_each_batch(exports, root, name, handle, interval)
+    return for_each_batch(stream, root, name, handle, interval)
 
 
 def track_sightings(snapshots: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:

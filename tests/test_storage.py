@@ -37,6 +37,13 @@ def test_a_table_can_be_replaced_from_itself_while_a_reader_keeps_its_view(spark
     reader = Store(spark, store.root)
     store.publish({"a": store["a"].selectExpr("value + 1 AS value")})
     assert (rows_of(reader["a"]), rows_of(store["a"])) == ([(1,)], [(2,)])
+    assert store.unused_paths() == reader.paths("a")
+
+
+def test_appending_nothing_adds_no_folder(store):
+    for values in ([1], [], [2]):
+        store.commit({"a": store.stage_append("a", numbers(*values))})
+    assert (rows_of(store["a"]), len(store.paths("a"))) == ([(1,), (2,)], 2)
 
 
 def test_the_second_of_two_writers_fails(spark, store):

@@ -1,6 +1,7 @@
 """The streams lose and double nothing when they are cut, stopped and restarted."""
 
 import json
+import os
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -13,7 +14,7 @@ from skillweave.sources.schemas import FOLDER_TABLES
 from skillweave.sources.table_folder import TableFolder
 from skillweave.storage.store import Store
 from skillweave.streaming import edits, feed, mentions
-from tests.samples import feed_row, link, raw_tables
+from tests.samples import export_of, feed_row, link, raw_tables, write_export
 from tests.support import arrow_table, day, frame, rows_of
 
 
@@ -96,6 +97,28 @@ def test_arriving_versions_are_imported_once_and_rejections_reported(run_interru
     assert rows_of(tables[feed.REJECTIONS], "file_position", "violation") == [(5, "missing_name")]
 
 
+def test_an_inbox_of_export_files_is_imported_in_order_of_arrival(spark, store, tmp_path):
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+
+    def arrive(number, content):
+        arrival = day(number).timestamp()
+        os.utime(write_export(inbox, f"v{number}", content), (arrival, arrival))
+
+    arrive(10, export_of(B="Foo"))
+    arrive(9, export_of(A="Foo"))
+    feed.watch_inbox(spark, str(inbox), store.root).awaitTermination()
+    # An export that is cut short on purpose.
+    arrive(11, '{"data": [{"id": "C", ')
+    feed.watch_inbox(spark, str(inbox), store.root).awaitTermination()
+
+    tables = Store(spark, store.root)
+    assert rows_of(tables["feed_id_map"], "skill_id", "first_seen_at") == [("foo", day(9)), ("foo-2", day(10))]
+    assert rows_of(tables[feed.REJECTIONS], "import_batch_id", "violation") == [
+        ("feed_v11_20250111000000", "malformed")
+    ]
+
+
 def test_daily_demand_counts_each_timely_mention_once(run_interrupted):
     lookup = frame("term string, skill_id string", [("orb", "orb")])
     typed = day(1, hour=23)
