@@ -11,6 +11,7 @@ from skillweave.operators.components import connected_components
 from skillweave.operators.edit_distance import edit_distance_self_join
 from skillweave.operators.frames import with_computed
 from skillweave.operators.joins import lookup_join, tiled_join
+from skillweave.operators.partitioning import spread_out
 from skillweave.operators.set_similarity import similar_arrays_by_sketch
 from skillweave.plans.catalogue import between_known_skills
 from skillweave.storage.scratch import materialize, materialize_counted, materialize_measured
@@ -56,7 +57,7 @@ def similar_descriptions(
 
     Every pair comes with its exact Jaccard ``similarity`` over the whole descriptions.
     """
-    worded = with_computed(rows, "words", tokens("description")).where(F.size("words") >= run_length)
+    worded = with_computed(spread_out(rows), "words", tokens("description")).where(F.size("words") >= run_length)
     sets = worded.select(F.col(id_column).alias("set_id"), word_runs(F.col("words"), run_length).alias("members"))
     pairs = similar_arrays_by_sketch(sets, threshold)
     return pairs.selectExpr("set_a AS id_a", "set_b AS id_b", "shared / combined AS similarity")

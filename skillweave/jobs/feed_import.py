@@ -111,21 +111,18 @@ def stage_batch(store: Store, valid: ValidExport) -> StagedBatch:
     batches = ledger.read_batches(store["feed_batches"])
     if export.batch_id in batches:
         raise ImportRejected(f"The ledger already has a batch {export.batch_id}.")
-    batch_id, imported_at = F.lit(export.batch_id), F.lit(export.imported_at)
+    stamp = {"import_batch_id": F.lit(export.batch_id), "imported_at": F.lit(export.imported_at)}
 
     def stage_skills_and_ids() -> dict[str, TableFiles]:
         id_map = store["feed_id_map"]
         assigned = assign_stable_ids(feed_records.skill_records(parsed, *_FILE_ORDER), id_map, _FILE_ORDER)
-        rows = assigned.withColumns(
-            {"import_batch_id": batch_id, "imported_at": imported_at}
-        ).selectExpr(*FEED_SNAPSHOTS)
+        rows = assigned.withColumns(stamp).selectExpr(*FEED_SNAPSHOTS)
         snapshots = store.stage_append("feed_snapshots", rows, partition_by="import_batch_id")
         written = ledger.snapshot(store.read("feed_snapshots", snapshots), export.batch_id)
-        new_map = upsert_id_map(id_map, written, export.imported_at)
-        return {"feed_snapshots": snapshots, "feed_id_map": store.stage("feed_id_map", new_map)}
+        return {"feed_snapshots": snapshots, "feed_id_map": store.stage("feed_id_map", upsert_id_map(id_map, written))}
 
     def stage_attributions() -> dict[str, TableFiles]:
-        rows = feed_records.attributions(parsed, batch_id, imported_at)
+        rows = feed_records.attributions(parsed.withColumns(stamp))
         return {"feed_attributions": store.stage_append("feed_attributions", rows)}
 
     def stage_ledger() -> dict[str, TableFiles]:
@@ -163,10 +160,9 @@ def adopt_history(store: Store, batches: DataFrame, snapshots: DataFrame) -> Non
         raise ImportRejected(f"{store.root} already has a feed history.")
     sizes = snapshots.groupBy("import_batch_id").agg(F.count("*").alias("skill_count"))
     entries = batches.drop("skill_count").join(sizes, "import_batch_id", "left").fillna(0, "skill_count")
-    staged, others = run_together(
+    derived = {"feed_batches": entries.selectExpr(*FEED_BATCHES), "feed_id_map": id_map_of(snapshots)}
+    copied, staged = run_together(
         lambda: store.stage("feed_snapshots", snapshots.selectExpr(*FEED_SNAPSHOTS), partition_by="import_batch_id"),
-        lambda: store.stage_all(
-            {"feed_batches": entries.selectExpr(*FEED_BATCHES), "feed_id_map": id_map_of(snapshots)}
-        ),
+        lambda: store.stage_all(derived),
     )
-    store.commit({"feed_snapshots": staged, **others})
+    store.commit({"feed_snapshots": copied, **staged})

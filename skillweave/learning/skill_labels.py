@@ -11,6 +11,7 @@ from skillweave.functions.text import tokens
 from skillweave.learning.metrics import report, separation
 from skillweave.learning.naive_bayes import NaiveBayes
 from skillweave.model import SKILL_TYPES
+from skillweave.operators.partitioning import spread_out
 from skillweave.operators.ranking import first_per_key
 from skillweave.plans.feed import SKILL_TYPE
 from skillweave.storage.scratch import materialize, materialize_all
@@ -24,7 +25,7 @@ def as_documents(skills: DataFrame, id_column: str, *kept: Column | str) -> Data
     """Skills as the classifier's documents: the distinct words of the whole name and description."""
     words = F.array_distinct(tokens("concat_ws(' ', name, description)"))
     is_described = F.coalesce(F.col("description") != "", F.lit(False))
-    return skills.select(
+    return spread_out(skills).select(
         F.col(id_column).alias("doc_id"), words.alias("words"), is_described.alias("is_described"), *kept
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skillweave.operators.frames import union_all
 from skillweave.operators.joins import lookup_join
-from skillweave.operators.paths import node_degrees
+from skillweave.operators.paths import follow_chains, node_degrees
 from skillweave.storage.scratch import materialize, materialize_counted
 
 # Peeling goes on while a pass leaves at most this share of the edges.
@@ -57,11 +57,14 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     remaining = edges.select("src", "dst")
     found = [remaining.toDF("node", "label").limit(0)]
-    for seed in count():
+    for phase in count():
         remaining, edge_count = _peel(remaining)
+        # Only a deep graph outlasts the first phase.
+        if phase and edge_count:
+            remaining, edge_count = _peel(_without_dead_ends(remaining))
         if not edge_count:
             break
-        labels = _first_relatives(remaining, seed)
+        labels = _first_relatives(remaining, seed=phase)
         found.append(labels.where("ancestor = descendant").selectExpr("node", "ancestor AS label"))
         undecided = labels.where("ancestor != descendant")
         remaining = (
@@ -97,6 +100,14 @@ def _peel(edges: DataFrame) -> tuple[DataFrame, int]:
     return edges, edge_count
 
 
+def _without_dead_ends(edges: DataFrame) -> DataFrame:
+    """Drop at once the unbranched paths that lead nowhere, which peeling would shorten by one edge a pass."""
+    degrees = materialize(node_degrees(edges))
+    forced = edges.join(degrees.where("outgoing = 1").selectExpr("node AS src"), "src", "left_semi")
+    doomed = follow_chains(forced).join(degrees.where("outgoing = 0").selectExpr("node AS dst"), "dst", "left_semi")
+    return edges.join(doomed.select("src"), "src", "left_anti")
+
+
 def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's first ``ancestor`` and first ``descendant``, itself included.
 

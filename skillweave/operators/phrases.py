@@ -6,10 +6,14 @@ The dictionary stays a distributed table, so it may be of any size, and phrases
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillweave.operators.frames import with_computed
 from skillweave.operators.ranking import first_per_key
 
 SEPARATOR = "-"
 
+# A run of overlapping matches is walked in stretches of this many.
+_STRETCH = 64
+
 
 def match_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """Read each text from the left, take the longest phrase at each token, and continue after it.
@@ -58,10 +62,20 @@ def _without_overlaps(matches: DataFrame) -> DataFrame:
         .groupBy("text_id", "run")
         .agg(F.sort_array(F.collect_list(F.struct("token_start", *details))).alias("matches"))
     )
+    # Spark has no running fold over an array. So one walk notes where each stretch of a run is entered, and a
+    # match then needs a walk over its own stretch only.
+    stretches = f"transform(sequence(1, size(matches), {_STRETCH}), first -> slice(matches, first, {_STRETCH}))"
+    entered_next = _first_free_token("stretch", "element_at(entries, -1)")
+    entries = f"aggregate(stretches, array(0), (entries, stretch) -> array_append(entries, {entered_next}))"
+    is_clear = f"own.token_start >= {_first_free_token('slice(stretch, 1, index)', 'entry')}"
+    return (
+        with_computed(runs, "stretches", F.expr(stretches))
+        .selectExpr("text_id", f"inline(arrays_zip(stretches, {entries})) AS (stretch, entry)")
+        .selectExpr("text_id", f"inline(filter(stretch, (own, index) -> {is_clear}))")
+    )
 
-    def keep_if_clear(kept, match):
-        last = F.element_at(kept, -1)
-        is_clear = match["token_start"] >= last["token_start"] + last["token_count"]
-        return F.when(is_clear, F.array_append(kept, match)).otherwise(kept)
 
-    return runs.select("text_id", F.inline(F.aggregate("matches", F.slice("matches", 1, 1), keep_if_clear)))
+def _first_free_token(matches: str, entry: str) -> str:
+    """SQL for the position at which reading continues after walking over the matches from ``entry``."""
+    step = "if(next.token_start >= free, next.token_start + next.token_count, free)"
+    return f"aggregate({matches}, {entry}, (free, next) -> {step})"

@@ -1,12 +1,12 @@
 """What changed between batches of the feed. Skills are matched on the publisher's id."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillweave.operators.diff import align, change_label, first_difference
-from skillweave.operators.frames import literal_frame
+from skillweave.operators.frames import empty_frame, literal_frame, union_all
 from skillweave.plans.ledger import Batch, snapshot
 from skillweave.sources.schemas import FEED_ATTRIBUTES
 
@@ -52,6 +52,13 @@ def diff_between(snapshots: DataFrame, current_id: str | None, previous_id: str
     return diff_summary(changed_skills(snapshots, current_id, previous_id))
 
 
+def diffs_against(snapshots: DataFrame, predecessors: Mapping[str, str]) -> DataFrame:
+    """The change counts of several batches, each against the batch that ``predecessors`` names for it."""
+    columns = {"import_batch_id": "string", "previous_batch_id": "string", "change_type": "string", "cnt": "bigint"}
+    reports = (diff_between(snapshots, *pair).select(*map(F.lit, pair), "*") for pair in predecessors.items())
+    return union_all([empty_frame(snapshots.sparkSession, columns), *(report.toDF(*columns) for report in reports)])
+
+
 def column_changes(snapshots: DataFrame, current_id: str | None, previous_id: str | None) -> DataFrame:
     """Every changed value of the skills in both batches. ``reported`` marks the one that names the change."""
     values = ", ".join(

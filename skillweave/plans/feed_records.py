@@ -2,14 +2,13 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.functions import json_values
-from skillweave.functions.times import utc_stamp
 from skillweave.operators.frames import with_computed
 from skillweave.operators.joins import lookup_join
-from skillweave.sources.feed_files import BATCH_PREFIX
+from skillweave.operators.partitioning import spread_out
 from skillweave.sources.schemas import FEED_SNAPSHOTS
 
 # Where each column of the raw skills table stands in a data element.
@@ -48,7 +47,7 @@ def parse_elements(elements: DataFrame) -> DataFrame:
     fields = {column: _field(path, FEED_SNAPSHOTS[column]) for column, path in SKILL_FIELDS.items()}
     fields["source_id"] = f"if({IS_SKILL}, {fields['source_id']}, NULL)"
     fields |= {"text": _field("text", "string"), "violations": _violations()}
-    records = with_computed(elements, "record", F.expr(json_values.parse_object("payload")))
+    records = with_computed(spread_out(elements), "record", F.expr(json_values.parse_object("payload")))
     return records.selectExpr(*elements.columns, *(f"{value} AS {name}" for name, value in fields.items()))
 
 
@@ -90,35 +89,18 @@ def list_violations(parsed: DataFrame, place: Sequence[str], version: Sequence[s
     return own.union(repeats.select(*place, F.lit("duplicate_id"), "source_id"))
 
 
-def accepted_elements(parsed: DataFrame) -> DataFrame:
-    """The parsed elements of those versions, told apart by ``version_label``, that have no violation."""
-    rejected = (
-        parsed.groupBy("version_label", "source_id")
-        .agg(F.count("source_id").alias("copies"), F.max(F.size("violations")).alias("violation_count"))
-        .where("copies > 1 OR violation_count > 0")
-        .select("version_label")
-        .distinct()
-    )
-    # One row per version at most.
-    return parsed.join(F.broadcast(rejected), "version_label", "left_anti")
-
-
 def skill_records(parsed: DataFrame, *kept: str) -> DataFrame:
     """The data elements in the columns of the raw skills table, after the ``kept`` ones."""
     return parsed.where(IS_SKILL).selectExpr(*kept, *SKILL_FIELDS, "payload")
 
 
-def attributions(parsed: DataFrame, batch_id: Column, imported_at: Column) -> DataFrame:
-    """The credits that a version asks its users to show, repeats included. An absent field is empty."""
-    fields = (F.coalesce(field, F.lit("")).alias(field) for field in ATTRIBUTION_FIELDS)
-    return parsed.where(f"NOT {IS_SKILL}").select(
-        batch_id.alias("import_batch_id"), *fields, imported_at.alias("imported_at")
-    )
-
+def attributions(parsed: DataFrame) -> DataFrame:
+    """The credits that a version asks its users to show, repeats included. An absent field is empty.
 
-def waiting_batch_id() -> Column:
-    """The batch id that a row of the ``feed_exports`` table will be imported under."""
-    return F.concat_ws("_", F.lit(BATCH_PREFIX), "version_label", utc_stamp("received_at"))
+    The parsed elements carry the ``import_batch_id`` and ``imported_at`` of their version.
+    """
+    fields = (f"coalesce({field}, '') AS {field}" for field in ATTRIBUTION_FIELDS)
+    return parsed.where(f"NOT {IS_SKILL}").selectExpr("import_batch_id", *fields, "imported_at")
 
 
 def field_drift(snapshots: DataFrame, exports: DataFrame) -> DataFrame:
@@ -129,7 +111,8 @@ def field_drift(snapshots: DataFrame, exports: DataFrame) -> DataFrame:
     fields = F.expr(json_values.parse_object("payload")).cast("map<string,variant>")
     mapped = sorted({path.partition(".")[0] for path in SKILL_FIELDS.values()})
     return (
-        deliveries.select("stage", "delivery", F.explode(fields).alias("field_name", "value"))
+        spread_out(deliveries)
+        .select("stage", "delivery", F.explode(fields).alias("field_name", "value"))
         .groupBy("stage", "delivery", "field_name", F.expr(json_values.json_kind("value")).alias("json_type"))
         .agg(F.count("*").alias("record_count"))
         .withColumn("is_mapped", F.col("field_name").isin(mapped))

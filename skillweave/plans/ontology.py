@@ -14,6 +14,7 @@ from skillweave.functions.json_values import list_items, unquoted_json
 from skillweave.functions.sql import quoted, quoted_list
 from skillweave.functions.text import fold_sql, slug, slug_sql
 from skillweave.operators.frames import Tables, with_computed
+from skillweave.operators.partitioning import spread_out
 from skillweave.operators.ranking import first_per_key
 from skillweave.plans.source import Source
 
@@ -56,7 +57,8 @@ def list_elements(records: DataFrame, lists: Iterable[str]) -> DataFrame:
     """
     lists = list(lists)
     kept = [column for column in records.columns if column != "payload"]
-    parsed = with_computed(records, "lists", F.from_json("payload", ", ".join(f"{name} variant" for name in lists)))
+    schema = ", ".join(f"{name} variant" for name in lists)
+    parsed = with_computed(spread_out(records), "lists", F.from_json("payload", schema))
     by_name = f"map_from_arrays(array({quoted_list(lists)}), array(lists.*))"
     return (
         parsed.selectExpr(*kept, f"explode({by_name}) AS (field_name, list)")

@@ -5,7 +5,6 @@ absences, and is never issued again.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,14 +68,14 @@ def assign_stable_ids(records: DataFrame, id_map: DataFrame, order: Sequence[str
     return records.join(ids, "source_id").select(*records.columns, "skill_id", is_new.alias("is_new"))
 
 
-def upsert_id_map(id_map: DataFrame, assigned: DataFrame, seen_at: datetime) -> DataFrame:
-    """The map after one version: new ids are added, known ones get a new last sighting, absent ones stay."""
-    seen = assigned.select("source_id", F.col("skill_id").alias("issued_id"), "name", F.lit(seen_at).alias("now"))
+def upsert_id_map(id_map: DataFrame, batch: DataFrame) -> DataFrame:
+    """The map after one batch: new ids are added, known ones get a new last sighting, and absent ones stay."""
+    seen = batch.selectExpr("source_id", "skill_id AS issued_id", "name", "imported_at")
     return id_map.join(seen, "source_id", "full").selectExpr(
         "source_id",
         "coalesce(skill_id, issued_id) AS skill_id",
-        "coalesce(first_seen_at, now) AS first_seen_at",
-        "coalesce(now, last_seen_at) AS last_seen_at",
+        "coalesce(first_seen_at, imported_at) AS first_seen_at",
+        "coalesce(imported_at, last_seen_at) AS last_seen_at",
         "coalesce(first_name, name) AS first_name",
         "coalesce(name, last_name) AS last_name",
     )

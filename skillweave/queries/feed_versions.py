@@ -3,50 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillweave.operators.frames import empty_frame, union_all
-from skillweave.plans import feed_changes, feed_records, ledger, skill_ids
+from skillweave.concurrency import run_together
+from skillweave.plans import feed_changes, feed_records, ledger, skill_ids, waiting_versions
 from skillweave.queries.inputs import current_batch
-from skillweave.sources.feed_files import exports_in
+from skillweave.sources.schemas import FEED_ATTRIBUTIONS
 from skillweave.sources.table_folder import TableFolder
-from skillweave.storage.scratch import materialize, materialize_all
+from skillweave.storage.scratch import materialize
 from skillweave.storage.store import Store
 
-_IMPORT_ORDER = ("received_at", "version_label", "file_position")
-
-
-def _accepted(folder: TableFolder) -> DataFrame:
-    return feed_records.accepted_elements(feed_records.parse_elements(folder["feed_exports"]))
-
-
-def _assigned(folder: TableFolder) -> tuple[DataFrame, DataFrame]:
-    """The id map of the loaded batches, and the accepted records with their skill ids."""
-    id_map, records = materialize_all(
-        skill_ids.id_map_of(folder["feed_snapshots"]),
-        _accepted(folder).where(feed_records.IS_SKILL).select(*_IMPORT_ORDER, "source_id", "name"),
-    )
-    return id_map, skill_ids.assign_stable_ids(records, id_map, _IMPORT_ORDER)
-
-
-def _version_labels(rows: DataFrame) -> set[str]:
-    return {label for (label,) in rows.select("version_label").distinct().collect()}
-
 
 def feed_export_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of a waiting version that would make its import fail, and why."""
-    parsed = feed_records.parse_elements(TableFolder(spark, data_dir)["feed_exports"])
-    place = ["version_label", "array_name", "file_position"]
-    return feed_records.list_violations(materialize(parsed.select(*place, "source_id", "violations")), place, place[:1])
+    return waiting_versions.violations(TableFolder(spark, data_dir)["feed_exports"])
 
 
 def flatten_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skill records of the waiting versions that pass validation, as typed columns."""
-    return feed_records.skill_records(_accepted(TableFolder(spark, data_dir)), "version_label", "file_position")
+    exports = TableFolder(spark, data_dir)["feed_exports"]
+    accepted = waiting_versions.accepted_elements(exports, *feed_records.SKILL_FIELDS, "payload")
+    return feed_records.skill_records(accepted, "version_label", "file_position")
 
 
 def feed_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credits that each waiting version which passes validation asks its users to show."""
-    accepted = _accepted(TableFolder(spark, data_dir))
-    return feed_records.attributions(accepted, feed_records.waiting_batch_id(), F.col("received_at"))
+    exports = TableFolder(spark, data_dir)["feed_exports"]
+    return feed_records.attributions(waiting_versions.accepted_elements(exports, *FEED_ATTRIBUTIONS))
 
 
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,39 +38,29 @@ def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_stable_skill_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The permanent skill id that each record of the valid waiting versions keeps or is given."""
-    _, assigned = _assigned(TableFolder(spark, data_dir))
+    folder = TableFolder(spark, data_dir)
+    assigned = waiting_versions.records_with_skill_ids(folder["feed_exports"], folder["feed_snapshots"])
     return assigned.select("version_label", "source_id", "name", "skill_id", "is_new")
 
 
 def upsert_skill_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the id map of the loaded batches, apply each valid waiting version in turn, and return the map."""
     folder, store = TableFolder(spark, data_dir), Store.temporary(spark)
-    id_map, assigned = _assigned(folder)
-    store.publish({"feed_id_map": id_map})
-    assigned = materialize(assigned)
-    accepted = _version_labels(assigned)
-    for export in exports_in(folder["feed_exports"]):
-        if export.version_label in accepted:
-            version = assigned.where(F.col("version_label") == export.version_label)
-            store.publish({"feed_id_map": skill_ids.upsert_id_map(store["feed_id_map"], version, export.imported_at)})
+    assigned, _ = run_together(
+        lambda: materialize(waiting_versions.records_with_skill_ids(folder["feed_exports"], folder["feed_snapshots"])),
+        lambda: store.publish({"feed_id_map": skill_ids.id_map_of(folder["feed_snapshots"])}),
+    )
+    # One row per version is collected.
+    for _, label in sorted(assigned.select(F.unix_micros("imported_at"), "version_label").distinct().collect()):
+        version = assigned.where(F.col("version_label") == label)
+        store.publish({"feed_id_map": skill_ids.upsert_id_map(store["feed_id_map"], version)})
     return store["feed_id_map"]
 
 
 def feed_import_diff_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each waiting version that would be promoted differs from the batch it replaces, without importing."""
     folder = TableFolder(spark, data_dir)
-    compared = ["source_id", *feed_changes.CHANGE_TYPES]
-    batch_id = feed_records.waiting_batch_id().alias("import_batch_id")
-    waiting = materialize(_accepted(folder).select("version_label", "array_name", batch_id, *compared))
-    snapshots = folder["feed_snapshots"].unionByName(waiting.where(feed_records.IS_SKILL), allowMissingColumns=True)
-
-    accepted, recorded = _version_labels(waiting), ledger.read_batches(folder["feed_batches"])
-    promoted = [batch.batch_id for batch in recorded.values() if batch.is_current] + [
-        export.batch_id
-        for export in exports_in(folder["feed_exports"])
-        if export.set_current and export.version_label in accepted and export.batch_id not in recorded
-    ]
-    return _diff_report(snapshots, dict(zip(promoted[1:], promoted, strict=False)))
+    return waiting_versions.promotion_diffs(folder["feed_exports"], folder["feed_snapshots"], folder["feed_batches"])
 
 
 def feed_batch_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,16 +68,7 @@ def feed_batch_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = TableFolder(spark, data_dir)
     batches = ledger.read_batches(folder["feed_batches"]).values()
     predecessors = {batch.batch_id: batch.previous_id for batch in batches if batch.previous_id is not None}
-    return _diff_report(folder["feed_snapshots"], predecessors)
-
-
-def _diff_report(snapshots: DataFrame, predecessors: dict[str, str]) -> DataFrame:
-    columns = {"import_batch_id": "string", "previous_batch_id": "string", "change_type": "string", "cnt": "bigint"}
-    reports = (
-        feed_changes.diff_between(snapshots, *pair).select(*map(F.lit, pair), "*").toDF(*columns)
-        for pair in predecessors.items()
-    )
-    return union_all([empty_frame(snapshots.sparkSession, columns), *reports])
+    return feed_changes.diffs_against(folder["feed_snapshots"], predecessors)
 
 
 def current_feed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What models learn from the catalogue. Each saves itself and its held-out measures, and logs the measures."""
+"""What models learn from the catalogue. Those that have a held-out measure store and log it."""
 
 from pyspark.sql import DataFrame, SparkSession
 

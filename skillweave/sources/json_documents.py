@@ -22,7 +22,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
         files.copy_file(spark, path, visible)
         path = visible
     documents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    if not documents.inputFiles():
+    if not files.input_file_count(documents):
         raise FileNotFoundError(f"Input holds hidden files only: {path}")
     return documents.select(F.col("path").alias("piece"), "content")
 

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -44,6 +44,17 @@ def last_name(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
+def input_file_count(rows: DataFrame) -> int:
+    """How many files a frame reads. ``DataFrame.inputFiles`` would fetch their names from the JVM one by one."""
+    return len(rows._jdf.inputFiles())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that a frame reads, before any filter."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a metadata file."""
     file_system, location = _locate(spark, path)
