@@ -12,7 +12,7 @@ from skillweave.operators.frames import single_row
 from skillweave.operators.joins import lookup_join
 from skillweave.operators.ranking import first_per_key
 from skillweave.operators.set_similarity import similar_sets, similar_sets_by_sketch, similarity_edges
-from skillweave.plans.merge import STATE_RANK
+from skillweave.plans.merge import STATE_RANK, link_totals
 from skillweave.storage.scratch import materialize, materialize_all
 
 # Two capabilities are merge candidates from this Jaccard similarity on, after rounding to these places.
@@ -91,6 +91,24 @@ def duplicate_clusters(capabilities: DataFrame, links: DataFrame, threshold: flo
     )
 
 
+def merge_into_survivors(links: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The links that each survivor of ``duplicate_clusters`` would have if its cluster were merged into it.
+
+    ``holder_count`` says how many of the cluster's capabilities have the skill, and ``is_new`` that the survivor
+    does not.
+    """
+    return (
+        lookup_join(links.where("skill_id IS NOT NULL"), clusters, "capability_id")
+        .groupBy("survivor_id", "skill_id")
+        .agg(
+            *link_totals(),
+            F.count("*").alias("holder_count"),
+            F.expr("bool_and(capability_id != survivor_id)").alias("is_new"),
+        )
+        .withColumnRenamed("survivor_id", "capability_id")
+    )
+
+
 def group_report(capabilities: DataFrame, links: DataFrame) -> DataFrame:
     """Counts of capabilities, links and skills per group and state, per group, and in total."""
     capabilities, links = materialize_all(_identified(capabilities), _to_skills(links))

@@ -24,7 +24,7 @@ from skillweave.streaming.feed import watch_inbox
 
 logger = logging.getLogger(__name__)
 
-SUCCEEDED, CHECKS_FAILED, INPUT_REFUSED = 0, 1, 3
+SUCCEEDED, CHECKS_FAILED, INPUT_REFUSED = 0, 3, 4
 
 _CAPABILITIES, _LINKS = model.CAPABILITIES.name, model.LINKS.name
 

@@ -50,15 +50,7 @@ def propose_redirects(serving: Tables, store: Store, min_score: float = 0.5) ->
         serving[model.LINKS.name].select(*model.LINKS.key).dropna(),
         serving[model.REDIRECTS.name],
     )
-    pairs, facts = run_together(
-        lambda: _candidate_pairs(skills, synonyms),
-        lambda: materialize(
-            skills.join(_signatures(folded_synonyms(synonyms), "term", "synonyms"), "skill_id", "left")
-            .join(_signatures(links, "capability_id", "capabilities"), "skill_id", "left")
-            .select("skill_id", F.struct("*"))
-            .toDF("skill_id", "facts")
-        ),
-    )
+    pairs, facts = run_together(lambda: _candidate_pairs(skills, synonyms), lambda: _all_facts(skills, synonyms, links))
     examples, counts = materialize_measured(
         _examples(pairs, facts, redirects),
         positive=F.count_if(F.expr("is_training AND label = 1")),
@@ -94,14 +86,22 @@ def _candidate_pairs(skills: DataFrame, synonyms: DataFrame) -> DataFrame:
         namesakes = named.join(leaders, "text").selectExpr("skill_id AS src", "dst")
         long_names = leaders.where(F.length("text") >= _MIN_NAME_LENGTH).select("text")
         near = edit_distance_self_join(long_names, _MAX_NAME_EDITS)
-        return namesakes.union(
-            near.join(leaders, "text").join(leaders.toDF("other", "src"), "other").select("src", "dst")
-        )
+        neighbours = near.join(leaders, "text").join(leaders.toDF("other", "src"), "other")
+        return namesakes.union(neighbours.select("src", "dst"))
 
     edges = union_all(run_together(by_name, lambda: synonym_edges(skills, synonyms)))
     return edges.where("src != dst").select(F.least("src", "dst"), F.greatest("src", "dst")).toDF(*PAIR).distinct()
 
 
+def _all_facts(skills: DataFrame, synonyms: DataFrame, links: DataFrame) -> DataFrame:
+    """Each skill's id, and a struct of all that it is compared on."""
+    return materialize(
+        skills.join(_signatures(folded_synonyms(synonyms), "term", "synonyms"), "skill_id", "left")
+        .join(_signatures(links, "capability_id", "capabilities"), "skill_id", "left")
+        .selectExpr("skill_id", "struct(*) AS facts")
+    )
+
+
 def _signatures(rows: DataFrame, member: str, name: str) -> DataFrame:
     minima = (F.min(F.xxhash64(F.lit(seed), member)) for seed in range(_SIGNATURE_LENGTH))
     return rows.groupBy("skill_id").agg(F.array(*minima).alias(name))
@@ -132,9 +132,7 @@ def _examples(pairs: DataFrame, facts: DataFrame, redirects: DataFrame) -> DataF
         .select(
             F.greatest("a.standing", "b.standing")["skill_id"].alias("from_skill_id"),
             F.least("a.standing", "b.standing")["skill_id"].alias("to_skill_id"),
-            F.struct(
-                *(F.coalesce(value, F.lit(0.0)).alias(name) for name, value in evidence.items())
-            ).alias("evidence"),
+            F.struct(*(F.zeroifnull(value).alias(name) for name, value in evidence.items())).alias("evidence"),
             F.expr("CASE WHEN is_duplicate THEN 1D WHEN is_redirected IS NULL THEN 0D END").alias("label"),
             (F.pmod(F.xxhash64(*PAIR), _FOLDS) > 0).alias("is_training"),
         )

@@ -68,5 +68,6 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], pair_bound:
         # A stated partition count keeps adaptive execution from merging the small tiles again.
         return copied.repartition(partitions, *tile)
 
-    joined = on_grid(left, "_row", "_column").join(on_grid(right, "_column", "_row"), tile)
+    # The planner's size estimates do not count the copies, so it must not be left to choose a broadcast.
+    joined = on_grid(left, "_row", "_column").hint("merge").join(on_grid(right, "_column", "_row"), tile)
     return joined.drop("_row", "_column")

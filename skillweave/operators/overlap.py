@@ -118,9 +118,7 @@ def deferred_overlap_join(
     return looked_up.groupBy(*pair).agg(*totals).where("shared >= required")
 
 
-def _count_matches(
-    matches: DataFrame, pair: Sequence[str], where: Column | None, weight: Column | None
-) -> DataFrame:
+def _count_matches(matches: DataFrame, pair: Sequence[str], where: Column | None, weight: Column | None) -> DataFrame:
     totals = [F.count("*").alias("shared")]
     if weight is not None:
         totals.append(F.sum(weight).alias("shared_weight"))

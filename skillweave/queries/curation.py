@@ -42,6 +42,12 @@ def capability_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFra
     return capabilities.duplicate_clusters(*_capabilities_and_links(open_catalogue(spark, data_dir)))
 
 
+def merged_capability_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links of each capability that would be kept, after its duplicates have been merged into it."""
+    entities, links = _capabilities_and_links(open_catalogue(spark, data_dir))
+    return capabilities.merge_into_survivors(links, capabilities.duplicate_clusters(entities, links))
+
+
 def capability_group_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the catalogue by capability group and state, with subtotals and a total."""
     return capabilities.group_report(*_capabilities_and_links(open_catalogue(spark, data_dir)))

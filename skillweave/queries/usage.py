@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skillweave import model
-from skillweave.analysis import implications, matching, mentions, profiles, tenants
+from skillweave.analysis import coverage, implications, matching, mentions, profiles, tenants
 from skillweave.analysis.vocabulary import served_terms
 from skillweave.plans.catalogue import Catalogue
 from skillweave.plans.ledger import lineage
@@ -51,6 +51,17 @@ def approx_skill_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.skill_reach(typed, mentions.term_lookup(catalogue))
 
 
+def tenant_resolution_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each tenant's texts that the catalogue resolves, month by month."""
+    typed, catalogue = _mentions_and_catalogue(spark, data_dir)
+    return coverage.resolution_rates(typed, mentions.term_lookup(catalogue))
+
+
+def skill_retirement_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served skills that nobody has typed and that no other skill leads to."""
+    return coverage.unused_skills(*_mentions_and_catalogue(spark, data_dir))
+
+
 def profile_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical skills that each profile states, as its tenant sees them."""
     return profiles.stated_skills(*_mentions_and_catalogue(spark, data_dir))

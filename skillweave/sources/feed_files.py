@@ -5,7 +5,6 @@ order of their paths. Its metadata file is ``{"version": ..., "filename": ...}``
 table rows, one per array element.
 """
 
-import json
 import posixpath
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -17,8 +16,13 @@ from skillweave.errors import ImportRejected
 from skillweave.functions.numbers import floor_div
 from skillweave.functions.times import from_unix_micros
 from skillweave.operators.frames import with_computed
-from skillweave.sources.json_documents import combined_digest, fingerprint_files, parse_document, read_documents
-from skillweave.storage import files
+from skillweave.sources.json_documents import (
+    combined_digest,
+    fingerprint_files,
+    parse_document,
+    read_documents,
+    read_metadata,
+)
 
 ARRAYS = ("attributions", "data")
 BATCH_PREFIX = "feed"
@@ -51,8 +55,7 @@ class FeedExport:
 
 def open_export(spark: SparkSession, metadata_path: str, imported_at: datetime, set_current: bool) -> FeedExport:
     """The export that a metadata file names, relative to itself. A missing file is an error."""
-    files.require_content(spark, metadata_path)
-    metadata = json.loads(files.read_text(spark, metadata_path))
+    metadata = read_metadata(spark, metadata_path)
     if missing := [field for field in ("version", "filename") if metadata.get(field) is None]:
         raise ImportRejected(f"{metadata_path} gives no {' and no '.join(missing)}.")
     path = posixpath.join(posixpath.dirname(metadata_path), metadata["filename"])
@@ -81,6 +84,7 @@ def arriving_metadata(spark: SparkSession, inbox: str) -> DataFrame:
     """A stream of the metadata files that appear in a folder, each with its ``path`` and ``modificationTime``."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     reader = spark.readStream.format("binaryFile").schema(schema).option("pathGlobFilter", METADATA_PATTERN)
+    # By default Spark ignores a file whose time is a week before the newest, as that of a moved file can be.
     return reader.option("recursiveFileLookup", True).option("maxFileAge", "36500d").load(inbox)
 
 

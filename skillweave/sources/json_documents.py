@@ -1,8 +1,12 @@
 """Inputs that are whole JSON documents rather than JSON lines."""
 
+import json
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillweave.errors import ImportRejected
 from skillweave.storage import files
 from skillweave.storage.scratch import scratch_path
 
@@ -10,6 +14,18 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
+def read_metadata(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The content of a small file that holds one JSON object."""
+    files.require_content(spark, path)
+    try:
+        metadata = json.loads(files.read_text(spark, path))
+    except ValueError as error:
+        raise ImportRejected(f"{path} is not valid JSON: {error}") from error
+    if not isinstance(metadata, dict):
+        raise ImportRejected(f"{path} is not a JSON object.")
+    return metadata
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per file at the path, with its location ``piece`` and its bytes ``content``.
 

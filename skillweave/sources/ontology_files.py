@@ -1,12 +1,10 @@
 """An edition of the ontology: two JSON arrays of records, each one file or a folder of pieces."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillweave.functions.json_values import member
-from skillweave.sources.json_documents import parse_document, read_documents
+from skillweave.sources.json_documents import parse_document, read_documents, read_metadata
 from skillweave.storage import files
 
 # The publisher's file name for each raw table, and that of the optional metadata file.
@@ -31,4 +29,4 @@ def read_ontology_records(spark: SparkSession, path: str) -> DataFrame:
 def read_edition(spark: SparkSession, folder: str) -> str | None:
     """The ``ref`` of the folder's metadata file, if there is one."""
     path = f"{folder}/{METADATA_FILE}"
-    return json.loads(files.read_text(spark, path)).get("ref") if files.exists(spark, path) else None
+    return read_metadata(spark, path).get("ref") if files.exists(spark, path) else None

@@ -20,12 +20,13 @@ _BUCKET = "key_bucket"
 class KeyedTable:
     """A table of a store that is changed by key.
 
-    ``bucket_count`` is fixed when the table is written in full. It defaults to the cluster's core count.
+    ``bucket_by`` is the key or a part of it. ``bucket_count`` is fixed when the table is written in full, and
+    defaults to the cluster's core count.
     """
 
     store: Store
     name: str
-    key: Sequence[str]
+    bucket_by: Sequence[str]
     bucket_count: int | None = None
 
     def stage(self, rows: DataFrame) -> TableFiles:
@@ -55,7 +56,7 @@ class KeyedTable:
         return self.stage_change(changes, lambda stored: combine(changes.unionByName(stored)))
 
     def _bucket(self, bucket_count: int) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(bucket_count))
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(bucket_count))
 
     def _touched_folders(self, current: TableFiles, changes: DataFrame) -> Sequence[str]:
         if current.bucket_count is None:

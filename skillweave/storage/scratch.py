@@ -6,7 +6,8 @@ Spark then broadcasts it only if it is small, and can split the hot keys of a jo
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -78,3 +79,12 @@ def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[D
     """Like ``materialize``, and count the rows, or those that meet a condition, in the same job."""
     stored, measures = materialize_measured(rows, count=F.count("*") if where is None else F.count_if(where))
     return stored, measures["count"]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors within a ``with`` block. Unlike a scratch table this leaves nothing behind."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

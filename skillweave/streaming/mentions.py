@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from skillweave.analysis.mentions import with_skills
 from skillweave.functions.text import fold
 from skillweave.functions.times import utc_date
+from skillweave.operators.joins import lookup_join
 from skillweave.storage.keyed import KeyedTable
-from skillweave.storage.scratch import materialize
+from skillweave.storage.scratch import cached, materialize
 from skillweave.storage.store import Store, TableFiles
 from skillweave.streaming.sink import commit_each_batch
 
@@ -47,7 +48,8 @@ def count_daily_demand(
         set_aside = store.stage_append(UNTIMELY_MENTIONS, batch.where(~is_timely))
         resolved = with_skills(batch.where(is_timely), lookup)
         additions = resolved.select(utc_date("observed_at"), "skill_id", by_vacancy, 1 - by_vacancy).toDF(*key, *counts)
-        demand = KeyedTable(store, DAILY_DEMAND, key).stage_upsert(additions, add_up)
+        # A micro-batch covers few days, so buckets by day leave the older history untouched.
+        demand = KeyedTable(store, DAILY_DEMAND, ["observed_date"]).stage_upsert(additions, add_up)
         return {DAILY_DEMAND: demand, UNTIMELY_MENTIONS: set_aside}
 
     return commit_each_batch(mentions.dropDuplicates(["mention_id"]), root, DAILY_DEMAND, stage, interval)
@@ -60,6 +62,12 @@ def track_unresolved_terms(
 
     The tenants that have been counted for each term are remembered in ``unresolved_term_tenants``.
     """
+    known, use = materialize(known_terms.select("term").distinct()), ["term", "tenant_id"]
+    totals = [
+        F.count("*").alias("mention_count"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+    ]
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("term").agg(
@@ -70,22 +78,19 @@ def track_unresolved_terms(
         )
 
     def stage(store: Store, batch: DataFrame) -> dict[str, TableFiles]:
-        tenants = KeyedTable(store, BACKLOG_TENANTS, ["term", "tenant_id"])
-        uses = batch.select(*tenants.key).distinct()
-        remembered = tenants.stage_upsert(uses, DataFrame.distinct)
-        first_uses = uses.join(tenants.rows_near(uses), list(tenants.key), "left_anti")
-        additions = batch.selectExpr(
-            "term", "1L AS mention_count", "received_at AS first_received_at", "received_at AS last_received_at"
-        ).unionByName(first_uses.selectExpr("term", "1L AS tenant_count"), allowMissingColumns=True)
-        backlog = KeyedTable(store, BACKLOG, ["term"]).stage_upsert(additions, add_up)
-        return {BACKLOG: backlog, BACKLOG_TENANTS: remembered}
-
-    # Most mentions resolve, and dropping them first keeps their ids out of the state store.
-    unresolved = (
+        unresolved = lookup_join(batch, known, "term", "left_anti")
+        with cached(unresolved.groupBy(*use).agg(*totals)) as uses:
+            tenants = KeyedTable(store, BACKLOG_TENANTS, use)
+            counted = tenants.rows_near(uses.select(*use)).withColumn("tenant_count", F.lit(0).cast("bigint"))
+            additions = uses.join(counted, use, "left").fillna(1, "tenant_count").drop("tenant_id")
+            return {
+                BACKLOG: KeyedTable(store, BACKLOG, ["term"]).stage_upsert(additions, add_up),
+                BACKLOG_TENANTS: tenants.stage_upsert(uses.select(*use), DataFrame.distinct),
+            }
+
+    terms = (
         mentions.withColumns({"term": fold("raw_text"), "tenant_id": fold("tenant_id")})
-        .select("mention_id", "term", "tenant_id", "received_at")
+        .select("mention_id", *use, "received_at")
         .where("term != ''")
-        .join(materialize(known_terms.select("term").distinct()), "term", "left_anti")
-        .dropDuplicates(["mention_id"])
     )
-    return commit_each_batch(unresolved, root, BACKLOG, stage, interval)
+    return commit_each_batch(terms.dropDuplicates(["mention_id"]), root, BACKLOG, stage, interval)

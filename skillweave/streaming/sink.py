@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skillweave.errors import SkillweaveError
+from skillweave.storage.scratch import cached
 from skillweave.storage.store import Store, TableFiles
 
 
@@ -50,11 +51,8 @@ def commit_each_batch(
     """Like ``for_each_batch``, where a micro-batch is applied by committing the tables that ``stage`` returns."""
 
     def handle(store: Store, batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             store.commit(stage(store, batch), progress={name: number})
-        finally:
-            batch.unpersist()
 
     return for_each_batch(stream, root, name, handle, interval)
 

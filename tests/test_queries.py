@@ -72,6 +72,7 @@ NAMESAKES = [
     curation.capability_depublish_candidates,
     curation.capability_dedup_candidates,
     curation.capability_duplicate_clusters,
+    curation.merged_capability_links,
     curation.capability_group_report,
     curation.source_overlap,
     curation.skill_merge_conflicts,
@@ -92,6 +93,8 @@ NAMESAKES = [
     usage.tag_skills_in_text,
     usage.suggest_synonyms,
     usage.mentions_as_of_feed_version,
+    usage.tenant_resolution_rates,
+    usage.skill_retirement_candidates,
     usage.profile_skills,
     usage.expand_profile_skills,
     usage.score_profile_capabilities,
