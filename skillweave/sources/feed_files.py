@@ -69,7 +69,8 @@ def read_feed_elements(spark: SparkSession, path: str) -> DataFrame:
     A piece that is not a well-formed export gives one data element without a payload, which no import accepts.
     """
     shape = ", ".join(f"{name}: array<variant>" for name in ARRAYS)
-    pieces = with_computed(read_documents(spark, path), "export", parse_document(F.col("content"), f"struct<{shape}>"))
+    export = parse_document(F.col("content"), f"struct<{shape}>")
+    pieces = with_computed(read_documents(spark, path, ARRAYS), "export", export)
     is_export = F.coalesce(*(f"export.{name}" for name in ARRAYS)).isNotNull()
     unreadable = F.expr("map('data', array(CAST(NULL AS variant)))")
     arrays = F.when(is_export, F.map_from_arrays(F.lit(list(ARRAYS)), F.array("export.*"))).otherwise(unreadable)

@@ -1,15 +1,22 @@
 """Inputs that are whole JSON documents rather than JSON lines."""
 
 import json
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillweave.errors import ImportRejected
+from skillweave.model import TEXT
+from skillweave.operators.frames import literal_frame
+from skillweave.sources.json_splitting import split_document
 from skillweave.storage import files
 from skillweave.storage.scratch import scratch_path
 
+# Parsing a document takes about ten times its size in memory, so a file above this size is cut up first.
+LARGE_FILE_BYTES = 16 * 2**20
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -26,21 +33,36 @@ def read_metadata(spark: SparkSession, path: str) -> dict[str, Any]:
     return metadata
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file at the path, with its location ``piece`` and its bytes ``content``.
+def read_documents(spark: SparkSession, path: str, arrays: Sequence[str] = ()) -> DataFrame:
+    """The input as documents that each fit a task, with the ordered name ``piece`` and the bytes ``content``.
 
-    One task reads each file, so a large input should be a folder of pieces. A missing input is an error.
+    The path is a folder of such documents, or one file. A large file is cut up between the records of its
+    ``arrays``, as by ``split_document``. A missing input is an error.
     """
+    if _is_large_file(spark, path):
+        return split_document(spark, _visible(spark, path), arrays)
+    return _whole_files(spark, path)
+
+
+def _is_large_file(spark: SparkSession, path: str) -> bool:
+    return files.is_file(spark, path) and files.size(spark, path) > LARGE_FILE_BYTES
+
+
+def _visible(spark: SparkSession, path: str) -> str:
+    """The path, or a copy if Spark would take the file for a hidden one and silently read no rows from it."""
+    if not (path.rpartition("/")[2].startswith(("_", ".")) and files.is_file(spark, path)):
+        return path
+    copy = f"{scratch_path(spark, 'document')}.json"
+    files.copy_file(spark, path, copy)
+    return copy
+
+
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
     files.require_content(spark, path)
-    if path.rpartition("/")[2].startswith(("_", ".")) and files.is_file(spark, path):
-        # Spark takes such a file for a hidden one and would read no rows from it, without an error.
-        visible = f"{scratch_path(spark, 'document')}.json"
-        files.copy_file(spark, path, visible)
-        path = visible
-    documents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    documents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_visible(spark, path))
     if not files.input_file_count(documents):
         raise FileNotFoundError(f"Input holds hidden files only: {path}")
-    return documents.select(F.col("path").alias("piece"), "content")
+    return documents.selectExpr("path AS piece", "content")
 
 
 def parse_document(content: Column, data_type: str) -> Column:
@@ -55,7 +77,9 @@ def parse_document(content: Column, data_type: str) -> Column:
 
 def fingerprint_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file at the path: its ``file_path`` and the hex SHA-256 of its bytes, ``file_sha256``."""
-    return read_documents(spark, path).selectExpr("piece AS file_path", "sha2(content, 256) AS file_sha256")
+    if _is_large_file(spark, path):
+        return literal_frame(spark, [(path, files.sha256(spark, path))], {"file_path": TEXT, "file_sha256": TEXT})
+    return _whole_files(spark, path).selectExpr("piece AS file_path", "sha2(content, 256) AS file_sha256")
 
 
 def combined_digest(order: str, digest: str) -> Column:

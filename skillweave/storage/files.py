@@ -1,11 +1,14 @@
 """Small file operations through Hadoop's file-system API, so that paths work wherever Spark's do."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -22,10 +25,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder; 0 if it does not exist."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def require_content(spark: SparkSession, path: str) -> None:
     """Fail unless the path holds at least one byte: Spark would read an empty input as zero rows."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location) or file_system.getContentSummary(location).getLength() == 0:
+    if not size(spark, path):
         raise FileNotFoundError(f"Input is missing or empty: {path}")
 
 
@@ -55,25 +63,38 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
 
 
+@contextmanager
+def _opened(spark: SparkSession, path: str) -> Iterator[JavaObject]:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        yield stream
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a metadata file."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with _opened(spark, path) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
-    finally:
-        stream.close()
+
+
+def last_byte(spark: SparkSession, path: str) -> bytes:
+    """The last byte of a file that is not empty."""
+    with _opened(spark, path) as stream:
+        stream.seek(size(spark, path) - 1)
+        return bytes([stream.read()])
+
+
+def sha256(spark: SparkSession, path: str) -> str:
+    """The hex SHA-256 of one file, in constant memory. The algorithm cannot be divided among tasks."""
+    with _opened(spark, path) as stream:
+        return spark._jvm.org.apache.commons.codec.digest.DigestUtils.sha256Hex(stream)
 
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
     """Make a small file appear whole or not at all. Returns false if the path is already taken."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode("utf-8"))
-    finally:
-        stream.close()
     return not file_system.exists(location) and file_system.rename(draft, location)
 
 
