@@ -6,9 +6,9 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillweave.frames import single_row
 from skillweave.functions.numbers import rounded_ratio
 from skillweave.operators.components import connected_components
-from skillweave.operators.frames import single_row
 from skillweave.operators.joins import lookup_join
 from skillweave.operators.ranking import first_per_key
 from skillweave.operators.set_similarity import similar_sets, similar_sets_by_sketch, similarity_edges

@@ -7,9 +7,9 @@ from skillweave import model
 from skillweave.analysis.implications import live_edges
 from skillweave.analysis.mentions import term_lookup, with_skills
 from skillweave.concurrency import run_together
+from skillweave.frames import Tables
 from skillweave.functions.text import fold
 from skillweave.functions.times import utc_month
-from skillweave.operators.frames import Tables
 from skillweave.plans.catalogue import served
 from skillweave.storage.scratch import materialize
 

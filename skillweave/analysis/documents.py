@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skillweave import model
 from skillweave.concurrency import map_together
-from skillweave.operators.frames import Tables
+from skillweave.frames import Tables
 from skillweave.operators.joins import lookup_join
 from skillweave.plans.catalogue import served
 from skillweave.storage.scratch import materialize

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.analysis.vocabulary import folded_synonyms
+from skillweave.frames import with_computed
 from skillweave.functions.text import fold, tokens, word_runs
 from skillweave.operators.components import connected_components
 from skillweave.operators.edit_distance import edit_distance_self_join
-from skillweave.operators.frames import with_computed
 from skillweave.operators.joins import lookup_join, tiled_join
 from skillweave.operators.partitioning import spread_out
 from skillweave.operators.set_similarity import similar_arrays_by_sketch

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from skillweave.analysis.profiles import PROFILE
 from skillweave.concurrency import run_together
+from skillweave.frames import union_all
 from skillweave.functions.text import fold
-from skillweave.operators.frames import union_all
 from skillweave.operators.joins import lookup_join
 from skillweave.operators.overlap import Sets, deferred_overlap_join, overlap_join, popular_members
 from skillweave.operators.ranking import top_per_key

@@ -13,9 +13,9 @@ from skillweave import model
 from skillweave.analysis.redirects import successors
 from skillweave.analysis.vocabulary import served_terms, term_meanings
 from skillweave.concurrency import run_together
+from skillweave.frames import Tables, with_computed
 from skillweave.functions.text import fold, slug, text_key, tokens
 from skillweave.operators.edit_distance import edit_distance_join
-from skillweave.operators.frames import Tables, with_computed
 from skillweave.operators.joins import lookup_join, tiled_join
 from skillweave.operators.phrases import match_phrases
 from skillweave.operators.ranking import first_per_key

@@ -8,9 +8,9 @@ from skillweave.analysis.implications import implied_skills
 from skillweave.analysis.mentions import term_lookup, with_skills
 from skillweave.analysis.tenants import hidden_entities
 from skillweave.concurrency import run_together
+from skillweave.frames import Tables
 from skillweave.functions.text import fold
 from skillweave.functions.times import utc_month
-from skillweave.operators.frames import Tables
 from skillweave.operators.joins import lookup_join
 from skillweave.operators.overlap import Sets, overlap_join
 from skillweave.storage.scratch import materialize, materialize_all

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillweave import model
+from skillweave.frames import union_all, with_computed
 from skillweave.functions.text import slug
-from skillweave.operators.frames import union_all, with_computed
 from skillweave.operators.joins import lookup_join
 from skillweave.operators.ranking import first_per_key, nulls_last
 from skillweave.plans import ontology

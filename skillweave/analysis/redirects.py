@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.concurrency import run_together
+from skillweave.frames import Tables
 from skillweave.model import REDIRECTS
-from skillweave.operators.frames import Tables
 from skillweave.operators.joins import lookup_join
 from skillweave.operators.paths import follow_chains
 from skillweave.operators.ranking import first_per_key

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave import model
-from skillweave.operators.frames import Tables, union_all
+from skillweave.frames import Tables, union_all
 from skillweave.operators.joins import lookup_join
 from skillweave.operators.ranking import first_per_key
 from skillweave.plans.catalogue import served

@@ -6,9 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from skillweave.concurrency import map_together
+from skillweave.frames import Tables
 from skillweave.model import CAPABILITIES, SERVING_TABLES, SKILLS, ServingTable
 from skillweave.operators.checks import Check, offending_rows, offending_values
-from skillweave.operators.frames import Tables
 from skillweave.plans.quality import PREFERRED_SYNONYM, serving_checks
 from skillweave.storage.scratch import materialize, union_together
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave import model
+from skillweave.frames import Tables
 from skillweave.functions.text import fold
-from skillweave.operators.frames import Tables
 from skillweave.operators.joins import lookup_join
 from skillweave.plans.catalogue import served
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.analysis.documents import skill_documents
+from skillweave.frames import Tables, same_key
 from skillweave.model import SKILLS
 from skillweave.operators.diff import align, change_label
-from skillweave.operators.frames import Tables, same_key
 from skillweave.plans.catalogue import Catalogue
 from skillweave.storage.keyed import KeyedTable
 from skillweave.storage.scratch import materialize

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillweave.frames import Tables, literal_frame, union_all
 from skillweave.model import SERVING_TABLES, TEXT, TIME
-from skillweave.operators.frames import Tables, literal_frame, union_all
 from skillweave.sources.curated_files import read_curated
 from skillweave.storage.store import Store
 

@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from skillweave.analysis.builds import table_sizes
+from skillweave.frames import Tables
 from skillweave.jobs.build import build
 from skillweave.jobs.curated_load import load_curated
 from skillweave.jobs.feed_import import import_exports, promote
-from skillweave.operators.frames import Tables
 from skillweave.plans import quality
 from skillweave.plans.catalogue import Catalogue
 from skillweave.sources.feed_files import FeedExport

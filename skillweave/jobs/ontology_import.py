@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.errors import ImportRejected
-from skillweave.operators.frames import Tables, union_all
+from skillweave.frames import Tables, union_all
 from skillweave.plans.quality import check_raw
 from skillweave.sources.ontology_files import ONTOLOGY_FILES, read_edition, read_ontology_records
 from skillweave.storage.store import Store

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from skillweave import model
 from skillweave.analysis.implications import live_edges
 from skillweave.analysis.profiles import PROFILE
+from skillweave.frames import Tables
 from skillweave.functions.numbers import rounded_ratio, to_millionths
 from skillweave.functions.text import tokens, word_overlap
 from skillweave.learning.co_usage import skill_neighbours
 from skillweave.operators.communities import propagate_labels
-from skillweave.operators.frames import Tables
 from skillweave.operators.joins import lookup_join
 from skillweave.operators.ranking import first_per_key
 from skillweave.plans.catalogue import served

@@ -14,10 +14,10 @@ from skillweave import model
 from skillweave.analysis.duplicate_skills import PAIR, redirect_pairs, synonym_edges
 from skillweave.analysis.vocabulary import folded_synonyms
 from skillweave.concurrency import run_together
+from skillweave.frames import Tables, literal_frame, union_all
 from skillweave.functions.text import fold, tokens, word_overlap
 from skillweave.learning.metrics import report, separation
 from skillweave.operators.edit_distance import edit_distance_self_join
-from skillweave.operators.frames import Tables, literal_frame, union_all
 from skillweave.operators.joins import lookup_join
 from skillweave.operators.ranking import first_per_key
 from skillweave.plans.merge import STATE_RANK

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillweave.frames import Tables
 from skillweave.functions.numbers import MILLION, to_millionths
-from skillweave.operators.frames import Tables
 from skillweave.operators.joins import lookup_join
 from skillweave.storage.store import Store
 

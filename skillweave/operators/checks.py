@@ -12,8 +12,8 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillweave.frames import Tables, literal_frame, union_all
 from skillweave.functions.sql import quoted_list
-from skillweave.operators.frames import Tables, literal_frame, union_all
 
 
 class Failure(StrEnum):

@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillweave.operators.frames import union_all
+from skillweave.frames import union_all
 from skillweave.operators.joins import lookup_join
 from skillweave.operators.paths import follow_chains, node_degrees
 from skillweave.storage.scratch import materialize, materialize_counted

@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skillweave.frames import same_key
 from skillweave.functions.sql import quoted
-from skillweave.operators.frames import same_key
 
 
 def align(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -10,8 +10,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skillweave.frames import union_all, with_computed
 from skillweave.functions.numbers import floor_div
-from skillweave.operators.frames import union_all, with_computed
 from skillweave.operators.joins import key_sizes, tiled_join
 from skillweave.storage.scratch import materialize, materialize_counted
 

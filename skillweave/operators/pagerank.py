@@ -9,7 +9,7 @@ leave the graph. The amounts follow from the waves' totals, because the scores a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillweave.operators.frames import union_all
+from skillweave.frames import union_all
 from skillweave.operators.joins import lookup_join
 from skillweave.storage.scratch import materialize, materialize_measured
 

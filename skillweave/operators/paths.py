@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillweave.operators.frames import union_all
+from skillweave.frames import union_all
 from skillweave.operators.joins import key_sizes, lookup_join, tiled_join
 from skillweave.operators.ranking import first_per_key, top_per_key
 from skillweave.storage.scratch import materialize, materialize_counted, materialize_measured

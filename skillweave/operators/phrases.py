@@ -6,7 +6,7 @@ The dictionary stays a distributed table, so it may be of any size, and phrases
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillweave.operators.frames import with_computed
+from skillweave.frames import with_computed
 from skillweave.operators.ranking import first_per_key
 
 SEPARATOR = "-"

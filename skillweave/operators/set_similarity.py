@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.concurrency import run_together
+from skillweave.frames import union_all, with_computed
 from skillweave.functions.numbers import ceil_div
-from skillweave.operators.frames import union_all, with_computed
 from skillweave.operators.joins import lookup_join, tiled_join
 from skillweave.operators.overlap import Sets, overlap_join
 from skillweave.operators.ranking import first_per_key, top_per_key

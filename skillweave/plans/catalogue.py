@@ -5,9 +5,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from skillweave.concurrency import once
+from skillweave.frames import Tables
 from skillweave.functions.sql import quoted_list
 from skillweave.model import IMPLIES, SERVED_STATES, SERVING_TABLES, SKILLS
-from skillweave.operators.frames import Tables
 from skillweave.operators.joins import lookup_join
 from skillweave.plans.curated import curated_source
 from skillweave.plans.feed import feed_source

@@ -4,9 +4,9 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from skillweave.frames import Tables
 from skillweave.functions.text import fold_sql
 from skillweave.model import SERVING_TABLES, TEXT, ServingTable
-from skillweave.operators.frames import Tables
 from skillweave.plans.source import Source
 
 # Text that people read, or that belongs to another system, keeps its case. All other text is matched on.

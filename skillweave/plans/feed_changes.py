@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillweave.frames import empty_frame, literal_frame, union_all
 from skillweave.operators.diff import align, change_label, first_difference
-from skillweave.operators.frames import empty_frame, literal_frame, union_all
 from skillweave.plans.ledger import Batch, snapshot
 from skillweave.sources.schemas import FEED_ATTRIBUTES
 

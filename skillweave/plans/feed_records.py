@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillweave.frames import with_computed
 from skillweave.functions import json_values
-from skillweave.operators.frames import with_computed
 from skillweave.operators.joins import lookup_join
 from skillweave.operators.partitioning import spread_out
 from skillweave.sources.schemas import FEED_SNAPSHOTS

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillweave.operators.frames import conform, single_row
+from skillweave.frames import conform, single_row
 from skillweave.sources.feed_files import FeedExport
 from skillweave.sources.schemas import FEED_BATCHES
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillweave import model
+from skillweave.frames import union_all
 from skillweave.functions.sql import quoted
 from skillweave.model import ServingTable
-from skillweave.operators.frames import union_all
 from skillweave.operators.ranking import first_per_key, nulls_last
 
 # Sorts published before draft, and draft before any other state or none.

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave import model
+from skillweave.frames import Tables, with_computed
 from skillweave.functions.json_values import list_items, unquoted_json
 from skillweave.functions.sql import quoted, quoted_list
 from skillweave.functions.text import fold_sql, slug, slug_sql
-from skillweave.operators.frames import Tables, with_computed
 from skillweave.operators.partitioning import spread_out
 from skillweave.operators.ranking import first_per_key
 from skillweave.plans.source import Source

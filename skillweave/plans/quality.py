@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from skillweave import model
 from skillweave.concurrency import run_together
+from skillweave.frames import Tables, union_all
 from skillweave.functions.sql import quoted_list
 from skillweave.model import SERVING_TABLES, ServingTable
 from skillweave.operators import checks
 from skillweave.operators.checks import Check, Parent, run_checks
-from skillweave.operators.frames import Tables, union_all
 from skillweave.plans.catalogue import Catalogue
 from skillweave.sources.schemas import FEED_ATTRIBUTIONS, FEED_ID_MAP
 from skillweave.storage.scratch import materialize, union_together

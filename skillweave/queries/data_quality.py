@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from skillweave.analysis import violations
 from skillweave.concurrency import map_together
+from skillweave.frames import union_all
 from skillweave.jobs.build import build
 from skillweave.jobs.deploy import check
-from skillweave.operators.frames import union_all
 from skillweave.plans import quality
 from skillweave.plans.catalogue import Catalogue
 from skillweave.plans.skill_ids import id_map_of

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillweave.concurrency import map_together
+from skillweave.frames import Tables, ddl
 from skillweave.model import SERVING_TABLES, TEXT, WEIGHT, ServingTable
-from skillweave.operators.frames import Tables, ddl
 from skillweave.storage import files
 
 # Standard CSV: quotes are doubled, backslashes and outer spaces are data, and times without a zone are UTC.

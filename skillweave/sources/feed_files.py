@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillweave.errors import ImportRejected
+from skillweave.frames import with_computed
 from skillweave.functions.numbers import floor_div
 from skillweave.functions.times import from_unix_micros
-from skillweave.operators.frames import with_computed
 from skillweave.sources.json_documents import (
     combined_digest,
     fingerprint_files,

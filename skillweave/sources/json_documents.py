@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillweave.errors import ImportRejected
+from skillweave.frames import literal_frame
 from skillweave.model import TEXT
-from skillweave.operators.frames import literal_frame
 from skillweave.sources.json_splitting import split_document
 from skillweave.storage import files
 from skillweave.storage.scratch import scratch_path

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillweave.frames import with_computed
 from skillweave.functions.sql import quoted
-from skillweave.operators.frames import with_computed
 from skillweave.storage import files
 from skillweave.storage.scratch import materialize
 

@@ -4,8 +4,8 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skillweave.frames import ddl
 from skillweave.model import SERVING_TABLES
-from skillweave.operators.frames import ddl
 from skillweave.sources.schemas import FOLDER_TABLES, ONTOLOGY_TABLES
 
 # Where the folder keeps each curated and ontology table: its Parquet table, and its kind if that is shared.

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillweave.operators.frames import empty_frame
+from skillweave.frames import empty_frame
 from skillweave.storage import files
 from skillweave.storage.store import Store, TableFiles
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skillweave.concurrency import Item, map_together
 from skillweave.errors import SkillweaveError
-from skillweave.operators.frames import union_all
+from skillweave.frames import union_all
 from skillweave.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skillweave.concurrency import map_together
 from skillweave.errors import ConcurrentCommit, MissingTable, SchemaChanged
-from skillweave.operators.frames import ddl, empty_frame
+from skillweave.frames import ddl, empty_frame
 from skillweave.storage import files
 from skillweave.storage.scratch import WRITE_OPTIONS, scratch_path
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skillweave.errors import ImportRejected
+from skillweave.frames import union_all
 from skillweave.functions.times import from_unix_micros
 from skillweave.jobs.feed_import import import_exports
-from skillweave.operators.frames import union_all
 from skillweave.plans.skill_ids import merge_sightings, sightings
 from skillweave.sources.feed_files import FeedExport, arriving_metadata, exports_in, open_export
 from skillweave.storage.keyed import KeyedTable

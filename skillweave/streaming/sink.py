@@ -5,8 +5,8 @@ after a stop, that number shows whether it has already been applied. The stream'
 store, so the two cannot be moved or restored apart.
 """
 
-import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -34,7 +34,8 @@ def for_each_batch(
             # Stateful operators save their state only if the micro-batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
-            handle(store, _in_session(store.spark, batch), number)
+            with _adaptive_execution(batch.sparkSession):
+                handle(store, batch, number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
@@ -57,11 +58,13 @@ def commit_each_batch(
     return for_each_batch(stream, root, name, handle, interval)
 
 
-def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    """The micro-batch in the caller's session. The stream's own has adaptive execution off, and so splits no skew."""
-    view = f"micro_batch_{uuid.uuid4().hex}"
-    batch.createGlobalTempView(view)
+@contextmanager
+def _adaptive_execution(stream_session: SparkSession) -> Iterator[None]:
+    """Let the batch queries on a micro-batch split hot keys. A stateful stream turns that off in its own session."""
+    name = "spark.sql.adaptive.enabled"
+    before = stream_session.conf.get(name)
+    stream_session.conf.set(name, "true")
     try:
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        yield
     finally:
-        spark.catalog.dropGlobalTempView(view)
+        stream_session.conf.set(name, before)

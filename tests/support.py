@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skillweave.operators.frames import ddl
+from skillweave.frames import ddl
 from skillweave.queries.plain_sql import sql_for
 from skillweave.sources.schemas import FOLDER_TABLES
 

@@ -1,7 +1,9 @@
 """The models, by held-out accuracy on planted structure and on the generated tables."""
 
 import random
-from collections import defaultdict
+from collections import ChainMap, Counter, defaultdict
+from itertools import combinations
+from statistics import mean
 from string import ascii_lowercase
 
 from skillweave.learning.discovery import discover_capabilities
@@ -9,7 +11,9 @@ from skillweave.learning.duplicates import propose_redirects
 from skillweave.learning.naive_bayes import NaiveBayes
 from skillweave.learning.recommendations import recommend, recommend_with_holdout
 from skillweave.learning.skill_labels import CATEGORY_MODEL, as_documents, predict_categories, predict_types
+from skillweave.model import REDIRECTS
 from skillweave.queries import predictions
+from skillweave.queries.inputs import open_catalogue
 from skillweave.sources.schemas import FEED_SNAPSHOTS
 from skillweave.storage.store import Store
 from tests.samples import feed_row, link, serving_tables, skill
@@ -52,6 +56,13 @@ def test_without_labels_there_is_no_category_and_no_skill_is_soft(store):
     assert rows_of(predict_types(batch, skills, store)) == [("a", "hard", 0.0, "hard")]
 
 
+def test_categories_beat_the_commonest_one_in_the_generated_tables(spark):
+    predicted = predictions.predict_skill_category(spark, data_folder("sf0.01")).where("category_id IS NOT NULL")
+    pairs = rows_of(predicted, "category_id", "predicted_category_id")
+    commonest = max(Counter(category for category, _ in pairs).values())
+    assert sum(category == guess for category, guess in pairs) > commonest + 0.25 * len(pairs)
+
+
 def test_soft_skills_outscore_hard_ones_in_the_generated_tables(spark):
     tables = data_folder("sf0.01")
     scored = rows_of(predictions.predict_skill_type(spark, tables))
@@ -94,6 +105,14 @@ def test_recommendations_are_allowed_complete_and_beat_popularity(store):
     assert rates.hit_rate > 0.9 and 0 < rates.baseline_hit_rate < 0.3
 
 
+def test_most_withheld_skills_are_suggested_in_the_generated_tables(spark):
+    tables = data_folder("sf0.01")
+    sizes = Counter(rows_of(by_sql(tables, "profile_skills"), "tenant_id", "profile_id"))
+    marks = rows_of(predictions.recommend_profile_skills(spark, tables), "is_withheld")
+    assert len(marks) == 10 * len(sizes)
+    assert marks.count((True,)) > 0.5 * sum(size >= 4 for size in sizes.values())
+
+
 def test_popular_skills_fill_up_past_all_that_a_tenant_hides():
     holders = [("a", 100 * number + copy, f"s{number}") for number in range(1, 31) for copy in range(number)]
     hidden = frame(HIDDEN, [("b", f"s{number}") for number in range(5, 31) if number != 20])
@@ -117,6 +136,29 @@ def test_planted_topics_are_discovered_unless_a_capability_covers_them():
     assert all(min(weights.values()) > 0 and max(weights.values()) == 1 for weights in members.values())
 
 
+def test_discovered_members_tend_to_share_a_subcategory_in_the_generated_tables(spark):
+    tables = data_folder("sf0.01")
+    subcategory = dict(rows_of(by_sql(tables, "feed_capability_skills"), "skill_id", "capability_id"))
+    members = rows_of(predictions.discover_capabilities(spark, tables), "capability_id", "skill_id")
+    placed = [(proposal, subcategory[name]) for proposal, name in members if subcategory.get(name)]
+    agreement = defaultdict(list)
+    for one, other in combinations(placed, 2):
+        agreement[one[0] == other[0]].append(one[1] == other[1])
+    assert mean(agreement[True]) > 5 * mean(agreement[False])
+
+
+def test_withheld_duplicate_redirects_are_proposed_again_in_the_generated_tables(spark, store):
+    tables = data_folder("sf0.1")
+    known = {skill_id for (skill_id,) in rows_of(by_sql(tables, "dim_skills"), "skill_id")} - {None}
+    redirects = rows_of(by_sql(tables, "dim_skill_redirects"))
+    withheld = dict(sorted({row[:2] for row in redirects if row[2] == "duplicate" and set(row[:2]) <= known})[::4])
+    kept = frame(REDIRECTS.columns, [row for row in redirects if row[0] not in withheld])
+
+    proposed = propose_redirects(ChainMap({REDIRECTS.name: kept}, open_catalogue(spark, tables)), store)
+    found = set(map(frozenset, rows_of(proposed, "from_skill_id", "to_skill_id")))
+    assert mean(frozenset(pair) in found for pair in withheld.items()) > 0.8
+
+
 def test_unmarked_duplicates_are_proposed_and_lookalikes_are_not(store):
     chance = random.Random(3)
 

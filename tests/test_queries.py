@@ -9,7 +9,7 @@ import pytest
 from skillweave.model import SERVING_TABLES
 from skillweave.queries import curation, data_quality, feed_versions, serving, skill_graph, source_rows, streams, usage
 from skillweave.queries.plain_sql import sql_for
-from tests.support import assert_same_rows, by_sql, connect, data_folder, rows_of
+from tests.support import assert_same_rows, by_sql, connect, data_folder, in_order, rows_of
 
 # Each of these has an SQL file of its own name.
 NAMESAKES = [
@@ -128,6 +128,14 @@ def test_query_equals_its_sql(spark, tables, query):
     assert_same_rows(query(spark, tables), expected)
 
 
+def test_work_lists_come_in_the_order_that_curators_read_them(spark, tables):
+    pairs = curation.capability_dedup_candidates(spark, tables).collect()
+    assert pairs == sorted(pairs, key=lambda row: (-row.jaccard_similarity, -row.shared_skills))
+    unlinked = curation.capability_depublish_candidates(spark, tables).collect()
+    headings = [(row.lifecycle_state, row.name) for row in unlinked]
+    assert headings == in_order(headings)
+
+
 def test_promotion_counts_the_rows_that_change(spark, tables):
     database = connect(tables)
 
