@@ -27,7 +27,7 @@ from skillweave.storage.scratch import materialize, materialize_all
 def term_lookup(serving: Tables) -> DataFrame:
     """Per known ``term``: its ``candidate_count``, the ``matched_skill_id`` and, after redirects, ``skill_id``."""
     moves, meanings = run_together(
-        lambda: successors(serving), lambda: materialize(term_meanings(served_terms(serving)))
+        lambda: materialize(successors(serving)), lambda: materialize(term_meanings(served_terms(serving)))
     )
     return materialize(
         meanings.join(moves, F.col("chosen_skill_id") == F.col("skill_id"), "left").selectExpr(

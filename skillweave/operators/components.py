@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from skillweave.frames import union_all
 from skillweave.operators.joins import lookup_join
-from skillweave.operators.paths import follow_chains, node_degrees
+from skillweave.operators.paths import node_degrees, transitive_closure
 from skillweave.storage.scratch import materialize, materialize_counted
 
 # Peeling goes on while a pass leaves at most this share of the edges.
 _WORTH_PEELING = 0.9
+# Deep pieces need many phases. They are finished by their closure once it cannot exceed this many rows.
+CLOSURE_BUDGET = 4_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,25 +55,22 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
     Each phase labels every node with its first ancestor and its first descendant in a pseudo-random order.
     Equal labels put a node in that label's component. Nodes of one component have the same pair of labels, so
-    all edges between different pairs are dropped for the next phase.
+    the rest of the graph falls into pieces for the next phase.
     """
-    remaining = edges.select("src", "dst")
+    remaining, edge_count = _peel(edges.select("src", "dst"))
     found = [remaining.toDF("node", "label").limit(0)]
-    for phase in count():
-        remaining, edge_count = _peel(remaining)
-        # Only a deep graph outlasts the first phase.
-        if phase and edge_count:
-            remaining, edge_count = _peel(_without_dead_ends(remaining))
-        if not edge_count:
-            break
-        labels = _first_relatives(remaining, seed=phase)
+    while edge_count:
+        labels = _first_relatives(remaining, seed=len(found))
         found.append(labels.where("ancestor = descendant").selectExpr("node", "ancestor AS label"))
         undecided = labels.where("ancestor != descendant")
-        remaining = (
+        remaining, edge_count = _peel(
             remaining.join(undecided.withColumnRenamed("node", "src"), "src")
             .join(undecided.withColumnRenamed("node", "dst"), ["dst", "ancestor", "descendant"])
             .select("src", "dst")
         )
+        if edge_count and _pairs_within_pieces(undecided) <= CLOSURE_BUDGET:
+            found.append(_labels_by_closure(remaining))
+            break
     return _describe(union_all(found)).where("component_size > 1")
 
 
@@ -100,12 +99,15 @@ def _peel(edges: DataFrame) -> tuple[DataFrame, int]:
     return edges, edge_count
 
 
-def _without_dead_ends(edges: DataFrame) -> DataFrame:
-    """Drop at once the unbranched paths that lead nowhere, which peeling would shorten by one edge a pass."""
-    degrees = materialize(node_degrees(edges))
-    forced = edges.join(degrees.where("outgoing = 1").selectExpr("node AS src"), "src", "left_semi")
-    doomed = follow_chains(forced).join(degrees.where("outgoing = 0").selectExpr("node AS dst"), "dst", "left_semi")
-    return edges.join(doomed.select("src"), "src", "left_anti")
+def _pairs_within_pieces(labels: DataFrame) -> float:
+    return labels.groupBy("ancestor", "descendant").count().agg(F.sum(F.pow("count", 2))).first()[0]
+
+
+def _labels_by_closure(edges: DataFrame) -> DataFrame:
+    """Each ``node`` on a cycle, with the smallest node that it reaches and is reached from as its ``label``."""
+    paths = transitive_closure(edges.withColumn("strength", F.lit(1))).select("src", "dst")
+    mutual = paths.join(paths.toDF("dst", "src"), ["src", "dst"], "left_semi")
+    return materialize(mutual.groupBy("src").agg(F.min(F.least("src", "dst"))).toDF("node", "label"))
 
 
 def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:

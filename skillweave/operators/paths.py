@@ -19,6 +19,8 @@ _JUMPS_PER_PASS = 4
 DOUBLING_BUDGET = 8
 # A detour search that is still going after this many passes starts to skip unbranched stretches.
 PASSES_BEFORE_SKIPPING = 12
+# After this many, the routes that cannot return to their source are finished at once, from the closure.
+PASSES_BEFORE_CLOSURE = 18
 
 
 def node_degrees(edges: DataFrame) -> DataFrame:
@@ -109,6 +111,11 @@ def shortest_detours(edges: DataFrame) -> DataFrame:
             break
         if passes == PASSES_BEFORE_SKIPPING:
             steps = _skipping(steps, degrees.where("outgoing = 1 AND incoming = 1"))
+        if passes == PASSES_BEFORE_CLOSURE:
+            routes, finished = _finish_one_way_routes(
+                routes, transitive_closure(edges.withColumn("strength", F.lit(1)))
+            )
+            found.append(finished)
         advanced = _advance(routes, steps, pair_bound=fresh_count * measures["most_outgoing"])
         routes, fresh_count = materialize_counted(advanced, F.col("is_fresh"))
         found.append(routes)
@@ -121,20 +128,31 @@ def shortest_detours(edges: DataFrame) -> DataFrame:
     return edges.join(detours, ["src", "dst"])
 
 
-def _advance(routes: DataFrame, steps: DataFrame, pair_bound: int) -> DataFrame:
-    """Extend the fresh routes by one step. Sources without any are finished and are not carried along."""
-    fresh = routes.where("is_fresh")
-    longer = (
-        tiled_join(fresh, steps, ["node"], pair_bound)
+def _extended(routes: DataFrame, steps: DataFrame, pair_bound: int | None = None) -> DataFrame:
+    return (
+        tiled_join(routes, steps, ["node"], pair_bound)
         .where("next != src")
         .selectExpr("src", "first_step", "next AS node", "hops + length AS hops", "is_fresh")
     )
+
+
+def _advance(routes: DataFrame, steps: DataFrame, pair_bound: int) -> DataFrame:
+    """Extend the fresh routes by one step. Sources without any are finished and are not carried along."""
+    fresh = routes.where("is_fresh")
     known = lookup_join(routes, fresh.select("src").distinct(), "src", "left_semi").withColumn("is_fresh", F.lit(False))
-    candidates = known.unionByName(longer).repartition("src", "node")
+    candidates = known.unionByName(_extended(fresh, steps, pair_bound)).repartition("src", "node")
     shortest = first_per_key(candidates, ["src", "node", "first_step"], ["hops", "is_fresh"])
     return top_per_key(shortest, ["src", "node"], ["hops", "is_fresh", "first_step"], 2).drop("rank")
 
 
+def _finish_one_way_routes(routes: DataFrame, closure: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The routes that could still circle back to their source, and all continuations of the other fresh ones."""
+    returns = closure.selectExpr("src AS node", "dst AS src")
+    one_way = materialize(routes.where("is_fresh").join(returns, ["src", "node"], "left_anti"))
+    onward = closure.selectExpr("src AS node", "dst AS next", "hops AS length")
+    return materialize(routes.join(returns, ["src", "node"], "left_semi")), _extended(one_way, onward)
+
+
 def _skipping(steps: DataFrame, passed_through: DataFrame) -> DataFrame:
     """Lengthen each step past the nodes that have one way in and one way out."""
     unbranched = steps.join(passed_through, "node", "left_semi")

@@ -4,7 +4,9 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
-from skillweave.operators import joins, paths
+import pytest
+
+from skillweave.operators import components, joins, paths
 from skillweave.operators.communities import propagate_labels
 from skillweave.operators.components import connected_components, strong_components
 from skillweave.operators.pagerank import pagerank
@@ -21,6 +23,10 @@ def ring(prefix, length):
     return [*chain(prefix, length - 1), (f"{prefix}{length - 1}", f"{prefix}0")]
 
 
+def ladder(prefix, length):
+    return [(f"{prefix}{number}", f"{prefix}{number + stride}") for number in range(length) for stride in (1, 2)]
+
+
 def tangle(seed, node_count=60, edge_count=80):
     """A random graph in which a third of the edges touch one hub."""
     chance, nodes = random.Random(seed), [f"n{number}" for number in range(node_count)]
@@ -84,8 +90,10 @@ def test_closure_of_a_dense_graph(monkeypatch):
 
 def test_detours_do_not_circle_back_through_their_own_edge(monkeypatch):
     monkeypatch.setattr(paths, "PASSES_BEFORE_SKIPPING", 3)
+    monkeypatch.setattr(paths, "PASSES_BEFORE_CLOSURE", 5)
     circling = [("u", "v"), ("u", "w"), ("w", "u"), ("x", "v")]
     edges = [*tangle(2, edge_count=50), *circling, *chain("c", 200), ("c0", "c200"), *ring("r", 6)]
+    edges += [*ladder("l", 40), ("l0", "l41")]
     expected = []
     for edge in edges:
         others = [other for other in edges if other != edge]
@@ -99,7 +107,9 @@ def test_connected_components():
     assert_same_rows(connected_components(frame(EDGES, edges)), described(components_of(edges)))
 
 
-def test_strong_components():
+@pytest.mark.parametrize("closure_budget", [0, components.CLOSURE_BUDGET])
+def test_strong_components(monkeypatch, closure_budget):
+    monkeypatch.setattr(components, "CLOSURE_BUDGET", closure_budget)
     bridges = [("r5", "between"), ("between", "s1"), ("s0", "t0"), ("c9", "r0")]
     edges = [*tangle(4, edge_count=40), *ring("r", 100), *ring("s", 2), *ring("t", 3), *chain("c", 9), *bridges]
     reach = {src: distances(edges, src) for src, _ in edges}

@@ -29,7 +29,7 @@ def test_every_kind_of_violation_is_found():
 
 
 def test_records_are_flattened_and_decoded():
-    payload = r'{"id": 1, "name": " Café ", "type": {"id": 3}, "category": {"id": "12"}, "subcategory": null}'
+    payload = r'{"id": 0, "id": 1, "name": " Café ", "type": {"id": 3}, "category": {"id": "12"}, "subcategory": null}'
     flat = feed_records.skill_records(feed_records.parse_elements(frame(ELEMENTS, [(0, "data", payload)]))).first()
     filled = {column: value for column, value in flat.asDict().items() if value is not None}
     assert filled == {"source_id": "1", "name": " Café ", "type_id": "3", "category_id": 12, "payload": payload}
