@@ -83,24 +83,35 @@ def _parser() -> argparse.ArgumentParser:
 
     show = commands.add_parser("show", help="print or write a stored table or a report")
     show.add_argument("name", help=f"a table, or one of: {', '.join(REPORTS)}")
-    show.add_argument("--rows", type=int, default=50, help="how many rows to print")
-    show.add_argument("--output", help="write all rows to this new Parquet folder instead")
+    add_output_options(show)
     return parser
 
 
-def _verdict(outcome: deploy.CheckOutcome) -> int:
-    outcome.summary.orderBy("table_name").show(truncate=False)
-    return SUCCEEDED if outcome.passed else CHECKS_FAILED
+def add_output_options(command: argparse.ArgumentParser) -> None:
+    """Add the options that ``present`` follows."""
+    command.add_argument("--rows", type=int, default=50, help="how many rows to print")
+    command.add_argument("--output", help="write all rows to this new Parquet folder instead")
 
 
-def _show(store: Store, arguments: argparse.Namespace) -> None:
-    rows = REPORTS[arguments.name](store) if arguments.name in REPORTS else store[arguments.name]
+def present(rows: DataFrame, arguments: argparse.Namespace) -> None:
+    """Print the first rows, or write all of them."""
     if arguments.output:
         rows.write.parquet(arguments.output)
     else:
         rows.show(arguments.rows, truncate=60)
 
 
+def start_logging() -> None:
+    """Show what the jobs report, such as change counts and held-out accuracy."""
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("skillweave").setLevel(logging.INFO)
+
+
+def _verdict(outcome: deploy.CheckOutcome) -> int:
+    outcome.summary.orderBy("table_name").show(truncate=False)
+    return SUCCEEDED if outcome.passed else CHECKS_FAILED
+
+
 def _run(store: Store, arguments: argparse.Namespace) -> int:
     match arguments.command:
         case "import-feed":
@@ -127,15 +138,14 @@ def _run(store: Store, arguments: argparse.Namespace) -> int:
         case "unused":
             print(*store.unused_paths(), sep="\n")
         case "show":
-            _show(store, arguments)
+            present(REPORTS[arguments.name](store) if arguments.name in REPORTS else store[arguments.name], arguments)
     return SUCCEEDED
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = _parser().parse_args(argv)
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("skillweave").setLevel(logging.INFO)
+    start_logging()
     try:
         return _run(Store(spark or create_session(), arguments.store), arguments)
     except (SkillweaveError, FileNotFoundError) as error:

@@ -5,7 +5,7 @@ is rejected or stops half way therefore leaves no trace and uses up no skill id,
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from skillweave.concurrency import map_together, run_together
 from skillweave.errors import ImportRejected, UnknownBatch
+from skillweave.frames import union_all
 from skillweave.plans import feed_records, ledger
 from skillweave.plans.feed_changes import diff_between
-from skillweave.plans.skill_ids import assign_stable_ids, id_map_of, upsert_id_map
+from skillweave.plans.skill_ids import id_map_of, issue_ids, upsert_id_map
 from skillweave.sources.feed_files import FeedExport, open_export
 from skillweave.sources.schemas import FEED_BATCHES, FEED_SNAPSHOTS, FEED_TABLES
-from skillweave.storage.scratch import materialize_measured
+from skillweave.storage.scratch import materialize, materialize_measured
 from skillweave.storage.store import Store, TableFiles
 
 logger = logging.getLogger(__name__)
@@ -83,11 +84,12 @@ def import_exports(store: Store, exports: Iterable[FeedExport]) -> dict[str, Imp
             return rejection
 
     # Validation does not depend on the store, so it need not wait for the earlier versions.
-    verdicts = zip(waiting, map_together(try_validate, waiting.values()), strict=True)
-    return {
-        batch_id: commit_batch(store, stage_batch(store, verdict)) if isinstance(verdict, ValidExport) else verdict
-        for batch_id, verdict in verdicts
-    }
+    outcomes = dict(zip(waiting, map_together(try_validate, waiting.values()), strict=True))
+    if versions := [outcome for outcome in outcomes.values() if isinstance(outcome, ValidExport)]:
+        skill_ids = plan_skill_ids(store, versions)
+        for valid in versions:
+            outcomes[valid.export.batch_id] = commit_batch(store, stage_batch(store, valid, skill_ids))
+    return outcomes
 
 
 def validate(export: FeedExport) -> ValidExport:
@@ -104,36 +106,40 @@ def validate(export: FeedExport) -> ValidExport:
     return ValidExport(export, parsed, counts["skills"], counts["elements"] - counts["skills"])
 
 
-def stage_batch(store: Store, valid: ValidExport) -> StagedBatch:
-    """Give a version's new skills their ids, and write all four raw tables for it."""
-    export, parsed = valid.export, valid.parsed
+def plan_skill_ids(store: Store, versions: Sequence[ValidExport]) -> DataFrame:
+    """The ``skill_id`` that each ``source_id`` will have if the versions are committed next, in this order."""
+    known = store["feed_id_map"].select("source_id", "skill_id")
+    records = union_all(
+        feed_records.skill_records(valid.parsed, *_FILE_ORDER).withColumn("version", F.lit(number))
+        for number, valid in enumerate(versions)
+    )
+    return known.union(materialize(issue_ids(records, known, ["version", *_FILE_ORDER]).select(*known.columns)))
+
+
+def stage_batch(store: Store, valid: ValidExport, skill_ids: DataFrame | None = None) -> StagedBatch:
+    """Write all four raw tables for a version. Its ids are planned now, unless ``skill_ids`` has them."""
     store.create_missing(FEED_TABLES)
-    batches = ledger.read_batches(store["feed_batches"])
+    export, batches = valid.export, ledger.read_batches(store["feed_batches"])
     if export.batch_id in batches:
         raise ImportRejected(f"The ledger already has a batch {export.batch_id}.")
-    stamp = {"import_batch_id": F.lit(export.batch_id), "imported_at": F.lit(export.imported_at)}
+    if skill_ids is None:
+        skill_ids = plan_skill_ids(store, [valid])
 
-    def stage_skills_and_ids() -> dict[str, TableFiles]:
-        id_map = store["feed_id_map"]
-        assigned = assign_stable_ids(feed_records.skill_records(parsed, *_FILE_ORDER), id_map, _FILE_ORDER)
-        rows = assigned.withColumns(stamp).selectExpr(*FEED_SNAPSHOTS)
-        snapshots = store.stage_append("feed_snapshots", rows, partition_by="import_batch_id")
-        written = ledger.snapshot(store.read("feed_snapshots", snapshots), export.batch_id)
-        return {"feed_snapshots": snapshots, "feed_id_map": store.stage("feed_id_map", upsert_id_map(id_map, written))}
-
-    def stage_attributions() -> dict[str, TableFiles]:
-        rows = feed_records.attributions(parsed.withColumns(stamp))
-        return {"feed_attributions": store.stage_append("feed_attributions", rows)}
-
-    def stage_ledger() -> dict[str, TableFiles]:
-        entries = ledger.register_batch(store["feed_batches"], export, valid.skill_count, valid.attribution_count)
-        if export.set_current:
-            entries = ledger.promote_batch(entries, export.batch_id)
-        return {"feed_batches": store.stage("feed_batches", entries.hint("rebalance"))}
-
-    parts = run_together(stage_skills_and_ids, stage_attributions, stage_ledger)
-    current_id = next((batch.batch_id for batch in batches.values() if batch.is_current), None)
-    return StagedBatch(export, current_id, {name: files for part in parts for name, files in part.items()})
+    stamp = {"import_batch_id": F.lit(export.batch_id), "imported_at": F.lit(export.imported_at)}
+    elements = valid.parsed.withColumns(stamp)
+    skills = feed_records.skill_records(elements, *stamp).join(skill_ids, "source_id").selectExpr(*FEED_SNAPSHOTS)
+    entries = ledger.register_batch(store["feed_batches"], export, valid.skill_count, valid.attribution_count)
+    if export.set_current:
+        entries = ledger.promote_batch(entries, export.batch_id)
+
+    writes = {
+        "feed_snapshots": lambda name: store.stage_append(name, skills, partition_by="import_batch_id"),
+        "feed_attributions": lambda name: store.stage_append(name, feed_records.attributions(elements)),
+        "feed_id_map": lambda name: store.stage(name, upsert_id_map(store[name], skills)),
+        "feed_batches": lambda name: store.stage(name, entries.hint("rebalance")),
+    }
+    staged = dict(map_together(lambda name: (name, writes[name](name)), writes))
+    return StagedBatch(export, next((batch.batch_id for batch in batches.values() if batch.is_current), None), staged)
 
 
 def commit_batch(store: Store, staged: StagedBatch) -> ImportedBatch:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.analysis.profiles import PROFILE
-from skillweave.concurrency import run_together
+from skillweave.concurrency import once, run_together
 from skillweave.functions.numbers import MILLION, to_millionths
 from skillweave.learning.co_usage import skill_neighbours
 from skillweave.learning.metrics import report
@@ -26,8 +26,11 @@ def recommend(stated: DataFrame, hidden_skills: DataFrame, count: int = 10) -> D
     A skill's score is its summed similarity to the profile's skills. Where that gives too few, the most widely
     held skills follow with scores of at most 0.
     """
-    suggestions, _ = _recommend(*materialize_all(stated.select(*_HELD), hidden_skills), count)
-    return suggestions
+    held, hidden = materialize_all(stated.select(*_HELD), hidden_skills)
+    learnt, popular = run_together(
+        lambda: _from_neighbours(held, hidden, count), lambda: _popular_skills(held, hidden, count)
+    )
+    return _filled_up(learnt, popular, held, count)
 
 
 def recommend_with_holdout(
@@ -38,47 +41,53 @@ def recommend_with_holdout(
     ``is_withheld`` marks where that skill is suggested. The store receives the share of profiles for which it
     is, beside the share that suggesting the most widely held skills would reach.
     """
-    stated, hidden_skills = materialize_all(stated.select(*_HELD, "first_observed_at"), hidden_skills)
+    stated, hidden = materialize_all(stated.select(*_HELD, "first_observed_at"), hidden_skills)
+    withheld = materialize(_latest_skills(stated, min_skills).withColumn("is_withheld", F.lit(True)))
+    held = materialize(stated.join(withheld, _HELD, "left_anti").select(*_HELD))
+    popular = once(lambda: _popular_skills(held, hidden, count))
+
+    def by_model() -> DataFrame:
+        suggestions = _filled_up(_from_neighbours(held, hidden, count), popular(), held, count)
+        marked = suggestions.join(withheld, _HELD, "left").fillna(False)
+        return materialize(marked.select(*suggestions.columns, "is_withheld"))
+
+    def hits_by_popularity() -> int:
+        tested = lookup_join(held, withheld.select(*PROFILE), PROFILE, "left_semi")
+        baseline = _best(_popular_for(tested, popular(), count), F.max("score"), tested, count)
+        return baseline.join(withheld, _HELD).count()
+
+    suggested, baseline_hits = run_together(by_model, hits_by_popularity)
+    hits = {"hit_rate": suggested.agg(F.count_if("is_withheld")).scalar(), "baseline_hit_rate": F.lit(baseline_hits)}
+    rates = {name: F.try_divide(number, "profiles") for name, number in hits.items()}
+    report(store, MODEL, withheld.agg(F.count("*").alias("profiles")).withColumns(rates))
+    return suggested
+
+
+def _latest_skills(stated: DataFrame, min_skills: int) -> DataFrame:
     latest_first = F.struct(F.isnull("first_observed_at"), -F.unix_micros("first_observed_at"), "skill_id")
-    withheld = materialize(
+    return (
         stated.groupBy(*PROFILE)
         .agg(F.min(latest_first)["skill_id"].alias("skill_id"), F.count("*").alias("size"))
         .where(F.col("size") >= min_skills)
-        .select(*_HELD, F.lit(True).alias("is_withheld"))
-    )
-    remaining = materialize(stated.join(withheld, _HELD, "left_anti").select(*_HELD))
-    suggestions, popular = _recommend(remaining, hidden_skills, count)
-    marked = materialize(
-        suggestions.join(withheld, _HELD, "left").fillna(False).select(*suggestions.columns, "is_withheld")
+        .select(*_HELD)
     )
 
-    tested = lookup_join(remaining, withheld.select(*PROFILE), PROFILE, "left_semi")
-    baseline = _best(_popular_for(tested, popular, count), F.max("score"), tested, count)
-    hits = marked.agg(F.count_if("is_withheld")).scalar()
-    baseline_hits = baseline.join(withheld, _HELD).agg(F.count("*")).scalar()
-    rates = withheld.agg(F.count("*").alias("profiles")).withColumns(
-        {"hit_rate": F.try_divide(hits, "profiles"), "baseline_hit_rate": F.try_divide(baseline_hits, "profiles")}
-    )
-    report(store, MODEL, rates)
-    return marked
 
+def _from_neighbours(held: DataFrame, hidden: DataFrame, count: int) -> DataFrame:
+    votes = held.join(skill_neighbours(held, NEIGHBOURS_PER_SKILL), "skill_id").select(
+        *PROFILE, F.col("neighbour_id").alias("skill_id"), to_millionths(F.col("similarity")).alias("vote")
+    )
+    visible = lookup_join(votes, hidden, _HIDDEN, "left_anti")
+    return materialize(_best(visible, F.sum("vote") / MILLION, held, count))
 
-def _recommend(held: DataFrame, hidden: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-    """The suggestions, and each tenant's list of popular skills from which they were filled up."""
-
-    def from_neighbours() -> DataFrame:
-        votes = held.join(skill_neighbours(held, NEIGHBOURS_PER_SKILL), "skill_id").select(
-            *PROFILE, F.col("neighbour_id").alias("skill_id"), to_millionths(F.col("similarity")).alias("vote")
-        )
-        visible = lookup_join(votes, hidden, _HIDDEN, "left_anti")
-        return materialize(_best(visible, F.sum("vote") / MILLION, held, count))
 
-    learnt, popular = run_together(from_neighbours, lambda: _popular_skills(held, hidden, count))
+def _filled_up(learnt: DataFrame, popular: DataFrame, held: DataFrame, count: int) -> DataFrame:
+    """The learnt suggestions, followed by popular skills for the profiles that have too few."""
     complete = learnt.where(F.col("suggestion_rank") == count).select(*PROFILE)
     short = materialize(held.join(complete, PROFILE, "left_anti"))
     too_few = learnt.join(complete, PROFILE, "left_anti").select(*_HELD, "score")
     offers = too_few.union(_popular_for(short, popular, count))
-    return learnt.join(complete, PROFILE, "left_semi").unionByName(_best(offers, F.max("score"), short, count)), popular
+    return learnt.join(complete, PROFILE, "left_semi").unionByName(_best(offers, F.max("score"), short, count))
 
 
 def _best(offers: DataFrame, score: Column, held: DataFrame, count: int) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from skillweave.model import SERVING_TABLES
 from skillweave.queries import curation, data_quality, feed_versions, serving, skill_graph, source_rows, streams, usage
+from skillweave.queries.cli import main
 from skillweave.queries.plain_sql import sql_for
 from tests.support import assert_same_rows, by_sql, connect, data_folder, in_order, rows_of
 
@@ -136,6 +137,13 @@ def test_work_lists_come_in_the_order_that_curators_read_them(spark, tables):
     assert headings == in_order(headings)
 
 
+def test_queries_can_be_listed_and_run_by_name(spark, tables, tmp_path, capsys):
+    main(["list"])
+    assert f"dim_skills: {serving.dim_skills.__doc__}\n" in capsys.readouterr().out
+    main(["run", "name_slugs", tables, "--output", str(tmp_path / "slugs")], spark)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "slugs")), by_sql(tables, "name_slugs"))
+
+
 def test_promotion_counts_the_rows_that_change(spark, tables):
     database = connect(tables)
 
