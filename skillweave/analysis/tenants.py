@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave import model
+from skillweave.concurrency import map_together
 from skillweave.frames import Tables, union_all
 from skillweave.operators.joins import lookup_join
 from skillweave.operators.ranking import first_per_key
 from skillweave.plans.catalogue import served
+from skillweave.storage.scratch import materialize_counted
 
 _KINDS = {
     "skill": (model.SKILLS, model.SKILL_VISIBILITY),
@@ -32,22 +34,19 @@ def hidden_entities(visibility: DataFrame, id_column: str = "skill_id") -> DataF
 
 def catalogue_sizes(serving: Tables) -> DataFrame:
     """How many of the served skills and capabilities each tenant with any override hides, and can see."""
-    served_counts, tenants, hidden = [], [], []
-    for kind, (entity_table, visibility_table) in _KINDS.items():
+    tenants = union_all(serving[visibility.name].select("tenant_id") for _, visibility in _KINDS.values()).dropna()
+
+    def of_kind(kind: str) -> DataFrame:
+        entity_table, visibility = _KINDS[kind]
         (id_column,) = entity_table.key
-        entities = served(serving[entity_table.name], id_column).select(id_column)
-        overrides = serving[visibility_table.name]
-        served_counts += [F.lit(kind), entities.agg(F.count("*")).scalar()]
-        tenants.append(overrides.where("tenant_id IS NOT NULL").select("tenant_id"))
-        effective = lookup_join(hidden_entities(overrides, id_column), entities, id_column, "left_semi")
-        hidden.append(effective.select("tenant_id", F.lit(kind).alias("kind"), F.lit(True).alias("is_hidden")))
-
-    every_kind = union_all(tenants).select("tenant_id", F.explode(F.lit(list(_KINDS))), F.lit(False))
-    return (
-        union_all(hidden)
-        .union(every_kind)
-        .groupBy("tenant_id", "kind")
-        .agg(F.count_if("is_hidden").alias("hidden_count"))
-        .select("tenant_id", "kind", F.create_map(*served_counts)[F.col("kind")].alias("served_count"), "hidden_count")
-        .withColumn("visible_count", F.col("served_count") - F.col("hidden_count"))
-    )
+        entities, served_count = materialize_counted(served(serving[entity_table.name], id_column).select(id_column))
+        hidden = lookup_join(hidden_entities(serving[visibility.name], id_column), entities, id_column, "left_semi")
+        return (
+            tenants.unionByName(hidden, allowMissingColumns=True)
+            .groupBy("tenant_id")
+            .agg(F.count(id_column).alias("hidden_count"))
+            .selectExpr("tenant_id", f"'{kind}' AS kind", f"{served_count}L AS served_count", "hidden_count")
+            .withColumn("visible_count", F.col("served_count") - F.col("hidden_count"))
+        )
+
+    return union_all(map_together(of_kind, _KINDS))

@@ -84,6 +84,10 @@ def _parser() -> argparse.ArgumentParser:
     show = commands.add_parser("show", help="print or write a stored table or a report")
     show.add_argument("name", help=f"a table, or one of: {', '.join(REPORTS)}")
     add_output_options(show)
+
+    sql = commands.add_parser("sql", help="print or write the result of a query on the stored tables")
+    sql.add_argument("statement", help="Spark SQL")
+    add_output_options(sql)
     return parser
 
 
@@ -137,6 +141,8 @@ def _run(store: Store, arguments: argparse.Namespace) -> int:
             print(export_documents(store, store))
         case "unused":
             print(*store.unused_paths(), sep="\n")
+        case "sql":
+            present(store.sql(arguments.statement), arguments)
         case "show":
             present(REPORTS[arguments.name](store) if arguments.name in REPORTS else store[arguments.name], arguments)
     return SUCCEEDED

@@ -67,6 +67,12 @@ class Store(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL in which every stored table is a temporary view of its own name."""
+        for name, rows in self.items():
+            rows.createOrReplaceTempView(name)
+        return self.spark.sql(statement)
+
     def files_of(self, name: str) -> TableFiles | None:
         """The committed state of a table, if it exists."""
         return self._tables.get(name)
@@ -117,10 +123,7 @@ class Store(Mapping[str, DataFrame]):
         return dict(map_together(lambda name: (name, self.stage(name, tables[name])), tables))
 
     def commit(
-        self,
-        staged: Mapping[str, TableFiles],
-        progress: Mapping[str, int] | None = None,
-        recreate: bool = False,
+        self, staged: Mapping[str, TableFiles], progress: Mapping[str, int] | None = None, recreate: bool = False
     ) -> None:
         """Show the staged tables, and record a stream's progress, in one step.
 

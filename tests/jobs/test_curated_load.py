@@ -11,6 +11,7 @@ from tests.samples import TIME, raw_tables, write_curated_files
 from tests.support import assert_same_rows, day, rows_of
 
 AWKWARD_TEXTS = [' "quoted", ', "back\\slash\\", "two\nlines", "crlf\r\nand\rcr", "#日本\t", "null", '"', '""', " "]
+AWKWARD_TEXTS += ["\0", "a\0b\x1f", "end\r", "\n", "\N{ZERO WIDTH NO-BREAK SPACE}x", "\N{LINE SEPARATOR}😀", '\\"']
 
 
 def test_written_files_load_unchanged_except_that_empty_text_is_null(spark, store, tmp_path):
@@ -23,8 +24,8 @@ def test_written_files_load_unchanged_except_that_empty_text_is_null(spark, stor
 
     profile = {row[:2]: row[2:] for row in rows_of(curated_profile(store))}
     assert len(profile) == sum(len(table.columns) for table in SERVING_TABLES.values())
-    assert profile["skills", "name"] == (20, 2, 9, 2 * sum(map(len, AWKWARD_TEXTS)))
-    assert profile["skills", "created_at"] == (20, 2, 1, None)
+    assert profile["skills", "name"] == (len(rows) + 1, 2, len(AWKWARD_TEXTS), 2 * sum(map(len, AWKWARD_TEXTS)))
+    assert profile["skills", "created_at"] == (len(rows) + 1, 2, 1, None)
     assert profile["skill_synonyms", "synonym"] == (0, 0, 0, 0)
 
 

@@ -46,6 +46,11 @@ def test_appending_nothing_adds_no_folder(store):
     assert (rows_of(store["a"]), len(store.paths("a"))) == ([(1,), (2,)], 2)
 
 
+def test_stored_tables_can_be_queried_in_sql(store):
+    store.publish({"first_numbers": numbers(1, 2), "second_numbers": numbers(2, 3)})
+    assert rows_of(store.sql("SELECT * FROM first_numbers JOIN second_numbers USING (value)")) == [(2,)]
+
+
 def test_the_second_of_two_writers_fails(spark, store):
     other = Store(spark, store.root)
     store.publish({"a": numbers(1)})
