@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from skillweave.analysis.profiles import PROFILE
 from skillweave.functions.numbers import ceil_div
 from skillweave.operators.joins import lookup_join
-from skillweave.operators.ranking import top_per_key
 from skillweave.storage.scratch import materialize, materialize_all
 
 # A profile with more skills than this is dealt into baskets of about this size.
 BASKET_SIZE = 24
 
 
-def skill_neighbours(stated: DataFrame, count: int, min_together: int = 1) -> DataFrame:
-    """Each skill's ``count`` nearest neighbours by the cosine ``similarity`` of their profiles.
+def skill_neighbours(stated: DataFrame, min_similarity: float = 0.1, min_together: int = 2) -> DataFrame:
+    """All skills that are held together more than by chance, both ways, with the cosine ``similarity``.
 
     ``stated`` has one row per profile and skill, and is cheap to read again. Skills are counted together
     within baskets. So every row contributes, the work is linear, and a profile that lists hundreds of skills,
@@ -40,4 +39,4 @@ def skill_neighbours(stated: DataFrame, count: int, min_together: int = 1) -> Da
         .where(F.col("together") >= min_together)
         .selectExpr("skill_id", "neighbour_id", "together / norm AS similarity")
     )
-    return materialize(top_per_key(pairs, ["skill_id"], ["similarity DESC", "neighbour_id"], count).drop("rank"))
+    return materialize(pairs.where(F.col("similarity") >= min_similarity))

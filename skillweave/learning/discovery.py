@@ -22,9 +22,6 @@ from skillweave.storage.scratch import materialize, materialize_all
 
 ID_PREFIX = "discovered-"
 
-_NEIGHBOURS_PER_SKILL = 10
-# One shared profile is chance.
-_MIN_SHARED_PROFILES = 2
 # An implication ties two skills as much as this cosine similarity of their profiles does.
 _IMPLICATION_TIE = 0.2
 # Descriptions with the same words multiply a tie by one plus this.
@@ -75,12 +72,12 @@ def discover_capabilities(
 
 def _ties(skills: DataFrame, stated: DataFrame, implications: DataFrame) -> DataFrame:
     """The weighted edges between served skills, in both directions."""
-    usage = skill_neighbours(stated, _NEIGHBOURS_PER_SKILL, _MIN_SHARED_PROFILES)
+    usage = skill_neighbours(stated).where("skill_id < neighbour_id")
     # A foundation that very many skills imply says little about any of them.
     implied_by = implications.groupBy("dst").count()
     damped = F.col("strength") * _IMPLICATION_TIE / F.sqrt("count")
     pairs = (
-        usage.selectExpr("skill_id AS src", "neighbour_id AS dst", "similarity / 2 AS tie")
+        usage.selectExpr("skill_id AS src", "neighbour_id AS dst", "similarity AS tie")
         .union(lookup_join(implications, implied_by, "dst").select("src", "dst", damped))
         .groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
         .agg(F.sum(to_millionths(F.col("tie"))).alias("tie"))

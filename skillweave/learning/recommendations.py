@@ -14,7 +14,6 @@ from skillweave.storage.scratch import materialize, materialize_all, materialize
 from skillweave.storage.store import Store
 
 MODEL = "recommender"
-NEIGHBOURS_PER_SKILL = 10
 
 _HELD = [*PROFILE, "skill_id"]
 _HIDDEN = ["tenant_id", "skill_id"]
@@ -74,7 +73,7 @@ def _latest_skills(stated: DataFrame, min_skills: int) -> DataFrame:
 
 
 def _from_neighbours(held: DataFrame, hidden: DataFrame, count: int) -> DataFrame:
-    votes = held.join(skill_neighbours(held, NEIGHBOURS_PER_SKILL), "skill_id").select(
+    votes = held.join(skill_neighbours(held), "skill_id").select(
         *PROFILE, F.col("neighbour_id").alias("skill_id"), to_millionths(F.col("similarity")).alias("vote")
     )
     visible = lookup_join(votes, hidden, _HIDDEN, "left_anti")
