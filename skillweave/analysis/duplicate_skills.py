@@ -12,7 +12,7 @@ from skillweave.operators.components import connected_components
 from skillweave.operators.edit_distance import edit_distance_self_join
 from skillweave.operators.joins import lookup_join, tiled_join
 from skillweave.operators.partitioning import spread_out
-from skillweave.operators.set_similarity import similar_arrays_by_sketch
+from skillweave.operators.set_similarity import similar_sets
 from skillweave.plans.catalogue import between_known_skills
 from skillweave.storage.scratch import materialize, materialize_counted, materialize_measured
 
@@ -53,13 +53,14 @@ def near_duplicate_names(skills: DataFrame, redirects: DataFrame, max_edits: int
 def similar_descriptions(
     rows: DataFrame, id_column: str, threshold: Fraction = Fraction(7, 10), run_length: int = 3
 ) -> DataFrame:
-    """Nearly all pairs ``id_a`` before ``id_b`` whose descriptions share most of their runs of words.
+    """All pairs ``id_a`` before ``id_b`` whose descriptions share most of their runs of words.
 
-    Every pair comes with its exact Jaccard ``similarity`` over the whole descriptions.
+    ``similarity`` is the Jaccard similarity of the whole descriptions. Unlike sketches, the exact join is not
+    slowed down by boilerplate that many otherwise different descriptions have in common.
     """
-    worded = with_computed(spread_out(rows), "words", tokens("description")).where(F.size("words") >= run_length)
-    sets = worded.select(F.col(id_column).alias("set_id"), word_runs(F.col("words"), run_length).alias("members"))
-    pairs = similar_arrays_by_sketch(sets, threshold)
+    worded = with_computed(spread_out(rows), "words", tokens("description"))
+    runs = worded.select(id_column, F.explode(word_runs(F.col("words"), run_length))).toDF("set_id", "member")
+    pairs = similar_sets(materialize(runs), threshold)
     return pairs.selectExpr("set_a AS id_a", "set_b AS id_b", "shared / combined AS similarity")
 
 

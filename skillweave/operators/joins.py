@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.functions.numbers import ceil_div
-from skillweave.storage.scratch import materialize_counted
+from skillweave.storage.scratch import materialize
 
 # A tile pairs about this many rows of one side with as many of the other.
 TILE_SIDE = 1_000
@@ -42,30 +42,27 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], pair_bound:
     Finding the hot keys reads both inputs once more, so they should be cheap to read. It is skipped if
     ``pair_bound``, a known limit on the output of any one key, fits one tile.
     """
-    on = list(on)
-    if pair_bound is not None and pair_bound <= TILE_SIDE**2:
+    on, tile_pairs = list(on), TILE_SIDE**2
+    if pair_bound is not None and pair_bound <= tile_pairs:
         return left.join(right, on)
-    grids, hot_keys = materialize_counted(
-        key_sizes(left, right, on)
-        .where(F.col("pairs") > TILE_SIDE**2)
-        .select(
-            *on,
-            ceil_div(F.col("left_rows"), TILE_SIDE).alias("_row"),
-            ceil_div(F.col("right_rows"), TILE_SIDE).alias("_column"),
-        )
-    )
+    sizes = key_sizes(left, right, on)
+    # A key without partners makes no pairs, but its rows are still shuffled.
+    is_hot = F.greatest("pairs", "left_rows", "right_rows") > tile_pairs
+    pair_count, hot_keys = sizes.agg(F.sum("pairs"), F.count_if(is_hot)).first()
+    # A stated partition count keeps adaptive execution from merging partitions of few bytes and many pairs.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if not hot_keys:
-        return left.join(right, on)
+        return (left.repartition(partitions, *on) if (pair_count or 0) > tile_pairs else left).join(right, on)
 
+    lines = (F.greatest(ceil_div(F.col(rows), TILE_SIDE), F.lit(1)) for rows in ("left_rows", "right_rows"))
     tile = [*on, "_row", "_column"]
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grids = materialize(sizes.where(is_hot).select(*on, *lines).toDF(*tile))
 
     def on_grid(side: DataFrame, own: str, other: str) -> DataFrame:
         """Put each row on one line of its key's grid, and copy it to every tile of that line."""
         sized = side.join(grids, on, "left").fillna(1, [own, other])
         placed = sized.withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        # A stated partition count keeps adaptive execution from merging the small tiles again.
         return copied.repartition(partitions, *tile)
 
     # The planner's size estimates do not count the copies, so it must not be left to choose a broadcast.

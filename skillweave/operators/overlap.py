@@ -19,8 +19,8 @@ from skillweave.storage.scratch import materialize_counted, materialize_measured
 # A member is popular if more sets than this hold it. Joining on any other multiplies a row by at most this.
 POPULAR_ABOVE = 64
 
-# A pair has to find one in this many of its required members in the join itself. That keeps the look-ups of
-# deferred members within the same multiple of the join's output.
+# A set that cannot defer all its popular members has to find one in this many of its required members in the join
+# itself. That keeps the look-ups of deferred members within the same multiple of the join's output.
 _LOOKUP_FACTOR = 12
 
 
@@ -83,7 +83,8 @@ def _deferred_levels(graded: DataFrame, set_columns: Sequence[str]) -> DataFrame
         .groupBy(*set_columns, "_level")
         .agg(F.count("*").alias("_members"))
         .withColumn("deferred_count", F.sum("_members").over(most_popular_first))
-        .where(F.col("deferred_count") <= allowance)
+        .withColumn("_all_fit", F.sum("_members").over(Window.partitionBy(*set_columns)) < F.col("required"))
+        .where(F.col("_all_fit") | (F.col("deferred_count") <= allowance))
         .groupBy(*set_columns)
         .agg(F.min("_level").alias("_lowest_level"), F.max("deferred_count").alias("deferred_count"))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.concurrency import run_together
-from skillweave.frames import union_all, with_computed
+from skillweave.frames import union_all
 from skillweave.functions.numbers import ceil_div
 from skillweave.operators.joins import lookup_join, tiled_join
 from skillweave.operators.overlap import Sets, overlap_join
@@ -22,7 +22,7 @@ from skillweave.operators.ranking import first_per_key, top_per_key
 from skillweave.storage.scratch import materialize, materialize_counted, materialize_measured
 
 # A sketch holds this many of a set's members: those with the smallest hashes.
-SKETCH_SIZE = 20
+SKETCH_SIZE = 64
 # The greatest chance that sketches miss a pair whose similarity is just at the threshold.
 MISS_RATE = 0.04
 
@@ -57,7 +57,7 @@ def similar_sets_by_sketch(members: DataFrame, threshold: Fraction) -> DataFrame
         sketches = top_per_key(originals, ["set_id"], ["xxhash64(member)", "member"], SKETCH_SIZE)
         candidates = _sharing_several(materialize(sketches), threshold, _sketch_overlap(threshold))
         return (
-            candidates.join(_side(originals, "a"), ["set_a", "size_a"])
+            tiled_join(materialize(candidates), _side(originals, "a"), ["set_a", "size_a"])
             .join(_side(originals, "b"), ["set_b", "member"], "left_semi")
             .groupBy("set_a", "size_a", "set_b", "size_b")
             .agg(F.count("*").alias("shared"))
@@ -67,36 +67,6 @@ def similar_sets_by_sketch(members: DataFrame, threshold: Fraction) -> DataFrame
     return copies.expand(union_all(found), threshold)
 
 
-def similar_arrays_by_sketch(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Like ``similar_sets_by_sketch``, for sets that each fit a row, and a threshold above one half.
-
-    ``sets`` has a unique ``set_id`` and a non-empty array of distinct strings, ``members``.
-    """
-    if threshold <= Fraction(1, 2):
-        raise ValueError("At one half or below a single shared member can suffice; use similar_sets_by_sketch.")
-    sets = materialize(
-        sets.select(
-            "set_id",
-            "members",
-            F.size("members").cast("bigint").alias("size"),
-            F.sha2(F.to_json(F.sort_array("members")), 256).alias("fingerprint"),
-        )
-    )
-    copies, originals = run_together(
-        lambda: _Copies.find(sets.selectExpr("set_id", "size", "size AS sharable", "fingerprint")),
-        lambda: materialize(first_per_key(sets, ["fingerprint"], ["set_id"])),
-    )
-    sketch = F.slice(F.sort_array(F.transform("members", lambda member: F.xxhash64(member))), 1, SKETCH_SIZE)
-    sketches = materialize(originals.select("set_id", "size", F.explode(sketch).alias("member")))
-    candidates = (
-        _sharing_several(sketches, threshold, _sketch_overlap(threshold))
-        .join(originals.selectExpr("set_id AS set_a", "members AS members_a"), "set_a")
-        .join(originals.selectExpr("set_id AS set_b", "members AS members_b"), "set_b")
-    )
-    verified = with_computed(candidates, "shared", F.size(F.array_intersect("members_a", "members_b")))
-    return copies.expand(verified.drop("members_a", "members_b"), threshold)
-
-
 def similarity_edges(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Edges (``src``, ``dst``) that connect the same sets as the pairs of ``similar_sets`` do.
 

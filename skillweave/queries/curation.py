@@ -100,7 +100,7 @@ def near_duplicate_skill_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all pairs of current feed skills whose descriptions are near copies."""
+    """The pairs of current feed skills whose descriptions are near copies."""
     pairs = duplicate_skills.similar_descriptions(current_batch(TableFolder(spark, data_dir)), "source_id")
     return pairs.toDF("source_a_id", "source_b_id", "similarity")
 

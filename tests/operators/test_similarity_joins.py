@@ -51,6 +51,7 @@ def all_similar_pairs(sets, threshold):
 def test_tiled_join_keeps_every_pair_and_spreads_the_hot_key():
     left = [("hot", number % 30) for number in range(40)] + [("cold", 1), ("alone", 2), (None, 3)]
     right = [("hot", number) for number in range(30)] + [("cold", 4), (None, 5)]
+    right += [("unmatched", number) for number in range(50)]
     joined = joins.tiled_join(frame("key string, a int", left), frame("key string, b int", right), ["key"])
     expected = [(key, a, b) for (key, a), (other, b) in product(left, right) if key and key == other]
     assert_same_rows(joined, expected)
@@ -103,21 +104,26 @@ def pairs_at(shared, own):
 
 def test_sketches_find_most_large_pairs_at_the_threshold_and_all_small_ones():
     small, threshold = random_sets(5, [1, 2, 4, 9], 60), Fraction(3, 10)
-    sets = pairs_at(shared=60, own=70) | small
+    sets = pairs_at(shared=150, own=175) | small
     found = set(rows_of(set_similarity.similar_sets_by_sketch(as_rows(sets), threshold)))
     expected = set(all_similar_pairs(sets, threshold))
     assert set(all_similar_pairs(small, threshold)) <= found <= expected
     assert len(expected - found) <= 15
 
 
-def test_array_sketches_find_most_pairs_at_the_threshold_and_all_copies():
-    copies = {f"copy{number}": {"only"} for number in range(12)}
-    sets, threshold = pairs_at(shared=140, own=30) | copies, Fraction(7, 10)
-    arrays = frame("set_id string, members array<string>", [(name, list(members)) for name, members in sets.items()])
-    found = set(rows_of(set_similarity.similar_arrays_by_sketch(arrays, threshold)))
-    expected = set(all_similar_pairs(sets, threshold))
-    assert set(all_similar_pairs(copies, threshold)) <= found <= expected
-    assert len(expected - found) <= 15
+def test_a_common_core_just_too_small_to_make_sets_similar_stays_out_of_the_join(monkeypatch):
+    core = {f"core{number}" for number in range(80)}
+    sets = {f"s{number}": core | {f"{number // 2}-{own}" for own in range(19)} | {f"{number}"} for number in range(40)}
+    joined_rows = []
+
+    def counting_join(*arguments):
+        joined_rows.append(joins.tiled_join(*arguments).count())
+        return joins.tiled_join(*arguments)
+
+    monkeypatch.setattr(overlap, "tiled_join", counting_join)
+    threshold = Fraction(7, 10)
+    assert_same_rows(set_similarity.similar_sets(as_rows(sets), threshold), all_similar_pairs(sets, threshold))
+    assert joined_rows == [40 * (19 * 2 + 1)]
 
 
 def edits_between(one, other):

@@ -108,6 +108,7 @@ SQL_FILES = {query: query.__name__ for query in NAMESAKES} | {
     source_rows.curated_synonyms: "cleaned_synonyms",
     data_quality.check_serving_tables: "serving_table_checks",
     data_quality.check_source_layers: "source_layer_checks",
+    curation.approx_similar_descriptions: "similar_descriptions",
     streams.stream_feed_imports: "current_snapshot_after_import",
     streams.stream_skill_id_map: "feed_sightings",
     streams.stream_tenant_overrides: "effective_overrides",
@@ -185,13 +186,6 @@ def test_approximate_duplicates_are_true_and_nearly_complete(spark, tables):
     assert len(set(pairs)) == len(pairs) >= 0.95 * len(expected)
 
 
-def test_similar_descriptions_are_true_and_nearly_complete(spark, tables):
-    expected = set(rows_of(by_sql(tables, "similar_descriptions")))
-    pairs = rows_of(curation.approx_similar_descriptions(spark, tables))
-    assert set(pairs) <= expected
-    assert len(set(pairs)) == len(pairs) >= 0.9 * len(expected) > 0
-
-
 def test_reach_estimates_are_close(spark, tables):
     estimates, counts = rows_of(usage.approx_skill_reach(spark, tables)), rows_of(by_sql(tables, "skill_reach"))
     for estimate, count in zip(estimates, counts, strict=True):
