@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skillweave.concurrency import map_together, run_together
 from skillweave.errors import ImportRejected, UnknownBatch
 from skillweave.frames import union_all
+from skillweave.operators.partitioning import spread_out
 from skillweave.plans import feed_records, ledger
 from skillweave.plans.feed_changes import diff_between
 from skillweave.plans.skill_ids import id_map_of, issue_ids, upsert_id_map
@@ -167,8 +168,8 @@ def adopt_history(store: Store, batches: DataFrame, snapshots: DataFrame) -> Non
     sizes = snapshots.groupBy("import_batch_id").agg(F.count("*").alias("skill_count"))
     entries = batches.drop("skill_count").join(sizes, "import_batch_id", "left").fillna(0, "skill_count")
     derived = {"feed_batches": entries.selectExpr(*FEED_BATCHES), "feed_id_map": id_map_of(snapshots)}
+    rows = spread_out(snapshots.selectExpr(*FEED_SNAPSHOTS))
     copied, staged = run_together(
-        lambda: store.stage("feed_snapshots", snapshots.selectExpr(*FEED_SNAPSHOTS), partition_by="import_batch_id"),
-        lambda: store.stage_all(derived),
+        lambda: store.stage("feed_snapshots", rows, partition_by="import_batch_id"), lambda: store.stage_all(derived)
     )
     store.commit({"feed_snapshots": copied, **staged})
