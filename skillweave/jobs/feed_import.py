@@ -21,7 +21,7 @@ from skillweave.plans.feed_changes import diff_between
 from skillweave.plans.skill_ids import id_map_of, issue_ids, upsert_id_map
 from skillweave.sources.feed_files import FeedExport, open_export
 from skillweave.sources.schemas import FEED_BATCHES, FEED_SNAPSHOTS, FEED_TABLES
-from skillweave.storage.scratch import materialize, materialize_measured
+from skillweave.storage.scratch import materialize, materialize_measured, release
 from skillweave.storage.store import Store, TableFiles
 
 logger = logging.getLogger(__name__)
@@ -90,6 +90,7 @@ def import_exports(store: Store, exports: Iterable[FeedExport]) -> dict[str, Imp
         skill_ids = plan_skill_ids(store, versions)
         for valid in versions:
             outcomes[valid.export.batch_id] = commit_batch(store, stage_batch(store, valid, skill_ids))
+            release(valid.parsed)
     return outcomes
 
 

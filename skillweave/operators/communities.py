@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.operators.ranking import first_per_key
-from skillweave.storage.scratch import materialize
+from skillweave.storage.scratch import materialize, release
 
 
 def propagate_labels(edges: DataFrame, passes: int = 5) -> DataFrame:
@@ -23,5 +23,7 @@ def propagate_labels(edges: DataFrame, passes: int = 5) -> DataFrame:
             .groupBy(F.col("src").alias("node"), "label")
             .agg(F.sum("weight").alias("votes"))
         )
+        outdated = labels
         labels = materialize(first_per_key(votes, ["node"], ["votes DESC", "label"]).drop("votes"))
+        release(outdated)
     return labels

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skillweave.frames import union_all
 from skillweave.operators.joins import lookup_join
 from skillweave.operators.paths import node_degrees, transitive_closure
-from skillweave.storage.scratch import materialize, materialize_counted
+from skillweave.storage.scratch import materialize, materialize_counted, release
 
 # Peeling goes on while a pass leaves at most this share of the edges.
 _WORTH_PEELING = 0.9
@@ -34,6 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         within_two = lookup_join(arcs, nearby.toDF("other", "first"), "other")
         leaders = materialize(within_two.groupBy("node").agg(F.min("first")["node"].alias("label")))
         merges.append(leaders)
+        outdated = edges
         edges, edge_count = materialize_counted(
             edges.join(leaders.toDF("src", "src_label"), "src")
             .join(leaders.toDF("dst", "dst_label"), "dst")
@@ -41,13 +42,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
             .distinct()
         )
+        release(outdated)
         if not edge_count:
             break
-    labels = merges.pop()
-    for leaders in reversed(merges):
+    labels = merges[-1]
+    for leaders in reversed(merges[:-1]):
         merged_later = lookup_join(leaders, labels.toDF("label", "final"), "label", "left")
         labels = merged_later.selectExpr("node", "coalesce(final, label) AS label")
-    return _describe(materialize(labels))
+    labels = materialize(labels)
+    release(edges, *merges)
+    return _describe(labels)
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -92,8 +96,9 @@ def _peel(edges: DataFrame) -> tuple[DataFrame, int]:
         inner = edges
         for end in edges.columns:
             inner = lookup_join(inner, passable.toDF(end), end, "left_semi")
-        count_before = edge_count
+        outdated, count_before = edges, edge_count
         edges, edge_count = materialize_counted(inner.select("src", "dst"))
+        release(outdated)
         if edge_count > _WORTH_PEELING * count_before:
             break
     return edges, edge_count
@@ -120,7 +125,7 @@ def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
         edges.selectExpr("false", "src", "dst")
     )
     ends = neighbours.selectExpr("looks_back", "explode(array(node, informant)) AS node")
-    labels = materialize(ends.distinct().withColumn("label", F.col("node")))
+    stored = labels = materialize(ends.distinct().withColumn("label", F.col("node")))
     while True:
         heard = (
             neighbours.union(labels)
@@ -133,8 +138,10 @@ def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
             .groupBy("looks_back", "node")
             .agg(F.min(_shuffled("label", seed))["node"].alias("label"), F.max("old_label").alias("old_label"))
         )
-        labels, changed = materialize_counted(best, F.col("label") != F.col("old_label"))
-        labels = labels.drop("old_label")
+        outdated = stored
+        stored, changed = materialize_counted(best, F.col("label") != F.col("old_label"))
+        release(outdated)
+        labels = stored.drop("old_label")
         if not changed:
             break
     ancestors = labels.where("looks_back").selectExpr("node", "label AS ancestor")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skillweave.frames import union_all
 from skillweave.operators.joins import key_sizes, lookup_join, tiled_join
 from skillweave.operators.ranking import first_per_key, top_per_key
-from skillweave.storage.scratch import materialize, materialize_counted, materialize_measured
+from skillweave.storage.scratch import materialize, materialize_counted, materialize_measured, release
 
 # Each pass of follow_chains multiplies the distance covered by this.
 _JUMPS_PER_PASS = 4
@@ -85,7 +85,10 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
                 F.expr("max(confidence) > max(if(is_open, -1, confidence))").alias("is_open"),
             )
         )
+        outdated = known
         known, counts = materialize_measured(best, known=F.count("*"), open=F.count_if("is_open"))
+        if outdated is not direct:
+            release(outdated)
         known_count, open_count = counts["known"], counts["open"]
     return known.drop("is_open")
 

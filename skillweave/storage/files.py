@@ -1,8 +1,8 @@
 """Small file operations through Hadoop's file-system API, so that paths work wherever Spark's do."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Callable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,13 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str, as_uri: bool = False) -> str:
+    """The absolute path with its file system's scheme; as a URI, special characters are escaped too."""
+    file_system, location = _locate(spark, path)
+    absolute = file_system.makeQualified(location)
+    return (absolute.toUri() if as_uri else absolute).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -45,6 +52,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def sizes_below(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes in every file below a folder, hidden or not, by its path from there."""
+    file_system, location = _locate(spark, folder)
+    sizes, waiting = {}, [("", location)]
+    while waiting:
+        prefix, location = waiting.pop()
+        for status in file_system.listStatus(location):
+            name = prefix + status.getPath().getName()
+            if status.isDirectory():
+                waiting.append((f"{name}/", status.getPath()))
+            else:
+                sizes[name] = status.getLen()
+    return sizes
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The greatest name that matches a glob pattern, if any does."""
     file_system, location = _locate(spark, pattern)
@@ -63,32 +85,13 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
 
 
-@contextmanager
-def _opened(spark: SparkSession, path: str) -> Iterator[JavaObject]:
-    file_system, location = _locate(spark, path)
-    with closing(file_system.open(location)) as stream:
-        yield stream
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a metadata file."""
-    with _opened(spark, path) as stream:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
 
 
-def last_byte(spark: SparkSession, path: str) -> bytes:
-    """The last byte of a file that is not empty."""
-    with _opened(spark, path) as stream:
-        stream.seek(size(spark, path) - 1)
-        return bytes([stream.read()])
-
-
-def sha256(spark: SparkSession, path: str) -> str:
-    """The hex SHA-256 of one file, in constant memory. The algorithm cannot be divided among tasks."""
-    with _opened(spark, path) as stream:
-        return spark._jvm.org.apache.commons.codec.digest.DigestUtils.sha256Hex(stream)
-
-
 def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
     """Make a small file appear whole or not at all. Returns false if the path is already taken."""
     file_system, location = _locate(spark, path)
@@ -98,12 +101,22 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
     return not file_system.exists(location) and file_system.rename(draft, location)
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy one file, possibly between file systems."""
-    delete_source = False
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        *_locate(spark, source), *_locate(spark, target), delete_source, spark._jsc.hadoopConfiguration()
-    )
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not yet taken, on the same file system."""
+    file_system, location = _locate(spark, source)
+    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Cannot rename {source} to {target}.")
+
+
+def new_path(spark: SparkSession, parent: str, prefix: str) -> tuple[str, Callable[[], None]]:
+    """A path with a new random name, and a function that removes whatever has been written there since."""
+    path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+
+    def remove() -> None:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+    return path, remove
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

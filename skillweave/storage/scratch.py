@@ -5,11 +5,11 @@ Spark then broadcasts it only if it is small, and can split the hot keys of a jo
 """
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,16 +24,19 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Every table is read through the path that its writer returns, so nothing looks for a _SUCCESS file.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# How to remove each table that ``materialize`` has written.
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    # Only in a single process does every task see this machine's temporary folder.
+    if context.master.partition("[")[0] != "local":
         raise SkillweaveError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="skillweave-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 @cache
@@ -41,17 +44,30 @@ def _own_folder(spark: SparkSession, shared_folder: str) -> str:
     return files.make_temporary_folder(spark, shared_folder, "skillweave-")
 
 
+def _new_path(spark: SparkSession, purpose: str) -> tuple[str, Callable[[], None]]:
+    return files.new_path(spark, _own_folder(spark, _shared_folder(spark)), f"{purpose}-")
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that all executors can reach. It lasts until the application exits."""
-    return f"{_own_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    return _new_path(spark, purpose)[0]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return them as a scan of a scratch table."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    path, remove = _new_path(spark, "table")
     rows.write.options(**WRITE_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _removers[stored] = remove
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that no plan will read again. Other frames are left alone."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
