@@ -1,5 +1,7 @@
 """SQL for strict access to JSON records through Spark's variant type, which tells absent from null."""
 
+from pyspark.sql import DataFrame
+
 from skillweave.functions.sql import quoted
 
 # How the JSON text of each kind of value begins; anything else is a number.
@@ -15,12 +17,23 @@ _INTEGER = r"\A[+-]?\d+\z"
 _STARTS_AS_OBJECT = r"\A\s*\{"
 
 
+def keeping_last_of_repeated_keys(rows: DataFrame) -> DataFrame:
+    """The rows, ready to have their JSON parsed so that the last value of a repeated key counts.
+
+    Spark has this only as a setting of the session, without which it calls such a record malformed. So the setting is
+    turned on, whoever made the session.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows
+
+
 def parse_object(text: str) -> str:
     """The text as a variant, or null unless all of it is one well-formed JSON object."""
-    # Spark's parser ignores whatever follows the first value. Inside an array that ends with a marker,
-    # trailing text breaks the array or displaces the marker.
-    wrapped = f"try_cast(try_parse_json('[' || {text} || ',null]') AS array<variant>)"
-    intact = f"filter(array({wrapped}), items -> size(items) = 2 AND is_variant_null(items[1]))"
+    # Spark's parser ignores whatever follows the first value. Inside an array that ends with the text's own hash,
+    # trailing text breaks the array or displaces the hash.
+    wrapped = f"try_cast(try_parse_json('[' || {text} || ',' || xxhash64({text}) || ']') AS array<variant>)"
+    is_sealed = f"size(items) = 2 AND try_cast(items[1] AS bigint) = xxhash64({text})"
+    intact = f"filter(array({wrapped}), items -> {is_sealed})"
     return f"if({text} RLIKE {quoted(_STARTS_AS_OBJECT)}, get({intact}, 0)[0], NULL)"
 
 

@@ -47,7 +47,8 @@ def parse_elements(elements: DataFrame) -> DataFrame:
     fields = {column: _field(path, FEED_SNAPSHOTS[column]) for column, path in SKILL_FIELDS.items()}
     fields["source_id"] = f"if({IS_SKILL}, {fields['source_id']}, NULL)"
     fields |= {"text": _field("text", "string"), "violations": _violations()}
-    records = with_computed(spread_out(elements), "record", F.expr(json_values.parse_object("payload")))
+    texts = json_values.keeping_last_of_repeated_keys(spread_out(elements))
+    records = with_computed(texts, "record", F.expr(json_values.parse_object("payload")))
     return records.selectExpr(*elements.columns, *(f"{value} AS {name}" for name, value in fields.items()))
 
 
@@ -111,7 +112,7 @@ def field_drift(snapshots: DataFrame, exports: DataFrame) -> DataFrame:
     fields = F.expr(json_values.parse_object("payload")).cast("map<string,variant>")
     mapped = sorted({path.partition(".")[0] for path in SKILL_FIELDS.values()})
     return (
-        spread_out(deliveries)
+        json_values.keeping_last_of_repeated_keys(spread_out(deliveries))
         .select("stage", "delivery", F.explode(fields).alias("field_name", "value"))
         .groupBy("stage", "delivery", "field_name", F.expr(json_values.json_kind("value")).alias("json_type"))
         .agg(F.count("*").alias("record_count"))

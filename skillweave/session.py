@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs.
 
-The library also runs in a session made elsewhere. Only the setting on repeated JSON keys affects any result.
+The library also runs in a session made elsewhere. None of these settings affects any result.
 """
 
 from collections.abc import Mapping
@@ -11,8 +11,6 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
-    # Of a key that a JSON record repeats, the last value counts. Without this the record is malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A build has several hundred generated classes; the default cache of 100 would compile them again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The ids that streams have seen never expire, so they belong on disk rather than on the heap.

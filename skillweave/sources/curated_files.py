@@ -1,11 +1,14 @@
 """The ten hand-kept CSV files. Each ``<name>.csv`` is one file or a folder of pieces, all with a header."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillweave.concurrency import map_together
 from skillweave.frames import Tables, ddl
 from skillweave.model import SERVING_TABLES, TEXT, WEIGHT, ServingTable
+from skillweave.sources.pieces import load_pieces, piece_sizes
 from skillweave.storage import files
 
 # Standard CSV: quotes are doubled, backslashes and outer spaces are data, and times without a zone are UTC.
@@ -17,18 +20,22 @@ _DIALECT = {
     "timeZone": "UTC",
 }
 
+# On a local disk Hadoop keeps a checksum beside each file that it writes, and would refuse one that was edited since.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def read_curated(spark: SparkSession, folder: str, table: ServingTable) -> DataFrame:
     """The file that feeds a serving table, with that table's types. An empty field is null.
 
-    A missing file is an error. So are, once the rows are read, a wrong header and a value of the wrong type.
+    A missing file and a hidden or empty piece are errors. So are, once the rows are read, a wrong header and a value
+    of the wrong type.
     """
     path = f"{folder}/{table.curated_file}.csv"
-    files.require_content(spark, path)
+    piece_sizes(spark, path)
     # Spark's CSV reader drops the commas in a decimal and would take 0,5 for 5, so weights are read as text.
     weights = [column for column, data_type in table.columns.items() if data_type == WEIGHT]
     reader = spark.read.schema(ddl({**table.columns, **dict.fromkeys(weights, TEXT)})).options(**_DIALECT)
-    rows = reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    rows = load_pieces(spark, reader.format("csv").options(multiLine=True, enforceSchema=False, mode="FAILFAST"), path)
     return rows.withColumns({column: _as_weight(column, path) for column in weights})
 
 
@@ -39,9 +46,34 @@ def _as_weight(column: str, path: str) -> Column:
 
 def write_curated(spark: SparkSession, tables: Tables, folder: str) -> None:
     """Write the ten curated tables to a new folder, as CSV that curators can edit and load again."""
+    map_together(
+        lambda table: _write(tables[table.curated_file], f"{folder}/{table.curated_file}.csv", table),
+        SERVING_TABLES.values(),
+    )
+
+
+def replace_curated(rows: DataFrame, folder: str, table: ServingTable) -> None:
+    """Put other rows, which may be read from it, in the place of one curated file.
+
+    They are written beside it and take its name only when they are complete. The old file is kept, with a name that
+    ends in ``.old``. A single file stays a single file, so that curators can go on editing it.
+    """
+    spark, path, edition = rows.sparkSession, f"{folder}/{table.curated_file}.csv", uuid.uuid4().hex
+    is_single = files.is_file(spark, path)
+    draft, remove_draft = files.new_path(spark, folder, f"{table.curated_file}.csv.draft-")
+    try:
+        _write(rows.repartition(1) if is_single else rows, draft, table)
+        written = f"{draft}/{max(files.list_names(spark, draft))}" if is_single else draft
+        files.rename(spark, path, f"{path}.{edition}.old")
+        try:
+            files.rename(spark, written, path)
+        except BaseException:
+            files.rename(spark, f"{path}.{edition}.old", path)
+            raise
+    finally:
+        remove_draft()
 
-    def write(table: ServingTable) -> None:
-        writer = tables[table.curated_file].select(*table.columns).write.options(**_DIALECT)
-        writer.csv(f"{folder}/{table.curated_file}.csv", quoteAll=True, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
 
-    map_together(write, SERVING_TABLES.values())
+def _write(rows: DataFrame, path: str, table: ServingTable) -> None:
+    writer = rows.select(*table.columns).write.options(**_DIALECT, **_WITHOUT_CHECKSUMS)
+    writer.csv(path, quoteAll=True, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")

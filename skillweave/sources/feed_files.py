@@ -13,16 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillweave.errors import ImportRejected
-from skillweave.frames import with_computed
+from skillweave.frames import literal_frame
 from skillweave.functions.numbers import floor_div
 from skillweave.functions.times import from_unix_micros
-from skillweave.sources.json_documents import (
-    combined_digest,
-    fingerprint_files,
-    parse_document,
-    read_documents,
-    read_metadata,
-)
+from skillweave.sources.json_documents import combined_digest, fingerprint_files, read_elements, read_metadata
 
 ARRAYS = ("attributions", "data")
 BATCH_PREFIX = "feed"
@@ -56,29 +50,27 @@ class FeedExport:
 def open_export(spark: SparkSession, metadata_path: str, imported_at: datetime, set_current: bool) -> FeedExport:
     """The export that a metadata file names, relative to itself. A missing file is an error."""
     metadata = read_metadata(spark, metadata_path)
-    if missing := [field for field in ("version", "filename") if metadata.get(field) is None]:
+    if missing := [field for field in ("version", "filename") if metadata.get(field) in (None, "")]:
         raise ImportRejected(f"{metadata_path} gives no {' and no '.join(missing)}.")
-    path = posixpath.join(posixpath.dirname(metadata_path), metadata["filename"])
+    path = posixpath.join(posixpath.dirname(metadata_path), str(metadata["filename"]))
     digest = fingerprint_files(spark, path).agg(combined_digest("file_path", "file_sha256"))
     return FeedExport(str(metadata["version"]), path, imported_at, set_current, read_feed_elements(spark, path), digest)
 
 
+def unreadable_export(spark: SparkSession, metadata_path: str, imported_at: datetime) -> FeedExport:
+    """What stands for an export that could not be opened: one element without a payload, which no import accepts."""
+    columns = {"piece": "string", "array_name": "string", "file_position": "bigint", "payload": "string"}
+    elements = literal_frame(spark, [(metadata_path, "data", 0, None)], columns)
+    return FeedExport(metadata_path, metadata_path, imported_at, False, elements, elements.select("payload"))
+
+
 def read_feed_elements(spark: SparkSession, path: str) -> DataFrame:
-    """The elements of both arrays of an export, with their positions and all their fields.
+    """The elements of both arrays of an export, with their positions and their own text.
 
     A piece that is not a well-formed export gives one data element without a payload, which no import accepts.
     """
-    shape = ", ".join(f"{name}: array<variant>" for name in ARRAYS)
-    export = parse_document(F.col("content"), f"struct<{shape}>")
-    pieces = with_computed(read_documents(spark, path, ARRAYS), "export", export)
-    is_export = F.coalesce(*(f"export.{name}" for name in ARRAYS)).isNotNull()
-    unreadable = F.expr("map('data', array(CAST(NULL AS variant)))")
-    arrays = F.when(is_export, F.map_from_arrays(F.lit(list(ARRAYS)), F.array("export.*"))).otherwise(unreadable)
-    return (
-        pieces.select("piece", F.explode(arrays).alias("array_name", "items"))
-        .select("piece", "array_name", F.posexplode("items"))
-        .selectExpr("piece", "array_name", "bigint(pos) AS file_position", "to_json(col) AS payload")
-    )
+    array_name = F.lit(list(ARRAYS))[F.col("array_index")].alias("array_name")
+    return read_elements(spark, path, ARRAYS).select("piece", array_name, "file_position", "payload")
 
 
 def arriving_metadata(spark: SparkSession, inbox: str) -> DataFrame:

@@ -1,25 +1,29 @@
-"""Inputs that are whole JSON documents rather than JSON lines."""
+"""Inputs that are whole JSON documents rather than JSON lines.
 
+A file that fits a task is read by one. A larger one is first cut into parts that do, wherever it lies. The rows and
+the digest are the same either way, and no file's bytes pass through the submitting process.
+"""
+
+import hashlib
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillweave.errors import ImportRejected
-from skillweave.frames import literal_frame
-from skillweave.model import TEXT
-from skillweave.sources.json_splitting import split_document
+from skillweave.frames import union_all, with_computed
+from skillweave.functions.json_text import is_well_formed, items_of, member_name, member_value
+from skillweave.sources.json_splitting import BYTE_ORDER_MARK, read_blocks, split_documents
+from skillweave.sources.pieces import load_pieces, piece_sizes
 from skillweave.storage import files
-from skillweave.storage.scratch import scratch_path
+from skillweave.storage.scratch import materialize
 
-# Parsing a document takes about ten times its size in memory, so a file above this size is cut up first.
+# Parsing a document takes several times its size in memory, so a file above this size is cut up first.
 LARGE_FILE_BYTES = 16 * 2**20
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
 
 def read_metadata(spark: SparkSession, path: str) -> dict[str, Any]:
     """The content of a small file that holds one JSON object."""
@@ -33,56 +37,108 @@ def read_metadata(spark: SparkSession, path: str) -> dict[str, Any]:
     return metadata
 
 
-def read_documents(spark: SparkSession, path: str, arrays: Sequence[str] = ()) -> DataFrame:
-    """The input as documents that each fit a task, with the ordered name ``piece`` and the bytes ``content``.
+def read_elements(spark: SparkSession, path: str, arrays: Sequence[str] = ()) -> DataFrame:
+    """One row per array element: its file ``piece``, ``array_index``, ``file_position`` and own text, ``payload``.
 
-    The path is a folder of such documents, or one file. A large file is cut up between the records of its
-    ``arrays``, as by ``split_document``. A missing input is an error.
+    Each file is an object that has at least one of the named ``arrays`` or, if none is named, an array. Any other
+    file, and any that is not well-formed, gives a single element without a payload, in the last array.
     """
-    if _is_large_file(spark, path):
-        return split_document(spark, _visible(spark, path), arrays)
-    return _whole_files(spark, path)
-
-
-def _is_large_file(spark: SparkSession, path: str) -> bool:
-    return files.is_file(spark, path) and files.size(spark, path) > LARGE_FILE_BYTES
+    indexes, listed = range(len(arrays) or 1), []
+    whole, blocks = _open(spark, path)
+    if whole is not None:
+        at_start = {"first_positions": F.array_repeat(F.lit(0), len(indexes)), "part": F.lit(0)}
+        listed.append(_with_lists(whole, arrays).withColumns(at_start))
+    if blocks is not None:
+        listed.append(_across_parts(materialize(_with_lists(split_documents(blocks, bool(arrays)), arrays)), indexes))
+
+    unreadable = F.when(F.col("part") == 0, F.array(*(F.array() for _ in indexes[1:]), F.array(F.lit(None))))
+    lists = F.when(F.col("is_intact") & F.col("has_array"), F.col("lists")).otherwise(unreadable)
+    return (
+        union_all(listed)
+        .select("piece", "first_positions", F.posexplode(lists).alias("array_index", "items"))
+        .selectExpr("piece", "array_index", "first_positions[array_index] AS first", "posexplode(items)")
+        .selectExpr("piece", "array_index", "bigint(first + pos) AS file_position", "col AS payload")
+    )
 
 
-def _visible(spark: SparkSession, path: str) -> str:
-    """The path, or a copy if Spark would take the file for a hidden one and silently read no rows from it."""
-    if not (path.rpartition("/")[2].startswith(("_", ".")) and files.is_file(spark, path)):
-        return path
-    copy = f"{scratch_path(spark, 'document')}.json"
-    files.copy_file(spark, path, copy)
-    return copy
-
-
-def _whole_files(spark: SparkSession, path: str) -> DataFrame:
-    files.require_content(spark, path)
-    documents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_visible(spark, path))
-    if not files.input_file_count(documents):
-        raise FileNotFoundError(f"Input holds hidden files only: {path}")
-    return documents.selectExpr("path AS piece", "content")
-
+def fingerprint_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file at the path: its ``file_path`` and the hex SHA-256 of its bytes, ``file_sha256``.
 
-def parse_document(content: Column, data_type: str) -> Column:
-    """A document as the given type, or null unless all of it is well-formed JSON of that shape."""
-    text = F.ltrim(content.cast("string"), F.lit(_BYTE_ORDER_MARK))
-    # The closing field is reached only if nothing is cut off or trails the document.
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"document {data_type}, complete boolean, bad string", _STRICT_JSON)
-    intact = F.filter(F.array(parsed), lambda result: result["complete"] & result["bad"].isNull())
-    return F.get(intact, 0)["document"]
+    SHA-256 cannot be divided among tasks, so the blocks of a large file stream through one, in constant memory.
+    """
 
+    def hash_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digests = {}
+        for batch in batches:
+            for piece, content in zip(batch["piece"].to_pylist(), batch["content"], strict=True):
+                digests.setdefault(piece, hashlib.sha256()).update(content.as_buffer())
+        for piece, digest in digests.items():
+            yield pa.record_batch({"file_path": [piece], "file_sha256": [digest.hexdigest()]})
 
-def fingerprint_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file at the path: its ``file_path`` and the hex SHA-256 of its bytes, ``file_sha256``."""
-    if _is_large_file(spark, path):
-        return literal_frame(spark, [(path, files.sha256(spark, path))], {"file_path": TEXT, "file_sha256": TEXT})
-    return _whole_files(spark, path).selectExpr("piece AS file_path", "sha2(content, 256) AS file_sha256")
+    whole, blocks = _open(spark, path)
+    found = [] if whole is None else [whole.selectExpr("piece AS file_path", "sha2(text, 256) AS file_sha256")]
+    if blocks is not None:
+        ordered = blocks.repartition("piece").sortWithinPartitions("piece", "block")
+        contents = ordered.selectExpr("piece", "binary(text) AS content")
+        found.append(contents.mapInArrow(hash_in_order, "file_path string, file_sha256 string"))
+    return union_all(found)
 
 
 def combined_digest(order: str, digest: str) -> Column:
     """An aggregate of SHA-256 digests, given as SQL: the only one, or else the SHA-256 of all of them in order."""
     joined = f"array_join(sort_array(collect_list(struct({order} AS place, {digest} AS hex))).hex, '')"
     return F.expr(f"if(count(*) = 1, {joined}, sha2({joined}, 256))")
+
+
+def _open(spark: SparkSession, path: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """The ``text`` of each small ``piece``, and the blocks of the large ones; ``None`` where there are none."""
+    sizes, whole, blocks = piece_sizes(spark, path), None, None
+    own_path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    piece = (F.lit(path) if files.is_file(spark, path) else own_path).alias("piece")
+    is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
+    if min(sizes) <= LARGE_FILE_BYTES:
+        contents = load_pieces(spark, spark.read.format("binaryFile"), path).where(~is_large)
+        whole = contents.select(piece, F.col("content").cast("string").alias("text"))
+    if max(sizes) > LARGE_FILE_BYTES:
+        fragments = load_pieces(spark, spark.read.format("text").option("lineSep", ","), path).where(is_large)
+        blocks = read_blocks(fragments.select(piece, "_metadata.file_size", "_metadata.file_block_start", "value"))
+    return whole, blocks
+
+
+def _with_lists(documents: DataFrame, arrays: Sequence[str]) -> DataFrame:
+    """Replace each ``text`` by its ``lists``, one per array, and say if it ``is_intact`` and ``has_array``."""
+    text = F.ltrim("text", F.lit(BYTE_ORDER_MARK))
+    opened = with_computed(documents, "items", F.when(is_well_formed(text, bool(arrays)), items_of(text))).drop("text")
+    if not arrays:
+        found = {"lists": F.array("items"), "is_intact": F.col("items").isNotNull(), "has_array": F.lit(True)}
+        return opened.withColumns(found).drop("items")
+
+    members = F.transform(
+        "items", lambda item: F.struct(member_name(item).alias("name"), member_value(item).alias("value"))
+    )
+    wanted = F.filter(members, lambda member: member["name"].isin(*arrays) & (member["value"] != "null"))
+
+    def elements(name: str) -> Column:
+        return F.flatten(F.transform(F.filter("items", lambda member: member["name"] == name)["value"], items_of))
+
+    found = {
+        "lists": F.array(*map(elements, arrays)),
+        "is_intact": F.forall("items.value", lambda value: value.startswith("[")).eqNullSafe(True),
+        "has_array": F.array_size("items") > 0,
+    }
+    return with_computed(opened, "items", wanted).withColumns(found).drop("items")
+
+
+def _across_parts(parts: DataFrame, indexes: range) -> DataFrame:
+    """Let what holds for a ``part`` hold for its whole file, and add the ``first_positions`` of its lists."""
+    of_file = Window.partitionBy("piece")
+    before = of_file.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (F.zeroifnull(F.sum(F.array_size(F.col("lists")[index])).over(before)) for index in indexes)
+    facts = parts.select(
+        "piece",
+        "part",
+        F.bool_and("is_intact").over(of_file).alias("is_intact"),
+        F.bool_or("has_array").over(of_file).alias("has_array"),
+        F.array(*earlier).alias("first_positions"),
+    )
+    return parts.select("piece", "part", "lists").join(facts, ["piece", "part"])

@@ -1,64 +1,67 @@
-"""Cutting one large JSON document into small well-formed ones, without any task reading all of it.
+"""Cutting large JSON documents into small well-formed ones, without any task reading a whole file.
 
-Spark can split a text file at any separator, so the file is read as fragments that end in ``}``. Whether a
-fragment starts inside a string, and at what depth, follows from running totals of quotes and brackets. That shows
-where one record of an array ends and the next begins, and the document is cut there. Nothing is validated here:
-a broken document gives at least one broken piece.
+Spark can split a text file at any separator, so a file is read as fragments that end in a comma. Whether a fragment
+starts inside a string, and at what depth, follows from running totals of quotes and brackets. That shows which commas
+stand between records, and the document is cut at some of those. Nothing is validated here: a broken document gives
+at least one broken part.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.frames import with_computed
+from skillweave.functions.json_text import STRING
 from skillweave.functions.sql import quoted
-from skillweave.storage import files
+from skillweave.operators.joins import lookup_join
 from skillweave.storage.scratch import materialize
 
-# A block is cut at most once, so this is also about the size of a piece.
-FRAGMENTS_PER_BLOCK = 1_024
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+# A block is cut at most once, so this is also about the size of a part.
+FRAGMENTS_PER_BLOCK = 16_384
 
 _ESCAPE = r"\\."
-_STRING = r'"[^"]*+("|\z)'
-_NEXT_RECORD = r"\A\s*,\s*\{"
+_PLAIN_STRING = r'"[^"]*+("|\z)'
+_MEMBER_OPENING = rf"\A{BYTE_ORDER_MARK}?\s*\{{?\s*({STRING}\s*:\s*[\[{{])"
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_IN_FILE = "PARTITION BY piece ORDER BY block"
+_IN_BLOCK = "PARTITION BY piece, block ORDER BY pos"
 
 
-@dataclass(frozen=True)
-class _Envelope:
-    """What encloses the records: their depth, a pattern for the text that opens their array, and how to close it."""
+def read_blocks(fragments: DataFrame) -> DataFrame:
+    """Each ``piece`` as ``text`` in the order of ``block``, byte for byte.
 
-    depth: int
-    opener: str
-    prefix: str
-    suffix: str
+    ``fragments`` are the ``value`` rows of a text reader that splits at commas, with their file's metadata.
+    """
+    # A file split is always read in the same order, so a repeated task numbers its fragments the same way.
+    numbered = fragments.selectExpr(
+        "* EXCEPT (value)", "monotonically_increasing_id() AS place", "value || ',' AS text"
+    )
+    block = F.expr(f"struct(file_block_start, place DIV {FRAGMENTS_PER_BLOCK} AS number) AS block")
+    joined = numbered.groupBy("piece", "file_size", block).agg(F.expr(f"{_joined_by('place')} AS text"))
+    blocks = materialize(_measured(joined).withColumn("size", F.octet_length("text")))
 
-    @classmethod
-    def of(cls, arrays: Sequence[str]) -> "_Envelope":
-        if not arrays:
-            return cls(1, r"\A\s*(\[)\s*\{", "", "]")
-        return cls(2, r'\A\s*\{?[^{]*?(?<!\\)("(?:' + "|".join(arrays) + r')"\s*:\s*\[)\s*\{', "{", "]}")
+    # The reader drops a byte order mark, of three bytes, and the last fragment was given a comma like all others.
+    totals = ["min(block) AS first", "max(block) AS last", "max(file_size) - sum(size) AS missing"]
+    mark = f"if(block = first AND missing >= 2, {quoted(BYTE_ORDER_MARK)}, '')"
+    length = "size - int(block = last AND missing IN (-1, 2))"
+    repaired = F.expr(f"{mark} || string(substr(binary(text), 1, {length}))")
+    ends = blocks.groupBy("piece").agg(*map(F.expr, totals))
+    return lookup_join(blocks, ends, "piece").withColumn("text", repaired).select(*blocks.columns)
 
 
-def split_document(spark: SparkSession, path: str, arrays: Sequence[str] = ()) -> DataFrame:
-    """The file as rows of ``piece`` and ``content`` that hold its records between them, in the order of ``piece``.
+def split_documents(blocks: DataFrame, is_object: bool) -> DataFrame:
+    """Each ``piece`` as documents (``text``) that hold its records between them, in the order of ``part``.
 
-    The document is an object whose records are in the named top-level ``arrays`` or, if none is named, an array.
+    A piece is an array of records, or an object whose members are such arrays.
     """
-    envelope = _Envelope.of(arrays)
-    blocks = materialize(_measured(_read_blocks(spark, path)))
-    # The last fragment was given a closing brace like all others, which the file need not have.
-    surplus = int(files.last_byte(spark, path) != b"}")
-    head = f"left(text, cut - 1) || {quoted(envelope.suffix)}"
-    tail = f"{quoted(envelope.prefix)} || opening || substr(text, cut + 1)"
-    parts = f"if(cut IS NULL, map(number, text), map(number - 1, {head}, number, {tail}))"
+    head, tail = "left(text, cut - 1) || closing", "opening || substr(text, cut + 1)"
+    parts = f"if(cut IS NULL, map(part, text), map(part - 1, {head}, part, {tail}))"
     return (
-        blocks.join(_cuts(blocks, envelope), "block")
-        .withColumn("text", F.expr(f"if(is_last, left(text, length(text) - {surplus}), text)"))
-        .selectExpr("block", f"explode({parts}) AS (number, text)")
-        .groupBy(F.format_string("%s#%012d", F.lit(path), "number").alias("piece"))
-        .agg(F.expr(f"binary({_joined_by('block')}) AS content"))
+        blocks.join(_cuts(blocks, is_object), ["piece", "block"])
+        .selectExpr("piece", "block", f"explode({parts}) AS (part, text)")
+        .groupBy("piece", "part")
+        .agg(F.expr(f"{_joined_by('block')} AS text"))
     )
 
 
@@ -66,21 +69,11 @@ def _joined_by(order: str) -> str:
     return f"array_join(sort_array(collect_list(struct({order}, text))).text, '')"
 
 
-def _read_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """The file's ``text`` in the order of ``block``."""
-    # A file split is always read in the same order, so a repeated task numbers its fragments the same way.
-    fragments = spark.read.text(path, lineSep="}").selectExpr(
-        "_metadata.file_block_start AS split", "monotonically_increasing_id() AS place", "value || '}' AS text"
-    )
-    block = F.expr(f"struct(split, place DIV {FRAGMENTS_PER_BLOCK} AS number) AS block")
-    return fragments.groupBy(block).agg(F.expr(f"{_joined_by('place')} AS text"))
-
-
 def _measured(parts: DataFrame) -> DataFrame:
     """Add how many strings a ``text`` opens or closes, and how much deeper it ends if it starts in or out of one."""
 
     def descent(text: str) -> str:
-        structure = f"regexp_replace({text}, {quoted(_STRING)}, '')"
+        structure = f"regexp_replace({text}, {quoted(_PLAIN_STRING)}, '')"
         return f"length(translate({structure}, ']}}', '')) - length(translate({structure}, '[{{', ''))"
 
     return with_computed(parts, "plain", F.regexp_replace("text", _ESCAPE, "")).selectExpr(
@@ -93,46 +86,45 @@ def _measured(parts: DataFrame) -> DataFrame:
 
 def _with_start_state(parts: DataFrame, window: str, in_string: str = "false", depth: str = "0") -> DataFrame:
     """Add ``in_string`` and ``depth`` at the start of each measured part, given their values at the window's start."""
-    before = f"OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    before = f"OVER ({window} {_EARLIER})"
     flips = f"coalesce(sum(quotes) {before}, 0) % 2 = 1"
     descended = f"coalesce(sum(if(in_string, descent_from_string, descent)) {before}, 0)"
     located = parts.withColumn("in_string", F.expr(f"{in_string} != ({flips})"))
     return located.withColumn("depth", F.expr(f"{depth} + {descended}"))
 
 
-def _cuts(blocks: DataFrame, envelope: _Envelope) -> DataFrame:
-    """Per block: the position ``cut`` of a comma between records, the array's ``opening``, and a piece ``number``.
+def _cuts(blocks: DataFrame, is_object: bool) -> DataFrame:
+    """Per block: the position ``cut`` of a comma between records, and the number of the ``part`` that follows it.
 
-    The windows over the whole file see one row of a few numbers per block.
+    ``closing`` and ``opening`` replace the comma. The windows over a whole file see one short row per block.
     """
-    starts = _with_start_state(blocks.drop("text"), "ORDER BY block").select("block", "in_string", "depth")
-    fragments = blocks.join(starts, "block").select(*starts.columns, F.posexplode(F.split("text", "(?<=})(?!\\z)")))
-    in_block = "PARTITION BY block ORDER BY pos"
-    fragments = _measured(fragments.withColumnRenamed("col", "text")).selectExpr(
-        "* EXCEPT (text)",
-        "length(text) AS size",
-        f"if(text RLIKE {quoted(_NEXT_RECORD)}, instr(text, ','), NULL) AS comma",
-        f"regexp_extract(text, {quoted(envelope.opener)}) AS opens",
+    starts = _with_start_state(blocks.drop("text"), _IN_FILE).select("piece", "block", "in_string", "depth")
+    fragments = F.posexplode(F.split("text", r"(?<=,)(?!\z)")).alias("pos", "text")
+    measured = _measured(blocks.join(starts, ["piece", "block"]).select(*starts.columns, fragments)).select(
+        F.expr("* EXCEPT (text)"),
+        F.length("text").alias("size"),
+        F.col("text").rlike(r"\A\s*[\]}]").alias("closes_at_once"),
+        F.col("text").rlike(r"[\[{]\s*,\z").alias("ends_open"),
+        F.regexp_extract("text", _MEMBER_OPENING, 1).alias("member"),
+    )
+    # Cutting at a comma next to a bracket would hide that it must not be there.
+    has_neighbours = f"NOT (closes_at_once OR lag(ends_open, 1, true) OVER ({_IN_BLOCK}))"
+    located = _with_start_state(measured, _IN_BLOCK, "in_string", "depth").selectExpr(
+        "piece",
+        "block",
+        f"sum(size) OVER ({_IN_BLOCK}) - size AS start",
+        f"NOT in_string AND depth = {1 + is_object} AND {has_neighbours} AS between_records",
+        f"last(if(NOT in_string AND depth <= 1, member, NULL)) IGNORE NULLS OVER ({_IN_BLOCK}) AS member",
+    )
+    per_block = located.groupBy("piece", "block").agg(
+        F.expr("min(struct(start, member)) FILTER (WHERE between_records) AS first"),
+        F.expr("max_by(member, start) AS last_member"),
     )
-    between_records = f"comma IS NOT NULL AND NOT in_string AND depth = {envelope.depth}"
-    outside_records = f"depth <= {envelope.depth} AND NOT ({between_records})"
-    earlier = "OVER (ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    member = f"coalesce(first.member, last(last_member) IGNORE NULLS OVER ({_IN_FILE} {_EARLIER}))"
+    opening = f"'{{' || nullif({member}, '')" if is_object else "'['"
+    closing = "if(endswith(opening, '['), ']}', '}}')" if is_object else "']'"
     return (
-        _with_start_state(fragments, in_block, "in_string", "depth")
-        .selectExpr("*", f"sum(size) OVER ({in_block}) - size AS start")
-        .groupBy("block")
-        .agg(
-            F.expr(f"min(start + comma) FILTER (WHERE {between_records}) AS cut"),
-            F.expr(f"min(start) FILTER (WHERE {outside_records}) AS leaves_at"),
-            F.expr(f"max_by(opens, start) FILTER (WHERE {outside_records}) AS opens"),
-        )
-        .selectExpr("*", f"last(opens) IGNORE NULLS {earlier} AS opening")
-        .withColumn("cut", F.expr("if(opening != '' AND (leaves_at IS NULL OR cut <= leaves_at), cut, NULL)"))
-        .selectExpr(
-            "block",
-            "cut",
-            "opening",
-            "count(cut) OVER (ORDER BY block) AS number",
-            "lead(block) OVER (ORDER BY block) IS NULL AS is_last",
-        )
+        per_block.withColumn("opening", F.expr(opening))
+        .selectExpr("piece", "block", "opening", f"{closing} AS closing", "nvl2(opening, first.start, NULL) AS cut")
+        .withColumn("part", F.expr(f"count(cut) OVER ({_IN_FILE})"))
     )

@@ -1,10 +1,9 @@
 """An edition of the ontology: two JSON arrays of records, each one file or a folder of pieces."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skillweave.functions.json_values import member
-from skillweave.sources.json_documents import parse_document, read_documents, read_metadata
+from skillweave.functions.json_values import keeping_last_of_repeated_keys, member
+from skillweave.sources.json_documents import read_elements, read_metadata
 from skillweave.storage import files
 
 # The publisher's file name for each raw table, and that of the optional metadata file.
@@ -16,14 +15,12 @@ METADATA_FILE = "import_meta.json"
 
 
 def read_ontology_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row per array element: its ``name`` and the whole element as ``payload``.
+    """One row per array element: its ``name`` and the element's own text as ``payload``.
 
     A piece that is not a well-formed array gives one row of nulls, which no import accepts.
     """
-    records = parse_document(F.col("content"), "array<variant>")
-    unreadable = F.expr("array(CAST(NULL AS variant))")
-    elements = read_documents(spark, path).select(F.explode(F.coalesce(records, unreadable)).alias("record"))
-    return elements.selectExpr(f"{member('record', 'name', 'string')} AS name", "to_json(record) AS payload")
+    elements = keeping_last_of_repeated_keys(read_elements(spark, path))
+    return elements.selectExpr(f"{member('try_parse_json(payload)', 'name', 'string')} AS name", "payload")
 
 
 def read_edition(spark: SparkSession, folder: str) -> str | None:

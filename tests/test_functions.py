@@ -55,7 +55,7 @@ def test_calendar_values_are_in_utc():
 def test_only_whole_json_objects_are_parsed():
     good = ["{}", ' {"a": [1, null]}\n']
     bad = ['{"a": 1} x', "{},{}", "{}]", '{"a": "cut', "{'a': 1}", '{"a": NaN}', "[{}]", "null", '"{}"', "", None]
-    texts = frame("text string", [(text,) for text in good + bad])
+    texts = frame("text string", [(text,) for text in [*good, *bad, "{},null]", "{},1]"]])
     assert_same_rows(texts.where(f"{parse_object('text')} IS NOT NULL"), [(text,) for text in good])
 
 

@@ -1,4 +1,4 @@
-"""A JSON file that is cut up gives the same records as one that is read whole. Low limits make small files large."""
+"""A JSON file gives the same records whether it is read whole or cut up. Low limits make small files large."""
 
 import hashlib
 import json
@@ -6,22 +6,31 @@ import random
 
 import pytest
 
+from skillweave.errors import ImportRejected
+from skillweave.model import SKILLS
 from skillweave.sources import json_documents, json_splitting
+from skillweave.sources.curated_files import read_curated
 from skillweave.sources.feed_files import read_feed_elements
 from skillweave.sources.ontology_files import read_ontology_records
 from tests.support import rows_of, setting
 
-MISLEADING_TEXTS = ["}", "},{", '"', '\\"},{"', "\\", "]}", '"data":[{', "é😀", "[[", "\n", ""]
+MISLEADING_TEXTS = ["}", "},{", '"', '\\"},{"', "\\", "]}", '"data":[{', "é😀", "[[", "\n", ",", ""]
 
 
 @pytest.fixture(autouse=True)
 def low_limits(monkeypatch):
     monkeypatch.setattr(json_documents, "LARGE_FILE_BYTES", 0)
-    monkeypatch.setattr(json_splitting, "FRAGMENTS_PER_BLOCK", 7)
+    monkeypatch.setattr(json_splitting, "FRAGMENTS_PER_BLOCK", 9)
     with setting("spark.sql.files.maxPartitionBytes", "1500"):
         yield
 
 
+@pytest.fixture(params=["cut up", "whole"])
+def either_way(request, monkeypatch):
+    if request.param == "whole":
+        monkeypatch.setattr(json_documents, "LARGE_FILE_BYTES", 2**30)
+
+
 def records(seed, count):
     """Records whose strings and nested arrays look like the structure around them."""
     chance = random.Random(seed)
@@ -35,46 +44,89 @@ def records(seed, count):
     return [{"name": f"n{number}", "data": nested(), "text": text()} for number in range(count)]
 
 
+def write_pieces(folder, texts):
+    folder.mkdir()
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 @pytest.mark.parametrize(("indent", "ending"), [(None, ""), (1, "\n")])
-def test_an_export_keeps_all_elements_in_their_arrays_and_order(spark, tmp_path, indent, ending):
+def test_an_export_keeps_all_elements_in_their_arrays_and_order(spark, tmp_path, monkeypatch, indent, ending):
     export = {
-        "note": "a } b",
+        "note": "a } b { c",
         "attributions": records(1, 20),
-        "extra": records(2, 10),
-        "meta": {"a": {}, "data": records(3, 10)},
+        "extra": records(2, 30),
+        "meta": {"a": {}, "data": records(3, 3)},
+        "again": "a { b",
         "data": records(4, 60),
         "last": [{}, {}],
     }
-    file = tmp_path / "export.json"
+    file, parts = tmp_path / "export.json", []
     file.write_text(json.dumps(export, indent=indent, ensure_ascii=False) + ending, encoding="utf-8")
 
-    elements = rows_of(read_feed_elements(spark, str(file)))
-    for name in ("attributions", "data"):
-        assert [json.loads(payload) for _, array, _, payload in elements if array == name] == export[name]
-    assert len({piece for piece, *_ in elements}) > 30
-    digest = hashlib.sha256(file.read_bytes()).hexdigest()
-    assert rows_of(json_documents.fingerprint_files(spark, str(file))) == [(str(file), digest)]
-
-
-def test_an_array_under_a_hidden_name_keeps_all_records(spark, tmp_path):
-    given = {record["name"]: record for record in records(5, 60)}
-    file = tmp_path / "__records.json"
-    file.write_text(json.dumps(list(given.values())), encoding="utf-8-sig")
-    assert {name: json.loads(payload) for name, payload in rows_of(read_ontology_records(spark, str(file)))} == given
-
-
-# Ways in which an export is damaged on purpose.
-@pytest.mark.parametrize(
-    "damage",
-    [
-        lambda text: text[:-1],
-        lambda text: text[: text.index(', {"name": "n20"')],
-        lambda text: text.replace('"n20"', '"n20'),
-        lambda text: text.replace(', {"name": "n20"', ' {"name": "n20"'),
-        lambda text: text + text,
-    ],
-)
-def test_a_damaged_export_gives_an_unreadable_element(spark, tmp_path, damage):
-    file = tmp_path / "export.json"
-    file.write_text(damage(json.dumps({"data": records(6, 40)})))
-    assert (None,) in rows_of(read_feed_elements(spark, str(file)), "payload")
+    def split_and_remember(*arguments):
+        parts.append(json_splitting.split_documents(*arguments))
+        return parts[-1]
+
+    monkeypatch.setattr(json_documents, "split_documents", split_and_remember)
+    elements = [(*place, json.loads(payload)) for *place, payload in rows_of(read_feed_elements(spark, str(file)))]
+    assert elements == [(str(file), name, *one) for name in ("attributions", "data") for one in enumerate(export[name])]
+    sizes = [len(text) for (text,) in rows_of(parts[0], "text")]
+    assert len(sizes) > 30 and max(sizes) < sum(sizes) / 8
+
+
+def test_an_array_under_a_hidden_name_keeps_every_record_as_it_was_written(spark, tmp_path, either_way):
+    texts = {record["name"]: json.dumps(record) for record in records(5, 20)} | {
+        "numbers": '{"name": "numbers",\n "exact": [' + "1234567890" * 5 + ", 1e400, -0.0, 1.10]}",
+        "é": '{"name": "first", "name": "\\u00e9", "x": {"y": 1, "y": 2}}',
+        "deep": '{"name":"deep","x":' + "[" * 990 + "]" * 990 + "}",
+    }
+    file = tmp_path / "__my records.json"
+    file.write_text("[ " + " ,\n".join(texts.values()) + " ]", encoding="utf-8-sig")
+    assert dict(rows_of(read_ontology_records(spark, str(file)))) == texts
+
+
+def test_large_and_small_pieces_of_a_folder_are_read_and_hashed_alike(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_documents, "LARGE_FILE_BYTES", 1_000)
+    exports = {"a b+.json": records(7, 30), "b c+.json": [{"name": "small"}], "c.json": records(8, 30)}
+    texts = {name: json.dumps({"data": data}) for name, data in exports.items()}
+    texts["c.json"] = json_splitting.BYTE_ORDER_MARK + texts["c.json"]
+    folder = write_pieces(tmp_path / "pieces [1]", texts)
+
+    elements = rows_of(read_feed_elements(spark, folder), "piece", "file_position", "payload")
+    expected = [(f"file:{folder}/{name}", *one) for name, data in exports.items() for one in enumerate(data)]
+    assert [(*place, json.loads(payload)) for *place, payload in elements] == expected
+    texts["d.json"] = texts["c.json"] + ","
+    (tmp_path / "pieces [1]" / "d.json").write_bytes(texts["d.json"].encode())
+    digests = [(f"file:{folder}/{name}", hashlib.sha256(text.encode()).hexdigest()) for name, text in texts.items()]
+    assert rows_of(json_documents.fingerprint_files(spark, folder)) == digests
+
+
+def test_a_damaged_export_gives_one_unreadable_element(spark, tmp_path, either_way):
+    # Ways in which an export is damaged on purpose.
+    text = json.dumps({"data": records(6, 25)})
+    damaged = [
+        text[:-1],
+        text[: text.index(', {"name": "n20"')],
+        text.replace('"n20"', '"n20'),
+        text.replace(', {"name": "n20"', ' {"name": "n20"'),
+        text.replace(', {"name": "n20"', ',, {"name": "n20"'),
+        text.replace('{"data"', '{"other"', 1),
+        text + text,
+        text + ",",
+        text + ', "complete": true}',
+        '{"data": [{},]}',
+        '{"data": [,{}]}',
+    ]
+    folder = write_pieces(tmp_path / "pieces", {f"{number}.json": text for number, text in enumerate(damaged)})
+    assert rows_of(read_feed_elements(spark, folder), "array_name", "payload") == [("data", None)] * len(damaged)
+
+
+@pytest.mark.parametrize(("name", "text"), [("_b", "[]"), (".b", "[]"), ("c", ""), ("d._COPYING_", "[")])
+def test_a_piece_that_spark_would_skip_is_refused(spark, tmp_path, name, text):
+    folder = write_pieces(tmp_path / "skills.csv", {"a": "[]", "_SUCCESS": "", ".z.crc": "x", name: text})
+    with pytest.raises(ImportRejected, match=f"1 hidden or empty pieces, such as {name}"):
+        read_ontology_records(spark, folder)
+    with pytest.raises(ImportRejected, match="hidden or empty"):
+        read_curated(spark, str(tmp_path), SKILLS)
