@@ -28,14 +28,14 @@ def stream_skill_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last sighting of each feed skill, kept from snapshot rows that arrive in any order."""
     root = Store.temporary(spark).root
     feed.track_sightings(TableFolder(spark, data_dir).stream("feed_snapshots"), root).awaitTermination()
-    return Store(spark, root)[feed.SIGHTINGS].drop("first_batch_id", "last_batch_id")
+    return feed.SIGHTINGS.read(Store(spark, root)).drop("first_batch_id", "last_batch_id")
 
 
 def stream_tenant_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant's effective choices, kept from overrides that flip, repeat and come late."""
     root = Store.temporary(spark).root
     edits.track_overrides(TableFolder(spark, data_dir).stream("tenant_overrides"), root).awaitTermination()
-    return Store(spark, root)[edits.EFFECTIVE_OVERRIDES]
+    return edits.EFFECTIVE_OVERRIDES.read(Store(spark, root))
 
 
 def stream_capability_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def stream_capability_links(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, store = TableFolder(spark, data_dir), Store.temporary(spark)
     edits.start_links(store, Catalogue.from_raw(folder))
     edits.merge_link_edits(folder.stream("curated_links"), store.root).awaitTermination()
-    return Store(spark, store.root)[edits.LIVE_LINKS]
+    return edits.LIVE_LINKS.read(Store(spark, store.root))
 
 
 def stream_daily_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def stream_daily_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, root = TableFolder(spark, data_dir), Store.temporary(spark).root
     lookup = term_lookup(Catalogue.from_raw(folder))
     mentions.count_daily_demand(folder.stream("skill_mentions"), lookup, root).awaitTermination()
-    return Store(spark, root)[mentions.DAILY_DEMAND]
+    return mentions.DAILY_DEMAND.read(Store(spark, root))
 
 
 def stream_unresolved_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,4 +59,4 @@ def stream_unresolved_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, root = TableFolder(spark, data_dir), Store.temporary(spark).root
     known = served_terms(Catalogue.from_raw(folder))
     mentions.track_unresolved_terms(folder.stream("skill_mentions"), known, root).awaitTermination()
-    return Store(spark, root)[mentions.BACKLOG]
+    return mentions.backlog(Store(spark, root))

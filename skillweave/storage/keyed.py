@@ -9,7 +9,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillweave.frames import empty_frame
 from skillweave.storage import files
 from skillweave.storage.store import Store, TableFiles
 
@@ -33,34 +32,21 @@ class KeyedTable:
         """Write rows that will replace the whole table once they are committed."""
         return self._stage_buckets(rows, self.bucket_count or rows.sparkSession.sparkContext.defaultParallelism)
 
-    def rows_near(self, changes: DataFrame) -> DataFrame:
-        """The stored rows in the buckets of the changed keys, which include all rows with those keys."""
-        current = self.store.files_of(self.name)
-        if current is None:
-            return empty_frame(self.store.spark, dict(changes.dtypes))
-        return self.store.read(self.name, replace(current, folders=self._touched_folders(current, changes)))
-
     def stage_change(self, changes: DataFrame, apply: Callable[[DataFrame], DataFrame]) -> TableFiles:
         """Stage the table with the buckets of the changed keys replaced by ``apply(their stored rows)``."""
         current = self.store.files_of(self.name)
         if current is None or current.bucket_count is None:
-            return self.stage(apply(self.rows_near(changes)))
+            return self.stage(apply(self.store[self.name]))
         touched = self._touched_folders(current, changes)
         stored = self.store.read(self.name, replace(current, folders=touched))
         rewritten = self._stage_buckets(apply(stored), current.bucket_count)
         untouched = sorted(set(current.folders) - set(touched))
         return replace(rewritten, folders=[*untouched, *rewritten.folders])
 
-    def stage_upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> TableFiles:
-        """Stage an upsert in which ``combine`` reduces the stored and the new rows to one row per key."""
-        return self.stage_change(changes, lambda stored: combine(changes.unionByName(stored)))
-
     def _bucket(self, bucket_count: int) -> Column:
         return F.pmod(F.xxhash64(*self.bucket_by), F.lit(bucket_count))
 
     def _touched_folders(self, current: TableFiles, changes: DataFrame) -> Sequence[str]:
-        if current.bucket_count is None:
-            return current.folders
         # At most one row per bucket is collected.
         buckets = changes.select(self._bucket(current.bucket_count)).distinct().collect()
         names = {f"{_BUCKET}={bucket}" for (bucket,) in buckets}

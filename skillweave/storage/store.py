@@ -7,7 +7,7 @@ trace, and nothing is ever overwritten, so a plan may read the table that it is
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -43,6 +43,7 @@ class Store(Mapping[str, DataFrame]):
         self._commit_number = int(last_commit.removesuffix(".json")) if last_commit else 0
         self._tables: dict[str, TableFiles] = {}
         self._progress: dict[str, int] = {}
+        self._followers: list[Callable[[Collection[str]], None]] = []
         if self._commit_number:
             state = json.loads(files.read_text(spark, self._commit_path(self._commit_number)))
             self._tables = {name: TableFiles(**entry) for name, entry in state["tables"].items()}
@@ -77,9 +78,9 @@ class Store(Mapping[str, DataFrame]):
         """The committed state of a table, if it exists."""
         return self._tables.get(name)
 
-    def paths(self, name: str) -> list[str]:
-        """The folders that hold a table's rows, for readers outside this library."""
-        return [f"{self.root}/{name}/{folder}" for folder in self._tables[name].folders]
+    def paths(self, name: str, state: TableFiles | None = None) -> list[str]:
+        """The folders that hold a table's committed rows, or those of another state of it."""
+        return [f"{self.root}/{name}/{folder}" for folder in (state or self._tables[name]).folders]
 
     def unused_paths(self) -> list[str]:
         """The folders of earlier states and of stopped writes, which may be removed when no job is running."""
@@ -100,7 +101,7 @@ class Store(Mapping[str, DataFrame]):
             return empty_frame(self.spark, state.columns)
         base = f"{self.root}/{name}"
         reader = self.spark.read.format(state.file_format).schema(ddl(state.columns)).option("basePath", base)
-        return reader.load([f"{base}/{folder}" for folder in state.folders]).selectExpr(*state.columns)
+        return reader.load(self.paths(name, state)).selectExpr(*state.columns)
 
     def stage(
         self, name: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
@@ -139,6 +140,12 @@ class Store(Mapping[str, DataFrame]):
         if not files.write_new_text(self.spark, self._commit_path(number), json.dumps(content, indent=1)):
             raise ConcurrentCommit(f"{self.root} was changed by another writer; open it again and retry.")
         self._commit_number, self._tables, self._progress = number, tables, progress
+        for follower in self._followers:
+            follower(staged.keys())
+
+    def after_commit(self, follower: Callable[[Collection[str]], None]) -> None:
+        """Call a function with the names of the changed tables after each commit through this object."""
+        self._followers.append(follower)
 
     def publish(self, tables: Mapping[str, DataFrame], recreate: bool = False) -> None:
         """Replace the given tables in full, all at once."""

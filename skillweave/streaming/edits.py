@@ -13,15 +13,20 @@ from skillweave.model import LINKS, VISIBILITY_STATES
 from skillweave.plans.catalogue import Catalogue
 from skillweave.plans.curated import clean_columns, clean_curated
 from skillweave.plans.merge import link_totals
-from skillweave.storage.keyed import KeyedTable
+from skillweave.storage.merged import MergedTable
 from skillweave.storage.store import Store, TableFiles
 from skillweave.streaming.sink import commit_each_batch
 
-EFFECTIVE_OVERRIDES = "effective_overrides"
-UNUSABLE_OVERRIDES = "unusable_overrides"
-LIVE_LINKS = "live_capability_links"
 
-_OVERRIDE_KEY = ["kind", "tenant_id", "entity_id"]
+def _merge_links(links: DataFrame) -> DataFrame:
+    return links.groupBy(*LINKS.key).agg(*link_totals(), F.sum("curated_rows").alias("curated_rows"))
+
+
+EFFECTIVE_OVERRIDES = MergedTable(
+    "effective_overrides", lambda overrides: deciding_overrides(overrides, ["kind", "tenant_id", "entity_id"])
+)
+LIVE_LINKS = MergedTable("live_capability_links", _merge_links)
+UNUSABLE_OVERRIDES = "unusable_overrides"
 
 
 def track_overrides(overrides: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
@@ -33,31 +38,22 @@ def track_overrides(overrides: DataFrame, root: str, interval: str | None = None
     is_usable = has_ids & F.coalesce(F.col("visibility_state").isin(*VISIBILITY_STATES), F.lit(False))
 
     def stage(store: Store, batch: DataFrame) -> dict[str, TableFiles]:
-        table = KeyedTable(store, EFFECTIVE_OVERRIDES, _OVERRIDE_KEY)
-        winners = table.stage_upsert(batch.where(is_usable), lambda rows: deciding_overrides(rows, _OVERRIDE_KEY))
         set_aside = store.stage_append(UNUSABLE_OVERRIDES, batch.where(~is_usable))
-        return {EFFECTIVE_OVERRIDES: winners, UNUSABLE_OVERRIDES: set_aside}
+        return EFFECTIVE_OVERRIDES.stage_upsert(store, batch.where(is_usable)) | {UNUSABLE_OVERRIDES: set_aside}
 
     clean = clean_columns(overrides, dict(overrides.dtypes))
-    return commit_each_batch(clean, root, EFFECTIVE_OVERRIDES, stage, interval)
+    return commit_each_batch(clean, root, EFFECTIVE_OVERRIDES.name, stage, interval)
 
 
 def start_links(store: Store, catalogue: Catalogue) -> None:
     """Fill ``live_capability_links`` from the catalogue's imported sources, unless the table exists."""
-    if LIVE_LINKS not in store:
+    if LIVE_LINKS.log not in store:
         imported = Catalogue([source for name, source in catalogue.sources.items() if name != "curated"])
         links = imported[LINKS.name].withColumn("curated_rows", F.lit(0).cast("bigint"))
-        store.commit({LIVE_LINKS: KeyedTable(store, LIVE_LINKS, LINKS.key).stage(links)})
+        store.publish({LIVE_LINKS.log: links})
 
 
 def merge_link_edits(curated_links: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
     """Merge curated links into ``live_capability_links`` by the rule of a full build, and count them."""
-
-    def combine(links: DataFrame) -> DataFrame:
-        return links.groupBy(*LINKS.key).agg(*link_totals(), F.sum("curated_rows").alias("curated_rows"))
-
-    def stage(store: Store, batch: DataFrame) -> dict[str, TableFiles]:
-        return {LIVE_LINKS: KeyedTable(store, LIVE_LINKS, LINKS.key).stage_upsert(batch, combine)}
-
     edits = clean_curated(curated_links, LINKS).withColumn("curated_rows", F.lit(1).cast("bigint"))
-    return commit_each_batch(edits, root, LIVE_LINKS, stage, interval)
+    return commit_each_batch(edits, root, LIVE_LINKS.name, LIVE_LINKS.stage_upsert, interval)

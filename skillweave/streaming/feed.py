@@ -4,7 +4,9 @@ Every imported version is a commit of its own, and one that the ledger records i
 version does not stop the stream: its violations are added to the table ``feed_rejections``.
 """
 
+import logging
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +17,15 @@ from skillweave.frames import union_all
 from skillweave.functions.times import from_unix_micros
 from skillweave.jobs.feed_import import import_exports
 from skillweave.plans.skill_ids import merge_sightings, sightings
-from skillweave.sources.feed_files import FeedExport, arriving_metadata, exports_in, open_export
-from skillweave.storage.keyed import KeyedTable
-from skillweave.storage.store import Store, TableFiles
+from skillweave.sources.feed_files import FeedExport, arriving_metadata, exports_in, open_export, unreadable_export
+from skillweave.storage.merged import MergedTable
+from skillweave.storage.store import Store
 from skillweave.streaming.sink import commit_each_batch, for_each_batch
 
+logger = logging.getLogger(__name__)
+
 REJECTIONS = "feed_rejections"
-SIGHTINGS = "feed_sightings"
+SIGHTINGS = MergedTable("feed_sightings", merge_sightings)
 
 
 def import_arriving_versions(exports: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
@@ -34,13 +38,21 @@ def watch_inbox(
 ) -> StreamingQuery:
     """Import each export whose metadata file, named ``*meta.json`` and written last, appears below ``inbox``.
 
-    The time of the metadata file is the import time, so a repeated micro-batch gives the same batch ids.
+    The time of the metadata file is the import time, so a repeated micro-batch gives the same batch ids. Unusable
+    metadata and a missing export are rejected like any malformed version, with the metadata file as their label.
     """
 
+    def open_one(path: str, imported_at: datetime) -> FeedExport:
+        try:
+            return open_export(spark, path, imported_at, set_current)
+        except (ImportRejected, FileNotFoundError) as error:
+            logger.warning("%s", error)
+            return unreadable_export(spark, path, imported_at)
+
     def announced(batch: DataFrame) -> list[FeedExport]:
         # One row per version is collected.
         arrivals = sorted(batch.select(F.unix_micros("modificationTime"), "path").collect())
-        return [open_export(spark, path, from_unix_micros(time), set_current) for time, path in arrivals]
+        return [open_one(path, from_unix_micros(time)) for time, path in arrivals]
 
     return _import_each(arriving_metadata(spark, inbox), announced, root, "feed_inbox", interval)
 
@@ -62,8 +74,4 @@ def _import_each(
 
 def track_sightings(snapshots: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
     """Keep each feed skill's first and last sighting in ``feed_sightings``, from snapshot rows in any order."""
-
-    def stage(store: Store, batch: DataFrame) -> dict[str, TableFiles]:
-        return {SIGHTINGS: KeyedTable(store, SIGHTINGS, ["source_id"]).stage_upsert(batch, merge_sightings)}
-
-    return commit_each_batch(sightings(snapshots), root, SIGHTINGS, stage, interval)
+    return commit_each_batch(sightings(snapshots), root, SIGHTINGS.name, SIGHTINGS.stage_upsert, interval)

@@ -5,7 +5,7 @@ A repeated delivery may come at any time, so the ids seen are kept in Spark's st
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,15 +13,26 @@ from skillweave.analysis.mentions import with_skills
 from skillweave.functions.text import fold
 from skillweave.functions.times import utc_date
 from skillweave.operators.joins import lookup_join
-from skillweave.storage.keyed import KeyedTable
-from skillweave.storage.scratch import cached, materialize
+from skillweave.storage.merged import MergedTable
+from skillweave.storage.scratch import materialize
 from skillweave.storage.store import Store, TableFiles
 from skillweave.streaming.sink import commit_each_batch
 
-DAILY_DEMAND = "daily_skill_demand"
+_DEMAND_KEY, _DEMAND_COUNTS = ["observed_date", "skill_id"], ["vacancy_mentions", "person_mentions"]
+_USE_TOTALS = {"mention_count": F.sum, "first_received_at": F.min, "last_received_at": F.max}
+
+
+def _add_up_demand(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_DEMAND_KEY).agg(*(F.sum(count).alias(count) for count in _DEMAND_COUNTS))
+
+
+def _use_totals() -> list[Column]:
+    return [total(column).alias(column) for column, total in _USE_TOTALS.items()]
+
+
+DAILY_DEMAND = MergedTable("daily_skill_demand", _add_up_demand)
+UNRESOLVED_USES = MergedTable("unresolved_uses", lambda uses: uses.groupBy("term", "tenant_id").agg(*_use_totals()))
 UNTIMELY_MENTIONS = "untimely_mentions"
-BACKLOG = "unresolved_terms"
-BACKLOG_TENANTS = "unresolved_term_tenants"
 
 
 def count_daily_demand(
@@ -36,61 +47,40 @@ def count_daily_demand(
     A mention that is undated, or was received more than ``max_delay`` after it was typed, is set aside in
     ``untimely_mentions``. That depends on its own columns alone, never on when the stream happens to see it.
     """
-    key, counts = ["observed_date", "skill_id"], ["vacancy_mentions", "person_mentions"]
     delay = F.unix_micros("received_at") - F.unix_micros("observed_at")
     is_timely = F.coalesce(delay <= max_delay // timedelta(microseconds=1), F.lit(False))
     by_vacancy = (F.col("profile_kind") == "vacancy").cast("bigint")
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(*(F.sum(count).alias(count) for count in counts))
-
     def stage(store: Store, batch: DataFrame) -> dict[str, TableFiles]:
         set_aside = store.stage_append(UNTIMELY_MENTIONS, batch.where(~is_timely))
         resolved = with_skills(batch.where(is_timely), lookup)
-        additions = resolved.select(utc_date("observed_at"), "skill_id", by_vacancy, 1 - by_vacancy).toDF(*key, *counts)
-        # A micro-batch covers few days, so buckets by day leave the older history untouched.
-        demand = KeyedTable(store, DAILY_DEMAND, ["observed_date"]).stage_upsert(additions, add_up)
-        return {DAILY_DEMAND: demand, UNTIMELY_MENTIONS: set_aside}
+        counts = resolved.select(utc_date("observed_at"), "skill_id", by_vacancy, 1 - by_vacancy)
+        demand = DAILY_DEMAND.stage_upsert(store, counts.toDF(*_DEMAND_KEY, *_DEMAND_COUNTS))
+        return demand | {UNTIMELY_MENTIONS: set_aside}
 
-    return commit_each_batch(mentions.dropDuplicates(["mention_id"]), root, DAILY_DEMAND, stage, interval)
+    return commit_each_batch(mentions.dropDuplicates(["mention_id"]), root, DAILY_DEMAND.name, stage, interval)
 
 
 def track_unresolved_terms(
     mentions: DataFrame, known_terms: DataFrame, root: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the terms that no synonym resolves in ``unresolved_terms``, with exact counts of mentions and tenants.
-
-    The tenants that have been counted for each term are remembered in ``unresolved_term_tenants``.
-    """
-    known, use = materialize(known_terms.select("term").distinct()), ["term", "tenant_id"]
-    totals = [
-        F.count("*").alias("mention_count"),
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
-    ]
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("term").agg(
-            F.sum("mention_count").alias("mention_count"),
-            F.sum("tenant_count").alias("tenant_count"),
-            F.min("first_received_at").alias("first_received_at"),
-            F.max("last_received_at").alias("last_received_at"),
-        )
+    """Keep in ``unresolved_uses`` how often and when each tenant has typed each term that no synonym resolves."""
+    known = materialize(known_terms.select("term").distinct())
 
     def stage(store: Store, batch: DataFrame) -> dict[str, TableFiles]:
         unresolved = lookup_join(batch, known, "term", "left_anti")
-        with cached(unresolved.groupBy(*use).agg(*totals)) as uses:
-            tenants = KeyedTable(store, BACKLOG_TENANTS, use)
-            counted = tenants.rows_near(uses.select(*use)).withColumn("tenant_count", F.lit(0).cast("bigint"))
-            additions = uses.join(counted, use, "left").fillna(1, "tenant_count").drop("tenant_id")
-            return {
-                BACKLOG: KeyedTable(store, BACKLOG, ["term"]).stage_upsert(additions, add_up),
-                BACKLOG_TENANTS: tenants.stage_upsert(uses.select(*use), DataFrame.distinct),
-            }
+        uses = unresolved.selectExpr("term", "tenant_id", "1L", "received_at", "received_at")
+        return UNRESOLVED_USES.stage_upsert(store, uses.toDF("term", "tenant_id", *_USE_TOTALS))
 
     terms = (
         mentions.withColumns({"term": fold("raw_text"), "tenant_id": fold("tenant_id")})
-        .select("mention_id", *use, "received_at")
+        .select("mention_id", "term", "tenant_id", "received_at")
         .where("term != ''")
     )
-    return commit_each_batch(terms.dropDuplicates(["mention_id"]), root, BACKLOG, stage, interval)
+    return commit_each_batch(terms.dropDuplicates(["mention_id"]), root, UNRESOLVED_USES.name, stage, interval)
+
+
+def backlog(store: Store) -> DataFrame:
+    """One row per unresolved term, with exact counts of its mentions and of the tenants that typed it."""
+    mention_count, *times = _use_totals()
+    return UNRESOLVED_USES.read(store).groupBy("term").agg(mention_count, F.count("*").alias("tenant_count"), *times)

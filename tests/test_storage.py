@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from skillweave.errors import ConcurrentCommit, MissingTable, SchemaChanged
+from skillweave.operators.components import connected_components
+from skillweave.operators.paths import transitive_closure
 from skillweave.storage.keyed import KeyedTable
-from skillweave.storage.scratch import CHECKPOINT_SETTING, materialize_counted
+from skillweave.storage.merged import MergedTable
+from skillweave.storage.scratch import CHECKPOINT_SETTING, materialize, materialize_counted, release
 from skillweave.storage.store import Store
 from tests.support import frame, rows_of, setting
 
@@ -68,20 +71,43 @@ def test_columns_change_only_when_a_table_is_recreated(store):
     assert rows_of(store["a"]) == [(1,)]
 
 
-def test_an_upsert_rewrites_only_the_touched_buckets(store):
+def add_up(rows):
+    return rows.groupBy("key").agg(F.sum("total").alias("total"))
+
+
+def test_a_keyed_change_rewrites_only_the_touched_buckets(store):
     schema, table = "key string, total bigint", KeyedTable(store, "totals", ["key"], bucket_count=6)
     before = {f"k{number}": 1 for number in range(60)} | {None: 1}
     store.commit({"totals": table.stage(frame(schema, before.items()))})
-    folders = set(store.paths("totals"))
-
-    def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("total").alias("total"))
+    folders, changes = set(store.paths("totals")), frame(schema, [(None, 2), ("new", 5)])
 
-    store.commit({"totals": table.stage_upsert(frame(schema, [(None, 2), ("new", 5)]), add_up)})
+    store.commit({"totals": table.stage_change(changes, lambda stored: add_up(stored.union(changes)))})
     assert dict(rows_of(store["totals"])) == before | {None: 3, "new": 5}
     assert len(folders & set(store.paths("totals"))) >= 4
 
 
+def test_small_upserts_into_a_large_table_write_about_their_own_size(spark, store):
+    table = MergedTable("totals", add_up)
+    for start, end in [(0, 100_000), *((start, start + 20) for start in range(0, 120, 10))]:
+        store.commit(table.stage_upsert(store, spark.range(start, end).selectExpr("id AS key", "1L AS total")))
+        assert len(store.paths(table.log)) <= 4
+    assert rows_of(table.read(store).groupBy("total").count()) == [(1, 99_870), (2, 20), (3, 110)]
+    assert spark.read.parquet(f"{store.root}/{table.log}").count() - 100_000 < 5 * 12 * 20
+
+
+def test_a_loop_keeps_only_the_passes_that_it_still_needs(spark, tmp_path):
+    chain = spark.range(40).selectExpr("id AS src", "id + 1 AS dst", "1 AS strength")
+    with setting(CHECKPOINT_SETTING, str(tmp_path)):
+        assert (transitive_closure(chain).count(), connected_components(chain).count()) == (820, 41)
+    assert len(list(tmp_path.glob("*/table-*"))) == 3
+
+
+def test_only_scratch_tables_are_released(store):
+    store.publish({"a": numbers(1)})
+    release(stored := store["a"], scratch := materialize(stored), scratch)
+    assert rows_of(stored) == [(1,)] and not Path(scratch.inputFiles()[0].removeprefix("file:")).exists()
+
+
 def test_scratch_tables_lie_in_the_configured_folder(tmp_path):
     with setting(CHECKPOINT_SETTING, str(tmp_path)):
         stored, count = materialize_counted(numbers(1, 2, 3), F.col("value") > 1)

@@ -55,7 +55,7 @@ def test_overrides_keep_the_latest_choice(run_interrupted):
     tables = run_interrupted(
         "tenant_overrides", edits.track_overrides, first, [*second, ("skill", "t", "a", "odd", day(9))]
     )
-    assert rows_of(tables[edits.EFFECTIVE_OVERRIDES]) == [
+    assert rows_of(edits.EFFECTIVE_OVERRIDES.read(tables)) == [
         ("skill", "t", "a", "enabled", day(5), "Ann"),
         ("skill", "t", "b", "hidden", day(5), None),
     ]
@@ -67,7 +67,7 @@ def test_link_edits_merge_into_the_imported_links(run_interrupted, store):
     edits.start_links(store, Catalogue.from_raw(imported))
     first, second = [link("C", "a", "0.2", "Editor"), link(None, "a", None)], [link(None, "A ", "0.4")] * 2
     tables = run_interrupted("curated_links", edits.merge_link_edits, first, second)
-    assert rows_of(tables[edits.LIVE_LINKS]) == [
+    assert rows_of(edits.LIVE_LINKS.read(tables)) == [
         ("c", "a", 1, "editor", 1),
         ("c", "b", 1, "feed", 0),
         (None, "a", Decimal("0.4"), "manual", 3),
@@ -79,7 +79,7 @@ def test_a_late_snapshot_row_moves_the_first_sighting_back(run_interrupted):
         feed_row("a", f"b{number}", name=f"N{number}", imported_at=day(number)) for number in (1, 2, 3)
     )
     tables = run_interrupted("feed_snapshots", feed.track_sightings, [late], [middle, early])
-    assert rows_of(tables[feed.SIGHTINGS]) == [("F-a", "a", day(1), day(3), "N1", "N3", 3, "b1", "b3")]
+    assert rows_of(feed.SIGHTINGS.read(tables)) == [("F-a", "a", day(1), day(3), "N1", "N3", 3, "b1", "b3")]
 
 
 def test_arriving_versions_are_imported_once_and_rejections_reported(run_interrupted):
@@ -119,6 +119,22 @@ def test_an_inbox_of_export_files_is_imported_in_order_of_arrival(spark, store,
     ]
 
 
+def test_unusable_metadata_and_a_missing_export_do_not_stop_the_inbox(spark, store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    # Metadata files that are broken on purpose.
+    broken = ['{"version": "v1"}', '{"version": "v2", "filename": "absent.json"}', '{"version": 3, "filename": 3}', "{"]
+    for number, text in enumerate(broken):
+        (inbox / f"{number}.meta.json").write_text(text)
+    write_export(inbox, "good", export_of(A="Foo"))
+    for _ in range(2):
+        feed.watch_inbox(spark, str(inbox), store.root).awaitTermination()
+
+    tables = Store(spark, store.root)
+    assert rows_of(tables["feed_batches"], "version_label", "is_current") == [("good", True)]
+    assert rows_of(tables[feed.REJECTIONS], "piece") == [(f"file:{inbox}/{number}.meta.json",) for number in range(4)]
+
+
 def test_daily_demand_counts_each_timely_mention_once(run_interrupted):
     lookup = frame("term string, skill_id string", [("orb", "orb")])
     typed = day(1, hour=23)
@@ -134,7 +150,7 @@ def test_daily_demand_counts_each_timely_mention_once(run_interrupted):
         return mentions.count_daily_demand(stream, lookup, root)
 
     tables = run_interrupted("skill_mentions", start, first * 2, first + second)
-    assert rows_of(tables[mentions.DAILY_DEMAND]) == [(date(2025, 1, 1), "orb", 1, 1)]
+    assert rows_of(mentions.DAILY_DEMAND.read(tables)) == [(date(2025, 1, 1), "orb", 1, 1)]
     assert rows_of(tables[mentions.UNTIMELY_MENTIONS], "mention_id") == [(2,), (4,)]
 
 
@@ -150,4 +166,4 @@ def test_the_backlog_counts_distinct_mentions_and_tenants(run_interrupted):
     ]
     second = [first[0], mention(2, " north", "new "), mention(3, "south", "NEW")]
     tables = run_interrupted("skill_mentions", start, first, second)
-    assert rows_of(tables[mentions.BACKLOG]) == [("new", 3, 2, day(2), day(5))]
+    assert rows_of(mentions.backlog(tables)) == [("new", 3, 2, day(2), day(5))]
