@@ -13,6 +13,10 @@ SEPARATORS = r"\P{Alnum}+"
 # The id base of a name that has no ASCII letter or digit.
 UNNAMED = "unnamed"
 
+# Chinese and Japanese put no spaces between words, so each of their characters counts as one.
+_UNSPACED = r"\p{IsIdeographic}\p{InHiragana}\p{InKatakana}"
+_WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+(?:\+\+|#)?|[{_UNSPACED}]"
+
 _DIGEST_LENGTH = 64
 
 
@@ -48,6 +52,11 @@ def tokens(text: str) -> Column:
     return F.array_remove(F.split(slug(text), "-"), "")
 
 
+def words_in(text: str) -> Column:
+    """The lower-case words of a text in any script, in order. ``C++`` and ``C#`` keep their signs."""
+    return F.regexp_extract_all(F.lower(F.expr(text)), F.lit(_WORD), 0)
+
+
 def word_runs(words: Column, length: int) -> Column:
     """The distinct runs of ``length`` consecutive words; null if there are fewer words than that."""
     starts = F.sequence(F.lit(1), F.size(words) - (length - 1))

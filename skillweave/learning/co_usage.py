@@ -4,39 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.analysis.profiles import PROFILE
-from skillweave.functions.numbers import ceil_div
-from skillweave.operators.joins import lookup_join
-from skillweave.storage.scratch import materialize, materialize_all
-
-# A profile with more skills than this is dealt into baskets of about this size.
-BASKET_SIZE = 24
+from skillweave.operators.joins import lookup_join, tiled_join
+from skillweave.storage.scratch import materialize, release
 
 
 def skill_neighbours(stated: DataFrame, min_similarity: float = 0.1, min_together: int = 2) -> DataFrame:
     """All skills that are held together more than by chance, both ways, with the cosine ``similarity``.
 
-    ``stated`` has one row per profile and skill, and is cheap to read again. Skills are counted together
-    within baskets. So every row contributes, the work is linear, and a profile that lists hundreds of skills,
-    which says little about any two of them, weighs no more per skill than an ordinary one.
+    ``stated`` has one row per profile and skill, and is cheap to read again. Every pair in every profile is
+    counted; those of a very large profile are spread over many tasks.
     """
-    sizes, holders = materialize_all(
-        stated.groupBy(*PROFILE).count().where(F.col("count") > BASKET_SIZE),
-        stated.groupBy("skill_id").agg(F.count("*").alias("holders")),
-    )
-    basket_count = ceil_div(F.coalesce("count", F.lit(1)), BASKET_SIZE)
-    baskets = (
-        lookup_join(stated.join(holders, "skill_id"), sizes, PROFILE, "left")
-        .groupBy(*PROFILE, F.pmod(F.xxhash64(*PROFILE, "skill_id"), basket_count))
-        .agg(F.collect_list(F.struct("skill_id", "holders")).alias("skills"))
-    )
+    holders = stated.groupBy("skill_id").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_together)
+    held = materialize(lookup_join(stated.select(*PROFILE, "skill_id"), holders, "skill_id"))
+    others = held.withColumnsRenamed({"skill_id": "neighbour_id", "holders": "neighbour_holders"})
     pairs = (
-        baskets.select(F.explode("skills").alias("one"), "skills")
-        .select("one", F.inline("skills"))
-        .selectExpr("one.skill_id", "skill_id AS neighbour_id", "sqrt(double(one.holders) * holders) AS norm")
-        .where("skill_id != neighbour_id")
-        .groupBy("skill_id", "neighbour_id", "norm")
+        tiled_join(held, others, PROFILE)
+        .where("skill_id < neighbour_id")
+        .groupBy("skill_id", "neighbour_id", F.expr("sqrt(double(holders) * neighbour_holders) AS norm"))
         .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= min_together)
-        .selectExpr("skill_id", "neighbour_id", "together / norm AS similarity")
+        .withColumn("similarity", F.col("together") / F.col("norm"))
+        .where((F.col("together") >= min_together) & (F.col("similarity") >= min_similarity))
     )
-    return materialize(pairs.where(F.col("similarity") >= min_similarity))
+    both_ways = "stack(2, skill_id, neighbour_id, neighbour_id, skill_id) AS (skill_id, neighbour_id)"
+    neighbours = materialize(pairs.selectExpr(both_ways, "similarity"))
+    release(held)
+    return neighbours

@@ -12,7 +12,7 @@ from skillweave.analysis.implications import live_edges
 from skillweave.analysis.profiles import PROFILE
 from skillweave.frames import Tables
 from skillweave.functions.numbers import rounded_ratio, to_millionths
-from skillweave.functions.text import tokens, word_overlap
+from skillweave.functions.text import word_overlap, words_in
 from skillweave.learning.co_usage import skill_neighbours
 from skillweave.operators.communities import propagate_labels
 from skillweave.operators.joins import lookup_join
@@ -37,7 +37,7 @@ def discover_capabilities(
     is the strength of its ties relative to the core's. Groups whose Jaccard similarity to an existing capability
     reaches ``max_overlap`` are not new and are left out; the others name the closest one.
     """
-    words = F.array_distinct(tokens("description")).alias("words")
+    words = F.array_distinct(words_in("description")).alias("words")
     skills, stated, implications, links = materialize_all(
         served(serving[model.SKILLS.name]).select("skill_id", "name", words),
         stated.select(*PROFILE, "skill_id"),

@@ -1,8 +1,9 @@
-"""Learning from curators' redirects what duplicate skills look like, and proposing more redirects.
+"""Learning from curators' decisions what duplicate skills look like, and proposing more redirects.
 
-Candidates are skills with nearly the same name or a common synonym. Those that a ``duplicate`` redirect joins
-are positive examples. The rest are unlabelled rather than negative, so a logistic regression learns to tell the
-two apart and its output is scaled by its mean on the positives (Elkan and Noto, KDD 2008).
+Candidates are all pairs of skills with nearly the same name or a common synonym. A logistic regression learns to tell
+the pairs that a ``duplicate`` redirect joins from those that curators judged to be different. Where there are no
+such judgements, the other candidates stand in. They are unlabelled rather than negative, so the output is then scaled
+by its mean on the positives (Elkan and Noto, KDD 2008).
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,14 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillweave import model
-from skillweave.analysis.duplicate_skills import PAIR, redirect_pairs, synonym_edges
+from skillweave.analysis.duplicate_skills import PAIR, near_duplicate_names, redirect_pairs
 from skillweave.analysis.vocabulary import folded_synonyms
-from skillweave.concurrency import run_together
+from skillweave.concurrency import map_together, run_together
 from skillweave.frames import Tables, literal_frame, union_all
-from skillweave.functions.text import fold, tokens, word_overlap
+from skillweave.functions.text import fold, word_overlap, words_in
 from skillweave.learning.metrics import report, separation
-from skillweave.operators.edit_distance import edit_distance_self_join
-from skillweave.operators.joins import lookup_join
+from skillweave.operators.joins import lookup_join, tiled_join
 from skillweave.operators.ranking import first_per_key
 from skillweave.plans.merge import STATE_RANK
 from skillweave.storage.scratch import materialize, materialize_all, materialize_measured
@@ -26,40 +26,43 @@ from skillweave.storage.store import Store
 
 MODEL = "duplicate_model"
 
+# Two names are near if they differ by one edit for so many characters of the longer, and by two edits at most.
+_CHARACTERS_PER_EDIT = 3
 _MAX_NAME_EDITS = 2
-# Shorter names are within two edits of too much that is unrelated.
-_MIN_NAME_LENGTH = 6
-# A skill's synonyms and capabilities are each summed up in a MinHash signature of this length.
-_SIGNATURE_LENGTH = 12
 # One pair in this many is kept out of training, to measure the model on.
 _FOLDS = 4
 # Names that differ in a number are often two versions of one product rather than two spellings.
 _NUMBERS = "regexp_extract_all({}, '[0-9]+', 0)"
 
 
-def propose_redirects(serving: Tables, store: Store, min_score: float = 0.5) -> DataFrame:
+def propose_redirects(
+    serving: Tables, store: Store, judged_distinct: DataFrame | None = None, min_score: float = 0.5
+) -> DataFrame:
     """New ``duplicate`` redirects, at most one per skill, each with its ``score`` and the evidence behind it.
 
-    A proposal leads to the better established skill and involves no retired one, so accepting all of them makes
-    no loop. The store receives the model's coefficients, and how well it separates held-out pairs. Without both
-    positive and unlabelled examples there is nothing to learn, and there are no proposals.
+    ``judged_distinct`` lists the pairs (``skill_id``, ``other_skill_id``) that curators have found to be different.
+    None of them is proposed. A proposal leads to the better established skill and involves no retired one, so accepting
+    all of them makes no loop. The store receives the model's coefficients, and how well it separates held-out pairs.
+    Without examples on both sides there is nothing to learn, and there are no proposals.
     """
-    skills, synonyms, links, redirects = materialize_all(
+    skills, terms, links, redirects = materialize_all(
         _skill_facts(serving[model.SKILLS.name]),
-        serving[model.SYNONYMS.name],
-        serving[model.LINKS.name].select(*model.LINKS.key).dropna(),
+        folded_synonyms(serving[model.SYNONYMS.name]).select("skill_id", "term").dropna().distinct(),
+        serving[model.LINKS.name].select("skill_id", "capability_id").dropna(),
         serving[model.REDIRECTS.name],
     )
-    pairs, facts = run_together(lambda: _candidate_pairs(skills, synonyms), lambda: _all_facts(skills, synonyms, links))
+    pairs = materialize(_with_decisions(_candidate_pairs(skills, terms, redirects), redirects, judged_distinct))
     examples, counts = materialize_measured(
-        _examples(pairs, facts, redirects),
-        positive=F.count_if(F.expr("is_training AND label = 1")),
-        unlabelled=F.count_if(F.expr("is_training AND label = 0")),
+        _examples(pairs, skills, terms, links),
+        **{kind: F.count_if(F.expr(f"is_training AND kind = '{kind}'")) for kind in ("duplicate", "distinct", "open")},
     )
-    score = _fit(examples, store) if all(counts.values()) else F.lit(None).cast("double")
+    score = F.lit(None).cast("double")
+    if counts["duplicate"] and (counts["distinct"] or counts["open"]):
+        score = _fit(examples, store, against="distinct" if counts["distinct"] else "open")
 
     retired = redirects.where("to_skill_id IS NOT NULL").select("from_skill_id").distinct()
-    proposals = examples.withColumns({"reason": F.lit("duplicate"), "score": score}).where(F.col("score") >= min_score)
+    scored = examples.where("kind = 'open'").withColumns({"reason": F.lit("duplicate"), "score": score})
+    proposals = scored.where(F.col("score") >= min_score)
     for end in ("to_skill_id", "from_skill_id"):
         proposals = lookup_join(proposals, retired.toDF(end), end, "left_anti")
     proposals = proposals.select("from_skill_id", "to_skill_id", "reason", "score", "evidence.*")
@@ -71,77 +74,99 @@ def _skill_facts(skills: DataFrame) -> DataFrame:
     standing = F.expr(f"struct({STATE_RANK} AS state, length(skill_id) AS length, skill_id)")
     return skills.where("skill_id != ''").select(
         "skill_id",
-        fold("name").alias("text"),
-        F.array_distinct(tokens("description")).alias("words"),
+        fold("name").alias("name"),
+        F.array_distinct(words_in("description")).alias("words"),
         standing.alias("standing"),
     )
 
 
-def _candidate_pairs(skills: DataFrame, synonyms: DataFrame) -> DataFrame:
-    """Skills with one name are paired with the best established of them, which stands for them all."""
+def _candidate_pairs(skills: DataFrame, terms: DataFrame, redirects: DataFrame) -> DataFrame:
+    """All pairs with near or equal names or a common synonym, some of them several times."""
 
-    def by_name() -> DataFrame:
-        named = skills.where("text != ''")
-        leaders = materialize(named.groupBy("text").agg(F.min("standing")["skill_id"].alias("dst")))
-        namesakes = named.join(leaders, "text").selectExpr("skill_id AS src", "dst")
-        long_names = leaders.where(F.length("text") >= _MIN_NAME_LENGTH).select("text")
-        near = edit_distance_self_join(long_names, _MAX_NAME_EDITS)
-        neighbours = near.join(leaders, "text").join(leaders.toDF("other", "src"), "other")
-        return namesakes.union(neighbours.select("src", "dst"))
+    def by_name(edits: int) -> DataFrame:
+        """The pairs whose longer name allows this many edits; the first search also takes the shortest namesakes."""
+        allowed = F.least(F.floor(F.length("name") / _CHARACTERS_PER_EDIT), F.lit(_MAX_NAME_EDITS))
+        shortest = 1 if edits == 1 else edits * (_CHARACTERS_PER_EDIT - 1)
+        near = near_duplicate_names(skills.where(allowed <= edits), redirects, edits, shortest)
+        return near.where(f"edit_distance * {_CHARACTERS_PER_EDIT} <= greatest(length(name_a), length(name_b))")
 
-    edges = union_all(run_together(by_name, lambda: synonym_edges(skills, synonyms)))
-    return edges.where("src != dst").select(F.least("src", "dst"), F.greatest("src", "dst")).toDF(*PAIR).distinct()
-
-
-def _all_facts(skills: DataFrame, synonyms: DataFrame, links: DataFrame) -> DataFrame:
-    """Each skill's id, and a struct of all that it is compared on."""
-    return materialize(
-        skills.join(_signatures(folded_synonyms(synonyms), "term", "synonyms"), "skill_id", "left")
-        .join(_signatures(links, "capability_id", "capabilities"), "skill_id", "left")
-        .selectExpr("skill_id", "struct(*) AS facts")
+    named, synonymous = run_together(
+        lambda: map_together(by_name, range(1, _MAX_NAME_EDITS + 1)),
+        lambda: tiled_join(*(terms.toDF(end, "term") for end in PAIR), ["term"]).where("skill_a_id < skill_b_id"),
     )
+    return union_all(found.select(*PAIR) for found in [*named, synonymous])
 
 
-def _signatures(rows: DataFrame, member: str, name: str) -> DataFrame:
-    minima = (F.min(F.xxhash64(F.lit(seed), member)) for seed in range(_SIGNATURE_LENGTH))
-    return rows.groupBy("skill_id").agg(F.array(*minima).alias(name))
+def _with_decisions(candidates: DataFrame, redirects: DataFrame, judged_distinct: DataFrame | None) -> DataFrame:
+    """Each candidate or judged pair once. Its ``kind`` is ``duplicate``, ``distinct`` or ``open``.
 
+    Pairs that are redirected for another reason, or that curators have decided both ways, are left out.
+    """
+    signs = {
+        "open": candidates,
+        "duplicate": redirect_pairs(redirects.where("reason = 'duplicate'")),
+        "redirected": redirect_pairs(redirects),
+    }
+    if judged_distinct is not None:
+        ends = judged_distinct.select(fold("skill_id"), fold("other_skill_id"))
+        signs["distinct"] = redirect_pairs(ends.toDF("from_skill_id", "to_skill_id"))
+    kind = """CASE WHEN any(sign = 'distinct') THEN if(any(sign = 'redirected'), NULL, 'distinct')
+                   WHEN NOT any(sign = 'open') THEN NULL
+                   WHEN any(sign = 'duplicate') THEN 'duplicate'
+                   WHEN NOT any(sign = 'redirected') THEN 'open' END AS kind"""
+    signed = union_all(pairs.withColumn("sign", F.lit(sign)) for sign, pairs in signs.items())
+    return signed.groupBy(*PAIR).agg(F.expr(kind)).where("kind IS NOT NULL")
+
+
+def _overlaps(pairs: DataFrame, members: DataFrame, name: str) -> DataFrame:
+    """The Jaccard similarity of the pairs that share any of ``members``, which holds distinct skills and members."""
+    sizes = members.groupBy("skill_id").count()
+    shared = (
+        tiled_join(pairs.select(*PAIR), members.toDF("skill_a_id", "member"), ["skill_a_id"])
+        .join(members.toDF("skill_b_id", "member"), ["skill_b_id", "member"], "left_semi")
+        .groupBy(*PAIR)
+        .agg(F.count("*").alias("shared"))
+    )
+    for end, size in zip(PAIR, ("size_a", "size_b"), strict=True):
+        shared = lookup_join(shared, sizes.toDF(end, size), end)
+    return materialize(shared.selectExpr(*PAIR, f"shared / (size_a + size_b - shared) AS {name}"))
 
-def _examples(pairs: DataFrame, facts: DataFrame, redirects: DataFrame) -> DataFrame:
-    """The pairs with their ``evidence`` and ``label``, which is null if they are redirected for another reason."""
-
-    def estimated_overlap(signature: str) -> Column:
-        return F.array_size(F.array_intersect(f"a.{signature}", f"b.{signature}")) / _SIGNATURE_LENGTH
 
-    longer_name = F.greatest(F.length("a.text"), F.length("b.text"))
+def _examples(pairs: DataFrame, skills: DataFrame, terms: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs of known skills, directed towards the better established one, with their ``evidence``."""
+    synonym_overlaps, link_overlaps = run_together(
+        lambda: _overlaps(pairs, terms, "synonym_overlap"), lambda: _overlaps(pairs, links, "link_overlap")
+    )
+    longer_name = F.greatest(F.length("a.name"), F.length("b.name"))
     evidence = {
-        "name_similarity": 1 - F.try_divide(F.levenshtein("a.text", "b.text"), longer_name),
-        "same_name": F.expr("double(a.text = b.text)"),
-        "same_numbers": F.expr(f"double({_NUMBERS.format('a.text')} = {_NUMBERS.format('b.text')})"),
-        "name_word_overlap": word_overlap(tokens("a.text"), tokens("b.text")),
-        "synonym_overlap": estimated_overlap("synonyms"),
+        "name_similarity": 1 - F.try_divide(F.levenshtein("a.name", "b.name"), longer_name),
+        "same_name": F.expr("double(a.name = b.name)"),
+        "same_numbers": F.expr(f"double({_NUMBERS.format('a.name')} = {_NUMBERS.format('b.name')})"),
+        "name_word_overlap": word_overlap(words_in("a.name"), words_in("b.name")),
+        "synonym_overlap": F.col("synonym_overlap"),
         "description_overlap": word_overlap("a.words", "b.words"),
-        "link_overlap": estimated_overlap("capabilities"),
+        "link_overlap": F.col("link_overlap"),
     }
-    duplicates = redirect_pairs(redirects.where("reason = 'duplicate'")).withColumn("is_duplicate", F.lit(True))
+    facts = skills.selectExpr("skill_id", "struct(*)")
     return (
-        pairs.join(duplicates, PAIR, "left")
-        .join(redirect_pairs(redirects).withColumn("is_redirected", F.lit(True)), PAIR, "left")
+        pairs.join(synonym_overlaps, PAIR, "left")
+        .join(link_overlaps, PAIR, "left")
         .join(facts.toDF("skill_a_id", "a"), "skill_a_id")
         .join(facts.toDF("skill_b_id", "b"), "skill_b_id")
         .select(
             F.greatest("a.standing", "b.standing")["skill_id"].alias("from_skill_id"),
             F.least("a.standing", "b.standing")["skill_id"].alias("to_skill_id"),
             F.struct(*(F.zeroifnull(value).alias(name) for name, value in evidence.items())).alias("evidence"),
-            F.expr("CASE WHEN is_duplicate THEN 1D WHEN is_redirected IS NULL THEN 0D END").alias("label"),
+            "kind",
             (F.pmod(F.xxhash64(*PAIR), _FOLDS) > 0).alias("is_training"),
         )
     )
 
 
-def _fit(examples: DataFrame, store: Store) -> Column:
-    """Train, save and measure the model, and return its score as an expression on an example."""
-    labelled = examples.where("label IS NOT NULL")
+def _fit(examples: DataFrame, store: Store, against: str) -> Column:
+    """Train the duplicates against another kind, save and measure the model, and return its score as an expression."""
+    label = (F.col("kind") == "duplicate").cast("double")
+    labelled = examples.where(F.col("kind").isin("duplicate", against)).withColumn("label", label)
     training = labelled.where("is_training").select("label", array_to_vector(F.array("evidence.*")).alias("features"))
     fitted = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
     names = examples.select("evidence.*").columns
@@ -154,5 +179,5 @@ def _fit(examples: DataFrame, store: Store) -> Column:
     log_odds = sum((F.col(f"evidence.{name}") * value for name, value in coefficients.items()), F.lit(intercept))
     probability = 1 / (1 + F.exp(-log_odds))
     report(store, MODEL, separation(labelled.where("NOT is_training"), probability, F.col("label") == 1))
-    (typical_of_positives,) = labelled.where("label = 1").agg(F.avg(probability)).first()
-    return F.round(F.least(probability / typical_of_positives, F.lit(1.0)), 4)
+    certain = labelled.where("label = 1").agg(F.avg(probability)).first()[0] if against == "open" else 1
+    return F.round(F.least(probability / certain, F.lit(1.0)), 4)

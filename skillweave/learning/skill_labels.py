@@ -7,7 +7,7 @@ is wrong. The saved models score later skills through ``NaiveBayes.load`` and ``
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillweave.functions.text import tokens
+from skillweave.functions.text import words_in
 from skillweave.learning.metrics import report, separation
 from skillweave.learning.naive_bayes import NaiveBayes
 from skillweave.model import SKILL_TYPES
@@ -23,7 +23,7 @@ TYPE_MODEL = "type_model"
 
 def as_documents(skills: DataFrame, id_column: str, *kept: Column | str) -> DataFrame:
     """Skills as the classifier's documents: the distinct words of the whole name and description."""
-    words = F.array_distinct(tokens("concat_ws(' ', name, description)"))
+    words = F.array_distinct(words_in("concat_ws(' ', name, description)"))
     is_described = F.coalesce(F.col("description") != "", F.lit(False))
     return spread_out(skills).select(
         F.col(id_column).alias("doc_id"), words.alias("words"), is_described.alias("is_described"), *kept

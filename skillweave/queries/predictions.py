@@ -8,7 +8,7 @@ from skillweave.analysis.tenants import hidden_entities
 from skillweave.learning import discovery, duplicates, recommendations, skill_labels
 from skillweave.plans.catalogue import Catalogue
 from skillweave.plans.merge import merge_skills
-from skillweave.queries.inputs import current_batch, open_catalogue
+from skillweave.queries.inputs import current_batch
 from skillweave.sources.table_folder import TableFolder
 from skillweave.storage.store import Store
 
@@ -43,4 +43,6 @@ def discover_capabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_duplicate_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """New redirects between skills that resemble the pairs which curators have marked as duplicates."""
-    return duplicates.propose_redirects(open_catalogue(spark, data_dir), Store.temporary(spark))
+    folder = TableFolder(spark, data_dir)
+    catalogue = Catalogue.from_raw(folder)
+    return duplicates.propose_redirects(catalogue, Store.temporary(spark), folder["distinct_skill_pairs"])

@@ -116,4 +116,5 @@ FOLDER_TABLES = {
         "observed_at": TIME,
         "received_at": TIME,
     },
+    "distinct_skill_pairs": {"skill_id": TEXT, "other_skill_id": TEXT, "judged_at": TIME, "judged_by": TEXT},
 }

@@ -2,22 +2,26 @@
 
 import random
 from collections import ChainMap, Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, permutations
 from statistics import mean
 from string import ascii_lowercase
 
+import pytest
+
+from skillweave.learning.co_usage import skill_neighbours
 from skillweave.learning.discovery import discover_capabilities
 from skillweave.learning.duplicates import propose_redirects
 from skillweave.learning.naive_bayes import NaiveBayes
 from skillweave.learning.recommendations import recommend, recommend_with_holdout
 from skillweave.learning.skill_labels import CATEGORY_MODEL, as_documents, predict_categories, predict_types
 from skillweave.model import REDIRECTS
+from skillweave.operators import joins
 from skillweave.queries import predictions
 from skillweave.queries.inputs import open_catalogue
 from skillweave.sources.schemas import FEED_SNAPSHOTS
 from skillweave.storage.store import Store
 from tests.samples import feed_row, link, serving_tables, skill
-from tests.support import assert_same_rows, by_sql, data_folder, day, frame, rows_of
+from tests.support import assert_same_rows, by_sql, connect, data_folder, day, frame, rows_of
 
 STATED = "tenant_id string, profile_id bigint, skill_id string, first_observed_at timestamp"
 HIDDEN = "tenant_id string, skill_id string"
@@ -49,6 +53,13 @@ def test_categories_are_predicted_for_misplaced_uncategorised_and_later_skills(s
     assert rows_of(scores.where("probability > 0.5"), "label") == [(2,)]
 
 
+@pytest.mark.parametrize("texts", [("мука печь тесто", "сталь горелка сварка"), ("小麦粉で焼く", "鋼を溶接する")])
+def test_categories_are_learned_from_any_script(store, texts):
+    rows = [feed_row(f"s{n}", name="?", description=texts[n % 2].upper(), category_id=n % 2) for n in range(20)]
+    predict_categories(frame(FEED_SNAPSHOTS, rows), store)
+    assert rows_of(store["category_model_evaluation"]) == [(20, 1.0, 0.5)]
+
+
 def test_without_labels_there_is_no_category_and_no_skill_is_soft(store):
     batch = frame(FEED_SNAPSHOTS, [feed_row("a")])
     assert rows_of(predict_categories(batch, store)) == [("F-a", None, None, None)]
@@ -86,6 +97,17 @@ def topical_profiles(topic_count=12, profile_count=400):
     return topics, held, frame(STATED, rows)
 
 
+def test_neighbours_count_every_pair_of_the_largest_profiles(monkeypatch):
+    monkeypatch.setattr(joins, "TILE_SIDE", 100)
+    chance, names = random.Random(4), [f"s{number}" for number in range(900)]
+    held = [chance.sample(names, size) for size in [400, 400, 30, *[8] * 200]]
+    holders = Counter(name for profile in held for name in profile)
+    together = Counter(pair for profile in held for pair in permutations(profile, 2))
+    cosines = [(a, b, both / (holders[a] * holders[b]) ** 0.5) for (a, b), both in together.items() if both > 1]
+    stated = frame(STATED, [("t", number, name) for number, profile in enumerate(held) for name in profile])
+    assert_same_rows(skill_neighbours(stated), [row for row in cosines if row[2] >= 0.1])
+
+
 def test_recommendations_are_allowed_complete_and_beat_popularity(store):
     _, held, stated = topical_profiles()
     suggested = defaultdict(list)
@@ -153,10 +175,18 @@ def test_withheld_duplicate_redirects_are_proposed_again_in_the_generated_tables
     redirects = rows_of(by_sql(tables, "dim_skill_redirects"))
     withheld = dict(sorted({row[:2] for row in redirects if row[2] == "duplicate" and set(row[:2]) <= known})[::4])
     kept = frame(REDIRECTS.columns, [row for row in redirects if row[0] not in withheld])
+    ends = "lower(trim(skill_id)), lower(trim(other_skill_id))"
+    judged = {frozenset(pair) for pair in connect(tables).sql(f"SELECT {ends} FROM distinct_skill_pairs").fetchall()}
+    judged -= {frozenset(row[:2]) for row in redirects}
+    distinct = sorted(sorted(pair) for pair in judged if len(pair & known) == 2)
+    shown = frame("skill_id string, other_skill_id string", map(tuple, distinct[::2]))
 
-    proposed = propose_redirects(ChainMap({REDIRECTS.name: kept}, open_catalogue(spark, tables)), store)
+    proposed = propose_redirects(ChainMap({REDIRECTS.name: kept}, open_catalogue(spark, tables)), store, shown)
     found = set(map(frozenset, rows_of(proposed, "from_skill_id", "to_skill_id")))
-    assert mean(frozenset(pair) in found for pair in withheld.items()) > 0.8
+    right, wrong = (sum(frozenset(pair) in found for pair in pairs) for pairs in (withheld.items(), distinct[1::2]))
+    assert right / len(withheld) > 0.8 and right / (right + wrong) > 0.75, (right, wrong, len(withheld), len(found))
+    assert not found & set(map(frozenset, distinct[::2]))
+    assert store["duplicate_model_evaluation"].first().auc > 0.9
 
 
 def test_unmarked_duplicates_are_proposed_and_lookalikes_are_not(store):
@@ -177,3 +207,21 @@ def test_unmarked_duplicates_are_proposed_and_lookalikes_are_not(store):
     assert_same_rows(proposed.select("from_skill_id", "to_skill_id", "reason"), duplicates[28:])
     assert store["duplicate_model_evaluation"].first().auc > 0.7
     assert propose_redirects(serving_tables(dim_skills=skills), store).isEmpty()
+
+
+def test_short_names_and_namesakes_that_differ_from_the_best_established_are_compared(store):
+    def pair(number, name, other_name, description, other_description):
+        return [skill(f"a{number}", name, description), skill(f"bb{number}", other_name, other_description)]
+
+    skills = [*pair("x", "sql", "sqls", "язык запросов", "язык запросов"), *pair("y", "Go", "Go", "a game", "a game")]
+    for number, letter in enumerate(ascii_lowercase):
+        name, described = letter * 8, f"about {letter}"
+        skills += pair(number, name, name + "s" * (number % 4 < 2), described, described if number % 2 else "other")
+    serving = serving_tables(
+        dim_skills=[*skills, skill("g", "Go", "programming language")],
+        dim_skill_redirects=[(f"bb{number}", f"a{number}", "duplicate") for number in range(1, 26, 2)],
+    )
+    judged = frame("skill_id string, other_skill_id string", [(f" A{n}", f"bb{n}") for n in range(0, 26, 2)])
+    assert rows_of(propose_redirects(serving, store, judged), "from_skill_id", "to_skill_id") == [
+        ("bbx", "ax"), ("bby", "ay")
+    ]
