@@ -1,8 +1,8 @@
 """The people who best cover each vacancy of their tenant, found exactly and without pairing them all up.
 
 A skill is popular if many people of the tenant have it. A person who shares any other skill with a vacancy is
-found through that skill, which few have. A person who shares popular skills only scores the same as everyone
-with the same popular skills, so of each such group only the first few by id can reach a shortlist.
+found through that skill, which few have. Of the people who share popular skills only, just those that can reach a
+shortlist are met, by ``best_overlaps``.
 """
 
 from pyspark.sql import DataFrame
@@ -12,10 +12,10 @@ from skillweave.analysis.profiles import PROFILE
 from skillweave.concurrency import run_together
 from skillweave.frames import union_all
 from skillweave.functions.text import fold
+from skillweave.operators.best_overlap import best_overlaps
 from skillweave.operators.joins import lookup_join
-from skillweave.operators.overlap import Sets, deferred_overlap_join, overlap_join, popular_members
+from skillweave.operators.overlap import Sets, deferred_overlap_join, popular_members
 from skillweave.operators.ranking import top_per_key
-from skillweave.operators.set_similarity import set_fingerprint
 from skillweave.storage.scratch import materialize, materialize_all
 
 _SKILL = ["tenant_id", "skill_id"]
@@ -42,12 +42,18 @@ def match_people(stated: DataFrame, vacancies: DataFrame, shortlist: int = 5, mi
     has_enough = F.expr("person_skills >= required")
 
     def through_popular_skills_only() -> DataFrame:
-        enough = wanted.where("is_deferred AND deferred_count >= required").select(*_VACANCY, "skill_id")
-        leaders = _group_leaders(offered.join(popular, _SKILL, "left_semi"), shortlist, min_shared)
-        return overlap_join(Sets(enough, _VACANCY), Sets(leaders, _PERSON), _SKILL, has_enough)
+        enough = wanted.where("is_deferred AND deferred_count >= required")
+        if enough.isEmpty():
+            return enough.selectExpr(*_VACANCY, "vacancy_id AS person_id", "0L AS shared").limit(0)
+        seekers, offers = materialize_all(
+            _popular_sets(enough.withColumnRenamed("vacancy_id", "id"), popular),
+            _popular_sets(offered.selectExpr(*_SKILL, "person_id AS id", f"{min_shared} AS required"), popular),
+        )
+        met = best_overlaps(seekers, offers, ["tenant_id"], shortlist).toDF(*_VACANCY[:2], "person_id", "shared")
+        return lookup_join(met, enough.select(*_VACANCY).distinct(), _VACANCY[:2])
 
     found = run_together(
-        lambda: deferred_overlap_join(Sets(wanted, _VACANCY), people, _SKILL, has_enough),
+        lambda: deferred_overlap_join(Sets(wanted, _VACANCY), people, _SKILL, has_enough).drop("person_skills"),
         through_popular_skills_only,
     )
     # A pair that was found both ways has its full count from the first.
@@ -85,12 +91,8 @@ def _wanted_skills(vacancy_skills: DataFrame, popular: DataFrame, min_shared: in
     return materialize(lookup_join(skills, deferred, _VACANCY))
 
 
-def _group_leaders(popular_skills: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """The rows of the first ``count`` people by id among those who have exactly the same popular skills."""
-    people = (
-        popular_skills.groupBy(*_PERSON)
-        .agg(set_fingerprint("skill_id").alias("skills"), F.count("*").alias("size"))
-        .where(F.col("size") >= min_shared)
-    )
-    leaders = top_per_key(people, ["tenant_id", "skills"], ["person_id"], count)
-    return materialize(lookup_join(popular_skills, leaders, _PERSON, "left_semi"))
+def _popular_sets(held: DataFrame, popular: DataFrame) -> DataFrame:
+    """Each profile's popular skills as ``members``, the rarest first, if they are as many as it has ``required``."""
+    members = F.sort_array(F.collect_list(F.struct("holders", "skill_id")))["skill_id"].alias("members")
+    sets = held.join(popular, _SKILL).groupBy("tenant_id", "id", "required").agg(members)
+    return sets.where("size(members) >= required")

@@ -3,7 +3,9 @@
 Joining on the member alone pairs up all the sets that hold a popular member. But a set that needs ``r``
 shared members can leave up to ``r - 1`` of its own out of the join and still meet every partner through the
 rest. So each set defers its most popular members, and they are looked up only for the pairs that the others
-found. This is prefix filtering (Bayardo, Ma and Srikant, WWW 2007), with the counting done in the join.
+found. This is prefix filtering (Bayardo, Ma and Srikant, WWW 2007), with the counting done in the join. Where
+the left sets have more popular members than they can defer, the right sets defer theirs as well. The rarest member
+that a pair shares is then still joined on, because both sides defer in the same order.
 """
 
 from collections.abc import Sequence
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skillweave.functions.numbers import ceil_div
 from skillweave.operators.joins import lookup_join, tiled_join
-from skillweave.storage.scratch import materialize_counted, materialize_measured
+from skillweave.storage.scratch import materialize, materialize_counted, materialize_measured
 
 # A member is popular if more sets than this hold it. Joining on any other multiplies a row by at most this.
 POPULAR_ABOVE = 64
@@ -23,6 +25,12 @@ POPULAR_ABOVE = 64
 # itself. That keeps the look-ups of deferred members within the same multiple of the join's output.
 _LOOKUP_FACTOR = 12
 
+# The right sets defer too once popular members would make more pairs than this for each left row.
+PAIRS_PER_ROW = 4
+
+# Members that are about equally popular are put in order by drawing from so many lots.
+_LOTS_PER_LEVEL = 4_096
+
 
 @dataclass(frozen=True)
 class Sets:
@@ -59,34 +67,48 @@ def overlap_join(
         matches = left.rows.join(right.rows, list(member))
         return _count_matches(matches, _pair_columns(left, right), where, weight).where("shared >= required")
 
-    graded = left.rows.join(popular, list(member), "left").withColumn("_level", F.floor(F.log2("holders")))
-    marked = lookup_join(graded, _deferred_levels(graded, left.columns), left.columns, "left").select(
-        *left.rows.columns,
-        "holders",
-        F.coalesce(F.col("_level") >= F.col("_lowest_level"), F.lit(False)).alias("is_deferred"),
-        F.coalesce("deferred_count", F.lit(0)).alias("deferred_count"),
+    required = F.col("required")
+    marked, measures = materialize_measured(
+        _with_deferrals(left, popular, required, required - ceil_div(required, _LOOKUP_FACTOR)),
+        rows=F.count("*"),
+        pairs=F.zeroifnull(F.sum(F.when(~F.col("is_deferred"), F.col("holders")))),
+        least_required=F.min("required"),
     )
-    marked, measures = materialize_measured(marked, pairs=F.sum(F.when(~F.col("is_deferred"), F.col("holders"))))
+    right_defers = measures["pairs"] > PAIRS_PER_ROW * measures["rows"]
+    if right_defers:
+        least_required = F.lit(measures["least_required"])
+        both_marked = _with_deferrals(right, popular, least_required, least_required - 1)
+        right = Sets(materialize(both_marked.drop("holders")), right.columns)
     deferring = Sets(marked.drop("holders"), left.columns)
-    return deferred_overlap_join(deferring, right, member, where, weight, pair_bound=measures["pairs"] or 0)
+    return deferred_overlap_join(deferring, right, member, where, weight, measures["pairs"], right_defers)
 
 
-def _deferred_levels(graded: DataFrame, set_columns: Sequence[str]) -> DataFrame:
-    """Per set that can defer members: the lowest level of popularity it defers, and its ``deferred_count``.
+def _with_deferrals(sets: Sets, popular: DataFrame, required: Column, allowance: Column) -> DataFrame:
+    """Add each member's ``holders``, whether it ``is_deferred``, and its set's ``deferred_count``.
 
-    Members are deferred by whole levels, powers of two, so the window sees at most 64 rows of any set.
+    A set defers all its popular members if they are fewer than ``required``, and else the first ``allowance`` in an
+    order that is the same for all sets: by levels of popularity, and within a level by a lot drawn from the member.
+    The window sees one row per level and lot, however large a set is.
     """
-    most_popular_first = Window.partitionBy(*set_columns).orderBy(F.desc("_level"))
-    allowance = F.col("required") - ceil_div(F.col("required"), _LOOKUP_FACTOR)
-    return (
-        graded.where("_level IS NOT NULL")
-        .groupBy(*set_columns, "_level")
+    member = popular.drop("holders").columns
+    rank = F.floor(F.log2("holders")) * _LOTS_PER_LEVEL + F.pmod(F.xxhash64(*member), F.lit(_LOTS_PER_LEVEL))
+    graded = sets.rows.join(popular.withColumn("_rank", rank), member, "left")
+    of_set = Window.partitionBy(*sets.columns)
+    deferrals = (
+        graded.where("_rank IS NOT NULL")
+        .groupBy(*sets.columns, "_rank")
         .agg(F.count("*").alias("_members"))
-        .withColumn("deferred_count", F.sum("_members").over(most_popular_first))
-        .withColumn("_all_fit", F.sum("_members").over(Window.partitionBy(*set_columns)) < F.col("required"))
+        .withColumn("deferred_count", F.sum("_members").over(of_set.orderBy(F.desc("_rank"))))
+        .withColumn("_all_fit", F.sum("_members").over(of_set) < required)
         .where(F.col("_all_fit") | (F.col("deferred_count") <= allowance))
-        .groupBy(*set_columns)
-        .agg(F.min("_level").alias("_lowest_level"), F.max("deferred_count").alias("deferred_count"))
+        .groupBy(*sets.columns)
+        .agg(F.min("_rank").alias("_lowest_rank"), F.max("deferred_count").alias("deferred_count"))
+    )
+    return lookup_join(graded, deferrals, sets.columns, "left").select(
+        *sets.rows.columns,
+        "holders",
+        F.coalesce(F.col("_rank") >= F.col("_lowest_rank"), F.lit(False)).alias("is_deferred"),
+        F.coalesce("deferred_count", F.lit(0)).alias("deferred_count"),
     )
 
 
@@ -97,26 +119,42 @@ def deferred_overlap_join(
     where: Column | None = None,
     weight: Column | None = None,
     pair_bound: float | None = None,
+    right_defers: bool = False,
 ) -> DataFrame:
     """Like ``overlap_join``, for the pairs that share at least one member that the caller did not defer.
 
-    The left rows carry ``is_deferred`` and their set's ``deferred_count``. ``pair_bound`` is as in
-    ``tiled_join``.
+    The left rows carry ``is_deferred`` and their set's ``deferred_count``. With ``right_defers`` so do the right ones,
+    and both sides must have deferred in one order. ``pair_bound`` is as in ``tiled_join``.
     """
-    pair = _pair_columns(left, right)
-    matches = tiled_join(left.rows.where("NOT is_deferred"), right.rows, member, pair_bound)
-    candidates = _count_matches(matches, [*pair, "deferred_count"], where, weight)
-    deferred = left.rows.where("is_deferred").drop("is_deferred", "deferred_count")
-    looked_up = (
-        candidates.where("shared + deferred_count >= required")
-        .join(deferred, list(left.columns), "left")
-        .join(right.rows.withColumn("_hit", F.lit(True)), _distinct(*right.columns, *member), "left")
+    pair, marks = _pair_columns(left, right), ["is_deferred", "deferred_count"]
+    joining = left.rows.where("NOT is_deferred")
+    if right_defers:
+        others = right.rows.where("NOT is_deferred").withColumnRenamed("deferred_count", "_also_deferred")
+        matches = tiled_join(joining, others.drop("is_deferred"), member, pair_bound)
+        matches = matches.withColumn("deferred_count", F.greatest("deferred_count", "_also_deferred"))
+    else:
+        matches = tiled_join(joining, right.rows, member, pair_bound)
+    pairs = _count_matches(matches, [*pair, "deferred_count"], where, weight).where(
+        "shared + deferred_count >= required"
     )
-    totals = [(F.max("shared") + F.count("_hit")).alias("shared")]
-    if weight is not None:
-        deferred_weight = F.sum(F.when(F.col("_hit"), weight).otherwise(0))
-        totals.append((F.max("shared_weight") + deferred_weight).alias("shared_weight"))
-    return looked_up.groupBy(*pair).agg(*totals).where("shared >= required")
+
+    def look_up(found: DataFrame, own: Sets, other: Sets) -> DataFrame:
+        """Count also the members that one side has deferred and the other side's rows hold."""
+        deferred = own.rows.where("is_deferred").drop(*marks)
+        held = other.rows.drop(*marks).withColumn("_hit", F.lit(True))
+        looked_up = found.join(deferred, list(own.columns), "left").join(
+            held, _distinct(*other.columns, *member), "left"
+        )
+        totals = [(F.max("shared") + F.count("_hit")).alias("shared")]
+        if weight is not None:
+            deferred_weight = F.sum(F.when(F.col("_hit"), weight).otherwise(0))
+            totals.append((F.max("shared_weight") + deferred_weight).alias("shared_weight"))
+        return looked_up.groupBy(*pair).agg(*totals)
+
+    pairs = look_up(pairs, left, right)
+    if right_defers:
+        pairs = look_up(pairs, right, Sets(joining, left.columns))
+    return pairs.where("shared >= required")
 
 
 def _count_matches(matches: DataFrame, pair: Sequence[str], where: Column | None, weight: Column | None) -> DataFrame:

@@ -58,10 +58,12 @@ def test_tiled_join_keeps_every_pair_and_spreads_the_hot_key():
     assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < len(expected) / 2
 
 
-def test_overlap_join_counts_and_weighs_deferred_members():
+@pytest.mark.parametrize(("least_required", "pairs_per_row"), [(1, 1_000), (3, 0)])
+def test_overlap_join_counts_and_weighs_deferred_members(monkeypatch, least_required, pairs_per_row):
+    monkeypatch.setattr(overlap, "PAIRS_PER_ROW", pairs_per_row)
     left = {name: members - {None} for name, members in random_sets(1, [2, 5, 9, 40], 60).items()}
     right = {name: members - {None} for name, members in random_sets(2, [3, 8, 60], 60).items()}
-    required = {name: max(1, len(members) // 2) for name, members in left.items()}
+    required = {name: max(least_required, len(members) // 2) for name, members in left.items()}
     left_rows = [(name, required[name], member, len(member)) for name in left for member in left[name]]
     found = overlap_join(
         Sets(frame("one string, required int, member string, worth int", left_rows), ["one", "required"]),

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -14,12 +15,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skillweave.frames import ddl
+from skillweave.operators.joins import tiled_join
 from skillweave.queries.plain_sql import sql_for
 from skillweave.sources.schemas import FOLDER_TABLES
 
 
 def data_folder(name: str) -> str:
     """One of the folders of generated test tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit(
+            "Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR
+        )
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -90,6 +96,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table | Iterable
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def count_joined_rows(monkeypatch: pytest.MonkeyPatch, *modules: ModuleType) -> list[int]:
+    """A list that receives the number of rows of every tiled join that the modules make from now on."""
+    counts = []
+
+    def counted_join(*arguments: object) -> DataFrame:
+        joined = tiled_join(*arguments)
+        counts.append(joined.count())
+        return joined
+
+    for module in modules:
+        monkeypatch.setattr(module, "tiled_join", counted_join)
+    return counts
+
+
 def components_of(edges: Iterable[tuple]) -> set[frozenset]:
     """The groups of nodes that the edges connect."""
     group_of: dict[object, frozenset] = {}
