@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from skillweave import model
 from skillweave.analysis.implications import live_edges
-from skillweave.analysis.mentions import term_lookup, with_skills
+from skillweave.analysis.mentions import with_skills
+from skillweave.analysis.vocabulary import served_terms
 from skillweave.concurrency import run_together
 from skillweave.frames import Tables
-from skillweave.functions.text import fold
+from skillweave.functions.text import fold, slug, text_key, tokens
 from skillweave.functions.times import utc_month
+from skillweave.operators.phrases import occurring_phrases
 from skillweave.plans.catalogue import served
-from skillweave.storage.scratch import materialize
+from skillweave.storage.scratch import materialize, materialize_all
 
 
 def resolution_rates(mentions: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -35,14 +37,21 @@ def resolution_rates(mentions: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def unused_skills(mentions: DataFrame, serving: Tables) -> DataFrame:
-    """The served skills that no mention matches and that no live implication or redirect leads to.
+    """The served skills that no mention names and that no live implication or redirect leads to.
 
+    A mention names every skill that has its text, or any run of its words, as a synonym, whichever it resolves to.
     ``link_count`` says how many capability links retiring the skill would affect.
     """
 
     def matched() -> DataFrame:
-        texts = with_skills(mentions.select("raw_text").distinct(), term_lookup(serving))
-        return materialize(texts.selectExpr("matched_skill_id AS skill_id").distinct())
+        typed = mentions.select("raw_text").dropna().distinct()
+        forms = [text_key(F.col("raw_text")), fold("raw_text"), tokens("raw_text")]
+        texts, terms = materialize_all(
+            typed.select(*forms).toDF("text_id", "term", "tokens"),
+            served_terms(serving).withColumn("phrase", slug("term")),
+        )
+        as_whole = terms.join(texts.select("term").distinct(), "term", "left_semi")
+        return materialize(as_whole.unionByName(occurring_phrases(texts, terms)).select("skill_id").distinct())
 
     def led_to() -> DataFrame:
         implied = live_edges(serving[model.IMPLIES.name]).select("dst")

@@ -27,6 +27,11 @@ def match_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     return _without_overlaps(longest)
 
 
+def occurring_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The rows of ``phrases``, which may repeat, that occur anywhere in some text, even within a longer phrase."""
+    return phrases.join(_plausible_spans(texts, phrases).select("phrase").distinct(), "phrase", "left_semi")
+
+
 def _plausible_spans(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """The spans of each text that have the first token and the length of some phrase, with their wording."""
     shapes = phrases.select(

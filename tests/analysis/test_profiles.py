@@ -8,11 +8,12 @@ from itertools import permutations
 import pytest
 
 from skillweave.analysis import profiles
+from skillweave.analysis.coverage import unused_skills
 from skillweave.analysis.implications import suggest_implications
 from skillweave.analysis.matching import match_people
-from skillweave.operators import overlap
+from skillweave.operators import best_overlap, overlap
 from tests.samples import link, mentions, serving_tables, skill
-from tests.support import assert_same_rows, day, frame, rows_of
+from tests.support import assert_same_rows, count_joined_rows, day, frame, rows_of
 
 PROFILES = "tenant_id string, profile_id bigint"
 
@@ -36,8 +37,7 @@ def as_rows(held):
     return frame(f"{PROFILES}, skill_id string", [(*profile, name) for profile in held for name in held[profile]])
 
 
-def test_matching_finds_the_true_top_five():
-    held = random_profiles()
+def assert_true_top_five(held):
     vacancies = {profile for profile in held if profile[1] % 4 == 0}
     expected = []
     for tenant, vacancy in vacancies:
@@ -50,6 +50,34 @@ def test_matching_finds_the_true_top_five():
     assert_same_rows(match_people(as_rows(held), frame(PROFILES, vacancies)), expected)
 
 
+def test_matching_finds_the_true_top_five():
+    assert_true_top_five(random_profiles())
+
+
+def test_matching_in_one_large_tenant_does_not_pair_everyone_up(monkeypatch):
+    joined, totals, skills = count_joined_rows(monkeypatch, overlap, best_overlap), [], [f"s{n}" for n in range(300)]
+    for size in (4_000, 8_000):
+        chance, weights = random.Random(size), [1 / (rank + 1) for rank in range(300)]
+        assert_true_top_five({("t", number): set(chance.choices(skills, weights, k=8)) for number in range(size)})
+        totals.append(sum(joined) - sum(totals))
+    assert totals[1] < 2.9 * totals[0] and totals[1] < 50 * 8_000, totals
+
+
+def test_scoring_does_not_pair_up_all_who_share_three_equally_popular_skills(monkeypatch):
+    joined, hubs = count_joined_rows(monkeypatch, overlap), ["hub0", "hub1", "hub2"]
+    for size in (300, 600):
+        held = {("t", n): [*hubs, f"a{n % size}", f"b{n}"] for n in range(3 * size)}
+        serving = serving_tables(
+            dim_capabilities=[(f"c{n}", None, None, None, "published") for n in range(size)],
+            bridge_capability_skills=[
+                link(f"c{n}", name) for n in range(size) for name in (hubs[n % 3], f"a{n}", f"b{n}")
+            ],
+        )
+        scores = profiles.score_capabilities(as_rows(held).selectExpr("*", "1D AS confidence"), serving)
+        assert_same_rows(scores, [("t", n, f"c{n}", 3, 3, 1.0) for n in range(size)])
+    assert joined[1] <= 2.2 * joined[0] <= 10 * 300, joined
+
+
 def test_suggested_implications_count_the_largest_profiles_too():
     held = random_profiles()
     holders = Counter(name for names in held.values() for name in names)
@@ -84,6 +112,17 @@ def test_a_hidden_skill_is_left_out_but_leads_on():
     assert rows_of(profiles.score_capabilities(expanded, serving)) == [("t", 1, "open", 3, 4, 2.25 / 4)]
 
 
+def test_a_skill_is_unused_only_if_no_text_names_it_in_any_way():
+    synonyms = {"winner": "orb", "loser": "orb", "long": "arc welding", "short": "welding", "jp": "溶接", "idle": "weld"}
+    serving = serving_tables(
+        dim_skills=map(skill, synonyms),
+        dim_skill_synonyms=[(name, term, name == "winner") for name, term in synonyms.items()],
+        bridge_capability_skills=[link("c", "idle")],
+    )
+    typed = mentions({("t", 1): ["Orb", "Ten years of arc welding.", "溶接", None]})
+    assert rows_of(unused_skills(typed, serving)) == [("idle", "idle", "published", 1)]
+
+
 def test_reach_is_close_beyond_the_sketch_size_and_ignores_repeats():
     typed = mentions({(f"t{number % 7}", number): ["orb"] for number in range(40_000)} | {("T0 ", 0): ["ORB", None]})
     lookup = frame("term string, skill_id string", [("orb", "orb")])
