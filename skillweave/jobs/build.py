@@ -17,7 +17,7 @@ DOCUMENTS = "skill_documents"
 
 def build(store: Store, catalogue: Catalogue, recreate: bool = False) -> None:
     """Replace the ten serving tables in full. Readers see all of them old or all of them new."""
-    store.publish(catalogue, recreate)
+    store.publish(catalogue.for_all_tables(), recreate)
 
 
 def plan_skill_merge(stored: DataFrame, target: DataFrame) -> DataFrame:

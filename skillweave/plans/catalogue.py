@@ -17,6 +17,8 @@ from skillweave.plans.ontology import ontology_source
 from skillweave.plans.source import Source
 from skillweave.storage.scratch import materialize
 
+MERGED = "merged"
+
 
 class Catalogue(Mapping[str, DataFrame]):
     """The serving tables by name, merged from sources that are given best first."""
@@ -36,6 +38,19 @@ class Catalogue(Mapping[str, DataFrame]):
         """A catalogue in which the source replaces its namesake, or else comes last."""
         return Catalogue(list((self.sources | {source.name: source}).values()))
 
+    def for_all_tables(self) -> "Catalogue":
+        """The same catalogue for a job that reads all of it. What its tables share is done once for all such jobs."""
+        return Catalogue([source.for_all_tables or source for source in self.sources.values()])
+
+    def layers(self) -> list[tuple[str, str]]:
+        """Each source's name with each serving table that it feeds, and ``merged`` with every table."""
+        fed = [(source.name, table) for source in self.sources.values() for table in source.tables]
+        return [*fed, *((MERGED, table) for table in SERVING_TABLES)]
+
+    def layer_rows(self, layer: str, name: str) -> DataFrame:
+        """The rows that one of the ``layers`` has for a serving table."""
+        return self.merged(name) if layer == MERGED else self.sources[layer].tables[name]()
+
     def candidates(self, name: str) -> DataFrame:
         """All rows that the sources offer for a table, each with its ``input_name`` and ``input_rank``."""
         if name not in self._candidates:

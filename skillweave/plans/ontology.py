@@ -4,23 +4,27 @@ A record's id is the slug of its name. Records that share a slug become one skil
 their synonyms, implications and links to it.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave import model
+from skillweave.concurrency import once
 from skillweave.frames import Tables, with_computed
-from skillweave.functions.json_values import list_items, unquoted_json
+from skillweave.functions.json_values import keeping_last_of_repeated_keys, list_items, unquoted_json
 from skillweave.functions.sql import quoted, quoted_list
 from skillweave.functions.text import fold_sql, slug, slug_sql
 from skillweave.operators.partitioning import spread_out
 from skillweave.operators.ranking import first_per_key
 from skillweave.plans.source import Source
+from skillweave.storage.scratch import materialize
 
 LABEL = "ontology"
 SOURCE_URI = "https://ontology.example"
 
+SYNONYM_LIST = "synonyms"
+
 # The lists of a skill record that name other skills, and the strength of the implication that each gives.
 IMPLICATION_STRENGTHS = {
     "impliesKnowingSkills": 0.90,
@@ -58,7 +62,7 @@ def list_elements(records: DataFrame, lists: Iterable[str]) -> DataFrame:
     lists = list(lists)
     kept = [column for column in records.columns if column != "payload"]
     schema = ", ".join(f"{name} variant" for name in lists)
-    parsed = with_computed(spread_out(records), "lists", F.from_json("payload", schema))
+    parsed = with_computed(keeping_last_of_repeated_keys(spread_out(records)), "lists", F.from_json("payload", schema))
     by_name = f"map_from_arrays(array({quoted_list(lists)}), array(lists.*))"
     return (
         parsed.selectExpr(*kept, f"explode({by_name}) AS (field_name, list)")
@@ -67,6 +71,13 @@ def list_elements(records: DataFrame, lists: Iterable[str]) -> DataFrame:
     )
 
 
+def _elements(skills: DataFrame, lists: Iterable[str], parsed: DataFrame | None) -> DataFrame:
+    """The elements of some lists of the skill records: from ``parsed``, which has all lists, if it is given."""
+    if parsed is None:
+        return list_elements(with_skill_id(skills), lists)
+    return parsed.where(F.col("field_name").isin(*lists))
+
+
 def ontology_skills(skills: DataFrame) -> DataFrame:
     """One hard, published skill per slug, under the smallest name that has it."""
     return _as_skills(_first_per_slug(skills))
@@ -76,11 +87,10 @@ def _as_skills(records: DataFrame) -> DataFrame:
     return records.selectExpr("skill_id", "name", _NO_DESCRIPTION, "'hard' AS skill_type", _PUBLISHED, *_TIMES, _SOURCE)
 
 
-def ontology_synonyms(skills: DataFrame) -> DataFrame:
+def ontology_synonyms(skills: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Each record's folded name as a preferred synonym, and its listed ones lower-cased but not trimmed."""
-    records = with_skill_id(skills)
-    names = records.selectExpr("skill_id", f"{fold_sql('name')} AS synonym", "true AS is_name")
-    listed = list_elements(records, ["synonyms"]).selectExpr("skill_id", "lower(element)", "false")
+    names = with_skill_id(skills).selectExpr("skill_id", f"{fold_sql('name')} AS synonym", "true AS is_name")
+    listed = _elements(skills, [SYNONYM_LIST], parsed).selectExpr("skill_id", "lower(element)", "false")
     return (
         names.union(listed)
         .groupBy("skill_id", "synonym")
@@ -89,10 +99,12 @@ def ontology_synonyms(skills: DataFrame) -> DataFrame:
     )
 
 
-def ontology_implications(skills: DataFrame, strengths: Mapping[str, float] = IMPLICATION_STRENGTHS) -> DataFrame:
+def ontology_implications(
+    skills: DataFrame, strengths: Mapping[str, float] = IMPLICATION_STRENGTHS, parsed: DataFrame | None = None
+) -> DataFrame:
     """One published edge per pair of different slugs, at its greatest strength. Unknown targets stay."""
     return (
-        with_computed(list_elements(with_skill_id(skills), strengths), "to_skill_id", slug("element"))
+        with_computed(_elements(skills, strengths, parsed), "to_skill_id", slug("element"))
         .where("skill_id != to_skill_id")
         .groupBy("skill_id", "to_skill_id")
         .agg(F.expr(f"max({_weight_of_list(strengths)}) AS strength"), F.min("imported_at").alias("imported_at"))
@@ -107,19 +119,19 @@ def ontology_skill_sources(skills: DataFrame, source_uri: str = SOURCE_URI) -> D
     )
 
 
-def domains(skills: DataFrame) -> DataFrame:
+def domains(skills: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Each distinct technical domain as ``name``, with the earliest ``imported_at`` of a skill in it."""
-    listed = list_elements(skills, [DOMAIN_LIST]).where("element != ''")
+    listed = _elements(skills, [DOMAIN_LIST], parsed).where("element != ''")
     return listed.groupBy(F.col("element").alias("name")).agg(F.min("imported_at").alias("imported_at"))
 
 
-def ontology_capabilities(skills: DataFrame, concepts: DataFrame) -> DataFrame:
+def ontology_capabilities(skills: DataFrame, concepts: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Domains as published capabilities and concepts as drafts. For one slug a domain beats a concept."""
     categories = list_items("from_json(payload, 'category variant').category", "string")
     group_name = f"concat_ws({quoted(CATEGORY_SEPARATOR)}, {categories}) AS group_name"
     candidates = (
         concepts.selectExpr("name", "imported_at", group_name, "'draft' AS lifecycle_state")
-        .union(domains(skills).selectExpr("*", quoted(DOMAIN_GROUP), _PUBLISHED))
+        .union(domains(skills, parsed).selectExpr("*", quoted(DOMAIN_GROUP), _PUBLISHED))
         .selectExpr("*", f"{slug_sql('name')} AS capability_id")
     )
     return first_per_key(candidates, ["capability_id"], ["lifecycle_state = 'draft'", "name"]).selectExpr(
@@ -128,19 +140,21 @@ def ontology_capabilities(skills: DataFrame, concepts: DataFrame) -> DataFrame:
 
 
 def ontology_capability_links(
-    skills: DataFrame, concepts: DataFrame, weights: Mapping[str, float] = LINK_WEIGHTS
+    skills: DataFrame, concepts: DataFrame, weights: Mapping[str, float] = LINK_WEIGHTS, parsed: DataFrame | None = None
 ) -> DataFrame:
     """One link per capability and skill, at its greatest weight.
 
     A concept must be named exactly: a different case or a stray space drops the link.
     """
-    links = _listed_links(skills, concepts, weights)
+    links = _listed_links(skills, concepts, weights, parsed)
     return links.groupBy(*model.LINKS.key).agg(F.max("weight").alias("weight"), F.expr(_SOURCE))
 
 
-def _listed_links(skills: DataFrame, concepts: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+def _listed_links(
+    skills: DataFrame, concepts: DataFrame, weights: Mapping[str, float], parsed: DataFrame | None
+) -> DataFrame:
     return (
-        list_elements(with_skill_id(skills), weights)
+        _elements(skills, weights, parsed)
         .join(concepts.selectExpr("name AS element", "true AS is_concept"), "element", "left")
         .where(f"if(field_name = {quoted(DOMAIN_LIST)}, element != '', is_concept)")
         .selectExpr(
@@ -149,41 +163,46 @@ def _listed_links(skills: DataFrame, concepts: DataFrame, weights: Mapping[str,
     )
 
 
-def ontology_capability_sources(skills: DataFrame, concepts: DataFrame) -> DataFrame:
+def ontology_capability_sources(skills: DataFrame, concepts: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Per capability the smallest text with its slug, whether that is a domain or a concept."""
     candidates = (
         concepts.select("name", "imported_at")
-        .union(domains(skills))
+        .union(domains(skills, parsed))
         .selectExpr(f"{slug_sql('name')} AS capability_id", _SOURCE, "name AS source_id", "imported_at")
     )
     return first_per_key(candidates, ["capability_id"], ["source_id", "imported_at"])
 
 
 def ontology_source(raw: Tables) -> Source:
-    """The two raw ontology tables as a source."""
+    """The two raw ontology tables as a source. For a whole build, all lists are parsed once into a scratch table."""
 
     def skills() -> DataFrame:
         return raw["ontology_skills"]
 
-    def concepts() -> DataFrame:
-        return raw["ontology_concepts"]
+    def both() -> tuple[DataFrame, DataFrame]:
+        return skills(), raw["ontology_concepts"]
+
+    def parse_all() -> DataFrame:
+        records = with_skill_id(skills()).select("skill_id", "imported_at", "payload")
+        return materialize(list_elements(records, [SYNONYM_LIST, *IMPLICATION_STRENGTHS, *LINK_WEIGHTS]))
 
-    return Source(
-        LABEL,
-        {
+    def source(parsed: Callable[[], DataFrame | None], for_all_tables: Source | None = None) -> Source:
+        tables = {
             model.SKILLS.name: lambda: ontology_skills(skills()),
-            model.SYNONYMS.name: lambda: ontology_synonyms(skills()),
-            model.IMPLIES.name: lambda: ontology_implications(skills()),
-            model.CAPABILITIES.name: lambda: ontology_capabilities(skills(), concepts()),
-            model.LINKS.name: lambda: ontology_capability_links(skills(), concepts()),
+            model.SYNONYMS.name: lambda: ontology_synonyms(skills(), parsed()),
+            model.IMPLIES.name: lambda: ontology_implications(skills(), parsed=parsed()),
+            model.CAPABILITIES.name: lambda: ontology_capabilities(*both(), parsed()),
+            model.LINKS.name: lambda: ontology_capability_links(*both(), parsed=parsed()),
             model.SKILL_SOURCES.name: lambda: ontology_skill_sources(skills()),
-            model.CAPABILITY_SOURCES.name: lambda: ontology_capability_sources(skills(), concepts()),
-        },
-        unreduced={
+            model.CAPABILITY_SOURCES.name: lambda: ontology_capability_sources(*both(), parsed()),
+        }
+        unreduced = {
             model.SKILLS.name: lambda: _as_skills(with_skill_id(skills())),
-            model.LINKS.name: lambda: _listed_links(skills(), concepts(), LINK_WEIGHTS),
-        },
-    )
+            model.LINKS.name: lambda: _listed_links(*both(), LINK_WEIGHTS, parsed()),
+        }
+        return Source(LABEL, tables, unreduced, for_all_tables)
+
+    return source(lambda: None, for_all_tables=source(once(parse_all)))
 
 
 def with_skill_id(skills: DataFrame) -> DataFrame:

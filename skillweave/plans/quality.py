@@ -4,7 +4,9 @@ Checks run on five layers: each cleaned source, the merged rows, and the serving
 per check, passes included, and a failing check stops no other.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillweave import model
@@ -14,7 +16,7 @@ from skillweave.functions.sql import quoted_list
 from skillweave.model import SERVING_TABLES, ServingTable
 from skillweave.operators import checks
 from skillweave.operators.checks import Check, Parent, run_checks
-from skillweave.plans.catalogue import Catalogue
+from skillweave.plans.catalogue import MERGED, Catalogue
 from skillweave.sources.schemas import FEED_ATTRIBUTIONS, FEED_ID_MAP
 from skillweave.storage.scratch import materialize, union_together
 
@@ -88,12 +90,23 @@ def serving_checks(table: ServingTable) -> list[Check]:
     return [*shape_checks(table), *enumeration_checks(table), *relationships, *_SERVING_RULES.get(table.name, [])]
 
 
-def source_checks(source_name: str, table: ServingTable) -> list[Check]:
-    """All checks on one source's cleaned rows for a serving table."""
-    own_rules = _IMPORTED_SOURCE_RULES.get(source_name)
+def layer_checks(layer: str, table: ServingTable) -> list[Check]:
+    """All checks on one source's cleaned rows for a serving table, or on the merged ones."""
+    own_rules = {} if layer == MERGED else _IMPORTED_SOURCE_RULES.get(layer)
     return [*shape_checks(table), *(enumeration_checks(table) if own_rules is None else own_rules.get(table.name, []))]
 
 
+def key_values(table: ServingTable) -> list[Column]:
+    """A row's key as ``key_1`` and ``key_2``, so that rows of all tables can be listed together."""
+    return [F.expr(f"string({column}) AS key_{number}") for number, column in enumerate([*table.key, "NULL"][:2], 1)]
+
+
+def row_as_json(columns: Iterable[str]) -> Column:
+    """All of a row as ``row_json``, with its nulls, and its times in UTC to the microsecond."""
+    options = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.to_json(F.struct(*columns), options).alias("row_json")
+
+
 def check_serving(serving: Tables) -> DataFrame:
     """The report on the ten serving tables."""
     declared = {name: serving_checks(table) for name, table in SERVING_TABLES.items()}
@@ -105,13 +118,15 @@ def check_sources(catalogue: Catalogue, published: Tables | None = None) -> Data
 
     All merged tables but the implications are served unchanged, so they are read from ``published`` if given.
     """
+    catalogue = catalogue.for_all_tables()
+
+    def rows_of(layer: str, table: ServingTable) -> DataFrame:
+        is_stored = layer == MERGED and published is not None and table is not model.IMPLIES
+        return published[table.name] if is_stored else catalogue.layer_rows(layer, table.name)
 
     def of_table(table: ServingTable) -> DataFrame:
-        feeding = [source for source in catalogue.sources.values() if table.name in source.tables]
-        layers = {source.name: source.tables[table.name]() for source in feeding}
-        declared = {layer: source_checks(layer, table) for layer in layers} | {"merged": shape_checks(table)}
-        is_stored = published is not None and table is not model.IMPLIES
-        layers["merged"] = published[table.name] if is_stored else catalogue.merged(table.name)
+        layers = {layer: rows_of(layer, table) for layer, name in catalogue.layers() if name == table.name}
+        declared = {layer: layer_checks(layer, table) for layer in layers}
         report = run_checks(layers, declared)
         return report.selectExpr("table_name AS layer", f"'{table.name}' AS table_name", "* EXCEPT (table_name)")
 

@@ -12,9 +12,11 @@ class Source:
 
     The rows have at least that table's columns. Functions keep a query from planning tables it does not use.
     Where the merge would drop the source's own duplicates anyway, ``unreduced`` may give the rows with those
-    still in, which saves a shuffle.
+    still in, which saves a shuffle. Where the tables share costly work, ``for_all_tables`` may be the same source
+    doing that work only once.
     """
 
     name: str
     tables: Mapping[str, Callable[[], DataFrame]]
     unreduced: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
+    for_all_tables: "Source | None" = None

@@ -5,13 +5,15 @@ from contextlib import ExitStack
 
 from pyspark.sql import functions as F
 
+from skillweave.jobs.build import build
+from skillweave.jobs.deploy import check
 from skillweave.jobs.feed_import import adopt_history
 from skillweave.operators.joins import lookup_join
 from skillweave.plans.catalogue import Catalogue
 from skillweave.plans.ledger import current_snapshot
 from skillweave.sources.table_folder import TableFolder
 from skillweave.streaming.sink import for_each_batch
-from tests.samples import feed_row, raw_tables
+from tests.samples import feed_row, ontology_record, raw_tables
 from tests.support import data_folder, setting
 
 AS_IF_LARGE = {
@@ -47,6 +49,20 @@ def test_the_skill_merge_reads_no_payload_and_reduces_before_its_only_shuffle(sp
     assert "EqualTo(import_batch_id" in plan
 
 
+def test_a_build_and_its_checks_read_the_ontology_payloads_once(spark, store):
+    reads, raw = spark.sparkContext.accumulator(0), raw_tables(ontology_skills=[ontology_record("Orb", synonyms=["o"])])
+
+    @F.udf("string")
+    def counted(payload):
+        reads.add(1)
+        return payload
+
+    raw["ontology_skills"] = raw["ontology_skills"].withColumn("payload", counted("payload"))
+    catalogue = Catalogue.from_raw(raw)
+    build(store, catalogue)
+    assert check(store, catalogue).report.where("passed").count() == 277 and reads.value == 1
+
+
 def test_the_current_batch_is_found_by_partition(store, capsys):
     raw = raw_tables(feed_snapshots=[feed_row("a"), feed_row("a", "b2")])
     adopt_history(store, raw["feed_batches"], raw["feed_snapshots"])
