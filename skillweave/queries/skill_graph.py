@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skillweave.analysis import implications, redirects
+from skillweave.analysis import external_ids, implications, redirects
 from skillweave.model import IMPLIES, LINKS
 from skillweave.plans.catalogue import skill_ids
 from skillweave.queries.inputs import open_catalogue
+from skillweave.sources.table_folder import TableFolder
 
 
 def resolve_redirect_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +20,12 @@ def apply_redirects_to_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return redirects.redirect_links(catalogue[LINKS.name], redirects.successors(catalogue))
 
 
+def translate_source_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every id that another system has used for a skill, vanished ones included, with today's canonical skill."""
+    claims = external_ids.id_claims(TableFolder(spark, data_dir))
+    return external_ids.translate_ids(claims, open_catalogue(spark, data_dir))
+
+
 def implied_skill_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """All that each skill implies, directly or not, with the distance and the best confidence."""
     return implications.implied_skills(open_catalogue(spark, data_dir)[IMPLIES.name])
