@@ -2,25 +2,29 @@
 
 import argparse
 import logging
+import re
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skillweave import model
 from skillweave.analysis import capabilities, violations
 from skillweave.errors import ImportRejected, SkillweaveError
-from skillweave.jobs import deploy
+from skillweave.jobs import deploy, inspection
 from skillweave.jobs.build import build, export_documents
+from skillweave.jobs.capability_review import MIN_SKILLS, review_capabilities
 from skillweave.jobs.curated_load import load_curated
 from skillweave.jobs.feed_import import import_feed
 from skillweave.jobs.ontology_import import import_ontology
-from skillweave.plans import feed_changes
+from skillweave.jobs.quarantine import publish_with_quarantine
+from skillweave.jobs.serving_names import serve
 from skillweave.plans.catalogue import Catalogue
-from skillweave.plans.ledger import current_pair
 from skillweave.session import create_session
 from skillweave.sources.schemas import RAW_TABLES
 from skillweave.storage.store import Store
-from skillweave.streaming.feed import watch_inbox
+from skillweave.streaming import edits, mentions
+from skillweave.streaming.feed import SIGHTINGS, watch_inbox
 
 logger = logging.getLogger(__name__)
 
@@ -28,19 +32,14 @@ SUCCEEDED, CHECKS_FAILED, INPUT_REFUSED = 0, 3, 4
 
 _CAPABILITIES, _LINKS = model.CAPABILITIES.name, model.LINKS.name
 
-
-def _version_diff(store: Store) -> DataFrame:
-    return feed_changes.snapshot_diff(store["feed_snapshots"], *current_pair(store["feed_batches"]))
-
-
 REPORTS: dict[str, Callable[[Store], DataFrame]] = {
     "publish-candidates": lambda store: capabilities.publish_candidates(store[_CAPABILITIES], store[_LINKS]),
     "depublish-candidates": lambda store: capabilities.depublish_candidates(
         store[_CAPABILITIES], store[_LINKS], store[model.CAPABILITY_SOURCES.name]
     ),
     "dedup-candidates": lambda store: capabilities.dedup_candidates(store[_CAPABILITIES], store[_LINKS]),
-    "feed-diff": _version_diff,
-    "feed-diff-summary": lambda store: feed_changes.diff_summary(_version_diff(store)).orderBy("change_type"),
+    "feed-diff": lambda store: inspection.layer_views(store)["feed_version_diff"](),
+    "feed-diff-summary": lambda store: inspection.layer_views(store)["feed_diff_summary"](),
     "missing-values": violations.missing_required_values,
     "duplicate-keys": violations.duplicate_keys,
     "unaccepted-values": violations.unaccepted_values,
@@ -51,9 +50,31 @@ REPORTS: dict[str, Callable[[Store], DataFrame]] = {
 }
 
 
+def _derived_tables(store: Store) -> dict[str, Callable[[], DataFrame]]:
+    """What has a name without being stored as such: the layers, and the tables that streams keep."""
+    streamed = (edits.EFFECTIVE_OVERRIDES, edits.LIVE_LINKS, SIGHTINGS, mentions.DAILY_DEMAND, mentions.UNRESOLVED_USES)
+    kept = {table.name: partial(table.read, store) for table in streamed}
+    return inspection.layer_views(store) | kept | {"unresolved_terms": partial(mentions.backlog, store)}
+
+
+def _named(store: Store, name: str) -> DataFrame:
+    if name in REPORTS:
+        return REPORTS[name](store)
+    return _derived_tables(store).get(name, lambda: store[name])()
+
+
+def _query(store: Store, statement: str) -> DataFrame:
+    words = set(re.findall(r"\w+", statement.lower()))
+    for name, plan in _derived_tables(store).items():
+        if name in words:
+            plan().createOrReplaceTempView(name)
+    return store.sql(statement)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skillweave", description=__doc__)
     parser.add_argument("--store", required=True, help="the folder that holds the tables")
+    parser.add_argument("--namespace", help="keep the serving tables readable as NAMESPACE.TABLE in Spark's catalog")
     commands = parser.add_subparsers(dest="command", required=True)
 
     feed = commands.add_parser("import-feed", help="import one version of the feed")
@@ -67,7 +88,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("import-ontology", help="replace the ontology").add_argument("folder")
     commands.add_parser("load-curated", help="replace the curated tables").add_argument("folder")
     commands.add_parser("promote", help="make a loaded batch current and rebuild").add_argument("batch_id")
-    commands.add_parser("build", help="publish the ten serving tables")
+    commands.add_parser("build", help="publish the ten serving tables").add_argument(
+        "--quarantine", action="store_true", help="set aside the rows that would fail a check"
+    )
     commands.add_parser("check", help="run all checks")
     commands.add_parser("export", help="publish one JSON document per served skill")
     commands.add_parser("unused", help="list the folders that no table uses any more")
@@ -81,11 +104,21 @@ def _parser() -> argparse.ArgumentParser:
             "--feed-state", choices=model.ENTITY_STATES, default="published", help="the state of the feed's skills"
         )
 
-    show = commands.add_parser("show", help="print or write a stored table or a report")
-    show.add_argument("name", help=f"a table, or one of: {', '.join(REPORTS)}")
+    review = commands.add_parser("review", help="publish mature drafts, demote empty capabilities and deploy again")
+    review.add_argument("folder", help="the folder of the curated CSV files, in which the decisions are recorded")
+    review.add_argument("--min-skills", type=int, default=MIN_SKILLS, help="how many skills make a draft mature")
+
+    failures = commands.add_parser("failures", help="print or write the rows behind failed source-layer checks")
+    failures.add_argument("--layer", help="curated, feed, ontology or merged")
+    failures.add_argument("--table", choices=model.SERVING_TABLES, metavar="TABLE", help="a serving table")
+    failures.add_argument("--check", choices=["not_null", "unique", "accepted_values"])
+    add_output_options(failures)
+
+    show = commands.add_parser("show", help="print or write a table or a report")
+    show.add_argument("name", help=f"a stored table, LAYER_TABLE, or one of: {', '.join(REPORTS)}")
     add_output_options(show)
 
-    sql = commands.add_parser("sql", help="print or write the result of a query on the stored tables")
+    sql = commands.add_parser("sql", help="print or write the result of a query on the tables and layers")
     sql.add_argument("statement", help="Spark SQL")
     add_output_options(sql)
     return parser
@@ -117,6 +150,8 @@ def _verdict(outcome: deploy.CheckOutcome) -> int:
 
 
 def _run(store: Store, arguments: argparse.Namespace) -> int:
+    if arguments.namespace:
+        serve(store, arguments.namespace)
     match arguments.command:
         case "import-feed":
             import_feed(store, arguments.metadata, set_current=not arguments.no_promote)
@@ -131,7 +166,16 @@ def _run(store: Store, arguments: argparse.Namespace) -> int:
             deploy.promote_and_rebuild(store, arguments.batch_id, feed_lifecycle_state=arguments.feed_state)
         case "build":
             store.create_missing(RAW_TABLES)
-            build(store, Catalogue.from_raw(store, arguments.feed_state))
+            catalogue = Catalogue.from_raw(store, arguments.feed_state)
+            if arguments.quarantine:
+                return _verdict(publish_with_quarantine(store, catalogue))
+            build(store, catalogue)
+        case "review":
+            review = review_capabilities(store, arguments.folder, arguments.min_skills)
+            review.decisions.groupBy("review_action").count().orderBy("review_action").show()
+            return _verdict(review.checks)
+        case "failures":
+            present(inspection.failing_rows(store, arguments.layer, arguments.table, arguments.check), arguments)
         case "check":
             return _verdict(deploy.check(store, Catalogue.from_raw(store)))
         case "deploy":
@@ -142,9 +186,9 @@ def _run(store: Store, arguments: argparse.Namespace) -> int:
         case "unused":
             print(*store.unused_paths(), sep="\n")
         case "sql":
-            present(store.sql(arguments.statement), arguments)
+            present(_query(store, arguments.statement), arguments)
         case "show":
-            present(REPORTS[arguments.name](store) if arguments.name in REPORTS else store[arguments.name], arguments)
+            present(_named(store, arguments.name), arguments)
     return SUCCEEDED
 
 

@@ -14,3 +14,8 @@ def quoted(text: str) -> str:
 def quoted_list(texts: Iterable[str]) -> str:
     """String literals with commas between them, for ``IN (...)`` and ``array(...)``."""
     return ", ".join(map(quoted, texts))
+
+
+def identifier(name: str) -> str:
+    """A name in backticks."""
+    return "`" + name.replace("`", "``") + "`"

@@ -1,10 +1,10 @@
 """Loading the hand-kept CSV files into typed tables."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skillweave.frames import Tables, literal_frame, union_all
-from skillweave.model import SERVING_TABLES, TEXT, TIME
+from skillweave.frames import Tables
+from skillweave.model import SERVING_TABLES
+from skillweave.operators.profiling import column_profile
 from skillweave.sources.curated_files import read_curated
 from skillweave.storage.store import Store
 
@@ -17,31 +17,5 @@ def load_curated(store: Store, folder: str, recreate: bool = False) -> None:
 
 def curated_profile(tables: Tables) -> DataFrame:
     """Per curated table and column: its rows, nulls and distinct values and, for text, its total length."""
-    declared, cells = [], []
-    for table in SERVING_TABLES.values():
-        declared += [(table.curated_file, column, data_type == TEXT) for column, data_type in table.columns.items()]
-        # As local time, two instants could read the same.
-        as_text = {
-            column: f"string(unix_micros({column}))" if data_type == TIME else f"string({column})"
-            for column, data_type in table.columns.items()
-        }
-        pairs = ", ".join(f"struct('{column}' AS column_name, {text} AS value)" for column, text in as_text.items())
-        rows = tables[table.curated_file]
-        cells.append(rows.selectExpr(f"'{table.curated_file}' AS table_name", f"inline(array({pairs}))"))
-
-    values = union_all(cells).groupBy("table_name", "column_name", "value").count()
-    totals = values.groupBy("table_name", "column_name").agg(
-        F.sum("count").alias("row_count"),
-        F.expr("sum(count) FILTER (WHERE value IS NULL)").alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        F.expr("sum(count * length(value))").alias("char_count"),
-    )
-    columns = literal_frame(
-        totals.sparkSession, declared, {"table_name": TEXT, "column_name": TEXT, "is_text": "boolean"}
-    )
-    return (
-        columns.join(totals, ["table_name", "column_name"], "left")
-        .fillna(0)
-        .withColumn("char_count", F.when(F.col("is_text"), F.col("char_count")))
-        .drop("is_text")
-    )
+    curated = {table.curated_file: tables[table.curated_file] for table in SERVING_TABLES.values()}
+    return column_profile(curated).drop("column_position", "data_type")

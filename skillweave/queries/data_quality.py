@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillweave.analysis import violations
-from skillweave.concurrency import map_together
+from skillweave.concurrency import map_together, run_together
 from skillweave.frames import union_all
+from skillweave.jobs import quarantine
 from skillweave.jobs.build import build
 from skillweave.jobs.deploy import check
+from skillweave.jobs.feed_import import import_exports
+from skillweave.jobs.inspection import failing_rows
+from skillweave.model import SERVING_TABLES
 from skillweave.plans import quality
 from skillweave.plans.catalogue import Catalogue
-from skillweave.plans.skill_ids import id_map_of
-from skillweave.queries.inputs import open_catalogue
+from skillweave.queries.inputs import open_catalogue, store_with_history
+from skillweave.sources.feed_files import exports_in
+from skillweave.sources.schemas import ONTOLOGY_TABLES, RAW_TABLES
 from skillweave.sources.table_folder import TableFolder
 from skillweave.storage.store import Store
 
@@ -40,11 +45,28 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_raw_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the loaded feed batches, their id map and the ontology against what an import guarantees."""
+    """Import the waiting feed versions, and audit the six stored raw tables against what an import guarantees."""
     folder = TableFolder(spark, data_dir)
-    raw = {name: folder[name] for name in quality.RAW_CONSTRAINTS if name in folder}
-    raw["feed_id_map"] = id_map_of(folder["feed_snapshots"])
-    return quality.check_raw(raw)
+    store = store_with_history(folder)
+    store.publish({name: folder[name] for name in ONTOLOGY_TABLES})
+    import_exports(store, exports_in(folder["feed_exports"]))
+    return quality.check_raw(store)
+
+
+def inspect_source_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the inputs and build from them, then list the rows behind every failed check on a source or the merge."""
+    folder, store = TableFolder(spark, data_dir), Store.temporary(spark)
+    inputs = [*(table.curated_file for table in SERVING_TABLES.values()), *RAW_TABLES]
+    store.publish({name: folder[name] for name in inputs if name in folder})
+    _, failing = run_together(lambda: build(store, Catalogue.from_raw(store)), lambda: failing_rows(store))
+    return failing
+
+
+def publish_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish serving tables that pass every check, and list the rows that were set aside for that, with the reason."""
+    store = Store.temporary(spark)
+    quarantine.publish_with_quarantine(store, open_catalogue(spark, data_dir))
+    return store[quarantine.QUARANTINE].drop("row_json")
 
 
 def missing_required_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,8 @@ def current_feed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_batch_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two batches that the version diff compares, with the number of skills stored for each."""
     folder = TableFolder(spark, data_dir)
-    sizes = folder["feed_snapshots"].groupBy("import_batch_id").count()
+    is_compared = F.col("import_batch_id").isin(*ledger.current_pair(folder["feed_batches"]))
+    sizes = folder["feed_snapshots"].where(is_compared).groupBy("import_batch_id").count()
     pair = ledger.batch_pair(folder["feed_batches"])
     return (
         pair.join(sizes.toDF("import_batch_id", "skill_count"), "import_batch_id", "left")

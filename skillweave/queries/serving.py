@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from skillweave import model
 from skillweave.analysis.builds import table_changes, table_sizes
 from skillweave.analysis.mentions import proposal_source
+from skillweave.frames import union_all
 from skillweave.jobs.build import DOCUMENTS, build, export_documents, merge_skills_into
 from skillweave.jobs.deploy import promote_and_rebuild
+from skillweave.jobs.serving_names import serve
+from skillweave.operators.profiling import column_profile
 from skillweave.plans import ledger
 from skillweave.plans.catalogue import Catalogue
 from skillweave.plans.feed import feed_source
@@ -16,8 +19,16 @@ from skillweave.plans.merge import merge_skills
 from skillweave.queries.inputs import open_catalogue
 from skillweave.sources.table_folder import TableFolder
 from skillweave.storage.keyed import KeyedTable
+from skillweave.storage.scratch import materialize
 from skillweave.storage.store import Store
 
+NAMESPACE = "skills_marts"
+
+
+def _with_previous_batch(catalogue: Catalogue, folder: TableFolder) -> Catalogue:
+    _, previous_id = ledger.current_pair(folder["feed_batches"])
+    return catalogue.with_source(feed_source(lambda: ledger.snapshot(folder["feed_snapshots"], previous_id)))
+
 
 def _published(spark: SparkSession, data_dir: str, table: model.ServingTable) -> DataFrame:
     store = Store.temporary(spark)
@@ -87,6 +98,18 @@ def build_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_sizes(store)
 
 
+def serve_tables_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build from the previous feed batch and then from the current one, and profile what the stable names show."""
+    folder, store = TableFolder(spark, data_dir), Store.temporary(spark)
+    catalogue, profiles = Catalogue.from_raw(folder), []
+    serve(store, NAMESPACE)
+    for number, built in enumerate([_with_previous_batch(catalogue, folder), catalogue], 1):
+        build(store, built)
+        shown = column_profile({name: spark.table(f"{NAMESPACE}.{name}") for name in model.SERVING_TABLES})
+        profiles.append(materialize(shown.selectExpr(f"{number} AS build_number", "* EXCEPT (char_count)")))
+    return union_all(profiles)
+
+
 def promote_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the newest loaded batch, rebuild, and count the rows that each serving table gains and loses."""
     folder, store = TableFolder(spark, data_dir), Store.temporary(spark)
@@ -102,8 +125,7 @@ def incremental_skill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move a skills table built from the previous feed batch to the current one, and show each row's fate."""
     folder, store = TableFolder(spark, data_dir), Store.temporary(spark)
     skills, catalogue = model.SKILLS, Catalogue.from_raw(folder)
-    _, previous_id = ledger.current_pair(folder["feed_batches"])
-    earlier = catalogue.with_source(feed_source(lambda: ledger.snapshot(folder["feed_snapshots"], previous_id)))
+    earlier = _with_previous_batch(catalogue, folder)
     store.commit({skills.name: KeyedTable(store, skills.name, skills.key).stage(earlier[skills.name])})
     return merge_skills_into(store, catalogue[skills.name])
 

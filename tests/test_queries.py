@@ -10,6 +10,7 @@ from skillweave.model import SERVING_TABLES
 from skillweave.queries import curation, data_quality, feed_versions, serving, skill_graph, source_rows, streams, usage
 from skillweave.queries.cli import main
 from skillweave.queries.plain_sql import sql_for
+from skillweave.sources.schemas import RAW_TABLES
 from tests.support import assert_same_rows, by_sql, connect, data_folder, in_order, rows_of
 
 # Each of these has an SQL file of its own name.
@@ -85,6 +86,7 @@ NAMESAKES = [
     curation.skill_identity_clusters,
     skill_graph.resolve_redirect_chains,
     skill_graph.apply_redirects_to_links,
+    skill_graph.translate_source_ids,
     skill_graph.implied_skill_closure,
     skill_graph.implication_cycles,
     skill_graph.redundant_implications,
@@ -174,8 +176,39 @@ def test_promotion_counts_the_rows_that_change(spark, tables):
     assert_same_rows(serving.promote_feed_batch(spark, tables), expected)
 
 
-def test_the_loaded_raw_tables_keep_their_constraints(spark, tables):
-    assert set(rows_of(data_quality.check_raw_constraints(spark, tables), "passed")) == {(True,)}
+def test_the_imported_raw_tables_keep_their_constraints(spark, tables):
+    report = data_quality.check_raw_constraints(spark, tables)
+    assert set(rows_of(report, "table_name", "passed")) == {(name, True) for name in RAW_TABLES}
+
+
+def test_the_stable_names_show_each_build_in_turn(spark, tables):
+    database, expected = connect(tables), []
+    for build_number in (2, 1):
+        for name, table in SERVING_TABLES.items():
+            built = database.sql(sql_for(name)).to_arrow_table()
+            for position, (column, data_type) in enumerate(table.columns.items(), 1):
+                counts = len(built), built[column].null_count, len(built[column].drop_null().unique())
+                expected.append((build_number, name, column, position, data_type, *counts))
+        database.execute(
+            """CREATE OR REPLACE TEMP TABLE feed_batches AS
+               SELECT * REPLACE (import_batch_id = max(if(is_current, previous_batch_id, '')) OVER () AS is_current)
+               FROM feed_batches"""
+        )
+    assert_same_rows(serving.serve_tables_by_name(spark, tables), expected)
+
+
+def test_the_listed_rows_account_for_every_source_layer_failure(spark, tables):
+    listed = defaultdict(Counter)
+    for layer, table, check, columns, *key, bad_value, text in rows_of(
+        data_quality.inspect_source_layers(spark, tables)
+    ):
+        row = json.loads(text)
+        assert key == [*(row[column] for column in SERVING_TABLES[table].key), None][:2]
+        assert bad_value == (None if check == "unique" else row[columns])
+        listed[layer, table, check, columns][tuple(key) if check == "unique" else bad_value] += 1
+    failures = {check: rows.total() if check[2] == "not_null" else len(rows) for check, rows in listed.items()}
+    assert failures == {row[:4]: row[4] for row in rows_of(by_sql(tables, "source_layer_checks")) if row[4]}
+    assert all(min(rows.values()) > 1 for check, rows in listed.items() if check[2] == "unique")
 
 
 def test_approximate_duplicates_are_true_and_nearly_complete(spark, tables):
