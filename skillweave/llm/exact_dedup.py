@@ -60,7 +60,8 @@ def find_exact_copies(docs: DataFrame, *, chunk_bytes: int = CHUNK_BYTES, modulu
         )
         led, suspect_count = materialize_counted(lookup_join(pending, groups, alike), F.col("suspect"))
         suspects = broadcast_if_few(led.where("suspect").select("row_key", "leader"), suspect_count)
-        strangers, stranger_count = materialize_counted(_unlike_their_leader(texts.join(suspects, "row_key"), chunk_bytes))
+        unlike = _unlike_their_leader(texts.join(suspects, "row_key"), chunk_bytes)
+        strangers, stranger_count = materialize_counted(unlike)
         if not stranger_count:
             settled.append(led)
             break

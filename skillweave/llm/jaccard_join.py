@@ -57,7 +57,8 @@ def find_near_copies(
 
     tiles = _surviving_tiles(docs, nodes, hasher)
     summaries = materialize(map_rows(tiles, summarise, "node bigint, root bigint, linked_rows bigint"))
-    components = connected_components(summaries.where("node != root").selectExpr("node AS src", "root AS dst").distinct())
+    forests = summaries.where("node != root").selectExpr("node AS src", "root AS dst")
+    components = connected_components(forests.distinct())
     degrees = summaries.groupBy("node").agg(F.sum("linked_rows").alias("linked_rows"))
     described = nodes.select("node", "digest", "first_row", "copies")
     linked = materialize(described.join(components.select("node", "component_id"), "node").join(degrees, "node"))
@@ -77,7 +78,7 @@ def find_near_copies(
 def similar_pairs(
     docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """The links of ``find_near_copies`` between different texts: ``doc_id``, a larger ``other_id`` and their ``jaccard``.
+    """The links of ``find_near_copies`` between different texts: ``doc_id``, a larger ``other_id``, and ``jaccard``.
 
     Texts with the same words are represented by their smallest id. A family of n alike texts has n² such rows.
     """
@@ -212,7 +213,7 @@ def _links(members: list[_Member], shingle_words: int, threshold: float) -> Iter
 
 
 def _summarise_links(members: list[_Member], links: Iterable[_Links]) -> Iterator[tuple[int, int, int]]:
-    """Per linked node: one node that stands for all it is connected to in the tile, and how many rows it is linked to."""
+    """Per linked node: one that stands for all it is connected to in the tile, and how many rows it is linked to."""
     copies = np.array([member.copies for member in members])
     linked_rows, roots = np.zeros_like(copies), np.arange(len(members))
     for one, others, _ in links:

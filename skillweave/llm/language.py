@@ -45,7 +45,8 @@ def count_ngrams(text: str) -> Vector:
     counts = np.zeros(_DIMENSIONS, np.int64)
     context = np.zeros(0, np.uint32)
     for start in range(0, len(padded), _SLICE_CHARS):
-        codes = np.concatenate([context, np.frombuffer(padded[start : start + _SLICE_CHARS].encode("utf-32-le"), "<u4")])
+        fresh = np.frombuffer(padded[start : start + _SLICE_CHARS].encode("utf-32-le"), "<u4")
+        codes = np.concatenate([context, fresh])
         blank = (codes < ord("a")) | ((codes > ord("z")) & (codes < 128))
         codes[blank] = ord(" ")
         codes = np.delete(codes, np.flatnonzero(blank[1:] & blank[:-1]) + 1)
@@ -110,7 +111,8 @@ def fit_language_model(
         for language, own in groupby(rows, itemgetter(0)):
             vectors = [_unit_vector(text, idf) for _, text in own]
             centroids = _spherical_kmeans(vectors, centroids_per_language)
-            radius = np.quantile([1 - _cosines(vector, centroids).max() for vector in vectors], coverage, method="higher")
+            distances = [1 - _cosines(vector, centroids).max() for vector in vectors]
+            radius = np.quantile(distances, coverage, method="higher")
             for number, centroid in enumerate(centroids.T):
                 yield language, number, float(radius) + 1e-6, centroid.tobytes()
 
@@ -133,7 +135,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
-    """The smoothed IDF of every bucket. Each task sends its counts once, with the number of texts in an extra bucket."""
+    """The smoothed IDF of every bucket. Each task sends its counts once; an extra bucket counts all texts."""
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         holders = np.zeros(_DIMENSIONS + 1, np.int64)

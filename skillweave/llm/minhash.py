@@ -61,7 +61,8 @@ class MinHasher:
         values = (shingles >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
         least = np.full(len(self._multipliers), 2**32 - 1, np.uint32)
         for start in range(0, count, _SHINGLES_AT_A_TIME):
-            least = np.minimum(least, np.outer(values[start : start + _SHINGLES_AT_A_TIME], self._multipliers).min(axis=0))
+            permuted = np.outer(values[start : start + _SHINGLES_AT_A_TIME], self._multipliers)
+            least = np.minimum(least, permuted.min(axis=0))
         return (least >> 1).astype("<u2").tobytes()
 
     @staticmethod

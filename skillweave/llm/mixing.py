@@ -46,7 +46,8 @@ def repetition_rates(
         given = literal_frame(docs.sparkSession, rows, {"name": "string", "weight": "double"})
         weighed = sizes.join(given, sizes.source.eqNullSafe(given.name), "left").fillna(0.0, ["weight"])
     # Decimals add up to the same total in any order.
-    weighed, totals = materialize_measured(weighed, size=F.sum("size"), weight=F.sum(weighed.weight.cast("decimal(38,18)")))
+    total_weight = F.sum(F.col("weight").cast("decimal(38,18)"))
+    weighed, totals = materialize_measured(weighed, size=F.sum("size"), weight=total_weight)
     share = F.col("weight") / float(totals["weight"] or 1)
     rate = share * float(epochs * (totals["size"] or 0)) / F.col("size")
     return weighed.select("source", "size", share.alias("share"), rate.alias("rate"))
@@ -62,14 +63,15 @@ def mix_sources(docs: DataFrame, rates: DataFrame, *, seed: int = 0) -> DataFram
     """
     source = F.struct(F.col("source").alias("name")).alias("source")
     identity = F.xxhash64(F.lit(seed), "doc_id", whole_text()).alias("identity")
-    kept_columns = docs.drop("copy", "shuffle_key")
-    rated = lookup_join(kept_columns.select(source, identity, F.struct("*").alias("row")), rates.select(source, "rate"), "source")
+    rows = docs.drop("copy", "shuffle_key").select(source, identity, F.struct("*").alias("row"))
+    rated = lookup_join(rows, rates.select(source, "rate"), "source")
     drawn = rated.select("row", "identity", poisson_quantile(uniform("identity"), F.col("rate")).alias("copies"))
 
     runs = drawn.withColumn("first", F.explode(_up_to(F.lit(0), F.col("copies"), COPIES_PER_TASK)))
     if (rates.agg(F.max("rate")).first()[0] or 0) > COPIES_PER_TASK:
         runs = runs.repartition(docs.sparkSession.sparkContext.defaultParallelism, "identity", "first")
-    copies = runs.withColumn("copy", F.explode(_up_to(F.col("first"), F.least(runs["first"] + COPIES_PER_TASK, "copies"))))
+    run_end = F.least(F.col("first") + COPIES_PER_TASK, "copies")
+    copies = runs.withColumn("copy", F.explode(_up_to(F.col("first"), run_end)))
     return copies.select("row.*", "copy", F.xxhash64("identity", "copy").alias("shuffle_key")).orderBy("shuffle_key")
 
 

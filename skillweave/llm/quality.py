@@ -47,7 +47,7 @@ def base_rules(value: Callable[[str], Column] = measure) -> list[QualityRule]:
 
 
 def standard_rules(value: Callable[[str], Column] = measure) -> list[QualityRule]:
-    """The base rules, and further ones after Rae et al. (2021) that suit any language that puts spaces between words."""
+    """The base rules, and further ones after Rae et al. (2021) for any language with spaces between words."""
     text = whole_text()
 
     def occurrences(pattern: str) -> Column:
@@ -84,7 +84,8 @@ def plan_cascade(docs: DataFrame, rules: Sequence[QualityRule], *, sample_rows:
         return runs.selectExpr(f"{number} AS rule", "run[1] AS rejected", "run[2] - run[0] AS nanoseconds")
 
     trials = union_all(trial(number, rule) for number, rule in enumerate(rules))
-    found = {row[0]: row[1:] for row in trials.groupBy("rule").agg(F.avg("rejected"), F.median("nanoseconds")).collect()}
+    per_rule = trials.groupBy("rule").agg(F.avg("rejected"), F.median("nanoseconds"))
+    found = {number: figures for number, *figures in per_rule.collect()}
     estimates = [RuleEstimate(rule, *found.get(number, (0.0, 0.0))) for number, rule in enumerate(rules)]
     return sorted(estimates, key=lambda one: (-one.selectivity / max(one.nanoseconds, 1), one.nanoseconds))
 
@@ -95,7 +96,9 @@ def apply_cascade(docs: DataFrame, rules: Sequence[QualityRule]) -> DataFrame:
     return docs.withColumn("failed_rule", first_failure).withColumn("kept", F.col("failed_rule").isNull())
 
 
-def judge_quality(docs: DataFrame, rules: Sequence[QualityRule] | None = None, *, sample_rows: int = 1_000) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, rules: Sequence[QualityRule] | None = None, *, sample_rows: int = 1_000
+) -> DataFrame:
     """Plan a cascade of the rules, by default the standard ones, and apply it to all rows.
 
     Texts are read whole at any length. A null or empty one has too few words. Costs are timed, so where several rules

@@ -39,7 +39,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, in 16 shards of nearly equal bytes that keep equal texts together."""
     checksum = F.crc32(whole_text().cast("binary")).alias("text_crc32")
     placed = assign_shards(read_documents(spark, data_dir), SHARD_COUNT, [checksum])
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near copies, named by its smallest id, and its number of links at a similarity of 0.8."""
+    """Each document's class of near copies, named by its smallest id, and its links at a similarity of 0.8."""
     rows = find_near_copies(read_documents(spark, data_dir)).per_row()
     return rows.select("doc_id", F.col("keep_id").alias("class_id"), "n_links", "class_size", "kept")
 

@@ -7,6 +7,7 @@ functions run on executors.
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,7 +34,9 @@ class SecretRule:
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    SecretRule(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6
+    ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
@@ -58,7 +61,8 @@ def trigram_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> D
     """
     wanted = r"\p{ASCII}{3}" if trigrams is None else _alternatives(sorted(trigrams))
     found = F.array_distinct(F.regexp_extract_all("text", F.lit(f"(?i)(?=({wanted}))"), 1))
-    return keyed_texts(docs).select(F.explode(F.array_distinct(F.transform(found, F.lower))).alias("trigram"), "row_key")
+    folded = F.array_distinct(F.transform(found, F.lower))
+    return keyed_texts(docs).select(F.explode(folded).alias("trigram"), "row_key")
 
 
 def find_candidates(index: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
@@ -66,11 +70,14 @@ def find_candidates(index: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     queries = {number: query for number, rule in enumerate(rules) if (query := trigram_query(rule.pattern))}
     postings = index.where(F.col("trigram").isin(sorted(_mandatory_trigrams(rules))))
     held = postings.groupBy("row_key").agg(F.collect_set("trigram").alias("held"))
-    met = [F.when(query.evaluate(lambda one: F.array_contains("held", one)), number) for number, query in queries.items()]
-    return held.select("row_key", F.array_compact(F.array(*met).cast("array<int>")).alias("rules")).where("size(rules) > 0")
+    holds = partial(F.array_contains, "held")
+    met = F.array(*(F.when(query.evaluate(holds), number) for number, query in queries.items())).cast("array<int>")
+    return held.select("row_key", F.array_compact(met).alias("rules")).where("size(rules) > 0")
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, index: DataFrame | None = None) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, index: DataFrame | None = None
+) -> DataFrame:
     """One row per secret: ``row_key``, ``doc_id``, the position of its ``rule``, its ``kind``, ``start`` and ``end``.
 
     Offsets count code points from 0, the end is exclusive, and spans of different rules may overlap or tie. The secret
@@ -98,9 +105,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, i
     in_text = Window.partitionBy("row_key", "rule").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     placed = matches.withColumn("end", F.sum(F.col("lengths.gap") + F.col("lengths.match")).over(in_text))
     long_enough = F.col("lengths.secret") >= F.lit([rule.min_length for rule in rules])[F.col("rule")]
-    kind = F.lit([rule.kind for rule in rules])[F.col("rule")]
-    start = F.col("end") - F.col("lengths.secret")
-    return placed.where(long_enough).select("row_key", "row_key.doc_id", "rule", kind.alias("kind"), start.alias("start"), "end")
+    kind = F.lit([rule.kind for rule in rules])[F.col("rule")].alias("kind")
+    start = (F.col("end") - F.col("lengths.secret")).alias("start")
+    return placed.where(long_enough).select("row_key", "row_key.doc_id", "rule", kind, start, "end")
 
 
 def _measure_matches(rule: SecretRule) -> Column:

@@ -68,9 +68,8 @@ def _lay_out(rows: DataFrame) -> tuple[DataFrame, int, int]:
     ranges = lookup_join(rows, firsts, "digest").repartitionByRange(partitions, *order)
     numbered = ranges.withColumn("range", F.spark_partition_id()).repartitionById(partitions, "range")
     so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = materialize(
-        numbered.withColumns({"start": F.sum("size").over(so_far) - F.col("size"), "rank": F.count("*").over(so_far) - 1})
-    )
+    within_range = {"start": F.sum("size").over(so_far) - F.col("size"), "rank": F.count("*").over(so_far) - 1}
+    summed = materialize(numbered.withColumns(within_range))
     sizes, counts = [0] * partitions, [0] * partitions
     for index, size, count in summed.groupBy("range").agg(F.sum("size"), F.count("*")).collect():
         sizes[index], counts[index] = size, count
@@ -153,4 +152,5 @@ def _count_up_to(value: Column, limits: Sequence[int], skipped: int = 0) -> Colu
         return F.lit(skipped)
     middle = len(limits) // 2
     below = _count_up_to(value, limits[:middle], skipped)
-    return F.when(value < limits[middle], below).otherwise(_count_up_to(value, limits[middle + 1 :], skipped + middle + 1))
+    above = _count_up_to(value, limits[middle + 1 :], skipped + middle + 1)
+    return F.when(value < limits[middle], below).otherwise(above)

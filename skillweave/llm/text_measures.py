@@ -51,7 +51,8 @@ def count_repeat_words(words: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(one: Column, at: Column) -> Column:
-            return (one["window"] == F.get(ordered, at - 1)["window"]) | (one["window"] == F.get(ordered, at + 1)["window"])
+            before, after = (F.get(ordered, at + step)["window"] for step in (-1, 1))
+            return (one["window"] == before) | (one["window"] == after)
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

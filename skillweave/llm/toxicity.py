@@ -118,7 +118,7 @@ def fit_toxicity_chain(
 
 
 def chain_from_labels(spark: SparkSession, folder: str) -> ToxicityChain:
-    """The chain for the two categories that a table folder labels: ``spam``, which is low quality, and then ``toxic``."""
+    """The chain for the two categories that a table folder labels: ``spam``, which is low quality, then ``toxic``."""
     labels = read_labels(spark, folder).selectExpr("doc_id", "quality = 0 AS spam", "toxic")
     return fit_toxicity_chain(read_documents(spark, folder), labels, ["spam", "toxic"])
 
@@ -138,7 +138,9 @@ def score_toxicity(
     return with_fields(spread_out(docs), scores).withColumn("is_toxic", F.array_max(F.array(*decisive)) >= threshold)
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], folds: int, limit: int) -> DataFrame:
+def _training_sample(
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], folds: int, limit: int
+) -> DataFrame:
     """At most ``limit`` different texts, each with its ``fold`` and its array of ``targets``."""
     flags = F.array(*(F.max(labels[category].cast("double")) for category in categories)).alias("targets")
     labelled = labels.groupBy("doc_id").agg(flags).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -151,7 +153,9 @@ def _training_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[st
 
 def _choose_terms(sample: DataFrame, links: int, folds: int, limit: int) -> dict[tuple[int, int], list[str]]:
     """The terms that speak most for a category, by its link and the fold that is left out of the evidence."""
-    models = [(link, left_out) for link in range(links) for left_out in range(_NO_FOLD, folds if link + 1 < links else 0)]
+    models = [
+        (link, left_out) for link in range(links) for left_out in range(_NO_FOLD, folds if link + 1 < links else 0)
+    ]
 
     def tally(link: int, left_out: int, label: int) -> Column:
         return F.count_if((F.col("targets")[link] == label) & (F.col("fold") != left_out))
@@ -182,7 +186,8 @@ def _evidence(inside: Column, outside: Column, positives: int, negatives: int) -
     def cell(observed: Column, texts: int) -> Column:
         return F.when(observed > 0, 2 * observed * F.log(observed / (share * texts))).otherwise(0.0)
 
-    return F.when(inside / positives >= _MIN_LIFT * outside / negatives, cell(inside, positives) + cell(outside, negatives))
+    has_lift = inside / positives >= _MIN_LIFT * outside / negatives
+    return F.when(has_lift, cell(inside, positives) + cell(outside, negatives))
 
 
 def _collect_features(

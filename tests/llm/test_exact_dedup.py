@@ -46,7 +46,9 @@ def test_a_hot_group_and_texts_that_differ_only_slightly(monkeypatch, broadcast_
     texts = ["hot" * 30] * 500 + ["é", "é", "É", "é ", "a", "a\0", "\0"] + [str(n // 2) for n in range(600)]
     found = find_exact_copies(documents(enumerate(texts)), chunk_bytes=16)
     assert_same_rows(found.per_row().select(COLUMNS), by_text(texts))
-    assert_same_rows(found.survivors().select("doc_id", "text"), [(n, texts[n]) for n, *_, kept in by_text(texts) if kept])
+    assert_same_rows(
+        found.survivors().select("doc_id", "text"), [(n, texts[n]) for n, *_, kept in by_text(texts) if kept]
+    )
 
 
 def test_odd_rows():

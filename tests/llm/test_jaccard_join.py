@@ -64,7 +64,9 @@ def test_tiles_stay_small_and_bring_every_candidate_pair_together(small_blocks):
         tiles[tuple(tile)].append((node, block))
         home_of[node] = home
     for (band, _, low, high), members in tiles.items():
-        meetings.update((band, a, b) for (a, one), (b, other) in combinations(sorted(members), 2) if {one, other} == {low, high})
+        meetings.update(
+            (band, a, b) for (a, one), (b, other) in combinations(sorted(members), 2) if {one, other} == {low, high}
+        )
     assert max(map(len, tiles.values())) < 45 and set(meetings.values()) == {1}
     for a, b in combinations(range(400), 2):
         for band in (band for band in range(3) if buckets[a][band] == buckets[b][band]):

@@ -35,7 +35,9 @@ def test_the_distribution_is_inverted_exactly():
 def test_rates_follow_weights_or_temperature():
     by_weight = repetition_rates(corpus(), {"books": 3, None: 1, "absent": 9}, epochs=2)
     assert_same_rows(by_weight, [("web", 45_000, 0.0, 0.0), ("books", 5_000, 0.75, 15.375), (None, 1_250, 0.25, 20.5)])
-    assert_same_rows(repetition_rates(corpus()).select("source", "share"), [("web", 6 / 9), ("books", 2 / 9), (None, 1 / 9)])
+    assert_same_rows(
+        repetition_rates(corpus()).select("source", "share"), [("web", 6 / 9), ("books", 2 / 9), (None, 1 / 9)]
+    )
     with pytest.raises(ValueError):
         repetition_rates(corpus(), {"web": -1})
 
@@ -54,7 +56,9 @@ def test_the_mixture_has_the_target_shares_and_poisson_counts():
 def test_only_the_seed_changes_the_draw():
     rates = repetition_rates(corpus())
     first = mix_sources(corpus(), rates).collect()
-    assert first == mix_sources(corpus().repartition(3), rates).collect() != mix_sources(corpus(), rates, seed=1).collect()
+    assert first == mix_sources(
+        corpus().repartition(3), rates
+    ).collect() != mix_sources(corpus(), rates, seed=1).collect()
 
 
 def test_a_document_can_be_repeated_thousands_of_times():
@@ -76,5 +80,7 @@ def test_an_empty_table_stays_empty():
 
 
 def test_the_query_returns_about_one_epoch_of_unchanged_rows(spark):
-    docs, mixed = generated("documents"), source_mixture(spark, data_folder("sf0.01")).drop("copy", "shuffle_key").collect()
+    docs, mixed = generated("documents"), source_mixture(
+        spark, data_folder("sf0.01")
+    ).drop("copy", "shuffle_key").collect()
     assert all(row.asDict() == docs[row.doc_id] for row in mixed) and len(mixed) == pytest.approx(len(docs), rel=0.12)

@@ -41,7 +41,9 @@ def test_the_generated_corpus(spark):
     assert rows_of(run(spark, folder)) == encoded
 
 
-@pytest.mark.parametrize(("name", "count"), [("toxicity", 11), ("exact_dedup", 6), ("near_dedup", 5), ("bpe_encoding", 11)])
+@pytest.mark.parametrize(
+    ("name", "count"), [("toxicity", 11), ("exact_dedup", 6), ("near_dedup", 5), ("bpe_encoding", 11)]
+)
 def test_odd_rows(spark, name, count):
     # Digits stand in for words, so that no text resembles the generated abuse.
     digits = str.maketrans("thaneroids", "0123456789")

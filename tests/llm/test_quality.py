@@ -62,12 +62,16 @@ def test_rules_are_ordered_by_rejections_per_cost():
         QualityRule("common", F.col("doc_id") % 10 < 8),
     ]
     plan = plan_cascade(documents((n, prose(n, 1000)) for n in range(300)), rules)
-    assert [(one.rule.name, one.selectivity) for one in plan] == [("common", 0.8), ("rare", 0.1), ("slow", 0.9), ("useless", 0)]
+    assert [(one.rule.name, one.selectivity) for one in plan] == [
+        ("common", 0.8), ("rare", 0.1), ("slow", 0.9), ("useless", 0)
+    ]
 
 
 def test_a_rejected_row_meets_no_later_rule():
     trap = QualityRule("trap", F.when(F.col("doc_id") == 1, F.raise_error("evaluated")).cast("boolean"))
-    judged = apply_cascade(documents([(1, ""), (2, "")]).repartition(2), [QualityRule("first", F.col("doc_id") == 1), trap])
+    judged = apply_cascade(
+        documents([(1, ""), (2, "")]).repartition(2), [QualityRule("first", F.col("doc_id") == 1), trap]
+    )
     assert rows_of(judged, "doc_id", "failed_rule") == [(1, "first"), (2, None)]
 
 

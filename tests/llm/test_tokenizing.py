@@ -66,7 +66,9 @@ def test_counts_of_hard_texts(monkeypatch, name):
 
 
 def test_counts_of_odd_rows():
-    path, ids = tokenizer_file(queries.COUNTING_TOKENIZER), library_ids(queries.COUNTING_TOKENIZER, [r[1] for r in ODD_ROWS])
+    path, ids = tokenizer_file(queries.COUNTING_TOKENIZER), library_ids(
+        queries.COUNTING_TOKENIZER, [r[1] for r in ODD_ROWS]
+    )
     expected = [(row[0], len(own), "theirs") for row, own in zip(ODD_ROWS, ids, strict=True)]
     assert_same_rows(count_tokens(odd_documents(), path).select("doc_id", "n_tokens", "kept"), expected)
     assert count_tokens(documents([]), path).count() == 0
@@ -81,7 +83,9 @@ def test_joined_leaves_equal_the_whole(bpe, leaf_chars):
 
 def test_every_token_and_every_character_is_encoded_alike(bpe):
     characters = [chr(code) for code in range(0x32400) if not 0xD800 <= code < 0xE000]
-    texts = ["".join(f"{one}'s1{one}  {one}" for one in characters[at : at + 500]) for at in range(0, len(characters), 500)]
+    texts = [
+        "".join(f"{one}'s1{one}  {one}" for one in characters[at : at + 500]) for at in range(0, len(characters), 500)
+    ]
     texts += [token.decode(errors="ignore") for token in bpe.ranks]
     assert [bpe.encode(text).tolist() for text in texts] == library_ids(queries.ENCODING_TOKENIZER, texts)
 

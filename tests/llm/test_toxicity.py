@@ -29,12 +29,16 @@ def example(number: int) -> tuple[str, int, int, int]:
 @pytest.fixture(scope="module")
 def chain():
     rows = [(number, *example(number)) for number in range(600)]
-    return fit_toxicity_chain(documents(row[:2] for row in rows), frame(LABELS, [(r[0], *r[2:]) for r in rows]), CATEGORIES)
+    return fit_toxicity_chain(
+        documents(row[:2] for row in rows), frame(LABELS, [(r[0], *r[2:]) for r in rows]), CATEGORIES
+    )
 
 
 def test_every_category_is_right_on_new_texts(chain):
     scored = score_toxicity(documents((n, example(n)[0]) for n in range(1000, 1300)), chain)
-    for number, *scores, is_toxic in rows_of(scored, "doc_id", "insult_score", "threat_score", "toxic_score", "is_toxic"):
+    for number, *scores, is_toxic in rows_of(
+        scored, "doc_id", "insult_score", "threat_score", "toxic_score", "is_toxic"
+    ):
         assert tuple(round(score) for score in scores) == example(number)[1:] and is_toxic == example(number)[3]
 
 
@@ -52,7 +56,9 @@ def test_later_links_are_trained_on_predictions_for_unseen_rows(monkeypatch):
         return fits[-1][2]
 
     monkeypatch.setattr(toxicity, "fit_logistic", recorded)
-    docs, labels = documents((n, example(n)[0]) for n in range(200)), frame(LABELS, [(n, *example(n)[1:]) for n in range(200)])
+    docs, labels = documents((n, example(n)[0]) for n in range(200)), frame(
+        LABELS, [(n, *example(n)[1:]) for n in range(200)]
+    )
     fit_toxicity_chain(docs, labels, ["insult", "toxic"], max_training_rows=150)
     _, *by_fold, (last, _, _) = fits
     fed = last.times(np.eye(last.shape[1])[-1])
@@ -88,7 +94,9 @@ def test_the_regression_reaches_its_optimum():
     dense = rng.random((300, 4))
     labels = (rng.random(300) < sigmoid(dense @ [3, -3, 0, 0])).astype(float)
     nothing = np.zeros(0, int)
-    weights = fit_logistic(SparseMatrix(nothing, nothing, nothing, (300, 0)).beside(dense), labels, np.full(4, 3.0), 1.0)
+    weights = fit_logistic(
+        SparseMatrix(nothing, nothing, nothing, (300, 0)).beside(dense), labels, np.full(4, 3.0), 1.0
+    )
     gradient = dense.T @ (sigmoid(dense @ weights) - labels) + weights
     assert gradient[weights != 0] == pytest.approx(-3 * np.sign(weights[weights != 0]), abs=1e-3)
     assert (abs(gradient[weights == 0]) <= 3).all()
