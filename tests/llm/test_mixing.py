@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from itertools import count
+from itertools import count, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def test_the_distribution_is_inverted_exactly():
             if total > probability:
                 return k
 
-    cases = [(p, mean) for p in (1e-9, 0.01, 0.37, 0.5, 0.99, 0.999999) for mean in (0.0, 1e-4, 0.5, 1.0, 7.3, 90.0, 20_000.0)]
+    cases = list(product((1e-9, 0.01, 0.37, 0.5, 0.99, 0.999999), (0.0, 1e-4, 0.5, 1.0, 7.3, 90.0, 20_000.0)))
     found = frame("p double, mean double", cases).withColumn("k", poisson_quantile(F.col("p"), F.col("mean")))
     assert_same_rows(found, [(*case, plain(*case)) for case in cases])
 

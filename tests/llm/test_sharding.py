@@ -43,7 +43,8 @@ def test_the_largest_shard_is_as_small_as_possible(monkeypatch, shard_count, row
     monkeypatch.setattr(sharding, "GROUPS_PER_PASS", 1)
     monkeypatch.setattr(sharding, "_MIN_GROUPS_PER_STRETCH", 3)
     rng = random.Random(shard_count)
-    texts = {doc_id: "é" * int(rng.paretovariate(1.5) * 9) + rng.choice("abcdef") for doc_id in rng.sample(range(-999, 999), rows)}
+    ids = rng.sample(range(-999, 999), rows)
+    texts = {doc_id: "é" * int(rng.paretovariate(1.5) * 9) + rng.choice("abcdef") for doc_id in ids}
     assert_optimal(assign_shards(documents(texts.items()), shard_count), texts, shard_count)
 
 
