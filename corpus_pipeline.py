@@ -5,6 +5,8 @@ last return the columns of ``documents`` and drop any others, so the names of th
 passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from skillweave.llm.mixing import mix_sources, repetition_rates
 from skillweave.llm.queries import ENCODING_TOKENIZER
 from skillweave.llm.toxicity import chain_from_labels, score_toxicity
 from skillweave.llm.vocabulary import tokenizer_file
-from skillweave.storage.scratch import materialize
+from skillweave.session import create_session
+from skillweave.storage.scratch import materialize, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +64,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. What a stage keeps is written to the shared checkpoint folder."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
+        given, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(given)
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of one training epoch.")
+    parser.add_argument("folder", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result, as Parquet")
+    arguments = parser.parse_args()
+    run(create_session(), arguments.folder).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
