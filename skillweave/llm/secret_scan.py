@@ -22,8 +22,7 @@ from skillweave.storage.scratch import materialize_counted
 class SecretRule:
     """A kind of secret, and the Java pattern whose leftmost non-overlapping matches show it.
 
-    The secret is the pattern's ``group``, which must end the match. A match whose secret has fewer than
-    ``min_length`` characters is dropped, though no other match may overlap it.
+    A match in which ``group`` has fewer than ``min_length`` characters is dropped, though no other may overlap it.
     """
 
     kind: str
@@ -45,8 +44,8 @@ BASE_RULES = (
 FORMAT_RULES = (
     SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"),
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    SecretRule("bearer", r"Bearer +([\w.~+/-]{20,}=*)", 1),
-    SecretRule("url_login", r"://[^\s:/@]++:([^\s/@]{3,}+)(?=@)", 1),
+    SecretRule("bearer", r"Bearer +[\w.~+/-]{20,}=*"),
+    SecretRule("url_login", r"://[^\s:/@]++:[^\s/@]{3,}+@"),
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
@@ -80,8 +79,8 @@ def find_secrets(
 ) -> DataFrame:
     """One row per secret: ``row_key``, ``doc_id``, the position of its ``rule``, its ``kind``, ``start`` and ``end``.
 
-    Offsets count code points from 0, the end is exclusive, and spans of different rules may overlap or tie. The secret
-    itself is not returned. Without a stored ``index`` of the documents, the postings that the rules need are built.
+    A span is a whole match, in code points from 0 and without its end; those of different rules may overlap or tie. Its
+    text is not returned. Without a stored ``index`` of the documents, the postings that the rules need are built.
 
     Texts are searched whole at any length; a null or empty one has no secret, and an empty table none either. Rows
     with the same id and text are reported once, under their common key, and null ids like any other. Other columns
@@ -104,16 +103,16 @@ def find_secrets(
 
     in_text = Window.partitionBy("row_key", "rule").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     placed = matches.withColumn("end", F.sum(F.col("lengths.gap") + F.col("lengths.match")).over(in_text))
-    long_enough = F.col("lengths.secret") >= F.lit([rule.min_length for rule in rules])[F.col("rule")]
+    long_enough = F.col("lengths.group") >= F.lit([rule.min_length for rule in rules])[F.col("rule")]
     kind = F.lit([rule.kind for rule in rules])[F.col("rule")].alias("kind")
-    start = (F.col("end") - F.col("lengths.secret")).alias("start")
+    start = (F.col("end") - F.col("lengths.match")).alias("start")
     return placed.where(long_enough).select("row_key", "row_key.doc_id", "rule", kind, start, "end")
 
 
 def _measure_matches(rule: SecretRule) -> Column:
-    """For each match the lengths of the gap before it, of itself and of its secret. Their running sum locates it."""
+    """For each match the lengths of the gap before it, of itself and of its group. Their running sum locates it."""
     found = (F.regexp_extract_all("text", F.lit(rule.pattern), group) for group in (0, rule.group))
-    parts = zip(("gap", "match", "secret"), (F.split("text", rule.pattern), *found), strict=True)
+    parts = zip(("gap", "match", "group"), (F.split("text", rule.pattern), *found), strict=True)
     lengths = F.arrays_zip(*(F.transform(strings, F.length).alias(name) for name, strings in parts))
     return F.filter(lengths, lambda one: one["match"].isNotNull())
 
