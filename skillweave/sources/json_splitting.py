@@ -21,8 +21,11 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 FRAGMENTS_PER_BLOCK = 16_384
 
 _ESCAPE = r"\\."
-_PLAIN_STRING = r'"[^"]*+("|\z)'
-_MEMBER_OPENING = rf"\A{BYTE_ORDER_MARK}?\s*\{{?\s*({STRING}\s*:\s*[\[{{])"
+_ALL_BUT_BRACKETS = r'(?:"[^"]*+"?|[^"\[\]{}]++)++'
+_OPENING = STRING + r"\s*:\s*[\[{]"
+_MEMBER_OPENING = rf"\A{BYTE_ORDER_MARK}?\s*\{{?\s*({_OPENING})"
+# Within a block, several fragments are measured together unless a record or a member's container begins among them.
+_STRETCH = rf"(?!\z)[^,]*+,?(?:(?!\s*(?:\{{|{_OPENING}))[^,]*+,?){{0,63}}+"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _IN_FILE = "PARTITION BY piece ORDER BY block"
 _IN_BLOCK = "PARTITION BY piece, block ORDER BY pos"
@@ -39,7 +42,7 @@ def read_blocks(fragments: DataFrame) -> DataFrame:
     )
     block = F.expr(f"struct(file_block_start, place DIV {FRAGMENTS_PER_BLOCK} AS number) AS block")
     joined = numbered.groupBy("piece", "file_size", block).agg(F.expr(f"{_joined_by('place')} AS text"))
-    blocks = materialize(_measured(joined).withColumn("size", F.octet_length("text")))
+    blocks = materialize(joined.withColumn("size", F.octet_length("text")))
 
     # The reader drops a byte order mark, of three bytes, and the last fragment was given a comma like all others.
     totals = ["min(block) AS first", "max(block) AS last", "max(file_size) - sum(size) AS missing"]
@@ -73,7 +76,7 @@ def _measured(parts: DataFrame) -> DataFrame:
     """Add how many strings a ``text`` opens or closes, and how much deeper it ends if it starts in or out of one."""
 
     def descent(text: str) -> str:
-        structure = f"regexp_replace({text}, {quoted(_PLAIN_STRING)}, '')"
+        structure = f"regexp_replace({text}, {quoted(_ALL_BUT_BRACKETS)}, '')"
         return f"length(translate({structure}, ']}}', '')) - length(translate({structure}, '[{{', ''))"
 
     return with_computed(parts, "plain", F.regexp_replace("text", _ESCAPE, "")).selectExpr(
@@ -98,9 +101,9 @@ def _cuts(blocks: DataFrame, is_object: bool) -> DataFrame:
 
     ``closing`` and ``opening`` replace the comma. The windows over a whole file see one short row per block.
     """
-    starts = _with_start_state(blocks.drop("text"), _IN_FILE).select("piece", "block", "in_string", "depth")
-    fragments = F.posexplode(F.split("text", r"(?<=,)(?!\z)")).alias("pos", "text")
-    measured = _measured(blocks.join(starts, ["piece", "block"]).select(*starts.columns, fragments)).select(
+    starts = _with_start_state(_measured(blocks).drop("text"), _IN_FILE).select("piece", "block", "in_string", "depth")
+    stretches = F.posexplode(F.regexp_extract_all("text", F.lit(_STRETCH), 0)).alias("pos", "text")
+    measured = _measured(blocks.join(starts, ["piece", "block"]).select(*starts.columns, stretches)).select(
         F.expr("* EXCEPT (text)"),
         F.length("text").alias("size"),
         F.col("text").rlike(r"\A\s*[\]}]").alias("closes_at_once"),
