@@ -98,7 +98,8 @@ def fit_language_model(
 
     Document frequencies are counted over all of them. Each language's centroids are clustered in a task of its own
     from at most ``max_texts_per_language`` different whole texts, chosen by hash. Its radius takes in the share
-    ``coverage`` of those. Without such rows the model knows no language.
+    ``coverage`` of those. Without such rows the model knows no language, and so many languages that they would need
+    over ``MAX_CENTROIDS`` are an error.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
     most_languages = MAX_CENTROIDS // centroids_per_language

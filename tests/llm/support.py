@@ -23,7 +23,8 @@ CLASHING_NAMES = (
 # Scripts, marks, blanks, contractions and special strings on which tokenizers tend to disagree.
 AWKWARD_PIECES = [
     *"aab  \n\n\t\r'''sStTlld019.,!-_<>|",
-    *"éßİıΣςǅﬁ²½Ⅷ中文かなहिन्दी😀‍̣́ \u0085 　᠎\x1c\x00﻿�\U0001d400",
+    *"éßİıΣςǅﬁ²½Ⅷ中文かなहिन्दी😀",
+    *"\u200d\u0301\u0323\u00a0\u0085\u2028\u3000\u180e\u001c\u0000\ufeff\ufffd\U0001d400",
     *("'ll", "'re", "'ve", " the", "ΟΔΟΣ", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endof"),
 ]
 

@@ -45,7 +45,7 @@ def test_each_rule_catches_its_kind_of_junk():
         "odd_word_length": " ".join(prose(n, 5).replace(" ", "") for n in range(40)),
         "shouting": clean.upper(),
         "mostly_numbers": " ".join(map(str, range(1000, 1100))),
-        "broken_encoding": clean.replace("th", "�"),
+        "broken_encoding": clean.replace("th", "\N{REPLACEMENT CHARACTER}"),
         "placeholder_text": f"{clean} Lorem ipsum",
     }
     assert list(texts)[1:] == [rule.name for rule in standard_rules()]
