@@ -1,8 +1,8 @@
 """From raw documents to the token ids of one training epoch.
 
 Every stage takes a session, what the stage before it kept, and the table folder that holds the labels. All but the
-last return the columns of ``documents`` and drop any others, so the names of those do not matter. An empty table
-passes through every stage.
+last return the columns of ``documents`` and drop any others, so the names of those do not matter. Every stage reads
+whole texts of any length, takes a null id like any other, and lets an empty table pass.
 """
 
 import argparse
@@ -29,23 +29,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the largest id. Null counts as empty."""
+    """Keep one row of each text, that with the largest id, even if it is repeated. Null counts as empty."""
     return find_exact_copies(docs.select(*DOCUMENT_COLUMNS)).survivors()
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of near copies, that with the smallest id. Texts without a word are one class."""
+    """Keep one row of each class of near copies, that with the smallest id, even if it is repeated.
+
+    A similarity that ties with the threshold links two texts. Those without a word are one class.
+    """
     return find_near_copies(docs.select(*DOCUMENT_COLUMNS)).survivors()
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, drop and shuffle rows so that each source, null included, weighs the square root of its size."""
+    """Repeat, drop and shuffle rows so that each source, null included, weighs the square root of its size.
+
+    Null and empty texts are drawn like any other, and repeated rows draw alike.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return mix_sources(docs, repetition_rates(docs)).select(*DOCUMENT_COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The ids of every row, repeats included, and the digest of the text that they decode to. Null has no ids."""
+    """The ids of every row, repeats included, and the digest of the text that they decode to.
+
+    A null or empty text has no ids. Texts so long that several tasks encode them come after the others.
+    """
     encoded = encode_documents(docs, load_byte_bpe(spark, tokenizer_file(ENCODING_TOKENIZER)), decode=True)
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
     return encoded.select("doc_id", "token_ids", n_tokens, F.sha2("decoded", 256).alias("decoded_sha256"))
