@@ -22,14 +22,7 @@ from pyspark.sql import functions as F
 
 from skillweave.llm.corpus import ROW_KEY_TYPE, keyed_texts
 from skillweave.llm.tasks import map_rows, map_values
-from skillweave.llm.vocabulary import merge_pairs, read_bpe_definition, special_tokens
-
-# How byte-level tokenizers split text into words. Taking blanks in blocks changes no match, but keeps the regex
-# engine from running out of stack on a million of them.
-_WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{500}(?=\s\s))*\s+(?!\S)|\s+"""
-
-# The bytes that a vocabulary writes as themselves. The others follow from U+0100 on, in order.
-_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+from skillweave.llm.vocabulary import BYTE_LEVEL_PATTERN, merge_pairs, read_bpe_definition, special_tokens, token_bytes
 
 # A cut changes where words begin for up to four characters, which make up to 16 tokens; special strings come on top.
 _TOKENS_DISTURBED = 16
@@ -47,7 +40,9 @@ class ByteBpe:
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("bpe", pat_str=_WORD_PATTERN, mergeable_ranks=self.ranks, special_tokens=self.specials)
+        return tiktoken.Encoding(
+            "bpe", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=self.ranks, special_tokens=self.specials
+        )
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, encoded in one piece."""
@@ -97,11 +92,9 @@ def load_byte_bpe(spark: SparkSession, path: str) -> ByteBpe:
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     if not plain or definition["normalizer"] or merged_ids != sorted(set(merged_ids)):
         raise ValueError(f"Not a lossless byte-level BPE with ids in the order of its merges: {path}")
-    hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
-    byte_of = {0x100 + index: byte for index, byte in enumerate(hidden)}
     specials = special_tokens(definition)
-    ordinary = ((token, number) for token, number in vocabulary.items() if token not in specials)
-    return ByteBpe({token.translate(byte_of).encode("latin-1"): number for token, number in ordinary}, specials)
+    ranks = {token_bytes(token): number for token, number in vocabulary.items() if token not in specials}
+    return ByteBpe(ranks, specials)
 
 
 def halve(text: str, leaf_chars: int) -> list[str]:

@@ -4,25 +4,20 @@ A word starts as one symbol per byte. The adjacent pair of lowest rank is popped
 the count is the number of bytes less the number of merges, in O(n log n) for a word of any length.
 """
 
-import json
 import re
 from collections.abc import Callable, Mapping
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
-from typing import Any
 
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from skillweave.llm.corpus import whole_text
 from skillweave.llm.tasks import map_values
-from skillweave.llm.vocabulary import merge_pairs, read_bpe_definition, special_tokens
+from skillweave.llm.vocabulary import merge_pairs, read_bpe_definition, special_tokens, token_bytes
+from skillweave.llm.word_splitting import WordSplitter
 from skillweave.operators.partitioning import spread_out
 
-# Text is cut only where a space or line break follows something visible. No token reaches across such a place.
-_SEGMENT = re.compile(r"\s*+\S++(?:[^\S \n]\s*+\S*+)*+|\s+")
-
-# Each task remembers the counts of so many short strings.
+# Each task remembers the counts of so many short words.
 _MEMO_ENTRIES = 400_000
 _MEMO_CHARS = 40
 
@@ -35,14 +30,30 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     kept, repeated or not, so an empty table stays empty. A column ``n_tokens`` is replaced.
     """
     definition = read_bpe_definition(docs.sparkSession, tokenizer_path)
-    splitter = definition["pre_tokenizer"] or {}
-    byte_steps = [step for step in splitter.get("pretokenizers", [splitter]) if step.get("type") == "ByteLevel"]
-    if not byte_steps or byte_steps[0]["add_prefix_space"]:
-        raise ValueError(f"Not a byte-level tokenizer that leaves the start of a text alone: {tokenizer_path}")
-    ranks = {pair: rank for rank, pair in enumerate(merge_pairs(definition))}
-    rules = definition | {"model": definition["model"] | {"vocab": {}, "merges": []}}
-    counts = map_values(whole_text(), lambda: _text_counter(rules, ranks), "bigint")
-    return spread_out(docs).withColumn("n_tokens", counts)
+    rules = definition["normalizer"], definition["pre_tokenizer"]
+    special = re.compile("|".join(map(re.escape, sorted(special_tokens(definition), key=len, reverse=True))) or "(?!)")
+    word_end = definition["model"].get("end_of_word_suffix") or ""
+    # A symbol has one Latin-1 character for each of its bytes.
+    pairs = (tuple(token_bytes(part).decode("latin-1") for part in pair) for pair in merge_pairs(definition))
+    ranks = {pair: rank for rank, pair in enumerate(pairs)}
+
+    def count_word(word: str) -> int:
+        symbols = list(word.encode().decode("latin-1"))
+        symbols[-1] += word_end
+        return count_merged(symbols, ranks)
+
+    def prepare() -> Callable[[str], int]:
+        split, remembered = WordSplitter(*rules).split, _Memo(count_word).__getitem__
+
+        def count_text(text: str) -> int:
+            parts = special.split(text)
+            return len(parts) - 1 + sum(sum(map(remembered, split(part))) for part in parts)
+
+        return count_text
+
+    # Unknown rules should fail here rather than in every task.
+    prepare()
+    return spread_out(docs).withColumn("n_tokens", map_values(whole_text(), prepare, "bigint"))
 
 
 def count_merged(symbols: list[str | None], ranks: Mapping[tuple[str, str], int]) -> int:
@@ -84,24 +95,3 @@ class _Memo(dict):
                 self.clear()
             self[key] = value
         return value
-
-
-def _text_counter(rules: dict[str, Any], ranks: Mapping[tuple[str, str], int]) -> Callable[[str], int]:
-    """A function that counts a text's tokens.
-
-    The file's own rules normalise and split each new segment, since Python's Unicode tables differ from theirs.
-    """
-    tokenizer = Tokenizer.from_str(json.dumps(rules | {"added_tokens": [], "post_processor": None}))
-    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-    split = tokenizer.pre_tokenizer.pre_tokenize_str
-    word_end = rules["model"].get("end_of_word_suffix") or ""
-    special = re.compile("|".join(map(re.escape, sorted(special_tokens(rules), key=len, reverse=True))) or "(?!)")
-
-    words = _Memo(lambda word: count_merged([*word[:-1], word[-1] + word_end], ranks))
-    segments = _Memo(lambda segment: sum([words[word] for word, _ in split(normalize(segment))]))
-
-    def count(text: str) -> int:
-        parts = special.split(text)
-        return len(parts) - 1 + sum(sum(map(segments.__getitem__, _SEGMENT.findall(part))) for part in parts)
-
-    return count

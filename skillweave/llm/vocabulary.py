@@ -10,6 +10,14 @@ from skillweave.storage import files
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+# How byte-level tokenizers split text into words. Taking blanks in blocks changes no match, but keeps a regex engine
+# from running out of stack on a million of them.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{500}(?=\s\s))*\s+(?!\S)|\s+"
+
+# The bytes that a vocabulary writes as themselves. The others follow from U+0100 on, in order.
+_VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)) - _VISIBLE_BYTES), 0x100))
+
 # Options of a BPE model that change how it merges, and that the operators here do not follow.
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
@@ -36,6 +44,11 @@ def read_bpe_definition(spark: SparkSession, path: str) -> dict[str, Any]:
     return definition
 
 
+def token_bytes(token: str) -> bytes:
+    """The bytes that a token of a byte-level vocabulary stands for."""
+    return token.translate(_HIDDEN_BYTES).encode("latin-1")
+
+
 def merge_pairs(definition: dict[str, Any]) -> list[tuple[str, str]]:
     """The pairs that the model merges, the most urgent first. Older files write a pair as one string."""
     return [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in definition["model"]["merges"]]

@@ -9,7 +9,8 @@ from tokenizers import Tokenizer
 from skillweave.llm import queries, token_counts
 from skillweave.llm.bpe import decode_documents, encode_documents, halve, load_byte_bpe
 from skillweave.llm.token_counts import count_merged, count_tokens
-from skillweave.llm.vocabulary import tokenizer_file
+from skillweave.llm.vocabulary import token_bytes, tokenizer_file
+from skillweave.llm.word_splitting import WordSplitter
 from tests.llm.support import ODD_ROWS, awkward_text, documents, generated, odd_documents, prose, sha256
 from tests.support import assert_same_rows, data_folder, frame, rows_of
 
@@ -65,6 +66,17 @@ def test_counts_of_hard_texts(monkeypatch, name):
     assert rows_of(counted, "doc_id", "n_tokens") == list(enumerate(map(len, library_ids(name, HARD_TEXTS))))
 
 
+@pytest.mark.parametrize("name", [queries.COUNTING_TOKENIZER, queries.ENCODING_TOKENIZER])
+def test_every_character_is_normalised_and_split_as_in_the_library(name):
+    tokenizer, definition = library(name), json.loads(library(name).to_str())
+    splitter = WordSplitter(definition["normalizer"], definition["pre_tokenizer"])
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    for one in (chr(code) for code in range(0x20100) if not 0xD800 <= code < 0xE000):
+        text = f"a{one}\u0323 1{one}."
+        expected = tokenizer.pre_tokenizer.pre_tokenize_str(normalize(text))
+        assert splitter.split(text) == [token_bytes(word).decode() for word, _ in expected], hex(ord(one))
+
+
 def test_counts_of_odd_rows():
     path, ids = tokenizer_file(queries.COUNTING_TOKENIZER), library_ids(
         queries.COUNTING_TOKENIZER, [r[1] for r in ODD_ROWS]
