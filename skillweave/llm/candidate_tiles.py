@@ -20,11 +20,14 @@ HOME_BAND = -1
 TILE_KEY = ["band", "bucket", "low_block", "high_block"]
 TILE_KEY_TYPES = "band int, bucket bigint, low_block bigint, high_block bigint"
 
-# A block holds twice the square root of its family's texts, within these limits, and about this many words at most.
+# A block holds three times the square root of its family's texts, within these limits, and about so many words at most.
 MIN_BLOCK_TEXTS = 64
 MAX_BLOCK_TEXTS = 2_048
 MAX_BLOCK_WORDS = 500_000
 
+# So many buckets of a text must agree on its home. Near copies share about a third of all theirs.
+MIN_VOTES = 3
+
 _BUCKET = ["band", "bucket"]
 
 
@@ -54,10 +57,16 @@ def arrange_in_tiles(nodes: DataFrame) -> DataFrame:
 
 
 def _choose_homes(members: DataFrame) -> DataFrame:
-    """Each node's ``home``: the largest bucket of any node that it shares a bucket with. Any choice is correct."""
+    """Each node's ``home``. Any choice is correct; this one keeps near copies together and others apart.
+
+    Every bucket votes for the largest bucket of any of its nodes. A node with too few votes for one home, as when it
+    shares only boilerplate with others, has a home of its own.
+    """
     own = members.groupBy("node").agg(F.max(F.struct("size", "bucket")).alias("largest"))
-    heard = members.join(own, "node").groupBy(*_BUCKET).agg(F.max("largest").alias("largest"))
-    return lookup_join(members, heard, _BUCKET).groupBy("node").agg(F.max("largest")["bucket"].alias("home"))
+    ballots = members.join(own, "node").groupBy(*_BUCKET).agg(F.max("largest")["bucket"].alias("home"))
+    votes = lookup_join(members, ballots, _BUCKET).repartition("node").groupBy("node", "home").count()
+    elected = F.max(F.when(F.col("count") >= MIN_VOTES, F.struct("count", "home")))["home"]
+    return votes.groupBy("node").agg(F.coalesce(elected, F.xxhash64("node")).alias("home"))
 
 
 def _count_blocks(seats: DataFrame) -> DataFrame:
@@ -69,7 +78,7 @@ def _count_blocks(seats: DataFrame) -> DataFrame:
     hosts = F.max(F.when(F.col("band") != HOME_BAND, F.struct("texts", "home", "words"))).alias("hosts")
     totals = per_home.groupBy(*_BUCKET).agg(F.sum("texts").alias("texts"), F.sum("words").alias("words"), hosts)
     host_texts, host_words = (F.coalesce(F.col("hosts")[name], F.lit(0)) for name in ("texts", "words"))
-    side = F.least(F.greatest(2 * F.sqrt("texts"), F.lit(MIN_BLOCK_TEXTS)), F.lit(MAX_BLOCK_TEXTS))
+    side = F.least(F.greatest(3 * F.sqrt("texts"), F.lit(MIN_BLOCK_TEXTS)), F.lit(MAX_BLOCK_TEXTS))
 
     def blocks(texts: Column, words: Column) -> Column:
         return F.least(texts, F.ceil(F.greatest(texts / side, words / MAX_BLOCK_WORDS)))

@@ -55,7 +55,9 @@ def test_all_pairs_of_different_texts_are_listed(width, threshold):
     assert_same_rows(found, [(*pair, score) for pair, score in all_links(texts, width, threshold).items()])
 
 
-def test_tiles_stay_small_and_bring_every_candidate_pair_together(small_blocks):
+@pytest.mark.parametrize("min_votes", [1, 3])
+def test_tiles_stay_small_and_bring_every_candidate_pair_together(small_blocks, monkeypatch, min_votes):
+    monkeypatch.setattr(candidate_tiles, "MIN_VOTES", min_votes)
     rng = random.Random(0)
     buckets = [[int(rng.paretovariate(0.4)) * 3 + band for band in range(3)] for _ in range(400)]
     nodes = frame("node bigint, n_words bigint, buckets array<bigint>", [(n, 9, own) for n, own in enumerate(buckets)])
