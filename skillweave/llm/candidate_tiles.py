@@ -8,6 +8,8 @@ A home or a bucket is cut into blocks, and a tile holds one block or two. So a f
 cluster, and no task sees more than two blocks of it.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,34 +30,78 @@ MAX_BLOCK_WORDS = 500_000
 # So many buckets of a text must agree on its home. Near copies share about a third of all theirs.
 MIN_VOTES = 3
 
-_BUCKET = ["band", "bucket"]
+# Beyond this size, probing a home costs less than all its pairs do. Its nodes are dealt into blocks several times.
+CROWDED_ABOVE = 4_096
+_DEALS = 2
 
+_BUCKET = ["band", "bucket"]
 
-def arrange_in_tiles(nodes: DataFrame) -> DataFrame:
-    """Place the ``nodes`` (``node``, ``n_words``, and one of ``buckets`` per band) in tiles.
 
-    Returns the tile key, with the ``block``, ``node`` and ``home`` of each member. Two nodes of one home face each
-    other in exactly one tile of ``HOME_BAND``; two of different homes in one tile of each bucket that they share.
-    """
-    entries = nodes.select("node", F.posexplode("buckets").alias("band", "bucket"))
-    shared = entries.groupBy(*_BUCKET).agg(F.count("*").alias("size")).where("size > 1")
-    members = materialize(lookup_join(entries, shared, _BUCKET))
-    homes = materialize(_choose_homes(members).join(nodes.select("node", "n_words"), "node"))
-
-    at_home = homes.withColumns({"band": F.lit(HOME_BAND), "bucket": F.col("home")})
-    seats = members.drop("size").join(homes, "node").unionByName(at_home)
-    sized = lookup_join(seats, _count_blocks(seats), _BUCKET)
-
-    # Hosts have met at home, so their blocks, which come last, face only those of the guests.
-    is_host = F.col("home").eqNullSafe(F.col("host"))
-    guest_blocks, host_blocks, salt = F.col("guest_blocks"), F.col("host_blocks"), F.xxhash64("node")
-    block = F.when(is_host, guest_blocks + F.pmod(salt, host_blocks)).otherwise(F.pmod(salt, guest_blocks))
-    faced = F.sequence(F.lit(0), guest_blocks + F.when(is_host, 0).otherwise(host_blocks) - 1)
-    placed = sized.select(*_BUCKET, "node", "home", block.alias("block"), F.explode(faced).alias("faced"))
+@dataclass(frozen=True)
+class Candidates:
+    """The ``members`` of all shared buckets, and their ``homes``. A home that ``is_settled`` need not meet."""
+
+    members: DataFrame
+    homes: DataFrame
+
+    @classmethod
+    def among(cls, nodes: DataFrame) -> "Candidates":
+        """The candidates among ``nodes``: ``node``, ``n_words``, and one of ``buckets`` per band."""
+        entries = nodes.select("node", F.posexplode("buckets").alias("band", "bucket"))
+        shared = entries.groupBy(*_BUCKET).agg(F.count("*").alias("size")).where("size > 1")
+        members = materialize(lookup_join(entries, shared, _BUCKET))
+        homes = materialize(_choose_homes(members).join(nodes.select("node", "n_words"), "node"))
+        return cls(members, homes.withColumn("is_settled", F.lit(False)))
+
+    def tiles(self) -> DataFrame:
+        """The tile key, with the ``block``, ``node`` and ``home`` of each member.
+
+        Two nodes of one unsettled home face each other in exactly one tile of ``HOME_BAND``; two of different homes in
+        one tile of each bucket that they share.
+        """
+        seats = self.members.drop("size").join(self.homes, "node").unionByName(self._at_home())
+        sized = lookup_join(seats, _count_blocks(seats), _BUCKET)
+
+        # Hosts have met at home, so their blocks, which come last, face only those of the guests.
+        is_host = F.col("home").eqNullSafe(F.col("host"))
+        guest_blocks, host_blocks, salt = F.col("guest_blocks"), F.col("host_blocks"), F.xxhash64("node")
+        block = F.when(is_host, guest_blocks + F.pmod(salt, host_blocks)).otherwise(F.pmod(salt, guest_blocks))
+        faced = F.sequence(F.lit(0), guest_blocks + F.when(is_host, 0).otherwise(host_blocks) - 1)
+        return _as_tiles(sized.withColumn("block", block).withColumn("faced", F.explode(faced)))
+
+    def probes(self) -> DataFrame:
+        """Tiles like those of ``tiles`` in which each node of a crowded home meets just a few others, at random.
+
+        Their links connect nearly all of a close family, at a cost in proportion to its size.
+        """
+        sizes = self.homes.groupBy("home").agg(F.count("*").alias("texts"), F.sum("n_words").alias("words"))
+        blocks = _blocks(F.col("texts"), F.col("words"), F.lit(MIN_BLOCK_TEXTS)).alias("blocks")
+        crowded = sizes.where(F.col("texts") > CROWDED_ABOVE).select("home", blocks)
+        dealt = F.array(*(F.pmod(F.xxhash64("node", F.lit(deal)), "blocks") * _DEALS + deal for deal in range(_DEALS)))
+        placed = lookup_join(self._at_home(), crowded, "home").withColumn("block", F.explode(dealt))
+        return _as_tiles(placed.withColumn("faced", F.col("block")))
+
+    def settled_by(self, components: DataFrame) -> "Candidates":
+        """The same candidates, with each large one of the ``components`` found so far as a settled home."""
+        large = components.where(F.col("component_size") > MIN_BLOCK_TEXTS).select("node", "component_id")
+        is_settled = F.col("component_id").isNotNull()
+        home = F.when(is_settled, F.xxhash64("component_id")).otherwise(F.col("home"))
+        moved = self.homes.join(large, "node", "left").withColumns({"home": home, "is_settled": is_settled})
+        return Candidates(self.members, materialize(moved))
+
+    def _at_home(self) -> DataFrame:
+        return self.homes.where("NOT is_settled").withColumns({"band": F.lit(HOME_BAND), "bucket": F.col("home")})
+
+
+def _as_tiles(placed: DataFrame) -> DataFrame:
     ends = ["least(block, faced) AS low_block", "greatest(block, faced) AS high_block"]
     return placed.selectExpr(*_BUCKET, *ends, "block", "node", "home")
 
 
+def _blocks(texts: Column, words: Column, side: Column) -> Column:
+    return F.least(texts, F.ceil(F.greatest(texts / side, words / MAX_BLOCK_WORDS)))
+
+
 def _choose_homes(members: DataFrame) -> DataFrame:
     """Each node's ``home``. Any choice is correct; this one keeps near copies together and others apart.
 
@@ -79,13 +125,9 @@ def _count_blocks(seats: DataFrame) -> DataFrame:
     totals = per_home.groupBy(*_BUCKET).agg(F.sum("texts").alias("texts"), F.sum("words").alias("words"), hosts)
     host_texts, host_words = (F.coalesce(F.col("hosts")[name], F.lit(0)) for name in ("texts", "words"))
     side = F.least(F.greatest(3 * F.sqrt("texts"), F.lit(MIN_BLOCK_TEXTS)), F.lit(MAX_BLOCK_TEXTS))
-
-    def blocks(texts: Column, words: Column) -> Column:
-        return F.least(texts, F.ceil(F.greatest(texts / side, words / MAX_BLOCK_WORDS)))
-
     return totals.where(F.col("texts") > F.greatest(host_texts, F.lit(1))).select(
         *_BUCKET,
         F.col("hosts.home").alias("host"),
-        blocks(F.col("texts") - host_texts, F.col("words") - host_words).alias("guest_blocks"),
-        blocks(host_texts, host_words).alias("host_blocks"),
+        _blocks(F.col("texts") - host_texts, F.col("words") - host_words, side).alias("guest_blocks"),
+        _blocks(host_texts, host_words, side).alias("host_blocks"),
     )

@@ -8,7 +8,7 @@
    themselves, not on hashes.
 
 So every link is true. One at the very threshold is missed with a probability of the order of the tolerance, and a
-closer one far more rarely. Nothing is capped: n different texts that are all alike take n² comparisons, spread out.
+closer one far more rarely. Nothing is capped: to count the links among n alike texts takes n² comparisons, spread out.
 """
 
 import hashlib
@@ -21,7 +21,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillweave.llm.candidate_tiles import HOME_BAND, TILE_KEY, TILE_KEY_TYPES, arrange_in_tiles
+from skillweave.frames import union_all
+from skillweave.llm.candidate_tiles import HOME_BAND, TILE_KEY, TILE_KEY_TYPES, Candidates
 from skillweave.llm.corpus import ROW_KEY_TYPE, broadcast_if_few, keyed_texts, shuffle_partitions
 from skillweave.llm.duplicate_groups import DuplicateGroups
 from skillweave.llm.minhash import MinHasher
@@ -36,13 +37,20 @@ TOLERANCE = 1e-6
 
 
 def find_near_copies(
-    docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, tolerance: float = TOLERANCE
+    docs: DataFrame,
+    *,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    tolerance: float = TOLERANCE,
+    count_links: bool = True,
 ) -> DuplicateGroups:
     """Group the rows that links connect. The smallest ``doc_id`` leads, a null one first.
 
     Two rows are linked if their sets of shingles have at least the threshold's similarity; a tie with it counts.
     Words are what ASCII white space separates, in lower case, over the whole text at any length. Each row gets the
     ``class_size`` of its group and ``n_links``, the number of other rows that it is linked to, copies included.
+    Without ``count_links`` that column is left out. The groups are the same, but a huge family is connected from a few
+    links per text, and no pair within it is compared after that.
 
     A text too short for a shingle is linked only to texts with the same words; so null, empty and blank texts form one
     group. Rows with the same id and text all count, and one of them is kept. An empty table has no groups. Other
@@ -55,10 +63,17 @@ def find_near_copies(
         for members in _tiles(rows):
             yield from _summarise_links(members, _links(members, shingle_words, threshold))
 
-    tiles = _surviving_tiles(docs, nodes, hasher)
-    summaries = materialize(map_rows(tiles, summarise, "node bigint, root bigint, linked_rows bigint"))
-    forests = summaries.where("node != root").selectExpr("node AS src", "root AS dst")
-    components = connected_components(forests.distinct())
+    def summaries_of(tiles: DataFrame) -> DataFrame:
+        surviving = _surviving_tiles(docs, nodes, tiles, hasher)
+        return materialize(map_rows(surviving, summarise, "node bigint, root bigint, linked_rows bigint"))
+
+    candidates, probed = _candidates(nodes, hasher), []
+    if not count_links and not candidates.probes().isEmpty():
+        probed.append(summaries_of(candidates.probes()))
+        candidates = candidates.settled_by(_components(*probed))
+    summaries = union_all([*probed, summaries_of(candidates.tiles())])
+
+    components = _components(summaries)
     degrees = summaries.groupBy("node").agg(F.sum("linked_rows").alias("linked_rows"))
     described = nodes.select("node", "digest", "first_row", "copies")
     linked = materialize(described.join(components.select("node", "component_id"), "node").join(degrees, "node"))
@@ -72,7 +87,8 @@ def find_near_copies(
         "copies - 1 + coalesce(linked_rows, 0) AS n_links",
     )
     keys = sketches.groupBy("row_key", "digest").agg(F.count("*").alias("repeats"))
-    return DuplicateGroups(docs, lookup_join(keys, per_node, "digest").drop("digest"))
+    members = lookup_join(keys, per_node, "digest").drop("digest")
+    return DuplicateGroups(docs, members if count_links else members.drop("n_links"))
 
 
 def similar_pairs(
@@ -90,7 +106,8 @@ def similar_pairs(
                 for other, similarity in zip(others.tolist(), similarities.tolist(), strict=True):
                     yield members[one].doc_id, members[other].doc_id, similarity
 
-    tiles = _surviving_tiles(docs, _sketch(docs, hasher)[1], hasher)
+    _, nodes = _sketch(docs, hasher)
+    tiles = _surviving_tiles(docs, nodes, _candidates(nodes, hasher).tiles(), hasher)
     pairs = map_rows(tiles, list_links, "one bigint, other bigint, jaccard double")
     ordered = F.sort_array(F.array("one", "other"))
     return pairs.select(ordered[0].alias("doc_id"), ordered[1].alias("other_id"), "jaccard")
@@ -118,18 +135,25 @@ def _sketch(docs: DataFrame, hasher: MinHasher) -> tuple[DataFrame, DataFrame]:
     return sketches, materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _surviving_tiles(docs: DataFrame, nodes: DataFrame, hasher: MinHasher) -> DataFrame:
-    """The tile key and the fields of ``_Member`` for all nodes of the pairs that pruning leaves, tile by tile."""
+def _candidates(nodes: DataFrame, hasher: MinHasher) -> Candidates:
     width = 2 * hasher.band_values
     buckets = ", ".join(f"xxhash64(substring(signature, {band * width + 1}, {width}))" for band in range(hasher.bands))
     signed = nodes.where("signature IS NOT NULL")
-    seats = arrange_in_tiles(signed.selectExpr("node", "n_words", f"array({buckets}) AS buckets"))
+    return Candidates.among(signed.selectExpr("node", "n_words", f"array({buckets}) AS buckets"))
+
+
+def _components(summaries: DataFrame) -> DataFrame:
+    return connected_components(summaries.where("node != root").selectExpr("node AS src", "root AS dst").distinct())
+
+
+def _surviving_tiles(docs: DataFrame, nodes: DataFrame, tiles: DataFrame, hasher: MinHasher) -> DataFrame:
+    """The tile key and the fields of ``_Member`` for all nodes of the pairs that pruning leaves, tile by tile."""
 
     def prune(rows: Iterator[tuple]) -> Iterator[tuple]:
         for tile, members in groupby(rows, lambda row: row[: len(TILE_KEY)]):
             yield from _prune_tile(hasher, tile, [row[len(TILE_KEY) :] for row in members])
 
-    with_signatures = seats.join(signed.select("node", "signature"), "node").select(*seats.columns, "signature")
+    with_signatures = tiles.join(nodes.select("node", "signature"), "node").select(*tiles.columns, "signature")
     schema = f"{TILE_KEY_TYPES}, seat int, node bigint, partners binary"
     survivors = materialize(map_rows(_by_tile(with_signatures, "block", "node"), prune, schema))
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from skillweave.llm import candidate_tiles
-from skillweave.llm.candidate_tiles import HOME_BAND, arrange_in_tiles
+from skillweave.llm.candidate_tiles import HOME_BAND, Candidates
 from skillweave.llm.jaccard_join import find_near_copies, similar_pairs
 from skillweave.llm.minhash import MinHasher, posterior_of_reaching
 from skillweave.llm.queries import near_copies
@@ -48,6 +48,20 @@ def test_classes_and_link_counts_are_exact_across_tiles(small_blocks, monkeypatc
     assert_same_rows(found.survivors().select("doc_id"), {(row[1],) for row in expected})
 
 
+def test_probing_a_crowded_family_finds_the_same_classes_with_fewer_comparisons(monkeypatch):
+    monkeypatch.setattr(candidate_tiles, "CROWDED_ABOVE", 100)
+    texts, left_to_do = hard_texts() + [f"{prose('template', 100)} page{n}" for n in range(600)], []
+
+    def remembered(candidates, tiles=Candidates.tiles):
+        left_to_do.append(tiles(candidates))
+        return left_to_do[-1]
+
+    monkeypatch.setattr(Candidates, "tiles", remembered)
+    found = find_near_copies(documents(enumerate(texts)), count_links=False).per_row()
+    assert_same_rows(found.select(COLUMNS[:3]), [row[:3] for row in all_classes(texts)])
+    assert "n_links" not in found.columns and left_to_do[0].select("node").distinct().count() < len(hard_texts())
+
+
 @pytest.mark.parametrize(("width", "threshold"), [(5, 0.8), (2, 0.5)])
 def test_all_pairs_of_different_texts_are_listed(width, threshold):
     texts = list({" ".join(text.lower().split()): None for text in hard_texts()})
@@ -62,7 +76,7 @@ def test_tiles_stay_small_and_bring_every_candidate_pair_together(small_blocks,
     buckets = [[int(rng.paretovariate(0.4)) * 3 + band for band in range(3)] for _ in range(400)]
     nodes = frame("node bigint, n_words bigint, buckets array<bigint>", [(n, 9, own) for n, own in enumerate(buckets)])
     tiles, home_of, meetings = defaultdict(list), {}, Counter()
-    for *tile, block, node, home in rows_of(arrange_in_tiles(nodes)):
+    for *tile, block, node, home in rows_of(Candidates.among(nodes).tiles()):
         tiles[tuple(tile)].append((node, block))
         home_of[node] = home
     for (band, _, low, high), members in tiles.items():
