@@ -38,7 +38,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A similarity that ties with the threshold links two texts. Those without a word are one class.
     """
-    return find_near_copies(docs.select(*DOCUMENT_COLUMNS)).survivors()
+    return find_near_copies(docs.select(*DOCUMENT_COLUMNS), count_links=False).survivors()
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
