@@ -8,11 +8,11 @@ functions run on executors.
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillweave.frames import with_computed
 from skillweave.llm.corpus import broadcast_if_few, keyed_texts
 from skillweave.llm.trigram_query import trigram_query
 from skillweave.storage.scratch import materialize_counted
@@ -58,10 +58,12 @@ def trigram_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> D
 
     An index of all trigrams is worth storing, sorted by trigram, if new rules will be run on the same corpus.
     """
-    wanted = r"\p{ASCII}{3}" if trigrams is None else _alternatives(sorted(trigrams))
-    found = F.array_distinct(F.regexp_extract_all("text", F.lit(f"(?i)(?=({wanted}))"), 1))
-    folded = F.array_distinct(F.transform(found, F.lower))
-    return keyed_texts(docs).select(F.explode(folded).alias("trigram"), "row_key")
+    folded = with_computed(keyed_texts(docs), "text", F.lower("text"))
+    if trigrams is None:
+        held = F.array_distinct(F.regexp_extract_all("text", F.lit(r"(?=(\p{ASCII}{3}))"), 1))
+    else:
+        held = F.array(*(F.when(F.col("text").contains(one), one) for one in sorted(trigrams))).cast("array<string>")
+    return folded.select(F.explode(held).alias("trigram"), "row_key").where("trigram IS NOT NULL")
 
 
 def find_candidates(index: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
@@ -119,11 +121,3 @@ def _measure_matches(rule: SecretRule) -> Column:
 
 def _mandatory_trigrams(rules: Sequence[SecretRule]) -> set[str]:
     return {trigram for rule in rules if (query := trigram_query(rule.pattern)) for trigram in query.trigrams()}
-
-
-def _alternatives(strings: Sequence[str]) -> str:
-    """A pattern for any of the sorted strings of one length, which tries each common beginning only once."""
-    if not strings or not strings[0]:
-        return "" if strings else "(?!)"
-    branches = groupby(strings, lambda string: ord(string[0]))
-    return "(?:" + "|".join(rf"\x{first:02x}" + _alternatives([s[1:] for s in rest]) for first, rest in branches) + ")"
