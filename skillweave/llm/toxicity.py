@@ -6,7 +6,7 @@ one can be trusted on new text.
 """
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillweave.concurrency import map_together
 from skillweave.llm.corpus import read_documents, read_labels, whole_text, with_fields
 from skillweave.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from skillweave.llm.tasks import map_rows, map_values
@@ -170,11 +171,13 @@ def _choose_terms(sample: DataFrame, links: int, folds: int, limit: int) -> dict
     per_term = listed.withColumn("term", F.explode("terms")).groupBy("term").agg(*tallies, F.count("*").alias("texts"))
     evidence = F.array(*(_evidence(F.col(name)[0], F.col(name)[1], *total) for name, total in totals.asDict().items()))
     scored = per_term.where("texts > 1").select("term", F.posexplode(evidence).alias("model", "evidence"))
-    best = top_per_key(scored.where(F.col("evidence") >= _MIN_EVIDENCE), ["model"], ["evidence DESC", "term"], limit)
-    chosen = defaultdict(list)
-    for model, term in best.select("model", "term").collect():
-        chosen[models[model]].append(term)
-    return chosen
+    telling = materialize(scored.where(F.col("evidence") >= _MIN_EVIDENCE))
+
+    def best(number: int) -> list[str]:
+        ranked = telling.where(F.col("model") == number).orderBy(F.desc("evidence"), "term")
+        return [row.term for row in ranked.take(limit)]
+
+    return dict(zip(models, map_together(best, range(len(models))), strict=True))
 
 
 def _evidence(inside: Column, outside: Column, positives: int, negatives: int) -> Column:
@@ -193,7 +196,7 @@ def _evidence(inside: Column, outside: Column, positives: int, negatives: int) -
 def _collect_features(
     sample: DataFrame, vocabulary: Mapping[str, int], links: int
 ) -> tuple[SparseMatrix, np.ndarray, np.ndarray, np.ndarray]:
-    """The sample's term matrix, dense features, targets and folds, in an order that its partitioning does not affect."""
+    """The sample's term matrix, dense features, targets and folds, in an order that no partitioning affects."""
 
     def vectorize(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((*_vectorize(text, vocabulary), *rest) for text, *rest in rows)
