@@ -166,8 +166,10 @@ def _surviving_tiles(docs: DataFrame, nodes: DataFrame, tiles: DataFrame, hasher
 
 
 def _by_tile(rows: DataFrame, *order: str) -> DataFrame:
-    # A stated partition count keeps adaptive execution from merging partitions of few bytes and many pairs.
-    return rows.repartition(shuffle_partitions(rows), *TILE_KEY).sortWithinPartitions(*TILE_KEY, *order)
+    """Deal a family's tiles to the partitions in turn. Hashing would give some of them several and others none."""
+    partitions = shuffle_partitions(rows)
+    turn = F.expr(f"int(pmod(hash(band, bucket) + high_block * (high_block + 1) DIV 2 + low_block, {partitions}))")
+    return rows.repartitionById(partitions, turn).sortWithinPartitions(*TILE_KEY, *order)
 
 
 def _prune_tile(hasher: MinHasher, tile: tuple, members: list[tuple]) -> Iterator[tuple]:
