@@ -11,9 +11,6 @@ LABEL_COLUMNS = {"doc_id": "bigint", "quality": "int", "toxic": "int"}
 
 ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
-# So many row keys take about 50 MB as a hash table.
-MAX_BROADCAST_KEYS = 400_000
-
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The table ``documents`` of a table folder."""
@@ -44,11 +41,6 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return spread_out(docs.select(row_key(), whole_text().alias("text")))
 
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Mark a counted table of row keys for broadcast if it is small, so that a join leaves the texts in place."""
-    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
-
-
 def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns. They replace columns of the same names, and no others."""
     holder = "_" * (1 + max(map(len, docs.columns)))

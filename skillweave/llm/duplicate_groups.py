@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillweave.llm.corpus import broadcast_if_few, row_key
+from skillweave.llm.corpus import row_key
+from skillweave.llm.key_join import join_keys
 from skillweave.operators.ranking import first_per_key
 from skillweave.storage.scratch import materialize_measured
 
@@ -38,8 +39,8 @@ class DuplicateGroups:
             leaders=F.count_if("leads"),
         )
         rows = self.docs.select(row_key(), F.struct("*").alias("row"))
-        kept = rows.join(broadcast_if_few(doubtful, counts["keys"]), "row_key", "left_anti")
+        kept = join_keys(rows, doubtful, counts["keys"], "left_anti")
         if counts["leaders"]:
-            repeated = rows.join(broadcast_if_few(doubtful.where("leads"), counts["leaders"]), "row_key", "left_semi")
+            repeated = join_keys(rows, doubtful.where("leads"), counts["leaders"], "left_semi")
             kept = kept.union(first_per_key(repeated, ["row_key"], ["xxhash64(to_json(row))"]))
         return kept.select("row.*")

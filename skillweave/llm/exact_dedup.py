@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.frames import union_all
-from skillweave.llm.corpus import ROW_KEY_TYPE, broadcast_if_few, keyed_texts
+from skillweave.llm.corpus import ROW_KEY_TYPE, keyed_texts
 from skillweave.llm.duplicate_groups import DuplicateGroups
+from skillweave.llm.key_join import join_keys
 from skillweave.llm.tasks import map_rows
 from skillweave.operators.joins import lookup_join
 from skillweave.storage.scratch import materialize, materialize_counted
@@ -59,9 +60,8 @@ def find_exact_copies(docs: DataFrame, *, chunk_bytes: int = CHUNK_BYTES, modulu
             F.max("row_key").alias("leader"), F.sum("repeats").alias("group_size"), (F.count("*") > 1).alias("suspect")
         )
         led, suspect_count = materialize_counted(lookup_join(pending, groups, alike), F.col("suspect"))
-        suspects = broadcast_if_few(led.where("suspect").select("row_key", "leader"), suspect_count)
-        unlike = _unlike_their_leader(texts.join(suspects, "row_key"), chunk_bytes)
-        strangers, stranger_count = materialize_counted(unlike)
+        suspects = join_keys(texts, led.where("suspect").select("row_key", "leader"), suspect_count)
+        strangers, stranger_count = materialize_counted(_unlike_their_leader(suspects, chunk_bytes))
         if not stranger_count:
             settled.append(led)
             break

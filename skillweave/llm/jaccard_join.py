@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from skillweave.frames import union_all
 from skillweave.llm.candidate_tiles import HOME_BAND, TILE_KEY, TILE_KEY_TYPES, Candidates
-from skillweave.llm.corpus import ROW_KEY_TYPE, broadcast_if_few, keyed_texts, shuffle_partitions
+from skillweave.llm.corpus import ROW_KEY_TYPE, keyed_texts, shuffle_partitions
 from skillweave.llm.duplicate_groups import DuplicateGroups
+from skillweave.llm.key_join import join_keys
 from skillweave.llm.minhash import MinHasher
 from skillweave.llm.tasks import map_rows
 from skillweave.operators.components import connected_components
@@ -160,7 +161,7 @@ def _surviving_tiles(docs: DataFrame, nodes: DataFrame, tiles: DataFrame, hasher
     wanted, wanted_count = materialize_counted(
         nodes.join(survivors.select("node").distinct(), "node").selectExpr("first_row AS row_key", "node", "copies")
     )
-    texts = keyed_texts(docs).join(broadcast_if_few(wanted, wanted_count), "row_key").dropDuplicates(["node"])
+    texts = join_keys(keyed_texts(docs), wanted, wanted_count).dropDuplicates(["node"])
     members = survivors.join(texts.withColumn("doc_id", F.col("row_key.doc_id")), "node")
     return _by_tile(members.select(*TILE_KEY, *_Member._fields), "seat")
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillweave.frames import with_computed
-from skillweave.llm.corpus import broadcast_if_few, keyed_texts
+from skillweave.llm.corpus import keyed_texts
+from skillweave.llm.key_join import join_keys
 from skillweave.llm.trigram_query import trigram_query
 from skillweave.storage.scratch import materialize_counted
 
@@ -93,7 +94,7 @@ def find_secrets(
     if index is None:
         index = trigram_index(docs, _mandatory_trigrams(rules))
     candidates, count = materialize_counted(find_candidates(index, rules))
-    texts = keyed_texts(docs).join(broadcast_if_few(candidates, count), "row_key", "left")
+    texts = join_keys(keyed_texts(docs), candidates, count, "left")
 
     def matches_if_due(number: int, rule: SecretRule) -> Column:
         due = F.array_contains("rules", number) if trigram_query(rule.pattern) else F.col("text").rlike(rule.pattern)

@@ -42,7 +42,7 @@ def test_colliding_fingerprints_do_not_merge_different_texts():
 
 @pytest.mark.parametrize("broadcast_limit", [0, 10_000])
 def test_a_hot_group_and_texts_that_differ_only_slightly(monkeypatch, broadcast_limit):
-    monkeypatch.setattr("skillweave.llm.corpus.MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr("skillweave.llm.key_join.MAX_BROADCAST_KEYS", broadcast_limit)
     texts = ["hot" * 30] * 500 + ["é", "e\u0301", "É", "é ", "a", "a\0", "\0"] + [str(n // 2) for n in range(600)]
     found = find_exact_copies(documents(enumerate(texts)), chunk_bytes=16)
     assert_same_rows(found.per_row().select(COLUMNS), by_text(texts))

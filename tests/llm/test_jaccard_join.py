@@ -42,7 +42,7 @@ def small_blocks(monkeypatch):
 
 
 def test_classes_and_link_counts_are_exact_across_tiles(small_blocks, monkeypatch):
-    monkeypatch.setattr("skillweave.llm.corpus.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("skillweave.llm.key_join.MAX_BROADCAST_KEYS", 0)
     found, expected = find_near_copies(documents(enumerate(hard_texts()))), all_classes(hard_texts())
     assert_same_rows(found.per_row().select(COLUMNS), expected)
     assert_same_rows(found.survivors().select("doc_id"), {(row[1],) for row in expected})
