@@ -5,12 +5,21 @@ from pyspark.sql import functions as F
 
 STRING = r'"(?:[^"\\]++|\\.)*+"'
 
-# Spark's parser accepts no deeper nesting. Java patterns cannot recurse, so each level is spelt out.
+# Spark's parser accepts no deeper nesting.
 _MAX_DEPTH = 1_000
-_CONTAINER = (r'[\[{](?:[^"\[\]{}]++|' + STRING + "|") * _MAX_DEPTH + "(?!)" + r")*+[\]}]" * _MAX_DEPTH
+# Java patterns cannot recurse, so each level is spelt out. Compiling hundreds of levels can overflow a thread's stack.
+_PATTERN_DEPTH = 25
+
+_FLAT = r'[^"\[\]{}]++|' + STRING
+_CONTAINER = (r"[\[{](?:" + _FLAT + "|") * _PATTERN_DEPTH + "(?!)" + r")*+[\]}]" * _PATTERN_DEPTH
+_SHALLOW = r"\A\s*+[\[{](?:" + _FLAT + "|" + _CONTAINER + r")*+[\]}]"
+_PIECE = r"\A\s*+[\[{]|(?:" + _FLAT + ")++|" + _CONTAINER + r"|[\[\]{}]"
 _ITEM = r'(?:\A\s*+[\[{]|\G\s*+,)\s*+((?:\s*+(?:[^\s,"\[\]{}]++|' + STRING + "|" + _CONTAINER + "))++)"
 _NAME = rf"\A({STRING})\s*+:\s*+"
 
+# Well-formed JSON holds none of these control characters, so they can stand in for its structure.
+_STRUCTURE, _MASKS = "[]{},", "\x01\x02\x03\x04\x05"
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
 
 
@@ -29,8 +38,20 @@ def is_well_formed(text: Column, is_object: bool) -> Column:
 
 
 def items_of(container: Column) -> Column:
-    """The texts of the elements of a well-formed array, or of the members of such an object."""
-    return F.regexp_extract_all(container, F.lit(_ITEM), 1)
+    """The texts of the elements of a well-formed array, or of the members of such an object.
+
+    If they nest deeper than the pattern reaches, their inner levels are masked until they do not, and restored after.
+    """
+
+    def cut(text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(_ITEM), 1)
+
+    def flatten(text: Column, _: Column) -> Column:
+        return F.when(text.rlike(_SHALLOW), text).otherwise(_mask_inner_levels(text))
+
+    masked = F.aggregate(F.array_repeat(F.lit(0), _MAX_DEPTH // _PATTERN_DEPTH), container, flatten)
+    restored = F.transform(cut(masked), lambda item: F.translate(item, _MASKS, _STRUCTURE))
+    return F.when(container.rlike(_SHALLOW), cut(container)).otherwise(restored)
 
 
 def member_name(member: Column) -> Column:
@@ -41,3 +62,12 @@ def member_name(member: Column) -> Column:
 def member_value(member: Column) -> Column:
     """The text of the value of an object's member."""
     return F.substr(member, F.length(F.regexp_extract(member, _NAME, 0)) + 1)
+
+
+def _mask_inner_levels(container: Column) -> Column:
+    """Hide the structure of every inner container that the pattern matches whole."""
+
+    def mask(piece: Column) -> Column:
+        return F.when(piece.rlike(r"(?s)\A[\[{]."), F.translate(piece, _STRUCTURE, _MASKS)).otherwise(piece)
+
+    return F.array_join(F.transform(F.regexp_extract_all(container, F.lit(_PIECE), 0), mask), "")

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from skillweave.functions import json_text
 from skillweave.functions.json_values import parse_object
 from skillweave.functions.numbers import rounded_ratio
 from skillweave.functions.sql import quoted
@@ -62,3 +63,28 @@ def test_only_whole_json_objects_are_parsed():
 def test_quoted_text_survives_sql(spark):
     text = "it's a \\n, not a \n: ${spark.app.name}"
     assert rows_of(spark.range(1).selectExpr(quoted(text))) == [(text,)]
+
+
+def test_json_items_keep_their_text_at_every_depth():
+    def nested(depth: int) -> str:
+        text = r'"], \" {\u0001😀"'
+        for level in range(depth):
+            text = f'[1e400, {text} ,\n"[" ]' if level % 2 else f'{{"a,":{text},"}}":null}}'
+        return text
+
+    cases = [(None, None), ("5", []), (" [ ] ", []), ("{}", [])]
+    for depth in [*range(60), 500, 999]:
+        elements = ["1.50", nested(depth), "[[],{}]", nested(depth // 2)]
+        members = [f'"{number}" : {element}' for number, element in enumerate(elements)]
+        cases += [(f"[{','.join(elements)}]", elements), (f"\n{{ {' , '.join(members)} }} ", members)]
+    texts = frame("number int, text string", [(number, text) for number, (text, _) in enumerate(cases)])
+    found = texts.select("number", json_text.items_of(F.col("text"))).collect()
+    assert [items for _, items in sorted(found)] == [items for _, items in cases]
+
+
+def test_the_masks_for_json_structure_are_never_part_of_well_formed_text():
+    # Texts that are corrupted on purpose.
+    shapes = ['{"a":"@"}', '{"a":[{"b":"@"}]}', '{"@":1}', '{"a":@1}']
+    texts = frame("text string", [(shape.replace("@", chr(code)),) for shape in shapes for code in range(1, 6)])
+    in_array = F.concat(F.lit("["), "text", F.lit("]"))
+    assert texts.where(json_text.is_well_formed(texts.text, True) | json_text.is_well_formed(in_array, False)).isEmpty()
