@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cache
 from threading import Lock
 from typing import Any, TypeVar
@@ -16,11 +17,11 @@ Result = TypeVar("Result")
 
 
 def map_together(job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Call ``job`` on every item, under the caller's job group, and return the results in order."""
+    """Call ``job`` on every item, under the caller's job group and context, and return the results in order."""
     inheriting = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Wrapping once per item gives every thread its own copy of the caller's local properties.
-        futures = [pool.submit(inheriting(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheriting(job), item) for item in items]
         return [future.result() for future in futures]
 
 

@@ -7,6 +7,7 @@ Spark then broadcasts it only if it is small, and can split the hot keys of a jo
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -26,6 +27,8 @@ WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # How to remove each table that ``materialize`` has written.
 _removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
+# The tables of the innermost ``scratch_scope``.
+_scope: ContextVar[list[DataFrame]] = ContextVar("scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -60,6 +63,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.options(**WRITE_OPTIONS).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _removers[stored] = remove
+    _scope.get([]).append(stored)
     return stored
 
 
@@ -70,6 +74,28 @@ def release(*tables: DataFrame) -> None:
             remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, when a ``with`` block ends, every table that it has materialized, side by side or not.
+
+    Nothing that outlives the block may read them. Tables of other threads, such as other streams, are left alone.
+    """
+    tables: list[DataFrame] = []
+    outer = _scope.set(tables)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        release(*tables)
+
+
+def materialize_step(plan: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """Materialize what a function returns, and release the tables that it needed on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, plan(*arguments))
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize several frames side by side."""
     return map_together(materialize, frames)

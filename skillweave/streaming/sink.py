@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skillweave.errors import SkillweaveError
-from skillweave.storage.scratch import cached
+from skillweave.storage.scratch import cached, scratch_scope
 from skillweave.storage.store import Store, TableFiles
 
 
@@ -23,6 +23,7 @@ def for_each_batch(
 
     ``handle`` ends by committing the micro-batch's number as the progress of ``name``. With an ``interval`` such
     as ``"1 minute"`` the stream keeps running; without one it stops when it has read all that is there now.
+    The scratch tables of a micro-batch end with it, so a stream that runs for months does not pile them up.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
@@ -34,7 +35,7 @@ def for_each_batch(
             # Stateful operators save their state only if the micro-batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
-            with _adaptive_execution(batch.sparkSession):
+            with _adaptive_execution(batch.sparkSession), scratch_scope():
                 handle(store, batch, number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -1,5 +1,6 @@
 """Tables change together or not at all, and a keyed change rewrites only what it touches."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,15 @@ from skillweave.operators.components import connected_components
 from skillweave.operators.paths import transitive_closure
 from skillweave.storage.keyed import KeyedTable
 from skillweave.storage.merged import MergedTable
-from skillweave.storage.scratch import CHECKPOINT_SETTING, materialize, materialize_counted, release
+from skillweave.storage.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    materialize_all,
+    materialize_counted,
+    materialize_step,
+    release,
+    scratch_scope,
+)
 from skillweave.storage.store import Store
 from tests.support import frame, rows_of, setting
 
@@ -108,6 +117,28 @@ def test_only_scratch_tables_are_released(store):
     assert rows_of(stored) == [(1,)] and not Path(scratch.inputFiles()[0].removeprefix("file:")).exists()
 
 
+def test_a_step_keeps_its_input_and_its_result_but_nothing_between(tmp_path):
+    def doubled(rows):
+        one, other = materialize_all(rows, rows)
+        return one.union(other)
+
+    with setting(CHECKPOINT_SETTING, str(tmp_path)), scratch_scope():
+        given = materialize(numbers(1))
+        assert rows_of(materialize_step(doubled, given)) == rows_of(given) * 2
+        assert len(list(tmp_path.glob("*/table-*"))) == 2
+    assert not list(tmp_path.glob("*/table-*"))
+
+
+def test_a_failing_scope_releases_its_own_tables_and_not_those_of_another_thread(tmp_path):
+    rows = numbers(1)
+    with setting(CHECKPOINT_SETTING, str(tmp_path)), ThreadPoolExecutor() as pool:
+        with pytest.raises(InterruptedError), scratch_scope():
+            materialize(rows)
+            theirs = pool.submit(materialize, rows).result()
+            raise InterruptedError
+    assert len(list(tmp_path.glob("*/table-*"))) == 1 and rows_of(theirs) == [(1,)]
+
+
 def test_scratch_tables_lie_in_the_configured_folder(tmp_path):
     with setting(CHECKPOINT_SETTING, str(tmp_path)):
         stored, count = materialize_counted(numbers(1, 2, 3), F.col("value") > 1)

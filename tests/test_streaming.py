@@ -12,10 +12,11 @@ from pyspark.errors import StreamingQueryException
 from skillweave.plans.catalogue import Catalogue
 from skillweave.sources.schemas import FOLDER_TABLES
 from skillweave.sources.table_folder import TableFolder
+from skillweave.storage.scratch import CHECKPOINT_SETTING
 from skillweave.storage.store import Store
 from skillweave.streaming import edits, feed, mentions
 from tests.samples import export_of, feed_row, link, raw_tables, write_export
-from tests.support import arrow_table, day, frame, rows_of
+from tests.support import arrow_table, day, frame, rows_of, setting
 
 
 @pytest.fixture
@@ -119,6 +120,16 @@ def test_an_inbox_of_export_files_is_imported_in_order_of_arrival(spark, store,
     ]
 
 
+def test_a_micro_batch_leaves_no_scratch_table(spark, store, tmp_path):
+    inbox, scratch = tmp_path / "inbox", tmp_path / "scratch"
+    inbox.mkdir()
+    write_export(inbox, "v1", export_of(A="Foo", B="Foo"))
+    with setting(CHECKPOINT_SETTING, str(scratch)):
+        feed.watch_inbox(spark, str(inbox), store.root).awaitTermination()
+    assert list(scratch.iterdir()) and not list(scratch.glob("*/table-*"))
+    assert rows_of(Store(spark, store.root)["feed_id_map"], "skill_id") == [("foo",), ("foo-2",)]
+
+
 def test_unusable_metadata_and_a_missing_export_do_not_stop_the_inbox(spark, store, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
