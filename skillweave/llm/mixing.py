@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.frames import literal_frame
-from skillweave.llm.corpus import uniform, whole_text
+from skillweave.llm.corpus import shuffle_partitions, uniform, whole_text
 from skillweave.operators.joins import lookup_join
 from skillweave.storage.scratch import materialize_measured
 
@@ -72,7 +72,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, *, seed: int = 0) -> DataFram
         runs = runs.repartition(docs.sparkSession.sparkContext.defaultParallelism, "identity", "first")
     run_end = F.least(F.col("first") + COPIES_PER_TASK, "copies")
     copies = runs.withColumn("copy", F.explode(_up_to(F.col("first"), run_end)))
-    return copies.select("row.*", "copy", F.xxhash64("identity", "copy").alias("shuffle_key")).orderBy("shuffle_key")
+    return _in_key_order(copies.select("row.*", "copy", F.xxhash64("identity", "copy").alias("shuffle_key")))
 
 
 def poisson_quantile(probability: Column, mean: Column) -> Column:
@@ -99,6 +99,14 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
     return sum_up_to(probability * sum_up_to(F.lit(0.0))["total"])["passed"]
 
 
+def _in_key_order(copies: DataFrame) -> DataFrame:
+    """Sort globally by ``shuffle_key``. It is uniform, so no pass over the corpus is needed to find even ranges."""
+    partitions = shuffle_partitions(copies)
+    high_bits = F.shiftright("shuffle_key", 32) + 2**31
+    key_range = F.shiftright(high_bits * partitions, 32).cast("int")
+    return copies.repartitionById(partitions, key_range).sortWithinPartitions("shuffle_key")
+
+
 def _up_to(start: Column, stop: Column, step: int = 1) -> Column:
     """Like ``range``, with null for an empty one."""
     return F.when(start < stop, F.sequence(start, stop - 1, F.lit(step).cast("bigint")))

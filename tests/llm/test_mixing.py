@@ -84,3 +84,18 @@ def test_the_query_returns_about_one_epoch_of_unchanged_rows(spark):
         spark, data_folder("sf0.01")
     ).drop("copy", "shuffle_key").collect()
     assert all(row.asDict() == docs[row.doc_id] for row in mixed) and len(mixed) == pytest.approx(len(docs), rel=0.12)
+
+
+def test_the_order_is_global_over_even_partitions_and_reads_every_document_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    docs = documents((n, "same text", "en", "web") for n in range(16_000))
+    mixed = mix_sources(docs.mapInArrow(counted, docs.schema), repetition_rates(docs))
+    keys, partitions = zip(*mixed.select("shuffle_key", F.spark_partition_id()).collect(), strict=True)
+    assert list(keys) == sorted(keys) and reads.value == 16_000
+    assert [partitions.count(number) for number in range(8)] == pytest.approx([2_000] * 8, rel=0.1)
