@@ -19,7 +19,7 @@ from skillweave.llm.queries import ENCODING_TOKENIZER
 from skillweave.llm.toxicity import chain_from_labels, score_toxicity
 from skillweave.llm.vocabulary import tokenizer_file
 from skillweave.session import create_session
-from skillweave.storage.scratch import materialize, release
+from skillweave.storage.scratch import materialize_step, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,10 +70,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. What a stage keeps is written to the shared checkpoint folder."""
+    """Apply the stages to the folder's documents.
+
+    What a stage keeps is written to the shared checkpoint folder, and replaces there all that it was made from.
+    """
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES[:-1]:
-        given, docs = docs, materialize(stage(spark, docs, sf_dir))
+        given, docs = docs, materialize_step(stage, spark, docs, sf_dir)
         release(given)
     return STAGES[-1][1](spark, docs, sf_dir)
 

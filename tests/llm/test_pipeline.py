@@ -9,9 +9,9 @@ from corpus_pipeline import STAGES, run
 from skillweave.llm import queries
 from skillweave.llm.corpus import DOCUMENT_COLUMNS, read_documents
 from skillweave.llm.vocabulary import tokenizer_file
-from skillweave.storage.scratch import materialize
+from skillweave.storage.scratch import CHECKPOINT_SETTING, materialize
 from tests.llm.support import ODD_ROWS, all_classes, documents, generated, sha256, with_clashing_columns
-from tests.support import data_folder, rows_of
+from tests.support import data_folder, rows_of, setting
 
 
 def after_each_stage(spark, docs, folder: str) -> list[list[tuple]]:
@@ -23,7 +23,7 @@ def after_each_stage(spark, docs, folder: str) -> list[list[tuple]]:
     return results
 
 
-def test_the_generated_corpus(spark):
+def test_the_generated_corpus(spark, tmp_path):
     folder, labels = data_folder("sf0.01"), generated("labels")
     clean, unique, distinct, mixed, encoded = after_each_stage(spark, read_documents(spark, folder), folder)
 
@@ -38,7 +38,9 @@ def test_the_generated_corpus(spark):
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.ENCODING_TOKENIZER))
     ids = [tokenizer.encode(row[1], add_special_tokens=False).ids for row in mixed]
     assert encoded == [(row[0], own, len(own), sha256(row[1])) for row, own in zip(mixed, ids, strict=True)]
-    assert rows_of(run(spark, folder)) == encoded
+    with setting(CHECKPOINT_SETTING, str(tmp_path)):
+        assert rows_of(run(spark, folder)) == encoded
+    assert len(list(tmp_path.glob("*/table-*"))) == 1
 
 
 @pytest.mark.parametrize(
