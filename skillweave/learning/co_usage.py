@@ -4,28 +4,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillweave.analysis.profiles import PROFILE
+from skillweave.operators import joins
 from skillweave.operators.joins import lookup_join, tiled_join
-from skillweave.storage.scratch import materialize, release
+from skillweave.operators.partitioning import task_count
+from skillweave.storage.scratch import materialize, materialize_measured, release
+
+# One task counts about this many pairs, which it can do in memory.
+PAIRS_PER_TASK = 2_000_000
 
 
 def skill_neighbours(stated: DataFrame, min_similarity: float = 0.1, min_together: int = 2) -> DataFrame:
     """All skills that are held together more than by chance, both ways, with the cosine ``similarity``.
 
     ``stated`` has one row per profile and skill, and is cheap to read again. Every pair in every profile is
-    counted; those of a very large profile are spread over many tasks.
+    counted; those of a very large profile are spread over many tasks. The pairs outnumber the rows, so large inputs
+    should come with numbers for ids, as from a ``ProfileNumbering``.
     """
-    holders = stated.groupBy("skill_id").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_together)
-    held = materialize(lookup_join(stated.select(*PROFILE, "skill_id"), holders, "skill_id"))
-    others = held.withColumnsRenamed({"skill_id": "neighbour_id", "holders": "neighbour_holders"})
-    pairs = (
-        tiled_join(held, others, PROFILE)
-        .where("skill_id < neighbour_id")
-        .groupBy("skill_id", "neighbour_id", F.expr("sqrt(double(holders) * neighbour_holders) AS norm"))
+    holders = stated.groupBy("skill_id").agg(F.count("*").alias("holders"))
+    holders = materialize(holders.where(F.col("holders") >= min_together))
+    held = lookup_join(stated.select(*PROFILE, "skill_id").dropna(), holders, "skill_id", "left_semi")
+    size = F.array_size("skills").cast("bigint")
+    is_large = size > joins.TILE_SIDE
+    profiles, measures = materialize_measured(
+        held.repartition(*PROFILE).groupBy(*PROFILE).agg(F.sort_array(F.collect_list("skill_id")).alias("skills")),
+        large=F.count_if(is_large),
+        pairs=F.zeroifnull(F.sum(F.when(~is_large, size * (size - 1) / 2))),
+    )
+    together = _pairs_by_row(profiles.where(~is_large), int(measures["pairs"]))
+    if measures["large"]:
+        together = together.union(_pairs_by_tile(profiles.where(is_large)))
+    counts = (
+        together.where("skill_id < neighbour_id")
+        .groupBy("skill_id", "neighbour_id")
         .agg(F.count("*").alias("together"))
-        .withColumn("similarity", F.col("together") / F.col("norm"))
-        .where((F.col("together") >= min_together) & (F.col("similarity") >= min_similarity))
+        .where(F.col("together") >= min_together)
+    )
+    neighbour_holders = holders.toDF("neighbour_id", "neighbour_holders")
+    pairs = (
+        lookup_join(lookup_join(counts, holders, "skill_id"), neighbour_holders, "neighbour_id")
+        .withColumn("similarity", F.expr("together / sqrt(double(holders) * neighbour_holders)"))
+        .where(F.col("similarity") >= min_similarity)
     )
     both_ways = "stack(2, skill_id, neighbour_id, neighbour_id, skill_id) AS (skill_id, neighbour_id)"
     neighbours = materialize(pairs.selectExpr(both_ways, "similarity"))
-    release(held)
+    release(profiles, holders)
     return neighbours
+
+
+def _pairs_by_row(profiles: DataFrame, pair_count: int) -> DataFrame:
+    """Each of a profile's sorted ``skills`` with each later one."""
+    dealt = profiles.select("skills").repartition(task_count(profiles, pair_count, PAIRS_PER_TASK))
+    firsts = dealt.selectExpr("skills", "posexplode(skills) AS (place, skill_id)")
+    return firsts.selectExpr("skill_id", "explode(slice(skills, place + 2, array_size(skills))) AS neighbour_id")
+
+
+def _pairs_by_tile(profiles: DataFrame) -> DataFrame:
+    """All pairs of a profile's ``skills``, for profiles that have too many for one task."""
+    held = profiles.select(*PROFILE, F.explode("skills").alias("skill_id"))
+    others = held.withColumnRenamed("skill_id", "neighbour_id")
+    return tiled_join(held, others, PROFILE).select("skill_id", "neighbour_id")

@@ -1,22 +1,29 @@
 """Suggesting further skills for a profile from the neighbours of those that it has."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillweave.analysis.profiles import PROFILE
-from skillweave.concurrency import once, run_together
+from skillweave.analysis.profiles import PROFILE, ProfileNumbering
+from skillweave.concurrency import run_together
 from skillweave.functions.numbers import MILLION, to_millionths
 from skillweave.learning.co_usage import skill_neighbours
 from skillweave.learning.metrics import report
-from skillweave.operators.joins import lookup_join
+from skillweave.operators.joins import lookup_join, tiled_join
+from skillweave.operators.numbering import Numbering
+from skillweave.operators.partitioning import task_count
 from skillweave.operators.ranking import top_per_key, with_free_slot, with_running_total
-from skillweave.storage.scratch import materialize, materialize_all, materialize_counted
+from skillweave.storage.scratch import materialize, materialize_all, materialize_counted, materialize_step, release
 from skillweave.storage.store import Store
 
 MODEL = "recommender"
 
+# One task sums about this many votes, which it can do in memory.
+VOTES_PER_TASK = 1_000_000
+
 _HELD = [*PROFILE, "skill_id"]
 _HIDDEN = ["tenant_id", "skill_id"]
+# Sorting on the more distinctive id first lets Spark compare most rows by their prefix.
+_BY_PROFILE = ["profile_id", "tenant_id"]
 
 
 def recommend(stated: DataFrame, hidden_skills: DataFrame, count: int = 10) -> DataFrame:
@@ -25,11 +32,14 @@ def recommend(stated: DataFrame, hidden_skills: DataFrame, count: int = 10) -> D
     A skill's score is its summed similarity to the profile's skills. Where that gives too few, the most widely
     held skills follow with scores of at most 0.
     """
-    held, hidden = materialize_all(stated.select(*_HELD), hidden_skills)
-    learnt, popular = run_together(
-        lambda: _from_neighbours(held, hidden, count), lambda: _popular_skills(held, hidden, count)
+    stated = materialize(stated.select(*_HELD))
+    numbering = ProfileNumbering.of(stated, stated)
+    own, hidden = materialize_all(
+        numbering.encode(stated).withColumn("is_withheld", F.lit(False)), numbering.encode(hidden_skills, "inner")
     )
-    return _filled_up(learnt, popular, held, count)
+    release(stated)
+    suggested, _ = _suggested_and_popular(own, hidden, numbering.skills, count)
+    return numbering.decode(suggested.drop("is_withheld"))
 
 
 def recommend_with_holdout(
@@ -40,72 +50,118 @@ def recommend_with_holdout(
     ``is_withheld`` marks where that skill is suggested. The store receives the share of profiles for which it
     is, beside the share that suggesting the most widely held skills would reach.
     """
-    stated, hidden = materialize_all(stated.select(*_HELD, "first_observed_at"), hidden_skills)
-    withheld = materialize(_latest_skills(stated, min_skills).withColumn("is_withheld", F.lit(True)))
-    held = materialize(stated.join(withheld, _HELD, "left_anti").select(*_HELD))
-    popular = once(lambda: _popular_skills(held, hidden, count))
-
-    def by_model() -> DataFrame:
-        suggestions = _filled_up(_from_neighbours(held, hidden, count), popular(), held, count)
-        marked = suggestions.join(withheld, _HELD, "left").fillna(False)
-        return materialize(marked.select(*suggestions.columns, "is_withheld"))
-
-    def hits_by_popularity() -> int:
-        tested = lookup_join(held, withheld.select(*PROFILE), PROFILE, "left_semi")
-        baseline = _best(_popular_for(tested, popular(), count), F.max("score"), tested, count)
-        return baseline.join(withheld, _HELD).count()
-
-    suggested, baseline_hits = run_together(by_model, hits_by_popularity)
-    hits = {"hit_rate": suggested.agg(F.count_if("is_withheld")).scalar(), "baseline_hit_rate": F.lit(baseline_hits)}
+    stated = materialize(stated.select(*_HELD, "first_observed_at"))
+    numbering = ProfileNumbering.of(stated, stated)
+    marked, hidden = materialize_all(
+        _with_latest(numbering.encode(stated), min_skills), numbering.encode(hidden_skills, "inner")
+    )
+    release(stated)
+    # A null id names no profile, so there is none to withhold from.
+    own = marked.selectExpr(*_HELD, "is_latest AND tenant_id IS NOT NULL AND profile_id IS NOT NULL AS is_withheld")
+    suggested, popular = _suggested_and_popular(own, hidden, numbering.skills, count)
+    hits = {
+        "hit_rate": suggested.agg(F.count_if("is_withheld")).scalar(),
+        "baseline_hit_rate": F.lit(_hits_by_popularity(own, popular, count)),
+    }
     rates = {name: F.try_divide(number, "profiles") for name, number in hits.items()}
-    report(store, MODEL, withheld.agg(F.count("*").alias("profiles")).withColumns(rates))
-    return suggested
+    report(store, MODEL, marked.agg(F.count_if("is_latest").alias("profiles")).withColumns(rates))
+    return numbering.decode(suggested)
+
+
+def _with_latest(stated: DataFrame, min_skills: int) -> DataFrame:
+    """Mark the skill that ``is_latest`` in each profile that has ``min_skills``."""
+    of_profile = Window.partitionBy(*_BY_PROFILE)
+    place = F.row_number().over(of_profile.orderBy(F.desc_nulls_last("first_observed_at"), "skill_id"))
+    return stated.select(*_HELD, ((place == 1) & (F.count("*").over(of_profile) >= min_skills)).alias("is_latest"))
 
 
-def _latest_skills(stated: DataFrame, min_skills: int) -> DataFrame:
-    latest_first = F.struct(F.isnull("first_observed_at"), -F.unix_micros("first_observed_at"), "skill_id")
-    return (
-        stated.groupBy(*PROFILE)
-        .agg(F.min(latest_first)["skill_id"].alias("skill_id"), F.count("*").alias("size"))
-        .where(F.col("size") >= min_skills)
-        .select(*_HELD)
+def _suggested_and_popular(
+    own: DataFrame, hidden: DataFrame, skill_numbers: Numbering, count: int
+) -> tuple[DataFrame, DataFrame]:
+    """All suggestions, and the popular skills that fill them up.
+
+    ``own`` has every profile's skills. One that ``is_withheld`` teaches nothing, and only marks its suggestion.
+    """
+    learnt, popular = run_together(
+        lambda: materialize_step(_from_neighbours, own, hidden, count),
+        lambda: _popular_skills(_held(own), hidden, skill_numbers, count),
     )
+    return _filled_up(learnt, popular, own, count), popular
+
 
+def _held(own: DataFrame) -> DataFrame:
+    return own.where("NOT is_withheld").select(*_HELD)
 
-def _from_neighbours(held: DataFrame, hidden: DataFrame, count: int) -> DataFrame:
-    votes = held.join(skill_neighbours(held), "skill_id").select(
-        *PROFILE, F.col("neighbour_id").alias("skill_id"), to_millionths(F.col("similarity")).alias("vote")
+
+def _from_neighbours(own: DataFrame, hidden: DataFrame, count: int) -> DataFrame:
+    """The suggestions that neighbours vote for, and whether a profile's list of them ``is_complete``.
+
+    A skill's votes travel to each of its profiles as one ballot. They become rows only after the last shuffle, in
+    the task that sums and ranks them.
+    """
+    neighbours = skill_neighbours(_held(own))
+    vote = F.struct("neighbour_id", to_millionths(F.col("similarity")).cast("int").alias("vote"))
+    ballots, barred = materialize_all(
+        neighbours.groupBy("skill_id")
+        .agg(F.sort_array(F.collect_list(vote)).alias("ballot"))
+        .selectExpr("skill_id", "ballot.neighbour_id AS neighbours", "ballot.vote AS votes"),
+        tiled_join(hidden.withColumnRenamed("skill_id", "neighbour_id"), neighbours, ["neighbour_id"])
+        .groupBy(*_HIDDEN)
+        .agg(F.collect_set("neighbour_id").alias("barred")),
+    )
+    holders = own.groupBy("skill_id").count().join(ballots, "skill_id", "left")
+    (vote_count,) = holders.agg(F.expr("zeroifnull(sum(count * (1 + zeroifnull(array_size(votes)))))")).first()
+    # A profile's own skill goes first, without a vote.
+    listed = F.expr("posexplode(concat(array(skill_id), coalesce(neighbours, array()))) AS (place, skill_id)")
+    votes = (
+        lookup_join(lookup_join(own, barred, _HIDDEN, "left"), ballots, "skill_id", "left")
+        .withColumns({name: F.when(~F.col("is_withheld"), F.col(name)) for name in ("neighbours", "votes")})
+        .repartition(task_count(own, vote_count, VOTES_PER_TASK), *PROFILE)
+        .select(*PROFILE, "is_withheld", "votes", "barred", listed)
+        .where("array_contains(barred, skill_id) IS NOT TRUE")
+        .selectExpr(*_HELD, "get(votes, place - 1) AS vote", "if(place = 0, is_withheld, NULL) AS is_withheld")
     )
-    visible = lookup_join(votes, hidden, _HIDDEN, "left_anti")
-    return materialize(_best(visible, F.sum("vote") / MILLION, held, count))
+    is_complete = F.count("*").over(Window.partitionBy(*_BY_PROFILE)) == count
+    return _best(votes, F.sum("vote") / MILLION, count).withColumn("is_complete", is_complete)
 
 
-def _filled_up(learnt: DataFrame, popular: DataFrame, held: DataFrame, count: int) -> DataFrame:
+def _filled_up(learnt: DataFrame, popular: DataFrame, own: DataFrame, count: int) -> DataFrame:
     """The learnt suggestions, followed by popular skills for the profiles that have too few."""
-    complete = learnt.where(F.col("suggestion_rank") == count).select(*PROFILE)
-    short = materialize(held.join(complete, PROFILE, "left_anti"))
-    too_few = learnt.join(complete, PROFILE, "left_anti").select(*_HELD, "score")
-    offers = too_few.union(_popular_for(short, popular, count))
-    return learnt.join(complete, PROFILE, "left_semi").unionByName(_best(offers, F.max("score"), short, count))
+    complete = learnt.where("is_complete").drop("is_complete")
+    short = materialize(own.join(complete.where("suggestion_rank = 1"), PROFILE, "left_anti"))
+    too_few = learnt.where("NOT is_complete").select(*_HELD, "score")
+    offers = too_few.union(_popular_for(_held(short), popular, count)).unionByName(short, allowMissingColumns=True)
+    return complete.unionByName(materialize(_best(offers.repartition(*PROFILE), F.max("score"), count)))
 
 
-def _best(offers: DataFrame, score: Column, held: DataFrame, count: int) -> DataFrame:
-    """Each profile's top skills by the aggregate ``score`` over their offers, without those that it holds."""
+def _best(offers: DataFrame, score: Column, count: int) -> DataFrame:
+    """Each profile's top skills by the aggregate ``score`` over their offers, without those that it holds.
+
+    The rows in which ``is_withheld`` is not null are the profile's own skills, and add nothing to a score.
+    """
     lacking = (
-        offers.unionByName(held.withColumn("is_held", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*_HELD)
-        .agg(score.alias("score"), F.bool_or("is_held").alias("is_held"))
-        .where("is_held IS NULL")
+        offers.groupBy(*_HELD)
+        .agg(score.alias("score"), F.bool_and("is_withheld").alias("is_withheld"))
+        .where("score IS NOT NULL AND is_withheld IS NOT FALSE")
+        .fillna(False, "is_withheld")
     )
-    # Sorting on the numeric id first lets Spark compare rows by their prefix.
-    best = top_per_key(lacking, ["profile_id", "tenant_id"], ["score DESC", "skill_id"], count, rank="suggestion_rank")
-    return best.select(*PROFILE, "suggestion_rank", "skill_id", "score")
+    best = top_per_key(lacking, _BY_PROFILE, ["score DESC", "skill_id"], count, rank="suggestion_rank")
+    return best.select(*PROFILE, "suggestion_rank", "skill_id", "score", "is_withheld")
+
+
+def _hits_by_popularity(own: DataFrame, popular: DataFrame, count: int) -> int:
+    """How many withheld skills are among the ``count`` most popular ones that their profile lacks."""
+    held_before = F.row_number().over(Window.partitionBy(*_BY_PROFILE).orderBy("turn")) - 1
+    ranked = lookup_join(own, popular, _HIDDEN).withColumn("rank", F.col("turn") - held_before)
+    return ranked.where(F.col("is_withheld") & (F.col("rank") <= count)).count()
 
 
-def _popular_skills(held: DataFrame, hidden: DataFrame, count: int) -> DataFrame:
+def _popular_skills(held: DataFrame, hidden: DataFrame, skill_numbers: Numbering, count: int) -> DataFrame:
     """Each tenant's visible skills by popularity, numbered by ``turn``, as far as its largest profile needs."""
+    rarities = held.groupBy("skill_id").agg((-F.count("*")).alias("rarity"), F.col("skill_id").alias("lot"))
+    # The lot is drawn from the id, which unlike the number is the same in every run.
     skills, skill_count = materialize_counted(
-        held.groupBy("skill_id").agg((-F.count("*")).alias("rarity"), F.pmod(F.hash("skill_id"), 2**30).alias("lot"))
+        skill_numbers.decode(rarities, "lot").withColumn("lot", F.pmod(F.hash("lot"), 2**30))
     )
     ranked = materialize(with_running_total(skills, "slot", "1", [], ["rarity", "lot"], ["skill_id"], skill_count))
     turns = (

@@ -110,6 +110,23 @@ def count_joined_rows(monkeypatch: pytest.MonkeyPatch, *modules: ModuleType) ->
     return counts
 
 
+def record_arguments(monkeypatch: pytest.MonkeyPatch, module: ModuleType, name: str) -> list[tuple]:
+    """A list that receives the positional arguments of every call that the module makes to a function from now on."""
+    calls, function = [], getattr(module, name)
+
+    def recorded(*arguments: object, **options: object) -> object:
+        calls.append(arguments)
+        return function(*arguments, **options)
+
+    monkeypatch.setattr(module, name, recorded)
+    return calls
+
+
+def text_columns(*frames: DataFrame) -> list[str]:
+    """The columns that hold text, at any depth."""
+    return [name for rows in frames for name, data_type in rows.dtypes if "string" in data_type]
+
+
 def components_of(edges: Iterable[tuple]) -> set[frozenset]:
     """The groups of nodes that the edges connect."""
     group_of: dict[object, frozenset] = {}

@@ -8,6 +8,7 @@ from string import ascii_lowercase
 
 import pytest
 
+from skillweave.learning import recommendations
 from skillweave.learning.co_usage import skill_neighbours
 from skillweave.learning.discovery import discover_capabilities
 from skillweave.learning.duplicates import propose_redirects
@@ -16,12 +17,23 @@ from skillweave.learning.recommendations import recommend, recommend_with_holdou
 from skillweave.learning.skill_labels import CATEGORY_MODEL, as_documents, predict_categories, predict_types
 from skillweave.model import REDIRECTS
 from skillweave.operators import joins
+from skillweave.operators.ranking import top_per_key
 from skillweave.queries import predictions
 from skillweave.queries.inputs import open_catalogue
 from skillweave.sources.schemas import FEED_SNAPSHOTS
 from skillweave.storage.store import Store
 from tests.samples import feed_row, link, serving_tables, skill
-from tests.support import assert_same_rows, by_sql, connect, data_folder, day, frame, rows_of
+from tests.support import (
+    assert_same_rows,
+    by_sql,
+    connect,
+    data_folder,
+    day,
+    frame,
+    record_arguments,
+    rows_of,
+    text_columns,
+)
 
 STATED = "tenant_id string, profile_id bigint, skill_id string, first_observed_at timestamp"
 HIDDEN = "tenant_id string, skill_id string"
@@ -127,6 +139,48 @@ def test_recommendations_are_allowed_complete_and_beat_popularity(store):
     assert rates.hit_rate > 0.9 and 0 < rates.baseline_hit_rate < 0.3
 
 
+def test_votes_carry_no_text_and_are_ranked_without_being_shuffled(monkeypatch, capsys):
+    rankings = record_arguments(monkeypatch, recommendations, "top_per_key")
+    recommend(topical_profiles()[2], frame(HIDDEN, [("north", "t0-0")]))
+    summed, *ranking = rankings[0]
+    assert text_columns(summed) == []
+    top_per_key(summed, *ranking).explain()
+    after_voting, voting, _ = capsys.readouterr().out.partition("Generate")
+    assert voting and "Window" in after_voting and "Exchange" not in after_voting
+
+
+def test_suggestions_and_both_hit_rates_equal_plain_loops(monkeypatch, store):
+    monkeypatch.setattr(recommendations, "VOTES_PER_TASK", 100)
+    chance, names, count = random.Random(5), [f"s{number}" for number in range(14)], 3
+    typed = {(f"t{number % 3}", number): chance.sample(names, chance.randint(1, 6)) for number in range(90)}
+    withheld = {profile: skills[-1] for profile, skills in typed.items() if len(skills) >= 4}
+    held = {profile: set(skills) - {withheld.get(profile)} for profile, skills in typed.items()}
+    holders = Counter(name for skills in held.values() for name in skills)
+    # Profiles of one skill each see to it that no two skills are equally popular.
+    for place, name in enumerate(sorted(names, key=holders.get)):
+        holders[name] += place
+        singles = {("t0", 100 * place + copy): [name] for copy in range(place)}
+        typed, held = typed | singles, held | singles
+    hidden = {("t1", "s3"), ("t1", "unknown"), *(("t2", name) for name in names[4:])}
+    together = Counter(pair for skills in held.values() for pair in permutations(skills, 2))
+    cosines = {(a, b): both / (holders[a] * holders[b]) ** 0.5 for (a, b), both in together.items() if both > 1}
+    votes = {pair: round(cosine * 1e6) for pair, cosine in cosines.items() if cosine >= 0.1}
+    popular = {name: 1 / slot - 1 for slot, (name, _) in enumerate(holders.most_common(), 1)}
+    expected, baseline_hits = [], 0
+    for profile, skills in held.items():
+        allowed = [name for name in popular if name not in skills and (profile[0], name) not in hidden]
+        baseline_hits += withheld.get(profile) in allowed[:count]
+        scores = {name: sum(votes.get((own, name), 0) for own in skills) / 1e6 or popular[name] for name in allowed}
+        for rank, (_, name) in enumerate(sorted((-score, name) for name, score in scores.items())[:count], 1):
+            expected.append((*profile, rank, name, scores[name], name == withheld.get(profile)))
+
+    rows = [(*profile, name, day(place)) for profile, skills in typed.items() for place, name in enumerate(skills, 1)]
+    assert_same_rows(recommend_with_holdout(frame(STATED, rows), frame(HIDDEN, hidden), store, count), expected)
+    rates = store["recommender_evaluation"].first()
+    assert rates.hit_rate == sum(row[-1] for row in expected) / len(withheld)
+    assert rates.baseline_hit_rate == baseline_hits / len(withheld)
+
+
 def test_most_withheld_skills_are_suggested_in_the_generated_tables(spark):
     tables = data_folder("sf0.01")
     sizes = Counter(rows_of(by_sql(tables, "profile_skills"), "tenant_id", "profile_id"))
