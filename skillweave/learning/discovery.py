@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skillweave import model
 from skillweave.analysis.implications import live_edges
-from skillweave.analysis.profiles import PROFILE
+from skillweave.analysis.profiles import PROFILE, ProfileNumbering
 from skillweave.frames import Tables
 from skillweave.functions.numbers import rounded_ratio, to_millionths
 from skillweave.functions.text import word_overlap, words_in
@@ -18,7 +18,7 @@ from skillweave.operators.communities import propagate_labels
 from skillweave.operators.joins import lookup_join
 from skillweave.operators.ranking import first_per_key
 from skillweave.plans.catalogue import served
-from skillweave.storage.scratch import materialize, materialize_all
+from skillweave.storage.scratch import materialize, materialize_all, materialize_step
 
 ID_PREFIX = "discovered-"
 
@@ -44,7 +44,9 @@ def discover_capabilities(
         live_edges(serving[model.IMPLIES.name]),
         serving[model.LINKS.name].select(*model.LINKS.key).dropna(),
     )
-    members = _members(_ties(skills, stated, implications))
+    numbering = ProfileNumbering.of(stated, stated, skills)
+    ties = materialize_step(_ties, skills, stated, implications, numbering)
+    members = materialize(numbering.skills.decode(_members(ties), "skill_id"))
     groups = (
         members.groupBy("label")
         .agg(F.count("*").alias("member_count"), F.max(F.struct("strength", "skill_id")).alias("core"))
@@ -70,15 +72,18 @@ def discover_capabilities(
     )
 
 
-def _ties(skills: DataFrame, stated: DataFrame, implications: DataFrame) -> DataFrame:
-    """The weighted edges between served skills, in both directions."""
+def _ties(skills: DataFrame, stated: DataFrame, implications: DataFrame, numbering: ProfileNumbering) -> DataFrame:
+    """The weighted edges between the numbers of served skills, in both directions."""
+    encode = numbering.skills.encode
+    skills, stated = materialize_all(encode(skills.select("skill_id", "words"), "skill_id"), numbering.encode(stated))
     usage = skill_neighbours(stated).where("skill_id < neighbour_id")
     # A foundation that very many skills imply says little about any of them.
     implied_by = implications.groupBy("dst").count()
     damped = F.col("strength") * _IMPLICATION_TIE / F.sqrt("count")
+    implied = lookup_join(implications, implied_by, "dst").select("src", "dst", damped.alias("tie"))
     pairs = (
         usage.selectExpr("skill_id AS src", "neighbour_id AS dst", "similarity AS tie")
-        .union(lookup_join(implications, implied_by, "dst").select("src", "dst", damped))
+        .union(encode(encode(implied, "src", "inner"), "dst", "inner"))
         .groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
         .agg(F.sum(to_millionths(F.col("tie"))).alias("tie"))
         .join(skills.selectExpr("skill_id AS a", "words AS words_a"), "a")
@@ -86,14 +91,14 @@ def _ties(skills: DataFrame, stated: DataFrame, implications: DataFrame) -> Data
     )
     weight = F.ceil(F.col("tie") * (1 + word_overlap("words_a", "words_b") * _DESCRIPTION_BOOST)).alias("weight")
     both_ways = F.expr("inline(array(struct(a AS src, b AS dst), struct(b AS src, a AS dst)))")
-    return materialize(pairs.where("tie > 0").select("a", "b", weight).select(both_ways, "weight"))
+    return pairs.where("tie > 0").select("a", "b", weight).select(both_ways, "weight")
 
 
 def _members(ties: DataFrame) -> DataFrame:
     """Each skill's community ``label``, and the ``strength`` of its ties within that community."""
     labels = propagate_labels(ties)
     inner = ties.join(labels.toDF("src", "label"), "src").join(labels.toDF("dst", "label"), ["dst", "label"])
-    return materialize(inner.groupBy("label", F.col("src").alias("skill_id")).agg(F.sum("weight").alias("strength")))
+    return inner.groupBy("label", F.col("src").alias("skill_id")).agg(F.sum("weight").alias("strength"))
 
 
 def _closest_capabilities(members: DataFrame, groups: DataFrame, links: DataFrame) -> DataFrame:

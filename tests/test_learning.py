@@ -2,13 +2,14 @@
 
 import random
 from collections import ChainMap, Counter, defaultdict
+from decimal import Decimal
 from itertools import combinations, permutations
 from statistics import mean
 from string import ascii_lowercase
 
 import pytest
 
-from skillweave.learning import recommendations
+from skillweave.learning import discovery, recommendations
 from skillweave.learning.co_usage import skill_neighbours
 from skillweave.learning.discovery import discover_capabilities
 from skillweave.learning.duplicates import propose_redirects
@@ -212,6 +213,18 @@ def test_planted_topics_are_discovered_unless_a_capability_covers_them():
     assert all(min(weights.values()) > 0 and max(weights.values()) == 1 for weights in members.values())
 
 
+def test_discovery_pairs_skills_and_spreads_labels_without_text(monkeypatch):
+    calls = [record_arguments(monkeypatch, discovery, name) for name in ("skill_neighbours", "propagate_labels")]
+    stated = frame(STATED, [("t", number, name) for number in range(3) for name in ("a", "b", "c", "unserved")])
+    serving = serving_tables(
+        dim_skills=map(skill, ["a", "b", "c", "unused"]),
+        bridge_skill_implies=[(name, "b", Decimal(1), "manual", "published") for name in ("unused", "unknown")],
+    )
+    proposed = rows_of(discover_capabilities(serving, stated), "capability_id", "skill_id")
+    assert proposed == [("discovered-b", name) for name in ("a", "b", "c", "unused")]
+    assert text_columns(*(rows for [(rows,)] in calls)) == []
+
+
 def test_discovered_members_tend_to_share_a_subcategory_in_the_generated_tables(spark):
     tables = data_folder("sf0.01")
     subcategory = dict(rows_of(by_sql(tables, "feed_capability_skills"), "skill_id", "capability_id"))
