@@ -13,7 +13,7 @@ from skillweave.analysis.implications import suggest_implications
 from skillweave.analysis.matching import match_people
 from skillweave.operators import best_overlap, overlap
 from tests.samples import link, mentions, serving_tables, skill
-from tests.support import assert_same_rows, count_joined_rows, day, frame, rows_of
+from tests.support import assert_same_rows, count_joined_rows, day, frame, record_arguments, rows_of, text_columns
 
 PROFILES = "tenant_id string, profile_id bigint"
 
@@ -78,6 +78,23 @@ def test_scoring_does_not_pair_up_all_who_share_three_equally_popular_skills(mon
     assert joined[1] <= 2.2 * joined[0] <= 10 * 300, joined
 
 
+def test_scoring_follows_and_joins_skills_without_text_and_only_linked_ones(monkeypatch):
+    closures, overlaps = (record_arguments(monkeypatch, profiles, name) for name in ("implied_skills", "overlap_join"))
+    serving = serving_tables(
+        dim_skills=map(skill, ["a", "b", "c", "unlinked"]),
+        dim_skill_synonyms=[(name, name, True) for name in ("a", "b", "unlinked")],
+        bridge_skill_implies=[("unlinked", "c", Decimal("0.5"), "manual", "published")],
+        dim_capabilities=[("trade", None, None, None, "published")],
+        bridge_capability_skills=[link("trade", name) for name in ("a", "b", "c", "unknown")],
+    )
+    typed = mentions({("t", 1): ["a", "b", "unlinked"], ("t", 2): ["a", "unlinked"]})
+    scores = profiles.score_capabilities(profiles.expanded_skills(typed, serving), serving)
+    assert rows_of(scores) == [("t", 1, "trade", 3, 4, 2.5 / 4)]
+    [(implies,)], [(held, linked)] = closures, overlaps
+    assert text_columns(implies.select("from_skill_id", "to_skill_id"), held.rows, linked.rows) == []
+    assert held.rows.count() == 5
+
+
 def test_suggested_implications_count_the_largest_profiles_too():
     held = random_profiles()
     holders = Counter(name for names in held.values() for name in names)
