@@ -169,8 +169,9 @@ def _with_sizes(capabilities: DataFrame, links: DataFrame) -> DataFrame:
 
 def _skill_sets(capabilities: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The capabilities that have an id, and their links as the members of sets."""
-    capabilities, links = materialize_all(_identified(capabilities), links.select("capability_id", "skill_id"))
-    return capabilities, lookup_join(links, capabilities, "capability_id", "left_semi").toDF("set_id", "member")
+    capabilities = materialize(_identified(capabilities))
+    members = lookup_join(links.select("capability_id", "skill_id"), capabilities, "capability_id", "left_semi")
+    return capabilities, materialize(members.toDF("set_id", "member"))
 
 
 def _sizes(members: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from skillweave.frames import Tables
 from skillweave.functions.text import fold
 from skillweave.jobs.deploy import CheckOutcome, deploy
 from skillweave.model import CAPABILITIES, CAPABILITY_SOURCES, LINKS
+from skillweave.plans.catalogue import Catalogue
 from skillweave.sources.curated_files import read_curated, replace_curated
 from skillweave.storage.scratch import materialize, materialize_counted
 from skillweave.storage.store import Store
@@ -51,12 +52,16 @@ def decide(serving: Tables, min_skills: int = MIN_SKILLS) -> DataFrame:
 
 
 def review_capabilities(
-    store: Store, curated_folder: str, min_skills: int = MIN_SKILLS, reviewed_at: datetime | None = None
+    store: Store,
+    curated_folder: str,
+    min_skills: int = MIN_SKILLS,
+    reviewed_at: datetime | None = None,
+    earlier: Catalogue | None = None,
 ) -> Review:
     """Decide on the deployed capabilities, write the changed ones into the curated file, and deploy again.
 
     The file's other rows stay as they are, and it is left alone if nothing changes. A run that stops after rewriting
-    the file can be repeated: it comes to the same decisions and replaces their rows.
+    the file can be repeated: it comes to the same decisions and replaces their rows. ``earlier`` is as in ``deploy``.
     """
     decided, change_count = materialize_counted(decide(store, min_skills), F.expr(_NEW_STATE).isNotNull())
     if change_count:
@@ -66,7 +71,7 @@ def review_capabilities(
         on_file = read_curated(store.spark, curated_folder, CAPABILITIES)
         untouched = on_file.join(replaced, fold("capability_id") == F.col("replaced_id"), "left_anti")
         replace_curated(untouched.unionByName(changed), curated_folder, CAPABILITIES)
-    checks = deploy(store, curated_folder)
+    checks = deploy(store, curated_folder, earlier=earlier)
 
     curated = store[CAPABILITIES.curated_file].select(fold("capability_id"), F.lit(True)).distinct()
     decisions = (

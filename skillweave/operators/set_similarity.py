@@ -99,6 +99,7 @@ class _Copies:
     @classmethod
     def find(cls, sets: DataFrame) -> "_Copies":
         """Group sets that have a ``size``, a number of ``sharable`` members and a ``fingerprint``."""
+        sets = materialize(sets)
         groups = sets.groupBy("fingerprint").agg(F.min("set_id").alias("original"), F.count("*").alias("copies"))
         rows, measures = materialize_measured(
             lookup_join(sets, groups, "fingerprint").drop("fingerprint"), largest_group=F.max("copies")

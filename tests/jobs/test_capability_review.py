@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from skillweave.jobs.capability_review import decide, review_capabilities
 from skillweave.jobs.deploy import deploy
 from skillweave.model import CAPABILITIES
+from skillweave.plans import feed, ontology, quality
+from skillweave.plans.catalogue import Catalogue
 from skillweave.sources.curated_files import read_curated, replace_curated
 from skillweave.sources.schemas import ONTOLOGY_RECORDS
-from tests.samples import TIME, ontology_record, write_curated_files
-from tests.support import day, frame, rows_of
+from tests.samples import TIME, odd_imports, ontology_record, raw_tables, write_curated_files
+from tests.support import day, frame, record_arguments, rows_of
 
 
 def test_decisions_are_recorded_deployed_and_final(spark, store, tmp_path):
@@ -39,6 +41,23 @@ def test_decisions_are_recorded_deployed_and_final(spark, store, tmp_path):
     }
 
 
+def test_a_review_reuses_the_imported_rows_and_publishes_what_a_fresh_catalogue_gives(store, tmp_path, monkeypatch):
+    unlinked = [(name, name, None, None, "published", TIME, TIME) for name in ("empty", "Empty ", "", None)]
+    folder = write_curated_files(tmp_path / "files", capabilities=unlinked)
+    store.publish(raw_tables(**odd_imports()))
+    synonyms = record_arguments(monkeypatch, ontology, "ontology_synonyms")
+    subcategories = record_arguments(monkeypatch, feed, "feed_capabilities")
+
+    review = review_capabilities(store, folder, earlier=deploy(store, folder).catalogue)
+    assert len(synonyms) == len(subcategories) == 1
+    assert ("empty", 0, "demote", "published", "draft", True) in rows_of(review.decisions)
+
+    fresh = Catalogue.from_raw(store)
+    for name in fresh:
+        assert rows_of(store[name]) == rows_of(fresh[name])
+    assert rows_of(review.checks.report) == rows_of(quality.check_sources(fresh).union(quality.check_serving(store)))
+
+
 def test_a_failed_rewrite_leaves_the_folder_as_it_was(spark, tmp_path):
     folder = write_curated_files(tmp_path)
     before = {file: file.read_bytes() for file in tmp_path.iterdir()}

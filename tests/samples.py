@@ -54,17 +54,36 @@ def link(capability_id: str | None, skill_id: str | None, weight: str | None = "
     return capability_id, skill_id, weight and Decimal(weight), source
 
 
-def feed_row(skill_id: str, batch: str = "b1", **columns) -> dict:
+def feed_row(skill_id: str | None, batch: str = "b1", **columns) -> dict:
     """A row of the feed snapshots."""
     row = {"import_batch_id": batch, "source_id": f"F-{skill_id}", "skill_id": skill_id, "name": skill_id}
     return row | {"payload": "{}", "imported_at": day(1)} | columns
 
 
-def ontology_record(name: str, **lists) -> dict:
+def ontology_record(name: str | None, **lists) -> dict:
     """A row of an ontology table."""
     return {"name": name, "payload": json.dumps({"name": name, **lists}), "imported_at": day(2)}
 
 
+def odd_imports() -> dict[str, list[dict]]:
+    """Feed and ontology rows that are faulty on purpose: null and repeated keys, odd lists and unreadable payloads."""
+    orb = ontology_record("Orb", synonyms=["o", "", None, 7], technicalDomains=["Web"], conceptualAspects=["Idea"])
+    in_subcategory = feed_row("orb", subcategory_id=1, subcategory_name="Web")
+    return {
+        "feed_snapshots": [in_subcategory, in_subcategory, feed_row("a", name=None, subcategory_id=2), feed_row(None)],
+        "ontology_skills": [
+            orb,
+            orb,
+            ontology_record("Cog", impliesKnowingSkills=["Orb", "Cog", "Unknown", {"a": [1]}], synonyms=None),
+            ontology_record("Cog", synonyms=[]) | {"imported_at": day(1)},
+            ontology_record(None, synonyms=["nameless"], technicalDomains=["", "Web"], impliesKnowingSkills=["Orb"]),
+            ontology_record("Torn") | {"payload": '{"synonyms": ['},
+            ontology_record("Blank") | {"payload": None, "imported_at": None},
+        ],
+        "ontology_concepts": [ontology_record("Idea"), ontology_record("Idea"), ontology_record(None)],
+    }
+
+
 def mentions(profiles: dict[tuple[str, int], Iterable[str | None]], kind: str = "person") -> DataFrame:
     """One mention for each text of each profile."""
     typed = [(*profile, kind, text, day(1), day(2)) for profile, texts in profiles.items() for text in texts]

@@ -1,20 +1,24 @@
 """The properties of the physical plans on which the jobs' scaling rests."""
 
 import re
+from collections import Counter
 from contextlib import ExitStack
 
 from pyspark.sql import functions as F
 
+from skillweave.analysis import capabilities
 from skillweave.jobs.build import build
-from skillweave.jobs.deploy import check
+from skillweave.jobs.deploy import check, deploy
 from skillweave.jobs.feed_import import adopt_history
+from skillweave.model import SERVING_TABLES
 from skillweave.operators.joins import lookup_join
+from skillweave.plans import quality
 from skillweave.plans.catalogue import Catalogue
 from skillweave.plans.ledger import current_snapshot
 from skillweave.sources.table_folder import TableFolder
 from skillweave.streaming.sink import for_each_batch
-from tests.samples import feed_row, ontology_record, raw_tables
-from tests.support import data_folder, setting
+from tests.samples import feed_row, link, ontology_record, raw_tables, serving_tables, write_curated_files
+from tests.support import data_folder, record_arguments, rows_of, setting
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -63,6 +67,25 @@ def test_a_build_and_its_checks_read_the_ontology_payloads_once(spark, store):
     assert check(store, catalogue).report.where("passed").count() == 277 and reads.value == 1
 
 
+def test_a_deployment_checks_each_published_table_once(store, tmp_path, monkeypatch):
+    runs = record_arguments(monkeypatch, quality, "run_checks")
+    assert deploy(store, write_curated_files(tmp_path / "files")).report.count() == 277
+    checked = Counter(file for tables, declared in runs for name in declared for file in tables[name].inputFiles())
+    assert {checked[file] for name in SERVING_TABLES for file in store[name].inputFiles()} == {1}
+
+
+def test_links_are_matched_with_their_capabilities_once_before_sets_are_compared(monkeypatch, capsys):
+    compared = record_arguments(monkeypatch, capabilities, "similarity_edges")
+    tables = serving_tables(
+        dim_capabilities=[("a",), ("b",), ("unlinked",), (None,)],
+        bridge_capability_skills=[link(name, skill) for name in ("a", "b", "gone", None) for skill in ("x", "y", None)],
+    )
+    clusters = capabilities.duplicate_clusters(tables["dim_capabilities"], tables["bridge_capability_skills"])
+    assert rows_of(clusters) == [("a", "a", 2, 3, "a"), ("b", "a", 2, 3, "a")]
+    ((members, _),) = compared
+    assert "Join" not in executed_plan(members, capsys)
+
+
 def test_the_current_batch_is_found_by_partition(store, capsys):
     raw = raw_tables(feed_snapshots=[feed_row("a"), feed_row("a", "b2")])
     adopt_history(store, raw["feed_batches"], raw["feed_snapshots"])
