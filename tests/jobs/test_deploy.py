@@ -1,6 +1,7 @@
 """Deploying, upgrading and merging into a store."""
 
 import json
+from collections import ChainMap
 from pathlib import Path
 
 import pytest
@@ -8,14 +9,17 @@ import pytest
 from skillweave import cli
 from skillweave.analysis.builds import skill_changes, table_changes
 from skillweave.errors import SchemaChanged
-from skillweave.jobs.build import apply_skill_merge, merge_skills_into
+from skillweave.jobs.build import apply_skill_merge, build, merge_skills_into
 from skillweave.jobs.deploy import deploy, upgrade_feed
-from skillweave.model import SKILLS
+from skillweave.jobs.feed_import import adopt_history
+from skillweave.model import IMPLIES, SKILLS
+from skillweave.plans import ontology
+from skillweave.plans.catalogue import Catalogue
 from skillweave.sources.feed_files import open_export
 from skillweave.sources.schemas import RAW_TABLES
 from skillweave.storage.store import Store
-from tests.samples import export_of, skill, write_curated_files, write_export
-from tests.support import day, frame, rows_of
+from tests.samples import export_of, odd_imports, ontology_record, raw_tables, skill, write_curated_files, write_export
+from tests.support import day, frame, record_arguments, rows_of
 
 
 def test_a_first_deployment_needs_only_the_curated_files_and_can_be_upgraded(spark, store, tmp_path):
@@ -42,6 +46,27 @@ def test_a_first_deployment_needs_only_the_curated_files_and_can_be_upgraded(spa
     ]
 
 
+def test_an_upgrade_parses_no_record_again_and_publishes_what_a_fresh_catalogue_gives(store, tmp_path, monkeypatch):
+    raw = raw_tables(**odd_imports())
+    adopt_history(store, raw["feed_batches"], raw["feed_snapshots"])
+    scratch_tables = record_arguments(monkeypatch, ontology, "materialize")
+    build(store, earlier := Catalogue.from_raw(raw))
+    export = open_export(store.spark, write_export(tmp_path, "v1", export_of(A="Unknown")), day(3), True)
+    upgrade_feed(store, [export], inputs=raw, earlier=earlier)
+
+    assert [rows.count() for (rows,) in scratch_tables] == [raw["ontology_skills"].count()]
+    assert rows_of(store[IMPLIES.name], *IMPLIES.key) == [("cog", "orb"), ("cog", "unknown")]
+    for name, rows in Catalogue.from_raw(ChainMap(store, raw)).items():
+        assert rows_of(store[name]) == rows_of(rows)
+
+
+def test_a_value_that_is_no_list_stops_a_build_before_any_table_is_published(store):
+    raw = raw_tables(ontology_skills=[ontology_record("Orb", synonyms="no list")])
+    with pytest.raises(Exception, match="INVALID_VARIANT_CAST"):
+        build(store, Catalogue.from_raw(raw))
+    assert not list(store)
+
+
 def test_the_command_line_signals_failed_checks_but_keeps_the_tables(spark, store, tmp_path, capsys):
     def run(*arguments):
         return cli.main(["--store", store.root, *arguments], spark)

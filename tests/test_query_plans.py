@@ -7,18 +7,30 @@ from contextlib import ExitStack
 from pyspark.sql import functions as F
 
 from skillweave.analysis import capabilities
+from skillweave.jobs import feed_import
 from skillweave.jobs.build import build
 from skillweave.jobs.deploy import check, deploy
-from skillweave.jobs.feed_import import adopt_history
+from skillweave.jobs.feed_import import adopt_history, import_feed
 from skillweave.model import SERVING_TABLES
 from skillweave.operators.joins import lookup_join
+from skillweave.plans import catalogue as catalogue_plans
 from skillweave.plans import quality
 from skillweave.plans.catalogue import Catalogue
 from skillweave.plans.ledger import current_snapshot
 from skillweave.sources.table_folder import TableFolder
 from skillweave.streaming.sink import for_each_batch
-from tests.samples import feed_row, link, ontology_record, raw_tables, serving_tables, write_curated_files
-from tests.support import data_folder, record_arguments, rows_of, setting
+from tests.samples import (
+    export_of,
+    feed_row,
+    link,
+    ontology_record,
+    raw_tables,
+    serving_tables,
+    skill,
+    write_curated_files,
+    write_export,
+)
+from tests.support import data_folder, day, record_arguments, rows_of, setting
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -67,6 +79,24 @@ def test_a_build_and_its_checks_read_the_ontology_payloads_once(spark, store):
     assert check(store, catalogue).report.where("passed").count() == 277 and reads.value == 1
 
 
+def test_a_build_looks_the_ends_of_implications_up_in_the_skills_that_it_wrote(store, monkeypatch):
+    lookups = record_arguments(monkeypatch, catalogue_plans, "between_known_skills")
+    edges = [("a", "b"), ("a", "b"), ("a", "gone"), ("a", None), (None, "b")]
+    build(store, Catalogue.from_raw(raw_tables(skills=map(skill, ["a", "b", "b", None]), skill_implies=edges)))
+    assert rows_of(store["bridge_skill_implies"], "from_skill_id", "to_skill_id") == edges[:2]
+    ((_, known),) = lookups
+    assert set(known.inputFiles()) == set(store["dim_skills"].inputFiles())
+
+
+def test_the_id_map_is_updated_from_the_rows_that_the_import_wrote(store, tmp_path, monkeypatch):
+    upserts = record_arguments(monkeypatch, feed_import, "upsert_id_map")
+    for number, names in enumerate([{"A": "Baking"}, {}, {"A": "Roasting"}], 1):
+        import_feed(store, write_export(tmp_path, f"v{number}", export_of(**names)), imported_at=day(number))
+    assert rows_of(store["feed_id_map"]) == [("A", "baking", day(1), day(3), "Baking", "Roasting")]
+    read = [file for _, batch in upserts for file in batch.inputFiles()]
+    assert sorted(read) == sorted(store["feed_snapshots"].inputFiles())
+
+
 def test_a_deployment_checks_each_published_table_once(store, tmp_path, monkeypatch):
     runs = record_arguments(monkeypatch, quality, "run_checks")
     assert deploy(store, write_curated_files(tmp_path / "files")).report.count() == 277
