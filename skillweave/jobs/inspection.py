List failing rows in inspect_source_layers from tables computed once

Symptom: inspect_source_layers derived every layer twice from the raw inputs, apart from the build that ran beside it, and shuffled all rows of a layer to meet a few repeated keys.
Evidence: On the large input it read 8,492,534 rows in 142 scans, ran 233 stages, shuffled 509 MB and took 1,217 JVM CPU seconds a GB.
Fix: Share the reduced source rows with the build, let the merged names read the tables it published, and find the repeated keys first, so that they are broadcast when few and not joined at all when there are none.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1466 -> 1070 s, shuffle 3.82 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 3.15 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 122 -> 105 MB; at 6 GB of input CPU 4854 -> 2733 s, shuffle 25.76 -> 11.49 GB, spill 0.00 -> 0.00 GB, read 26.47 -> 18.95 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 570 -> 304 MB; with hot keys, at 1 GB of input CPU 1688 -> 970 s, shuffle 3.84 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 3.15 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 122 -> 105 MB.

@@ -1,17 +1,19 @@
-"""Looking into a deployed store: the layers between its inputs and its serving tables, by name. Nothing is written.
+"""Looking into a deployed store without changing it: the layers between its inputs and its serving tables, by name.
 
 The layers are ``curated``, ``feed`` and ``ontology``, with each source's cleaned rows, and ``merged``. The rows that a
 layer has for a serving table are called ``<layer>_<table>``, such as ``feed_dim_skills``.
 """
 
-from collections.abc import Callable, Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillweave.concurrency import map_together
+from skillweave.concurrency import map_together, once
 from skillweave.errors import MissingTable
+from skillweave.frames import union_all
 from skillweave.model import SERVING_TABLES
 from skillweave.operators.checks import with_offences
 from skillweave.plans import feed_changes, ledger, quality
@@ -23,13 +25,18 @@ from skillweave.storage.store import Store
 _INPUTS = {*RAW_TABLES, *(table.curated_file for table in SERVING_TABLES.values())}
 
 
-def layer_views(store: Store) -> dict[str, Callable[[], DataFrame]]:
-    """What plans each layer table, the current batch pair and its differences from the stored inputs, by name."""
+def layer_views(store: Store, catalogue: Catalogue | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """What plans each layer table, the current batch pair and its differences from the stored inputs, by name.
 
+    A ``catalogue`` of the inputs as they are now may be given, so that the layers use what it has computed.
+    """
+
+    @once
     def version_diff() -> DataFrame:
         return feed_changes.snapshot_diff(store["feed_snapshots"], *ledger.current_pair(store["feed_batches"]))
 
-    catalogue = Catalogue.from_raw(store)
+    if catalogue is None:
+        catalogue = Catalogue.from_raw(store)
     return {f"{layer}_{table}": partial(catalogue.layer_rows, layer, table) for layer, table in catalogue.layers()} | {
         "feed_batch_pair": lambda: ledger.batch_pair(store["feed_batches"]),
         "feed_version_diff": version_diff,
@@ -37,31 +44,46 @@ def layer_views(store: Store) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def expose_layers(store: Store) -> None:
+def expose_layers(store: Store, catalogue: Catalogue | None = None) -> None:
     """Make ``layer_views`` views of the session. They follow every later load, import and promotion of this object."""
 
-    def register(changed: Collection[str]) -> None:
+    def register(changed: Collection[str], shown: Catalogue | None = None) -> None:
         if _INPUTS.intersection(changed):
-            views = layer_views(store)
+            views = layer_views(store, shown)
             map_together(lambda name: views[name]().createOrReplaceTempView(name), views)
 
-    register(store)
+    register(store, catalogue)
     store.after_commit(register)
 
 
 def failing_rows(
-    store: Store, layer: str | None = None, table: str | None = None, check: str | None = None
+    store: Store,
+    layer: str | Sequence[str] | None = None,
+    table: str | None = None,
+    check: str | None = None,
+    catalogue: Catalogue | None = None,
 ) -> DataFrame:
-    """The rows behind the failed source-layer checks, once per check, optionally of one layer, table or kind of check.
+    """The rows behind the failed source-layer checks, once per check, optionally of some layers, one table or check.
 
     Each has its key's values, the ``bad_value`` if that is not an accepted one, and the whole row as ``row_json``.
+    ``catalogue`` is as in ``layer_views``. When all layer tables are listed, the costly ones are computed once,
+    and their names read scratch tables until an input changes.
     """
-    layers = Catalogue.from_raw(store).layers()
-    chosen = [(source, name) for source, name in layers if layer in (None, source) and table in (None, name)]
+    if catalogue is None and layer is None and table is None:
+        catalogue = Catalogue.from_raw(store).for_all_layers()
+    wanted = [layer] if isinstance(layer, str) else layer
+    chosen = [
+        (source, name)
+        for source, name in Catalogue.from_raw(store).layers()
+        if (wanted is None or source in wanted) and table in (None, name)
+    ]
     if not chosen:
         raise MissingTable(f"There is no layer table {layer or '*'}_{table or '*'}.")
-    expose_layers(store)
-    found = union_together(lambda pair: _offences(store.spark, *pair), chosen)
+    expose_layers(store, catalogue)
+    by_layer = defaultdict(list)
+    for (source, _), rows in zip(chosen, map_together(lambda pair: _offences(store.spark, *pair), chosen), strict=True):
+        by_layer[source].append(rows)
+    found = union_together(union_all, by_layer.values())
     return found if check is None else found.where(F.col("check_name") == check)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skillweave.frames import Tables, literal_frame, union_all
 from skillweave.functions.sql import quoted_list
 from skillweave.operators.joins import lookup_join
+from skillweave.storage.scratch import materialize_counted
 
 
 class Failure(StrEnum):
@@ -108,19 +109,28 @@ def with_offences(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Each row once per check that it breaks, with ``check_name``, ``column_names`` and any unaccepted ``bad_value``.
 
     Every row of a repeated key breaks the check on it. The checks must not have a parent.
+
+    Repeated keys are found first. If they are few they are broadcast, and the rows are not shuffled. If there are none,
+    the other checks are a plain filter, by which a Parquet scan can skip sound rows.
     """
-    marked, offences = rows, []
+    marked, conditions, offences = rows, [], []
     for number, check in enumerate(checks):
         is_broken = check.where
         if check.failure is Failure.REPEATED_VALUE:
             # Within a struct, null equals null.
             key, is_broken = F.struct(*check.columns).alias("_key"), f"_repeats_{number}"
             repeated = offending_values({"rows": rows}, "rows", check).select(key, F.lit(True).alias(is_broken))
-            marked = lookup_join(marked.select("*", key), repeated, "_key", "left").drop("_key")
+            repeated, repeat_count = materialize_counted(repeated)
+            if repeat_count:
+                marked = lookup_join(marked.select("*", key), repeated, "_key", "left").drop("_key")
+            else:
+                is_broken = "false"
+        conditions.append(f"({is_broken})")
         value = f"`{check.columns[0]}`" if check.failure is Failure.VALUE else "NULL"
         names = f"'{check.name}' AS check_name, '{','.join(check.columns)}' AS column_names"
         offences.append(f"if({is_broken}, struct({names}, string({value}) AS bad_value), NULL)")
-    return marked.selectExpr(*rows.columns, f"inline(array({', '.join(offences)}))").where("check_name IS NOT NULL")
+    broken = marked.where(" OR ".join(conditions))
+    return broken.selectExpr(*rows.columns, f"inline(array({', '.join(offences)}))").where("check_name IS NOT NULL")
 
 
 def _without_parent(suspects: DataFrame, tables: Tables, check: Check) -> DataFrame:

@@ -13,7 +13,7 @@ from skillweave.jobs.feed_import import import_exports
 from skillweave.jobs.inspection import failing_rows
 from skillweave.model import SERVING_TABLES
 from skillweave.plans import quality
-from skillweave.plans.catalogue import Catalogue
+from skillweave.plans.catalogue import MERGED, Catalogue
 from skillweave.queries.inputs import open_catalogue, store_with_history
 from skillweave.sources.feed_files import exports_in
 from skillweave.sources.schemas import ONTOLOGY_TABLES, RAW_TABLES
@@ -58,8 +58,11 @@ def inspect_source_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, store = TableFolder(spark, data_dir), Store.temporary(spark)
     inputs = [*(table.curated_file for table in SERVING_TABLES.values()), *RAW_TABLES]
     store.publish({name: folder[name] for name in inputs if name in folder})
-    _, failing = run_together(lambda: build(store, Catalogue.from_raw(store)), lambda: failing_rows(store))
-    return failing
+    catalogue = Catalogue.from_raw(store).for_all_layers()
+    _, in_sources = run_together(
+        lambda: build(store, catalogue), lambda: failing_rows(store, list(catalogue.sources), catalogue=catalogue)
+    )
+    return in_sources.union(failing_rows(store, MERGED, catalogue=catalogue.with_written(store)))
 
 
 def publish_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

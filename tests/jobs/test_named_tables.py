@@ -9,15 +9,16 @@ from skillweave import cli
 from skillweave.jobs.build import build
 from skillweave.jobs.curated_load import load_curated
 from skillweave.jobs.feed_import import import_feed
-from skillweave.jobs.inspection import expose_layers, layer_views
+from skillweave.jobs.inspection import expose_layers, failing_rows, layer_views
 from skillweave.jobs.serving_names import serve
 from skillweave.model import SERVING_TABLES, SKILLS
+from skillweave.plans import ontology
 from skillweave.plans.catalogue import Catalogue
 from skillweave.sources.schemas import RAW_TABLES
 from skillweave.storage.keyed import KeyedTable
 from skillweave.storage.store import Store
-from tests.samples import export_of, raw_tables, skill, write_curated_files, write_export
-from tests.support import frame, rows_of
+from tests.samples import export_of, odd_imports, raw_tables, skill, write_curated_files, write_export
+from tests.support import frame, record_arguments, rows_of
 
 
 def test_a_name_shows_only_the_latest_finished_build(spark, store):
@@ -55,6 +56,21 @@ def test_layer_names_follow_a_later_import(spark, loaded, tmp_path):
     assert rows_of(spark.table("feed_diff_summary")) == [("added", 1)]
 
 
+def test_inspection_reads_the_built_tables_until_an_input_changes(spark, store, tmp_path, monkeypatch):
+    skills = [skill("a"), skill("A ", state="odd"), skill(None, "N"), skill(None, "N")]
+    store.publish(raw_tables(skills=skills, **odd_imports()))
+    planned_afresh = rows_of(failing_rows(store, table=SKILLS.name))
+    parses = record_arguments(monkeypatch, ontology, "spread_out")
+    build(store, catalogue := Catalogue.from_raw(store).for_all_layers())
+
+    assert rows_of(failing_rows(store, table=SKILLS.name, catalogue=catalogue.with_written(store))) == planned_afresh
+    assert {row[0] for row in planned_afresh} == {"curated", "feed", "ontology", "merged"} and len(parses) == 1
+    assert set(spark.table("merged_dim_skills").inputFiles()) == set(store[SKILLS.name].inputFiles())
+
+    load_curated(store, write_curated_files(tmp_path / "files"))
+    assert ("baking",) in rows_of(spark.table("merged_dim_skills"), "skill_id")
+
+
 def test_the_command_line_reads_layers_and_lists_the_rows_behind_a_check(spark, loaded, tmp_path):
     def written_by(command, *arguments):
         assert cli.main(["--store", loaded.root, command, *arguments, "--output", str(tmp_path / command)], spark) == 0

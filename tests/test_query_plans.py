@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from contextlib import ExitStack
 
+import pytest
 from pyspark.sql import functions as F
 
 from skillweave.analysis import capabilities
@@ -12,6 +13,7 @@ from skillweave.jobs.build import build
 from skillweave.jobs.deploy import check, deploy
 from skillweave.jobs.feed_import import adopt_history, import_feed
 from skillweave.model import SERVING_TABLES
+from skillweave.operators.checks import not_null, unique, with_offences
 from skillweave.operators.joins import lookup_join
 from skillweave.plans import catalogue as catalogue_plans
 from skillweave.plans import quality
@@ -30,7 +32,7 @@ from tests.samples import (
     write_curated_files,
     write_export,
 )
-from tests.support import data_folder, day, record_arguments, rows_of, setting
+from tests.support import data_folder, day, frame, record_arguments, rows_of, setting
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -116,6 +118,21 @@ def test_links_are_matched_with_their_capabilities_once_before_sets_are_compared
     assert "Join" not in executed_plan(members, capsys)
 
 
+@pytest.mark.parametrize(
+    ("key", "rows", "expected"),
+    [
+        ("a", [], []),
+        ("a", [(None, "x"), (None, "x"), ("k", "x")], [(None, "x", "not_null")] * 2),
+        ("a", [("k", "x"), ("k", None), ("", "x")], [("k", "x", "unique"), ("k", None, "unique")]),
+        ("ab", [(None, "x"), (None, "x"), ("k", "x")], [(None, "x", "not_null")] * 2 + [(None, "x", "unique")] * 2),
+    ],
+)
+def test_offending_rows_are_listed_without_a_shuffle_when_few_keys_repeat(key, rows, expected, capsys):
+    found = with_offences(frame("a string, b string", rows), [not_null("a"), unique(*key)])
+    assert rows_of(found, "a", "b", "check_name") == expected
+    assert "hashpartitioning" not in executed_plan(found, capsys)
+
+
 def test_the_current_batch_is_found_by_partition(store, capsys):
     raw = raw_tables(feed_snapshots=[feed_row("a"), feed_row("a", "b2")])
     adopt_history(store, raw["feed_batches"], raw["feed_snapshots"])
